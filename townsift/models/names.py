@@ -1,0 +1,85 @@
+"""Grouping names without labels: job titles into families, and spellings into employers.
+
+Both work on distinct names and group by a derived key, so no two names are ever compared.
+"""
+
+import unicodedata
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from townsift.functions.text import words
+from townsift.operators.skew import salted_join
+from townsift.sources.scratch import materialize
+
+# Words of a title that give the level and not the role, and endings of a name that give its legal form.
+LEVEL_WORDS = ("trainee", "graduate", "junior", "jr", "senior", "sr", "lead", "principal", "i", "ii", "iii", "iv")
+LEGAL_FORMS = ("ltd", "limited", "plc", "llp", "llc", "inc", "corp", "gmbh", "sa", "sarl", "bv")
+MAX_ROLE_WORDS = 4
+
+_REMARK = r"(?s)(?:[,(\[<|]|\s[-/–—]\s).*"
+_ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1)
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
+
+
+def title_families(postings: DataFrame, min_variants: int = 3) -> DataFrame:
+    """One row per distinct ``title``, with its ``jobs``, its ``family`` and that family's titles and jobs.
+
+    Remarks and level words are set aside first. A role is then recognised by being the ending that
+    ``min_variants`` different titles have in common, whatever they put in front of it, and each title
+    joins the longest role that it ends with. A title that shares no ending is a family of its own.
+    """
+    titles = _job_counts(postings, "title")
+    titles = materialize(titles.withColumn("core", _core(F.col("title"))))
+    parts = F.split("core", " ")
+    lengths = F.sequence(F.lit(1), F.least(F.size(parts), F.lit(MAX_ROLE_WORDS)))
+    endings = materialize(
+        titles.select("core")
+        .distinct()
+        .withColumn("ending", F.explode(F.transform(lengths, lambda n: F.array_join(F.slice(parts, -n, n), " "))))
+    )
+    roles = endings.groupBy("ending").count().where(F.col("count") >= min_variants)
+    longest = salted_join(endings, roles, "ending").groupBy("core").agg(F.max_by("ending", F.length("ending")).alias("role"))
+    placed = salted_join(titles, longest, "core", "left").select("title", "jobs", F.coalesce("role", "core").alias("family"))
+    placed = materialize(placed)
+    sizes = placed.groupBy("family").agg(F.count("*").alias("family_titles"), F.sum("jobs").alias("family_jobs"))
+    return salted_join(placed, sizes, "family").select("title", "jobs", "family", "family_titles", "family_jobs")
+
+
+def resolve_employers(postings: DataFrame) -> DataFrame:
+    """One row per spelling of ``company``, with its ``jobs`` and the ``employer`` that it stands for.
+
+    Spellings are one employer if they differ only in case, accents, spacing, punctuation, the way of
+    writing "and", or a legal form. The employer is named by the spelling with the most jobs. Names
+    that are merely a letter apart stay apart, because different firms often are.
+    """
+    spellings = materialize(_job_counts(postings, "company").withColumn("employer_key", employer_key(F.col("company"))))
+    employers = spellings.groupBy("employer_key").agg(
+        F.max(F.struct("jobs", -F.length("company"), "company"))["company"].alias("employer"),
+        F.count("*").alias("employer_spellings"),
+        F.sum("jobs").alias("employer_jobs"),
+    )
+    return salted_join(spellings, employers, "employer_key").select(
+        "company", "jobs", "employer", "employer_key", "employer_spellings", "employer_jobs"
+    )
+
+
+def employer_key(company: Column) -> Column:
+    """What all spellings of an employer have in common."""
+    plain = F.translate(F.regexp_replace(F.lower(company), r"[.'’\p{Mn}]", ""), _ACCENTED, _UNACCENTED)
+    spaced = F.array_join(words(F.replace(plain, F.lit("&"), F.lit(" and "))), " ")
+    return _or_else(F.regexp_replace(spaced, rf"\Athe |(?: (?:{'|'.join(LEGAL_FORMS)}))+\z", ""), company)
+
+
+def _job_counts(postings: DataFrame, column: str) -> DataFrame:
+    return postings.where(F.col(column) != "").groupBy(column).agg(F.count_distinct("job_id").alias("jobs"))
+
+
+def _core(title: Column) -> Column:
+    """The lower-cased words of a title without its remarks and its level."""
+    role_words = F.filter(words(F.regexp_replace(title, _REMARK, "")), lambda word: ~word.isin(*LEVEL_WORDS))
+    return _or_else(F.array_join(role_words, " "), _or_else(F.array_join(words(title), " "), title))
+
+
+def _or_else(text: Column, fallback: Column) -> Column:
+    return F.coalesce(F.nullif(text, F.lit("")), fallback)
