@@ -80,6 +80,10 @@ class Crawl:
         cards = salted_join(searches, job_cards(pages, "body", self._layout), "page").drop("page")
         return self._finish("first_page_cards", cards)
 
+    def cards(self) -> DataFrame:
+        """The cards on every advertised page, once for all searches that share the ``prefix`` of its URL."""
+        return self._finish("cards", self._paged_cards)
+
     def all_page_cards(self) -> DataFrame:
         """The cards on every page that a search advertises. A failed page does not stop later ones."""
         cards = salted_join(self._targets.select("search_id", "prefix"), self._paged_cards, "prefix").drop("prefix")

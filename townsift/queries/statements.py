@@ -1,34 +1,45 @@
-"""The DuckDB statements that lie beside the queries."""
+"""The DuckDB statements that lie beside the queries, put together from their parts."""
 
 import re
 from pathlib import Path
 
 _NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
 
+# Queries that return the rows of a statement with another name.
+_SAME_ROWS = {
+    "scan_table": "given_addresses",
+    "append_raw": "given_and_landed_addresses",
+    "publish_view": "stage_addresses",
+    "publish_table": "spend_by_city",
+    "order_by_spend": "spend_mart",
+}
 
-def statement_files() -> dict[str, Path]:
-    """Every ``.sql`` file of this package, by the name of what it computes."""
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
-
-def statement(name: str) -> str:
-    """One self-contained statement over the input tables."""
-    return with_needs(statement_files()[name].read_text(encoding="utf-8"))
+def _files() -> dict[str, Path]:
+    files = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+    return files | {name: files[other] for name, other in _SAME_ROWS.items()}
 
 
-def with_needs(sql: str) -> str:
-    """Put the statements named in a ``-- needs:`` line, and those that they need, in a WITH clause."""
-    files, needed = statement_files(), {}
+def has_statement(name: str) -> bool:
+    """Whether SQL states the result of this query."""
+    return name in _files()
 
-    def gather(text: str) -> None:
-        for name in (name for line in _NEEDS.findall(text) for name in line.split(", ")):
-            if name not in needed:
-                body = files[name].read_text(encoding="utf-8")
-                gather(body)
-                needed[name] = body
 
-    gather(sql)
-    if not needed:
+def statement(name: str) -> str:
+    """One self-contained statement over the input tables.
+
+    A line ``-- needs: a, b as c`` puts the statements ``a`` and ``b`` in a WITH clause, the second
+    under the name ``c``, after whatever they need themselves.
+    """
+    files, parts = _files(), {}
+
+    def gather(source: str) -> str:
+        sql = files[source].read_text(encoding="utf-8")
+        for need in (need for line in _NEEDS.findall(sql) for need in line.split(", ")):
+            needed, _, alias = need.partition(" as ")
+            parts.setdefault(alias or needed, gather(needed))
         return sql
-    clauses = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in needed.items())
-    return f"WITH {clauses}\nSELECT * FROM (\n{sql}\n)"
+
+    sql = gather(name)
+    clauses = ",\n".join(f"{alias} AS MATERIALIZED (\n{part})" for alias, part in parts.items())
+    return f"WITH {clauses}\nSELECT * FROM (\n{sql})" if parts else sql

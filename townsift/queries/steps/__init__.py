@@ -11,7 +11,6 @@ from townsift.operators import extract, fetching, filters, lookup
 from townsift.operators.searches import valid_searches
 from townsift.operators.skew import salted_join
 from townsift.plans import details, spend
-from townsift.plans.catalog import search_jobs
 from townsift.plans.project import SpendProject
 from townsift.plans.source_files import address_files
 from townsift.queries import inputs
@@ -196,6 +195,11 @@ def pending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetching.pending_urls(manifest, landed, "file_name")
 
 
+def collect_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards on every advertised result page, once per page however many searches lead to it."""
+    return inputs.recorded_crawl(spark, data_dir).cards()
+
+
 def fetch_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail page of every hand-labelled job, fetched afresh."""
     jobs = read_table(spark, data_dir, "job_labels")

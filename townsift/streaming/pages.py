@@ -66,7 +66,8 @@ def empty_search_alerts(pages: DataFrame, output: str, every: str | None = None)
     alert = F.when((offers == 0) & (before > 0), "emptied").when((offers > 0) & (before == 0), "refilled")
 
     def judge(batch: DataFrame, label: str) -> None:
-        since = readings.append(advertised_offers(batch), label).groupBy("search_id").agg(F.min(reading).alias("since"))
+        new = readings.append(drop_nulls(advertised_offers(batch), "offers"), label)
+        since = new.groupBy("search_id").agg(F.min(reading).alias("since"))
         known = salted_join(readings.read(), since, "search_id")
         settled = known.where(reading < F.col("since")).groupBy("search_id").agg(F.max(reading).alias("last"))
         unsettled = known.where(reading >= F.col("since")).drop("since").distinct()
