@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -59,3 +60,8 @@ def odd_dir(spark, odd_tables, tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def namespace() -> str:
+    return f"test_{uuid.uuid4().hex}"

@@ -31,7 +31,7 @@ SPENDS = [
     *("100", "100.00", "1e2", " 150.50\t", "-7", "+3", ".5", "12.", "0", "0.0000005", "-0.0000005", "2.5E-1"),
     *(None, "", "1,000", "£5", "NaN", "1e30", "1 2", "--1", "9999999999999999999999.999999", "1" + "0" * 22),
 ]
-COMPANIES = [None, "", "7", "007", "7 ", "é", "😀", "￮", *["hot"] * 12, *map(str, range(10, 30))]
+COMPANIES = [None, "", "7", "007", "7 ", "é", "😀", "\uffee", *["hot"] * 12, *map(str, range(10, 30))]
 JOBS = [None, "", *["1000"] * 10, *map(str, range(1001, 1021))]
 COUNTS = [None, 0, 0, 1, 10, 11, 25, "1,024+", "1.5K", "many", "", "9" * 25, "<b>2</b><!-- 7 -->&#43;"]
 BREAKAGE = ["<br>", "</em>", "<li>", "</li>", "</div>", "<!-- <li> -->", "<script>'<li>'</script>", "<ul><li>x</li></ul>"]
@@ -124,14 +124,14 @@ class OddTables:
         return [
             (
                 search_id,
-                pick(["Nurse"] * 8 + [" Nurse　", "C++ *dév~ 😀", "a&b=c 10", "  ", "", None]),
-                pick(["Ashford"] * 12 + ["\x1fSt. Ives/N", None]),
+                pick(["Nurse"] * 8 + [" Nurse\u3000", "C++ *dév~ 😀", "a&b=c 10", "  ", "", None]),
+                pick(["Ashford"] * 6 + [f"Town {search_id}"] * 6 + ["\x1fSt. Ives/N", None]),
                 pick([None] * 8 + [0, 100, 101, -1]),
                 pick([None] * 8 + ["ALL", "DAY", "MONTH", "week"]),
                 pick([None] * 4 + ["ALL", "ONSITE", "HYBRID", "REMOTE", "ON-SITE"]),
                 pick([None] * 8 + [[], [], [None]]),
             )
-            for search_id in range(40)
+            for search_id in range(80)
         ]
 
     def _overrides(self) -> tuple:

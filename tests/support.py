@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from townsift.queries.statements import statement
 from townsift.sources.tables import SCHEMAS, local_table
@@ -107,3 +108,8 @@ def page(*cards: str, offers=None) -> str:
     """The HTML of a result page."""
     count = "" if offers is None else f'<span class="results-context-header__job-count">{offers}</span>'
     return f'{count}<ul class="jobs-search__results-list">{"".join(cards)}</ul>'
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """The same table, except that computing any of its rows fails."""
+    return df.repartition(1).where(F.assert_true(F.spark_partition_id() < 0, "failed on purpose").isNull())

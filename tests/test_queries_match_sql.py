@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, by_sql
 from townsift.queries import all_queries
 from townsift.queries.statements import has_statement
 
@@ -17,6 +17,7 @@ def test_on_the_given_tables(spark, data_root, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_odd_tables_by_the_paths_for_large_data(spark, odd_dir, as_if_large, name):
+    assert by_sql(odd_dir, name).num_rows > 0
     assert_matches_sql(all_queries()[name](spark, str(odd_dir)), odd_dir, name)
 
 

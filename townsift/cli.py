@@ -15,7 +15,7 @@ from townsift.plans.project import CheckResults, SpendProject
 from townsift.plans.spend import city_dictionary
 from townsift.queries import all_queries
 from townsift.session import build_session
-from townsift.sources.landing import LandingFolder, read_files, stream_files
+from townsift.sources.landing import LandingFolder, stream_files
 from townsift.sources.sites import LiveSite, RecordedSite, RetryPolicy, Site
 from townsift.sources.tables import local_table, read_table, stream_table
 from townsift.streaming import addresses, fetcher, pages
@@ -74,7 +74,7 @@ def build(spark: SparkSession, args: Namespace) -> bool:
 def agents(spark: SparkSession, args: Namespace) -> bool:
     """Read the lists of client strings in a landing folder."""
     expected = local_table(spark, [(name,) for name in args.expect], "file_name string")
-    lists = source_files.agent_lists(read_files(spark, args.landing, "agents*"), expected)
+    lists = source_files.agent_lists(LandingFolder(spark, args.landing).files(), expected)
     _deliver(lists.lines, args.output)
     return _none(lists.errors, "Unusable lists")
 

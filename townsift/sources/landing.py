@@ -9,19 +9,21 @@ from collections.abc import Iterator
 from typing import Protocol
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townsift.sources.scratch import hadoop_path
 from townsift.sources.stored import KeyedTable
+from townsift.sources.tables import local_table
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A name that stays inside the folder, and that Spark neither hides nor takes for a URI.
 _SAFE_FILE_NAME = r"\A(?![._])[^/\\:\x00]+\z"
 
 
 def read_files(spark: SparkSession, path: str, names: str = "*", max_bytes: int | None = None) -> DataFrame:
-    """One row per UTF-8 file in a folder: ``file_name``, ``kind``, ``landed_at`` and ``content``.
+    """The ``file_name``, ``kind``, ``landed_at`` and UTF-8 ``content`` of each file that is not empty.
 
     The kind is the word that the name begins with, so ``cities.csv`` and ``cities_7.csv`` are cities.
     """
@@ -31,9 +33,7 @@ def read_files(spark: SparkSession, path: str, names: str = "*", max_bytes: int
 
 def stream_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of :func:`read_files` as a stream, while files keep arriving."""
-    reader = spark.readStream.format("binaryFile").schema(
-        "path string, modificationTime timestamp, length bigint, content binary"
-    )
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _as_landed(reader.load(path))
@@ -98,7 +98,12 @@ class LandingFolder:
         self._uri = file_system.makeQualified(folder).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def files(self) -> DataFrame:
-        return read_files(self._spark, self._path).select("file_name", "content")
+        # Spark's readers pass over empty files, but an empty file has landed too.
+        file_system, folder = FileSystem.from_uri(self._uri)
+        listed = file_system.get_file_info(FileSelector(folder))
+        empty = [(file.path, file.mtime, 0, b"") for file in listed if file.size == 0]
+        landed = read_files(self._spark, self._path).union(_as_landed(local_table(self._spark, empty, _FILE_SCHEMA)))
+        return landed.where(F.col("file_name").rlike(_SAFE_FILE_NAME))
 
     def put(self, files: DataFrame) -> None:
         uri = self._uri

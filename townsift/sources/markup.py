@@ -10,6 +10,7 @@ else closes before the page ends. Comments, scripts and styles hold neither elem
 
 import re
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -140,17 +141,19 @@ class PageReader:
         """Where each selector's elements start, where every element ends, and the attributes of matches."""
         starts = {selector: [] for selector in self._selectors}
         ends, attributes = [len(parts)] * len(parts), {}
-        open_names, open_places = [], []
+        still_open, opened_by_name = [0], defaultdict(list)
         for place, (kind, name, matches, values) in zip(range(1, len(parts), 2), map(self._describe, parts[1::2])):
             if kind == _END:
-                closed = None if name in open_names else name
-                while closed != name:
-                    closed = open_names.pop()
-                    ends[open_places.pop()] = place
+                namesakes = opened_by_name[name]
+                while namesakes and ends[namesakes[-1]] < place:
+                    namesakes.pop()
+                nearest = namesakes.pop() if namesakes else place
+                while still_open[-1] >= nearest:
+                    ends[still_open.pop()] = place
                 continue
             if kind == _START:
-                open_names.append(name)
-                open_places.append(place)
+                opened_by_name[name].append(place)
+                still_open.append(place)
             else:
                 ends[place] = place
             for selector in matches:

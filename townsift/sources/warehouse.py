@@ -5,6 +5,7 @@ failed load or build changes nothing that a reader can see.
 """
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -73,7 +74,7 @@ def _stored(spark: SparkSession, namespace: str, name: str) -> StoredTable:
     _identifier(namespace, name)
     create_namespace(spark, namespace)
     details = dict(spark.sql(f"DESCRIBE DATABASE {_identifier(namespace)}").collect())
-    return StoredTable(spark, f"{details['Location']}/{name}")
+    return StoredTable(spark, f"{unquote(details['Location'])}/{name}")
 
 
 def _register(stored: StoredTable, table: str, schema: StructType) -> None:
