@@ -88,7 +88,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def final_plan(df: DataFrame) -> str:
     """Run a query and return the physical plan that Spark ended up with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    return df._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def card(job_id=None, title=None, company=None, location=None, url=None) -> str:

@@ -77,5 +77,5 @@ def test_the_join_splits_a_text_that_most_rows_have(spark, as_if_large):
     }
     with settings(spark, small_partitions):
         tagged = tag_by_dictionary(rows, "text", local_table(spark, [("YORK",)], "city string"), "city", live=True)
-        joins = [line for line in final_plan(tagged).splitlines() if "SortMergeJoin" in line and "LeftOuter" in line]
+        joins = [line for line in final_plan(tagged).splitlines() if "LeftOuter" in line]
     assert joins and all("skew=true" in join for join in joins)

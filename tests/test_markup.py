@@ -4,11 +4,12 @@ import random
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_rows, card, page
 from townsift.operators import extract
-from townsift.sources.markup import VOID_ELEMENTS, Field, PageReader, Selection
+from townsift.sources.markup import VOID_ELEMENTS, Field, Selection, read_pages
 from townsift.sources.tables import local_table
 
 RESULT_PAGE = """
@@ -79,8 +80,16 @@ class Tree(HTMLParser):
         self.open[-1].children.append(data)
 
 
+def read(htmls, selection):
+    """The records of each page. The array is a slice, so that its neighbours would show if they leaked in."""
+    (records,) = read_pages(pa.array(["<li>before", *htmls, "after</li><li>"])[1:-1], [selection])
+    return [[tuple(record.values()) for record in own] for own in records.to_pylist()]
+
+
 def texts(html):
-    return [text for (text,) in PageReader([Selection("li", {"text": Field()})]).read(html)[0]]
+    once, again = read([html, html], Selection("li", {"text": Field()}))
+    assert once == again
+    return [text for (text,) in once]
 
 
 def pages(spark, *htmls):
@@ -90,13 +99,12 @@ def pages(spark, *htmls):
 def test_random_broken_pages_read_like_a_full_tree():
     chance = random.Random(1)
     links = Selection("li", {"text": Field("a.k"), "href": Field("a.k", "href")}, container="ul.k")
-    reader = PageReader([Selection("li", {"text": Field()}), links])
-    for _ in range(3000):
-        html = "".join(chance.choices(FRAGMENTS, k=chance.randrange(60)))
+    htmls = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(60))) for _ in range(5000)]
+    for html, *found in zip(htmls, read(htmls, Selection("li", {"text": Field()})), read(htmls, links), strict=True):
         root = Tree(html).open[0]
         container = next(root.find_all("ul.k"), Node("", {}))
         anchors = [next(item.find_all("a.k"), None) for item in container.find_all("li")]
-        assert reader.read(html) == [
+        assert found == [
             [(item.text(),) for item in root.find_all("li")],
             [(anchor.text(), anchor.attributes.get("href")) if anchor else (None, None) for anchor in anchors],
         ], html
@@ -122,8 +130,13 @@ def test_cut_off_and_unbalanced_pages(html, expected):
 
 
 def test_url_parameters_that_begin_like_entities_survive():
-    reader = PageReader([Selection("a", {"href": Field(attribute="href")})])
-    assert reader.read('<a href="?a&copy=2&region=x&amp;b=&copy;">') == [[("?a&copy=2&region=x&b=©",)]]
+    links = Selection("a", {"href": Field(attribute="href")})
+    assert read(['<a href="?a&copy=2&region=x&amp;b=&copy;">'], links) == [[("?a&copy=2&region=x&b=©",)]]
+
+
+@pytest.mark.parametrize("htmls", [[], [None], ["", "no markup"], ["<"], ["<!-- only -->"]])
+def test_batches_without_any_element(htmls):
+    assert read(htmls, extract.JOB_CARDS.selection) == [[] for _ in htmls]
 
 
 def test_a_page_is_read_to_its_end_however_long_and_deep():

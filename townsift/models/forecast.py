@@ -23,9 +23,11 @@ def forecast_offer_counts(daily: DataFrame, min_days: int = 3) -> DataFrame:
     """
     days = Window.partitionBy("search_id").orderBy("day")
     level = F.log1p("offers")
-    medians = F.array(*(_median(F.collect_list(level).over(days.rowsBetween(-span, -1))) for span in SPANS))
+    latest_first = F.reverse(F.collect_list(level).over(days.rowsBetween(-max(SPANS), -1)))
     held_back = F.lead("day").over(days).isNull() & (F.row_number().over(days) >= max(min_days, 2))
-    rows = materialize(daily.withColumns({"medians": medians, "held_back": held_back}))
+    medians = F.array(*(_median(F.slice("earlier", 1, span)) for span in SPANS))
+    rows = daily.withColumns({"earlier": latest_first, "held_back": held_back}).where(F.size("earlier") > 0)
+    rows = materialize(rows.withColumn("medians", medians).drop("earlier"))
 
     weights = _best_blend(rows.where(~F.col("held_back")), level)
     return rows.where("held_back").select("search_id", "day", "offers", F.expm1(_blend(weights)).alias("predicted"))

@@ -1,6 +1,6 @@
 """Suggesting a city for the addresses that the line rule leaves under OTHER.
 
-The model is a decision list (Yarowsky, 1994): every clue, such as a postcode area or a line, names
+The model is a decision list (Yarowsky, 1994): every clue, such as a postcode area or a village, names
 the city it most often came with, and an address follows its most reliable clue. Clues grow with the
 data, so the model is a table that is joined, not a matrix that is sent to every task.
 """
@@ -14,22 +14,21 @@ from townsift.operators.skew import salted_join
 from townsift.sources.scratch import materialize
 from townsift.sources.stored import StoredTable
 
-# Every address has this clue, so it stands for the most common city.
+# Every address has this clue in training, so it names the most common city.
 _ANY_ADDRESS = ""
 # Imagined counter-examples, so that a clue seen twice is less sure than one seen fifty times.
 _DOUBT = 2
-_CLUE_FORMS = (r"[\p{L}0-9]+", r"\p{L}+", r"[^,\s][^,\r\n]*")
 
 
 def _clues(address: Column) -> Column:
-    """The words of an address, their runs of letters, and its lines."""
-    found = (F.regexp_extract_all(address, F.lit(form), 0) for form in _CLUE_FORMS)
-    return F.array_distinct(F.concat(F.array(F.lit(_ANY_ADDRESS)), *found))
+    """The runs of letters and the runs of digits in an address."""
+    return F.array_distinct(F.regexp_extract_all(address, F.lit(r"\p{L}+|[0-9]+"), 0))
 
 
 def fit(tagged: DataFrame) -> DataFrame:
     """Learn ``(clue, predicted_city, confidence)`` from rows of ``address`` and ``city``."""
-    counts = tagged.select("city", F.explode(_clues(F.col("address"))).alias("clue")).groupBy("clue", "city").count()
+    clue = F.explode(F.array_append(_clues(F.col("address")), _ANY_ADDRESS))
+    counts = tagged.select("city", clue.alias("clue")).groupBy("clue", "city").count()
     clues = counts.groupBy("clue").agg(F.max(F.struct("count", "city")).alias("best"), F.sum("count").alias("seen"))
     return clues.where((F.col("best.count") > 1) | (F.col("clue") == _ANY_ADDRESS)).select(
         "clue",
@@ -40,8 +39,10 @@ def fit(tagged: DataFrame) -> DataFrame:
 
 def predict(rows: DataFrame, address: Column, model: DataFrame) -> DataFrame:
     """Add ``predicted_city`` and ``confidence`` to distinct rows. Both are null if the model is empty."""
-    votes = salted_join(rows.withColumn("clue", F.explode(_clues(address))), model, "clue", "left")
-    best = votes.groupBy(*rows.columns).agg(F.max(F.struct("confidence", "predicted_city")).alias("best"))
+    vote = F.struct("confidence", "predicted_city")
+    most_common = model.where(F.col("clue") == _ANY_ADDRESS).agg(F.max(vote)).scalar()
+    votes = salted_join(rows.withColumn("clue", F.explode_outer(_clues(address))), model, "clue", "left")
+    best = votes.groupBy(*rows.columns).agg(F.max(vote).alias("best")).withColumn("best", F.greatest("best", most_common))
     return best.select(*rows.columns, "best.predicted_city", "best.confidence")
 
 

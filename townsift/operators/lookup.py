@@ -6,7 +6,6 @@ A list of any other size is joined on keys cut from the text. Both ways give the
 
 import re
 from functools import cached_property
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +13,19 @@ from pyspark.sql import functions as F
 from townsift.functions.text import OTHER, as_line, default_label, greatest_match, line_match, line_starts
 
 # The most that is compiled into an expression. Anything beyond is joined.
-MAX_COMPILED_TERMS = 10_000
+MAX_COMPILED_TERMS = 1_000
 MAX_COMPILED_PATTERNS = 32
 MAX_COMPILED_LENGTH = 200
 
-# A term without these characters matches exactly where it is the start of a line up to its first comma.
+# A plain term has none of these, and matches exactly where it is one of a text's line starts.
+# Any other term is a pattern.
 _SPECIAL = r"[%_\\,\n]"
 _LITERAL_RUN = r"(?s)(?:\\.|[^\\%_])++"
-_ANCHOR_WIDTHS = (16, 8, 4, 2, 1)
+
+# A pattern is joined on an anchor: literal text that every match must contain. These are the forms of
+# anchors, best first. A long one is selective, and one at a line feed or comma has few places to be.
+_ANCHOR_FORMS = (r"\n.{11}", r"\n.{4}", r".{11},", r".{4},", r".{12}", r".{5}", r"\n.", r".,", r"..", r".")
+_ANCHOR_WIDTHS = (12, 5, 2, 1)
 
 
 class Dictionary:
@@ -36,41 +40,37 @@ class Dictionary:
         self._patterns = self.terms.where(F.col("term").rlike(_SPECIAL))
         self._live = live
 
+    def tag(self, df: DataFrame, text: Column, name: str, default: str = OTHER) -> DataFrame:
+        """Add the greatest term that passes ``line_match`` on the text, or ``default``."""
+        rows, arrays, singles = self._search(df, text)
+        greatest = F.greatest(F.lit(None), *map(greatest_match, arrays), *singles)
+        return rows.withColumn(name, default_label(greatest, default)).drop("_plain", "_patterned")
+
     def with_line_matches(self, df: DataFrame, text: Column, name: str) -> DataFrame:
         """Add an array of the distinct terms that pass ``line_match`` on the text; empty for null."""
-        text = F.coalesce(text, F.lit(""))
-        df = self._with_plain_matches(df, text, "_plain")
-        df = self._with_pattern_matches(df, text, "_patterned")
-        return df.withColumn(name, F.concat("_plain", "_patterned")).drop("_plain", "_patterned")
+        rows, arrays, singles = self._search(df, text)
+        arrays += [F.when(term.isNotNull(), F.array(term)).otherwise(F.array()) for term in singles]
+        return rows.withColumn(name, F.array_distinct(F.concat(*arrays))).drop("_plain", "_patterned")
 
     def with_members(self, df: DataFrame, values: Column, name: str) -> DataFrame:
         """Add an array of the distinct ``values`` that equal a term character for character."""
         if self._short_list is None:
             return _join_members(df, values, self.terms, name)
-        listed = rf"\A(?:{_any_of(self._short_list)})\z"
-        return df.withColumn(name, F.array_distinct(F.filter(values, lambda value: value.rlike(listed))))
+        return df.withColumn(name, F.array_distinct(_listed(values, self._short_list)))
 
-    def tag(self, df: DataFrame, text: Column, name: str, default: str = OTHER) -> DataFrame:
-        """Add the greatest term that matches a line of the text, or ``default``."""
-        label = default_label(greatest_match(F.col("_matches")), default)
-        return self.with_line_matches(df, text, "_matches").withColumn(name, label).drop("_matches")
-
-    def _with_plain_matches(self, df: DataFrame, text: Column, name: str) -> DataFrame:
+    def _search(self, df: DataFrame, text: Column) -> tuple[DataFrame, list[Column], list[Column]]:
+        """The rows after any joins, and their matches: some as arrays and some as a term or null."""
+        text = F.coalesce(text, F.lit(""))
         if self._short_list is None:
-            plain = self.terms.where(~F.col("term").rlike(_SPECIAL))
-            return _join_members(df, line_starts(text), plain, name)
-        any_plain = _any_of([term for term in self._short_list if not re.search(_SPECIAL, term)])
-        return df.withColumn(name, F.array_distinct(F.regexp_extract_all(text, F.lit(rf"\n({any_plain}),"), 1)))
+            df = _join_members(df, line_starts(text), self.terms.where(~F.col("term").rlike(_SPECIAL)), "_plain")
+            plain = F.col("_plain")
+        else:
+            plain = _listed(line_starts(text), [term for term in self._short_list if not re.search(_SPECIAL, term)])
 
-    def _with_pattern_matches(self, df: DataFrame, text: Column, name: str) -> DataFrame:
         if self._few_patterns is None:
-            return _join_patterns(df, text, self._patterns, name)
-        nothing = F.array().cast("array<string>")
-        found = (
-            F.when(text.contains(_first_run(term)) & line_match(text, term), F.array(term)).otherwise(nothing)
-            for term in map(F.lit, self._few_patterns)
-        )
-        return df.withColumn(name, F.concat(nothing, *found))
+            return _join_patterns(df, text, self._patterns, "_patterned"), [plain, F.col("_patterned")], []
+        patterns = map(F.lit, self._few_patterns)
+        return df, [plain], [F.when(text.contains(_first_run(p)) & line_match(text, p), p) for p in patterns]
 
     @cached_property
     def _short_list(self) -> list[str] | None:
@@ -95,30 +95,26 @@ def tag_by_dictionary(
 
 
 def _read_if_short(terms: DataFrame, limit: int) -> list[str] | None:
-    """All terms in order, or None if there are more than ``limit`` or one is too long."""
+    """All terms, or None if there are more than ``limit`` or one is too long."""
     bounded = F.when(F.length("term") <= MAX_COMPILED_LENGTH, F.col("term"))
     found = terms.select(bounded).limit(limit + 1).toArrow().column(0).to_pylist()
-    return None if len(found) > limit or None in found else sorted(found)
+    return None if len(found) > limit or None in found else found
 
 
-def _any_of(terms: list[str]) -> str:
-    """A regular expression for sorted terms that tests a shared beginning only once."""
-    if len(terms) <= 2:
-        return "|".join(map(re.escape, terms)) if terms else "(?!)"
-    by_initial = groupby(terms, key=lambda term: term[:1])
-    return "|".join(f"{re.escape(initial)}(?:{_any_of([t[1:] for t in group])})" for initial, group in by_initial)
+def _listed(values: Column, terms: list[str]) -> Column:
+    return F.filter(values, lambda value: value.isin(terms))
 
 
-def _candidates_by_digest(df: DataFrame, digest: Column, keys: Column, index: DataFrame) -> DataFrame:
-    """Add ``_candidates``: the terms that ``index`` lists under any of the row's keys.
+def _with_candidates(df: DataFrame, probed: DataFrame, digest: Column, keys: Column, index: DataFrame) -> DataFrame:
+    """Add ``_candidates``: the terms that ``index`` lists under the keys of the ``probed`` rows with that digest.
 
     Keys travel with an eight-byte digest in place of their text. Two texts with one digest would only
     share candidates, which the callers go on to verify.
     """
-    probes = df.select(digest.alias("_digest"), F.explode(keys).alias("key"))
+    probes = probed.select(digest.alias("_digest"), F.explode(keys).alias("key"))
     found = probes.join(index, "key").groupBy("_digest").agg(F.collect_set("term").alias("_candidates"))
     joined = df.join(_reshuffled(found), digest == F.col("_digest"), "left").drop("_digest")
-    return joined.withColumn("_candidates", F.coalesce("_candidates", F.array().cast("array<string>")))
+    return joined.withColumn("_candidates", F.coalesce("_candidates", F.array()))
 
 
 def _reshuffled(aggregate: DataFrame) -> DataFrame:
@@ -128,36 +124,38 @@ def _reshuffled(aggregate: DataFrame) -> DataFrame:
 
 def _join_members(df: DataFrame, values: Column, terms: DataFrame, name: str) -> DataFrame:
     index = _reshuffled(terms.select(F.col("term").alias("key"), "term"))
-    rows = _candidates_by_digest(df.withColumn("_values", values), F.xxhash64("_values"), F.col("_values"), index)
+    rows = df.withColumn("_values", values)
+    rows = _with_candidates(rows, rows.select("_values").distinct(), F.xxhash64("_values"), F.col("_values"), index)
     return rows.withColumn(name, F.array_intersect("_values", "_candidates")).drop("_values", "_candidates")
 
 
 def _join_patterns(df: DataFrame, text: Column, patterns: DataFrame, name: str) -> DataFrame:
-    """Match terms with wildcards by joining on a piece of literal text that every match must contain."""
-    index = _anchors(patterns)
-    # The widths are powers of two, so their bits tell which are in use. Texts are cut only at those.
-    widths = index.agg(F.bit_or(F.length("key"))).scalar()
+    """Join on anchors, cutting from the texts only the forms that some anchor has."""
+    anchors = _anchors(patterns)
+    in_use = anchors.agg(F.collect_set("form")).scalar()
     pieces = (
-        F.when(widths.bitwiseAND(width) > 0, F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))"), 1))
-        .otherwise(F.array())
-        for width in _ANCHOR_WIDTHS
+        F.when(F.array_contains(in_use, number), F.regexp_extract_all(text, F.lit(f"(?s)(?=({form}))"), 1))
+        for number, form in enumerate(_ANCHOR_FORMS)
     )
-    rows = _candidates_by_digest(df, F.xxhash64(text), F.concat(*pieces), index)
+    keys = F.concat(*(piece.otherwise(F.array()) for piece in pieces))
+    rows = _with_candidates(df, df, F.xxhash64(text), keys, anchors.drop("form"))
     return rows.withColumn(name, F.filter("_candidates", lambda term: line_match(text, term))).drop("_candidates")
 
 
 def _anchors(patterns: DataFrame) -> DataFrame:
-    """For each term, the ``key``: that end of one of its literal runs which the fewest other terms share."""
-    run = F.col("run")
+    """The ``key`` and ``form`` of each term: that end of a literal run which the fewest other terms share."""
+    run, key = F.col("run"), F.col("key")
     width = F.coalesce(*(F.when(F.length(run) >= width, width) for width in _ANCHOR_WIDTHS))
     choices = (
         patterns.withColumn("run", F.explode(F.regexp_extract_all(as_line(F.col("term")), F.lit(_LITERAL_RUN), 0)))
         .withColumn("run", _unescaped(run))
         .select("term", F.explode(F.array_distinct(F.array(F.left(run, width), F.right(run, width)))).alias("key"))
     )
-    rated = choices.join(_reshuffled(choices.groupBy("key").count()), "key")
-    best = F.min(F.struct("count", -F.length("key"), "key"))
-    return rated.groupBy("term").agg(best["key"].alias("key"))
+    form = F.coalesce(*(F.when(key.rlike(rf"(?s)\A{form}\z"), number) for number, form in enumerate(_ANCHOR_FORMS)))
+    # Nearly every text contains any single character, so such an anchor is the last resort.
+    rating = F.struct(F.length(key) == 1, "count", form.alias("form"), key)
+    best = choices.join(_reshuffled(choices.groupBy(key).count()), "key").groupBy("term").agg(F.min(rating).alias("best"))
+    return best.select("term", "best.key", "best.form")
 
 
 def _unescaped(run: Column) -> Column:

@@ -15,7 +15,7 @@ from townsift.functions.urls import (
     search_url,
     work_mode_code,
 )
-from townsift.operators.skew import salted_join
+from townsift.operators.skew import salted_join, spread
 
 FIELDS = ("title", "location", "distance", "time_posted", "remote_mode")
 MAX_DISTANCE = 100
@@ -96,10 +96,8 @@ def page_offsets(df: DataFrame, count_col: str, page_size: int = PAGE_SIZE) -> D
     pages = page_count(F.col(count_col), page_size)
     firsts = F.sequence(F.lit(0), pages - 1, F.lit(_PAGES_PER_CHUNK))
     chunks = df.where(F.col(count_col) > 0).withColumn("_first", F.explode(firsts))
-    # A fixed number of partitions, since Spark would judge them by their size before the expansion.
-    dealt = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *chunks.columns)
     numbers = F.sequence("_first", F.least(F.col("_first") + _PAGES_PER_CHUNK, pages) - 1)
-    numbered = dealt.select(*df.columns, F.explode(numbers).alias("start_offset"))
+    numbered = spread(chunks, *chunks.columns).select(*df.columns, F.explode(numbers).alias("start_offset"))
     return numbered.withColumn("start_offset", F.col("start_offset") * page_size)
 
 

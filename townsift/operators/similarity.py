@@ -7,7 +7,7 @@ once. No set is gathered into an array, and a member that nearly all sets hold p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townsift.operators.skew import salted_join
+from townsift.operators.skew import fan_out_join, salted_join
 from townsift.sources.scratch import materialize
 
 # With these, about 99.5 percent of the pairs at similarity 0.7 are proposed, and more above it.
@@ -58,7 +58,7 @@ def _propose(members: DataFrame, bands: int, threshold: float) -> DataFrame:
         .where(F.size(F.array_distinct("winners")) >= MIN_MEMBERS_PER_BAND)
         .select("set", "size", F.xxhash64("band", "winners").alias("bucket"))
     )
-    pairs = salted_join(buckets.toDF("a", "size_a", "bucket"), buckets.toDF("b", "size_b", "bucket"), "bucket")
+    pairs = fan_out_join(buckets.toDF("a", "size_a", "bucket"), buckets.toDF("b", "size_b", "bucket"), "bucket")
     close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
     return pairs.where((F.col("a") < F.col("b")) & close_in_size).drop("bucket").distinct()
 
@@ -75,7 +75,7 @@ def _for_all_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     """Turn pairs of originals into the pairs of their copies, which are the result itself."""
     left = copies.select(F.col("original").alias("a"), F.col("set").alias("copy_a"))
     right = copies.select(F.col("original").alias("b"), F.col("set").alias("copy_b"))
-    expanded = salted_join(materialize(salted_join(left, pairs, "a")), right, "b")
+    expanded = fan_out_join(materialize(salted_join(left, pairs, "a")), right, "b")
     return expanded.where((F.col("a") != F.col("b")) | (F.col("copy_a") < F.col("copy_b"))).select(
         F.least("copy_a", "copy_b").alias("a"), F.greatest("copy_a", "copy_b").alias("b"), "similarity"
     )

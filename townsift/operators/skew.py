@@ -1,9 +1,11 @@
 """Keeping tasks even when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from math import isqrt
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,40 +13,85 @@ ROWS_PER_SALT_SETTING = "spark.townsift.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
+
 _ROWS_COUNTED_PER_SALT = 500
+# Making a pair is this much cheaper than shuffling a row.
+_PAIRS_PER_ROW = 20
 
 
 def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which frequent keys of ``left`` are dealt out to many tasks.
 
     The rows are exactly those of the plain join. Only the ``right`` rows of frequent keys are
-    copied, once per share. Finding those keys reads the key columns of ``left`` right away, so
-    ``left`` should be a scan or a stored result.
+    copied, once per share. Unless ``right`` is small enough for Spark to broadcast, those keys are
+    looked for right away, so ``left`` should be a scan or a stored result.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    hot = _hot_keys(left, keys).toArrow()
-    if hot.num_rows == 0:
+    shares = None if _is_small(right) else _shares(left, keys, _rows_per_salt(left))
+    if shares is None:
         return left.join(right, keys, how)
+    left, right = _salt(left, right, keys, shares, "_salt")
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
-    shares = F.broadcast(left.sparkSession.createDataFrame(hot))
-    salts = F.coalesce("_salts", F.lit(1))
-    # A null key matches nothing, so it can take any salt without a copy on the other side.
-    no_key = reduce(or_, (F.col(key).isNull() for key in keys))
-    # The partition number separates identical rows. Unlike a random number, it repeats on a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *left.columns), F.when(no_key, MAX_SALTS).otherwise(salts))
-    dealt = left.join(shares, keys, "left").withColumn("_salt", salt.cast("int")).drop("_salts")
-    copied = right.join(shares, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of two scans or stored results in which a key may be frequent on both sides.
+
+    The output of such a key is cut into a grid, so that no task makes more than one cell of it.
+    """
+    side = isqrt(_PAIRS_PER_ROW * _rows_per_salt(left))
+    rows, columns = _shares(left, [key], side), _shares(right, [key], side)
+    cell = [key]
+    if rows is not None:
+        left, right = _salt(left, right, [key], rows, "_row")
+        cell.append("_row")
+    if columns is not None:
+        right, left = _salt(right, left, [key], columns, "_column")
+        cell.append("_column")
+    if len(cell) > 1:
+        left = spread(left, *cell)
+    return left.join(right, cell).drop(*cell[1:])
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle rows that are about to multiply. Left to itself, Spark would merge their small partitions."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def distinct_in_stream(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however late its copies come.
+
+    Spark's streaming deduplication has no step before its shuffle, so all copies of a frequent row
+    would meet in one task. Each task therefore thins out its own rows first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
-def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The most frequent keys and how many shares each needs. An estimate: it affects only balance."""
-    rows_per_salt = int(df.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+
+def _is_small(df: DataFrame) -> bool:
+    """Whether Spark's own size estimate is within its own limit for broadcasting."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _rows_per_salt(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+
+
+def _shares(df: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame | None:
+    """The most frequent keys and the ``_salts`` that each needs, or None if no key needs any.
+
+    The counts are estimated. They decide only how work is divided, never which rows come out.
+    """
     fraction = min(1.0, _ROWS_COUNTED_PER_SALT / rows_per_salt)
     salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS))
-    return (
+    hot = (
         df.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
@@ -52,10 +99,22 @@ def _hot_keys(df: DataFrame, keys: list[str]) -> DataFrame:
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
+    return F.broadcast(df.sparkSession.createDataFrame(hot)) if hot.num_rows else None
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that is too small to be split over all cores. A larger scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def _salt(
+    dealt: DataFrame, copied: DataFrame, keys: list[str], shares: DataFrame, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each ``dealt`` row one of its key's salts, and repeat each ``copied`` row with all of them."""
+    salts = F.coalesce("_salts", F.lit(1))
+    # A null key matches nothing, so it can take any salt without a copy on the other side.
+    choices = F.when(reduce(or_, (F.col(key).isNull() for key in keys)), MAX_SALTS).otherwise(salts)
+    # The partition number separates identical rows. Unlike a random number, it repeats on a retry.
+    one = F.pmod(F.xxhash64(F.spark_partition_id(), *dealt.columns), choices).cast("int")
+    every = F.explode(F.sequence(F.lit(0), salts - 1))
+    return (
+        dealt.join(shares, keys, "left").withColumn(name, one).drop("_salts"),
+        copied.join(shares, keys, "left").withColumn(name, every).drop("_salts"),
+    )

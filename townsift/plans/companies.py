@@ -8,6 +8,7 @@ from townsift.operators.components import connected_groups
 from townsift.operators.filters import drop_nulls
 from townsift.operators.history import versions
 from townsift.operators.lookup import Dictionary
+from townsift.sources.scratch import materialize
 from townsift.sources.stored import KeyedTable
 
 # Of two records of a company, the greater by these columns wins. Null is lowest, so files beat raw rows.
@@ -32,7 +33,7 @@ class CompanyRegister:
 
     def merge_files(self, records: DataFrame) -> None:
         """Merge the records of address files, which must carry their file's ``landed_at``."""
-        self._merge(records.withColumn("in_raw", F.lit(False)))
+        self._merge(materialize(records).withColumn("in_raw", F.lit(False)))
 
     def read(self) -> DataFrame:
         """The current rows. ``action`` says whether files ``inserted`` or ``updated`` each, or it was ``kept``."""

@@ -15,7 +15,7 @@ from townsift.operators.extract import JOB_CARDS, CardLayout, job_cards, offer_c
 from townsift.operators.fetching import failed_fetches, fetch_urls, pending_urls, response_store
 from townsift.operators.filters import drop_nulls
 from townsift.operators.searches import FIELDS, PAGE_SIZE, empty_searches, page_offsets, validate_searches
-from townsift.operators.skew import salted_join
+from townsift.operators.skew import fan_out_join, salted_join
 from townsift.plans.details import latest_pages
 from townsift.sources.sites import Site
 from townsift.sources.stored import StoredTable
@@ -74,11 +74,10 @@ class Crawl:
         return self.table("empty_searches").replace(empty_searches(searches, strict=strict))
 
     def first_page_cards(self) -> DataFrame:
-        """The cards on the first page of each search."""
+        """The cards on the first page of each search. They are stored once per page."""
         pages = self._first_pages.select(F.col("url").alias("page"), "body")
-        searches = self._targets.select("search_id", F.col("url").alias("page"))
-        cards = salted_join(searches, job_cards(pages, "body", self._layout), "page").drop("page")
-        return self._finish("first_page_cards", cards)
+        cards = self._finish("first_page_cards", job_cards(pages, "body", self._layout))
+        return fan_out_join(self._targets.select("search_id", F.col("url").alias("page")), cards, "page").drop("page")
 
     def cards(self) -> DataFrame:
         """The cards on every advertised page, once for all searches that share the ``prefix`` of its URL."""
@@ -86,8 +85,7 @@ class Crawl:
 
     def all_page_cards(self) -> DataFrame:
         """The cards on every page that a search advertises. A failed page does not stop later ones."""
-        cards = salted_join(self._targets.select("search_id", "prefix"), self._paged_cards, "prefix").drop("prefix")
-        return self._finish("search_cards", cards)
+        return fan_out_join(self._targets.select("search_id", "prefix"), self.cards(), "prefix").drop("prefix")
 
     def postings(self, detail_pages: DataFrame | None = None) -> DataFrame:
         """One row per job on any advertised page, with its detail page.

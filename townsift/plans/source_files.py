@@ -1,6 +1,7 @@
 """Source files: downloading them to the landing area, and reading each kind from there."""
 
 from dataclasses import dataclass
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,10 @@ def download_files(manifest: DataFrame, landing: Landing, site: Site) -> DataFra
     Returns ``(file_name, outcome, attempts, error)`` for every file of the manifest, with outcome
     ``skipped``, ``downloaded`` or ``failed``. A failed download leaves no file.
     """
-    wanted, landed = _wanted(manifest), landing.files()
-    fetched = _fetch_files(pending_urls(wanted, landed, "file_name"), site)
+    fetched = _fetch_files(manifest, landing.files(), site, refresh=False)
     fetched = fetched.withColumn("outcome", F.when(F.col("error").isNull(), "downloaded").otherwise("failed"))
     landing.put(fetched.where(F.col("error").isNull()))
-    skipped = wanted.join(fetched, "file_name", "left_anti").select(
+    skipped = _wanted(manifest).join(fetched, "file_name", "left_anti").select(
         "file_name", F.lit("skipped").alias("outcome"), F.lit(0).alias("attempts")
     )
     return fetched.select("file_name", "outcome", "attempts", "error").unionByName(skipped, allowMissingColumns=True)
@@ -44,7 +44,7 @@ def refresh_files(manifest: DataFrame, landing: Landing, site: Site) -> DataFram
         .when(F.col("before") == F.col("content"), "unchanged")
         .otherwise("replaced")
     )
-    fetched = _fetch_files(pending_urls(_wanted(manifest), landed, "file_name", refresh=True), site)
+    fetched = _fetch_files(manifest, landed, site, refresh=True)
     # Stored before any file changes, or the comparison would see the new contents on both sides.
     compared = materialize(fetched.join(landed, "file_name", "left").withColumn("outcome", outcome).drop("before"))
     landing.put(compared.where(F.col("outcome").isin("new", "replaced")))
@@ -55,8 +55,10 @@ def _wanted(manifest: DataFrame) -> DataFrame:
     return manifest.select("file_name", "url").distinct()
 
 
-def _fetch_files(files: DataFrame, site: Site) -> DataFrame:
-    answers = site.fetch(files.select("url").distinct())
+def _fetch_files(manifest: DataFrame, landed: DataFrame, site: Site, refresh: bool) -> DataFrame:
+    files = pending_urls(_wanted(manifest), landed, "file_name", refresh)
+    least, greatest = manifest.agg(F.min("url"), F.max("url")).first()
+    answers = site.under(commonprefix([least or "", greatest or ""])).fetch(files.select("url").distinct())
     content = F.when(F.col("error").isNull(), F.coalesce("body", F.lit("")))
     return materialize(salted_join(files, answers, "url").select("file_name", "attempts", "error", content.alias("content")))
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townsift.functions.urls import Endpoints
 from townsift.operators.lookup import Dictionary
-from townsift.operators.skew import use_all_cores
 from townsift.plans.crawl import Crawl
 from townsift.plans.spend import city_dictionary, stage_addresses
 from townsift.sources import warehouse
@@ -32,8 +31,8 @@ def staged_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored result pages, ready to be parsed on all cores."""
-    return use_all_cores(read_table(spark, data_dir, "search_pages"), "page_id")
+    """The stored result pages."""
+    return read_table(spark, data_dir, "search_pages")
 
 
 def recorded_site(spark: SparkSession, data_dir: str) -> RecordedSite:

@@ -136,5 +136,5 @@ def _split_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.regexp_replace(field, r'"((?:[^"]++|"")*+)"', "$1")
-    return F.when(field.contains('"'), F.replace(inside, F.lit('""'), F.lit('"'))).when(field != "", field)
+    with_doubled_quotes = F.replace(F.regexp_replace(field, r'"((?:[^"]++|"")*+)"', "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.contains('""'), with_doubled_quotes).when(field != "", F.replace(field, F.lit('"')))

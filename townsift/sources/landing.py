@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from townsift.sources.scratch import hadoop_path
 from townsift.sources.stored import KeyedTable
-from townsift.sources.tables import local_table
+from townsift.sources.tables import batch_limit, local_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A name that stays inside the folder, and that Spark neither hides nor takes for a URI.
@@ -33,9 +33,7 @@ def read_files(spark: SparkSession, path: str, names: str = "*", max_bytes: int
 
 def stream_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of :func:`read_files` as a stream, while files keep arriving."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**batch_limit(files_per_batch))
     return _as_landed(reader.load(path))
 
 

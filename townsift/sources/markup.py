@@ -1,7 +1,7 @@
 """Records picked out of HTML that may be broken.
 
-Spark's XML functions refuse real web pages, so this one step runs in Python, on Arrow batches. It
-reads a page once, builds no tree and hands on only the text that was asked for.
+Spark's XML functions refuse real web pages, so this one step runs on Arrow batches. It builds no
+tree: the tags of all pages in a batch are one array, and an element is a range of that array.
 
 The rules are those of a lenient parser. Tag and attribute names ignore case, class tokens do not.
 An end tag closes the nearest open element of its name and all inside it, or is ignored. Nothing
@@ -9,34 +9,36 @@ else closes before the page ends. Comments, scripts and styles hold neither elem
 """
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 from html import unescape
 from html.entities import html5
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-# The elements that HTML defines as having no content and no end tag.
+# The elements that HTML defines as having no content, and those whose content is not markup.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+RAW_TEXT_ELEMENTS = ("script", "style")
 
 _FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE
 _NAME = r"[a-z][^\s/>]*+"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))*+"""
 _RAW_TEXT = "|".join(
-    rf"{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)" for name in ("script", "style")
+    rf"{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</{name}(?=[\s/>])[^>]*+>?|\Z)" for name in RAW_TEXT_ELEMENTS
 )
-_MARKUP = re.compile(rf"(<(?:{_RAW_TEXT}|/?{_NAME}{_ATTRIBUTES}>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?))", _FLAGS)
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?"
+_MARKUP = re.compile(rf"<(?:{_RAW_TEXT}|/?{_NAME}{_ATTRIBUTES}>?|{_COMMENT})".encode(), _FLAGS)
 _TAG = re.compile(rf"<(/?)({_NAME})({_ATTRIBUTES})>", _FLAGS)
-_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#x?[0-9a-f]+;?|([a-z][a-z0-9]*+[;=]?))", _FLAGS)
 
-_IGNORED, _START, _EMPTY, _END = range(4)
+_NO_TAG, _START, _EMPTY, _END = range(4)
+_SOUND_DEPTH = 12
 
 
 @dataclass(frozen=True)
@@ -80,102 +82,162 @@ def select_markup(pages: DataFrame, html_col: str, **selections: Selection) -> D
 
     Entities are decoded; white space is left as it is.
     """
-    kept = [field for field in pages.schema if field.name != html_col]
-    added = [StructField(name, selection.spark_type) for name, selection in selections.items()]
-    types = {field.name: to_arrow_type(field.dataType) for field in added}
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = PageReader(list(selections.values()))
         for batch in batches:
-            records = [reader.read(html) for html in batch.column(html_col).to_pylist()]
             result = batch.drop_columns([html_col])
-            for index, (name, arrow_type) in enumerate(types.items()):
-                result = result.append_column(name, pa.array([page[index] for page in records], arrow_type))
+            for name, records in zip(selections, read_pages(batch[html_col], selections.values())):
+                result = result.append_column(name, records)
             yield result
 
+    kept = [field for field in pages.schema if field.name != html_col]
+    added = [StructField(name, selection.spark_type) for name, selection in selections.items()]
     return pages.mapInArrow(read_batches, StructType(kept + added))
 
 
-class PageReader:
-    """Applies selections to one page after another, inside a task."""
-
-    def __init__(self, selections: Sequence[Selection]):
-        self._selections = selections
-        self._selectors = set().union(*(selection.selectors for selection in selections))
-        self._wanted = {}
-        for selector in self._selectors:
-            tag, _, token = selector.partition(".")
-            self._wanted.setdefault(tag.lower(), []).append((token, selector))
-        # Pages come from templates, so most tags have been seen before, character for character.
-        self._describe = lru_cache(maxsize=1024)(self._describe_tag)
-
-    def read(self, html: str | None) -> list[list[tuple]]:
-        """The records of each selection."""
-        # Text and markup alternate, so tags have the odd places and an element is a range of places.
-        parts = _MARKUP.split(html or "")
-        starts, ends, attributes = self._locate(parts)
-
-        def value(item: int, field: Field) -> str | None:
-            place = item
-            if field.selector:
-                matches = starts[field.selector]
-                index = bisect_right(matches, item)
-                if index == len(matches) or matches[index] >= ends[item]:
-                    return None
-                place = matches[index]
-            if field.attribute:
-                return _attribute_value(attributes[place].get(field.attribute.lower()))
-            return "".join(map(unescape, parts[place + 1 : ends[place] : 2]))
-
-        records = []
-        for selection in self._selections:
-            items = starts[selection.item]
-            if selection.container:
-                outer = starts[selection.container]
-                items = items[bisect_right(items, outer[0]) : bisect_left(items, ends[outer[0]])] if outer else []
-            fields = selection.fields.values()
-            records.append([tuple([value(item, field) for field in fields]) for item in items[: selection.first]])
-        return records
-
-    def _locate(self, parts: list[str]) -> tuple[dict[str, list[int]], list[int], dict[int, dict]]:
-        """Where each selector's elements start, where every element ends, and the attributes of matches."""
-        starts = {selector: [] for selector in self._selectors}
-        ends, attributes = [len(parts)] * len(parts), {}
-        still_open, opened_by_name = [0], defaultdict(list)
-        for place, (kind, name, matches, values) in zip(range(1, len(parts), 2), map(self._describe, parts[1::2])):
-            if kind == _END:
-                namesakes = opened_by_name[name]
-                while namesakes and ends[namesakes[-1]] < place:
-                    namesakes.pop()
-                nearest = namesakes.pop() if namesakes else place
-                while still_open[-1] >= nearest:
-                    ends[still_open.pop()] = place
-                continue
-            if kind == _START:
-                opened_by_name[name].append(place)
-                still_open.append(place)
-            else:
-                ends[place] = place
-            for selector in matches:
-                starts[selector].append(place)
-                attributes[place] = values
-        return starts, ends, attributes
-
-    def _describe_tag(self, markup: str) -> tuple[int, str, Sequence[str], dict]:
-        tag = _TAG.fullmatch(markup)
-        if not tag:
-            return _IGNORED, "", (), {}
-        closing, name, rest = tag.groups()
-        name = name.lower()
-        if closing:
-            return _END, name, (), {}
-        pairs = _ATTRIBUTE.findall(rest)
-        values = {key.lower(): double or single or bare for key, double, single, bare in pairs}
-        classes = values.get("class", "").split()
-        matches = [selector for token, selector in self._wanted.get(name, ()) if not token or token in classes]
-        # A slash that ends an unquoted value belongs to the value.
-        self_closed = rest.endswith("/") and not (pairs and pairs[-1][3] and rest.endswith(pairs[-1][3]))
-        return _EMPTY if self_closed or name in VOID_ELEMENTS else _START, name, matches, values
+def read_pages(html: pa.Array, selections: Iterable[Selection]) -> list[pa.ListArray]:
+    """For each selection, the records of every page. This is the part that runs inside a task."""
+    return list(map(_Tags(html).records, selections))
+
+
+class _Tags:
+    """The markup of some pages, numbered in order. Element ``n`` holds what lies before tag ``ends[n]``."""
+
+    def __init__(self, html: pa.Array):
+        html = pa.concat_arrays([html.fill_null("").cast(pa.large_string())])
+        page_ends = np.cumsum(pc.binary_length(html).to_numpy())
+        data = html.buffers()[2]
+        first, last, page, self._which, self._distinct = _find_markup(data, page_ends)
+        self._pages = np.searchsorted(page, np.arange(len(html) + 1))
+
+        kind = np.array([kind for kind, _, _ in self._distinct], np.int8)[self._which]
+        names = pa.array([name for _, name, _ in self._distinct], pa.string()).dictionary_encode()
+        name_in_page = page * len(names.dictionary) + names.indices.to_numpy()[self._which]
+        self._ends = _element_ends(kind, name_in_page, self._pages[page + 1])
+
+        text_ends = np.minimum(np.append(first[1:], len(data)), page_ends[page])
+        self._with_text = np.flatnonzero(text_ends > last)
+        self._texts = _cut(data, last[self._with_text], text_ends[self._with_text])
+
+    def records(self, selection: Selection) -> pa.ListArray:
+        low, high = self._pages[:-1], self._pages[1:]
+        if selection.container:
+            outer, missing = _first_within(self._matching(selection.container)[0], low, high)
+            low, high = outer + 1, np.where(missing, 0, self._ends[outer])
+        candidates, _ = self._matching(selection.item)
+        offsets, chosen = _all_within(candidates, low, high, selection.first)
+        items = candidates[chosen]
+        columns = [self._values(items, selection.item, field) for field in selection.fields.values()]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(selection.fields)))
+
+    def _values(self, items: np.ndarray, item_selector: str, field: Field) -> pa.Array:
+        matches, attribute = self._matching(field.selector or item_selector, field.attribute)
+        low, high = (items + 1, self._ends[items]) if field.selector else (items, items + 1)
+        found, missing = _first_within(matches, low, high)
+        if field.attribute:
+            return attribute.take(pa.array(self._which[found], mask=missing))
+        offsets, inside = _all_within(self._with_text, found, np.where(missing, 0, self._ends[found]))
+        pieces = self._texts.take(inside).cast(pa.string())
+        coded = pc.match_substring(pieces, "&")
+        decoded = pa.array(map(unescape, pieces.filter(coded).to_pylist()), pa.string())
+        texts = pa.ListArray.from_arrays(offsets, pc.replace_with_mask(pieces, coded, decoded), mask=pa.array(missing))
+        return pc.binary_join(texts, "")
+
+    def _matching(self, selector: str, attribute: str | None = None) -> tuple[np.ndarray, pa.Array]:
+        """The elements that match a selector, and the value of an attribute in each distinct tag."""
+        wanted, _, token = selector.partition(".")
+        wanted = wanted.lower()
+        matches, values = np.zeros(len(self._distinct), bool), [None] * len(self._distinct)
+        for index, (kind, name, rest) in enumerate(self._distinct):
+            if name == wanted and kind != _END and token in rest:
+                given = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(rest)}
+                matches[index] = not token or token in given.get("class", "").split()
+                values[index] = attribute and _attribute_value(given.get(attribute.lower()))
+        return np.flatnonzero(matches[self._which]), pa.array(values, pa.string())
+
+
+def _find_markup(data: pa.Buffer, page_ends: np.ndarray) -> tuple:
+    """The byte range and page of each piece of markup, and its place in a list of descriptions.
+
+    The first guess is that markup runs from each ``<`` to the next ``>``. Pages come from templates,
+    so few guesses are distinct. Only those that are no ordinary tag are then read from the page itself.
+    """
+    raw = np.frombuffer(data, np.uint8)[: page_ends.max(initial=0)]
+    first = np.flatnonzero(raw == ord("<"))
+    page = np.searchsorted(page_ends, first, "right")
+    closers = np.append(np.flatnonzero(raw == ord(">")), len(raw))
+    limit = np.minimum(np.append(first[1:], len(raw)), page_ends[page])
+    last = np.minimum(closers[np.searchsorted(closers, first)] + 1, limit)
+
+    guesses = _cut(data, first, last).dictionary_encode()
+    which, distinct = guesses.indices.to_numpy().copy(), list(map(_describe, guesses.dictionary.to_pylist()))
+    real = np.ones(len(first), bool)
+    for place in np.flatnonzero(np.array([kind == _NO_TAG for kind, _, _ in distinct], bool)[which]).tolist():
+        if markup := real[place] and _MARKUP.match(data, first[place], page_ends[page[place]]):
+            if markup.end() != last[place]:
+                real[place + 1 : first.searchsorted(markup.end())] = False
+                last[place], which[place] = markup.end(), len(distinct)
+                distinct.append(_describe(markup[0].decode()))
+        else:
+            real[place] = False
+    return first[real], last[real], page[real], which[real], distinct
+
+
+def _describe(markup: str) -> tuple[int, str, str]:
+    """The kind of a tag, its name and the text of its attributes."""
+    tag = _TAG.fullmatch(markup)
+    if not tag or (name := tag[2].lower()) in RAW_TEXT_ELEMENTS:
+        return _NO_TAG, "", ""
+    rest = tag[3]
+    # A slash that ends an unquoted value belongs to the value.
+    self_closed = rest.endswith("/") and all(given.end() < len(rest) for given in _ATTRIBUTE.finditer(rest))
+    return _END if tag[1] else _EMPTY if self_closed or name in VOID_ELEMENTS else _START, name, rest
+
+
+def _element_ends(kind: np.ndarray, name: np.ndarray, page_end: np.ndarray) -> np.ndarray:
+    """The tag at which each element ends, and a spare entry so that the array is never empty."""
+    ends = np.append(np.where(kind == _START, page_end, 0), 0)
+    # A start tag right before its own end tag cancels out. Repeating that settles all sound markup.
+    left = np.flatnonzero((kind == _START) | (kind == _END))
+    for _ in range(_SOUND_DEPTH):
+        opens, names = kind[left] == _START, name[left]
+        pairs = np.flatnonzero(opens[:-1] & ~opens[1:] & (names[:-1] == names[1:]))
+        ends[left[pairs]] = left[pairs + 1]
+        left = np.delete(left, np.concatenate([pairs, pairs + 1]))
+
+    still_open, open_by_name = [], defaultdict(int)
+    for place, opens, own in zip(left.tolist(), (kind[left] == _START).tolist(), name[left].tolist()):
+        if opens:
+            still_open.append((place, own))
+            open_by_name[own] += 1
+        elif open_by_name[own]:
+            closed = None
+            while closed != own:
+                start, closed = still_open.pop()
+                open_by_name[closed] -= 1
+                ends[start] = place
+    return ends
+
+
+def _cut(data: pa.Buffer, first: np.ndarray, last: np.ndarray) -> pa.Array:
+    """The strings at ascending byte ranges that do not overlap."""
+    borders = np.append(0, np.column_stack([first, last]).ravel())
+    with_gaps = pa.Array.from_buffers(pa.large_string(), len(borders) - 1, [None, pa.py_buffer(borders), data])
+    return with_gaps.take(np.arange(1, len(with_gaps), 2))
+
+
+def _first_within(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each range the first of the sorted places in it, or 0, and whether it has none."""
+    found = np.append(places, np.iinfo(np.int64).max)[np.searchsorted(places, low)]
+    return np.where(found < high, found, 0), found >= high
+
+
+def _all_within(places: np.ndarray, low: np.ndarray, high: np.ndarray, limit: int | None = None) -> tuple:
+    """For each range the indices of the sorted places in it, as list offsets and one flat array."""
+    begin = np.searchsorted(places, low)
+    counts = np.clip(np.searchsorted(places, high) - begin, 0, limit)
+    offsets = np.append(0, np.cumsum(counts))
+    return offsets, np.repeat(begin - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
 def _attribute_value(raw: str | None) -> str | None:

@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from townsift.functions.urls import split_offset
 from townsift.operators.skew import salted_join
-from townsift.sources.markup import PageReader, Selection, select_markup
+from townsift.sources.markup import Selection, read_pages, select_markup
 from townsift.sources.scratch import materialize
 
 # The statuses with which a server asks to be tried again later.
@@ -210,10 +210,9 @@ class LiveSite:
 
     def walk(self, prefixes: DataFrame, step: int, selection: Selection) -> DataFrame:
         def visit(get: Callable, row: dict) -> Iterator[dict]:
-            reader = PageReader([selection])
             for offset in count(0, step):
                 statuses, body = get(f"{row['prefix']}{offset}")
-                (items,) = reader.read(body)
+                (items,) = read_pages(pa.array([body], pa.string()), [selection])[0].to_pylist()
                 yield {**row, "start_offset": offset, "statuses": statuses, "items": items}
                 if not items:
                     return

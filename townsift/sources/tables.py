@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BYTES_PER_BATCH = 256 * 1024**3
+
 SCHEMAS = {
     "raw_addresses": "company_id string, address string, total_spend string",
     "raw_cities": "city string",
@@ -46,13 +48,16 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of arriving Parquet files."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(files_per_batch))
     # A plain path must be a folder. A pattern may match a folder or a single file.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """Options for a file stream, so that a long backlog is worked off and saved batch by batch."""
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows as a table that lives in the plan, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from townsift.functions.times import MICROS_PER_SECOND, period_number
 from townsift.functions.urls import url_host
-from townsift.operators.skew import salted_join
+from townsift.operators.skew import distinct_in_stream, salted_join
 from townsift.sources.scratch import materialize
 from townsift.sources.sites import FAILING_STATUSES
 from townsift.sources.stored import KeyedTable, StoredTable
@@ -26,7 +26,7 @@ def fetch_health(
     windows = KeyedTable(responses.sparkSession, f"{output}/windows", ["window_start"], HEALTH)
     status = F.col("status")
     failing = status.between(FAILING_STATUSES[0], FAILING_STATUSES[-1])
-    requests = responses.select("url", "attempt", "requested_at", "status", "elapsed_ms").dropDuplicates(["url", "attempt"])
+    requests = distinct_in_stream(responses.select("url", "attempt", "requested_at", "status", "elapsed_ms"))
     counts = requests.groupBy(F.window("requested_at", length, slide)).agg(
         F.count("*").alias("requests"),
         F.count_if(status == THROTTLED).alias("throttled"),

@@ -7,7 +7,7 @@ from townsift.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, period_
 from townsift.operators.extract import JOB_CARDS, distinct_ids, page_cards
 from townsift.operators.filters import drop_nulls
 from townsift.operators.ordering import Sequences, previous
-from townsift.operators.skew import salted_join
+from townsift.operators.skew import distinct_in_stream, salted_join
 from townsift.plans.catalog import CATALOG_FIELDS, sightings
 from townsift.plans.crawl_health import advertised_offers
 from townsift.sources.scratch import materialize
@@ -47,7 +47,7 @@ def daily_search_activity(pages: DataFrame, output: str, every: str | None = Non
         .withColumn("job_id", F.explode("subjects"))
         .select("search_id", "day", "job_id", *(F.when(about_page, F.col(c)).alias(c) for c in ("page_id", "size")))
     )
-    counts = facts.dropDuplicates().groupBy("search_id", "day").agg(
+    counts = distinct_in_stream(facts).groupBy("search_id", "day").agg(
         F.count("page_id").alias("pages"), F.sum("size").alias("cards"), F.count("job_id").alias("jobs")
     )
     return maintain(counts, activity, output, every)
