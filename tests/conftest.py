@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import OddTables, write_tables
-from tests.support import settings
-from townsift.operators.skew import ROWS_PER_SALT_SETTING
+from tests.support import AS_IF_LARGE, settings
 from townsift.session import build_session
 
 
@@ -37,13 +36,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the paths of many: no broadcasts, no merged partitions, and early salting."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        ROWS_PER_SALT_SETTING: "3",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -34,7 +34,7 @@ SPENDS = [
 COMPANIES = [None, "", "7", "007", "7 ", "é", "😀", "\uffee", *["hot"] * 12, *map(str, range(10, 30))]
 JOBS = [None, "", *["1000"] * 10, *map(str, range(1001, 1021))]
 COUNTS = [None, 0, 0, 1, 10, 11, 25, "1,024+", "1.5K", "many", "", "9" * 25, "<b>2</b><!-- 7 -->&#43;"]
-BREAKAGE = ["<br>", "</em>", "<li>", "</li>", "</div>", "<!-- <li> -->", "<script>'<li>'</script>", "<ul><li>x</li></ul>"]
+BREAKAGE = ["<br>", "</em>", "<li>", "</li>", "</div>", "<!--<li>-->", "<script>'<li>'</script>", "<ul><li>x</li></ul>"]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> Path:
@@ -71,7 +71,7 @@ class OddTables:
             "searches": searches,
             "url_requests": [(n, pick([1, 1, 999, *range(30)]), *self._overrides()) for n in range(80)],
             "responses": self._with_copies(self._responses(searches)),
-            "search_pages": self._with_copies([self._stored_page(n) for n in range(120)]),
+            "search_pages": self._with_copies([*map(self._stored_page, range(120)), *self._similar_pages()]),
             "detail_pages": self._with_copies(self._detail_pages()),
             "job_labels": [(str(job), pick(["care", "trade"])) for job in [*range(1000, 1016), 5]],
             "pages": [(n, None, self._result_html()) for n in range(20)],
@@ -106,7 +106,8 @@ class OddTables:
             return text + pick([""] * 9 + ['"cut off', "a,b\n", "\n"])
 
         def addresses() -> str:
-            return csv([pick([("id", "address", "spend"), ("a\nb",)]), *(self._address_row() for _ in range(pick([0, 3, 9])))])
+            header = pick([("id", "address", "spend"), ("a\nb",)])
+            return csv([header, *(self._address_row() for _ in range(pick([0, 3, 9])))])
 
         def cities() -> str:
             return csv([(name,) for name in self._random.choices([*CITIES, "Scotland", "England", "Newtown"], k=9)])
@@ -117,6 +118,8 @@ class OddTables:
 
         makers = [addresses] * 20 + [cities] * 10 + [agents] * 6
         files = [(f"{make.__name__}_{n}.csv", make.__name__, self._moment(), make()) for n, make in enumerate(makers)]
+        files.append(("cities_new.csv", "cities", at(), "Farmoor\nScotland\n\nNewtown*\nAshford\n"))
+        files += [(f"again_{name}", kind, self._moment(), content) for name, kind, _, content in files[:2]]
         return files + [(f"{kind}_empty.csv", kind, at(), "") for kind in ("addresses", "cities", "agents", "notes")]
 
     def _searches(self) -> list[tuple]:
@@ -182,6 +185,10 @@ class OddTables:
         search_id, offset = pick([1, 1, 1, 1, 999, *range(8)]), pick([None] * 6 + [0, 10, 10, 20, 5, -10])
         return page_id, search_id, pick(range(5)), offset, self._moment(), self._moment(), self._result_html()
 
+    def _similar_pages(self) -> list[tuple]:
+        htmls = (page(*map(card, range(1000, 1000 + jobs))) for jobs in (4, 5, 5, 6, 9))
+        return [(number, number, 0, 0, at(), at(), html) for number, html in enumerate(htmls, 200)]
+
     def _detail_pages(self) -> list[tuple]:
         items = ["<li>Tidy</li>", "<li> TIDY\n</li>", "<li></li>", "<li>Knows <b>C#</b></li>", "<li>3+ years"]
         keys = sorted({(self._pick(JOBS[1:20]), self._moment()) for _ in range(40)})

@@ -11,11 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townsift.operators.skew import ROWS_PER_SALT_SETTING
 from townsift.queries.statements import statement
 from townsift.sources.tables import SCHEMAS, local_table
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
+# Makes a few rows take the paths of many: no broadcasts, no merged partitions, and early salting.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_SALT_SETTING: "3",
+}
+
 
 def at(**offset: float) -> datetime:
     """A moment some time after midnight on a Monday."""
@@ -41,7 +49,7 @@ def _comparable(value):
     return tuple(map(_comparable, value)) if isinstance(value, list | tuple) else value
 
 
-def assert_rows(result: DataFrame, expected) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected) -> None:
     """The result has exactly these rows, in any order."""
     found = rows_of(result)
     wanted = rows_of(expected) if isinstance(expected, DataFrame | pa.Table) else Counter(map(_comparable, expected))

@@ -46,7 +46,8 @@ def test_watching_a_landing_folder(spark, tmp_path):
     assert download(data, landing) == main(watch) == 0
     (landing / "addresses_2.csv").write_text("header\n9,nowhere,4\n")
     assert main(watch) == 0
-    assert_rows(KeyedTable(spark, f"{tmp_path}/out/totals", ["city"]).read(), [("BATH", 1, 10.5, 1), ("OTHER", 2, 7, 2)])
+    totals = KeyedTable(spark, f"{tmp_path}/out/totals", ["city"]).read()
+    assert_rows(totals, [("BATH", 1, 10.5, 1), ("OTHER", 2, 7, 2)])
 
 
 def test_crawling_a_recorded_site(spark, odd_dir, tmp_path):

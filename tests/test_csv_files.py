@@ -46,7 +46,8 @@ def expected_load(files, width, header):
 def random_files(width):
     """Made-up files, about half of them deliberately damaged."""
     chance = random.Random(width)
-    fields = ["", '""', "a", " b ", "\\", '"x,y"', '"l1\nl2\n\nl3"', '"c\r\nd"', '""""', '"q""r"', 'm"i,d"z', "r\rs", "é😀"]
+    fields = ["", "a", " b ", "\\", "r\rs", "é😀"]
+    fields += ['""', '"x,y"', '"l1\nl2\n\nl3"', '"c\r\nd"', '""""', '"q""r"', 'm"i,d"z']
     files = {}
     for number in range(120):
         lines = [",".join(chance.choices(fields, k=width)) + chance.choice(["\n", "\r\n"]) for _ in range(number % 9)]

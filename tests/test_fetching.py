@@ -59,7 +59,8 @@ def test_live_and_recorded_sites_follow_the_same_retry_rules(spark, tmp_path, li
 def test_waits_double_and_fetches_are_paced_over_one_connection(spark, tmp_path):
     script = Script([], tmp_path)
     policy = RetryPolicy(attempts=4, timeout=2.0, backoff=0.5)
-    script.site(headers={"From": "team"}, policy=policy, connections=1, pause=7).fetch(urls_of(spark, "a", "b")).collect()
+    site = script.site(headers={"From": "team"}, policy=policy, connections=1, pause=7)
+    site.fetch(urls_of(spark, "a", "b")).collect()
     assert script.noted("sleep") == [0.5, 1.0, 2.0, 7, 0.5, 1.0, 2.0]
     assert len(script.noted("connect")) == 1
     assert [request[1:] for request in script.noted("request")] == [[{"From": "team"}, 2.0]] * 8
@@ -139,15 +140,19 @@ def test_a_live_walk_requests_nothing_beyond_its_stop_and_nothing_twice(spark, o
 
 
 def test_a_second_run_asks_only_for_the_jobs_that_still_have_no_page(spark, odd_tables, odd_dir, tmp_path):
-    cards, known = search_jobs(read_table(spark, str(odd_dir), "search_pages")), read_table(spark, str(odd_dir), "detail_pages")
+    cards = search_jobs(read_table(spark, str(odd_dir), "search_pages"))
+    known = read_table(spark, str(odd_dir), "detail_pages")
     first, second = Script(odd_tables["responses"], tmp_path), Script([], tmp_path)
     answers = complete_details(cards, known, JOB_SITE.detail, first.site(), f"{tmp_path}/out")
     assert_matches_sql(answers, odd_dir, "fetch_job_details")
     complete_details(cards, known, JOB_SITE.detail, second.site(), f"{tmp_path}/out")
-    assert set(second.requested()) == {row.url for row in answers.collect() if row.html is None} < set(first.requested())
+    without_page = {row.url for row in answers.collect() if row.html is None}
+    assert set(second.requested()) == without_page < set(first.requested())
 
 
-@pytest.mark.parametrize(("job", "name"), [(download_files, "download_source_files"), (refresh_files, "refresh_source_files")])
+@pytest.mark.parametrize(
+    ("job", "name"), [(download_files, "download_source_files"), (refresh_files, "refresh_source_files")]
+)
 def test_a_real_landing_folder_ends_up_like_the_landing_table(spark, odd_tables, odd_dir, tmp_path, job, name):
     folder = tmp_path / "not" / "there yet"
     landing, manifest = LandingFolder(spark, str(folder)), read_table(spark, str(odd_dir), "file_manifest")
@@ -162,7 +167,8 @@ def test_a_real_landing_folder_ends_up_like_the_landing_table(spark, odd_tables,
 
     restart = Script([], tmp_path)
     download_files(manifest, landing, restart.site())
-    assert set(restart.requested()) == {url for file_name, url in odd_tables["file_manifest"] if file_name not in contents}
+    missing = {url for file_name, url in odd_tables["file_manifest"] if file_name not in contents}
+    assert set(restart.requested()) == missing
 
 
 def test_a_file_name_cannot_lead_out_of_the_landing_folder(spark, tmp_path):
@@ -173,7 +179,8 @@ def test_a_file_name_cannot_lead_out_of_the_landing_folder(spark, tmp_path):
 
 
 def test_missing_and_useless_agent_lists_are_errors(spark):
-    landed = table(spark, "landed_files", [("good", "agents", at(), "\r" + "x" * 60), ("poor", "agents", at(), "# none")])
+    files = [("good", "agents", at(), "\r" + "x" * 60), ("poor", "agents", at(), "# none")]
+    landed = table(spark, "landed_files", files)
     expected = local_table(spark, zip(["gone", "good"]), "file_name string")
     lists = agent_lists(landed, expected)
     assert_rows(lists.lines, [("good", 2, "x" * 60)])

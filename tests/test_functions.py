@@ -37,10 +37,12 @@ AMOUNTS = {
 }
 TOO_LARGE = ["9999999999999999999999.9999995", "-1e22", "1e30", "1e2147483647", "1e99999999999", "9" * 60]
 MALFORMED = ["", " ", ".", "e5", "1e", "NaN", "Infinity", "1,000", "£5", "40d", "0x10", "1 2", "\xa01", "١٢", "1\x00"]
+CHARACTERS = st.characters(codec="utf-8") | st.sampled_from(text.WHITE_SPACE + "*~%7E+\u200b")
 
 
 def applied(spark, function, values, kind="string"):
-    return [row[0] for row in local_table(spark, zip(values), f"value {kind}").select(function(F.col("value"))).collect()]
+    rows = local_table(spark, zip(values), f"value {kind}")
+    return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -73,7 +75,8 @@ def test_all_digits_are_joined(spark):
 
 
 def test_urn_id_is_the_fourth_part(spark):
-    assert applied(spark, text.urn_id, ["a:b:c:1", "a:b:c:1:paid", "a:b:c:", "a:b:1", None]) == ["1", "1", "", None, None]
+    urns = ["a:b:c:1", "a:b:c:1:paid", "a:b:c:", "a:b:1", None]
+    assert applied(spark, text.urn_id, urns) == ["1", "1", "", None, None]
 
 
 def test_words_keep_accents_and_the_signs_of_language_names(spark):
@@ -85,7 +88,7 @@ def test_the_white_space_is_all_that_python_knows():
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from(text.WHITE_SPACE + "*~%7E+\u200b")), min_size=20))
+@given(st.lists(st.text(CHARACTERS), min_size=20))
 def test_stripping_and_form_encoding_agree_with_python(spark, values):
     assert applied(spark, text.strip_text, values) == [value.strip() for value in values]
     assert applied(spark, urls.form_encode, values) == list(map(quote_plus, values))

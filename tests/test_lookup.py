@@ -50,7 +50,8 @@ def test_line_matches_are_those_of_comparing_everything(spark, any_way, terms_an
     dictionary = Dictionary(local_table(spark, zip(terms), "term string"), "term")
     found = dictionary.with_line_matches(local_table(spark, zip(texts), "text string"), F.col("text"), "found")
     distinct = sorted(set(terms) - {None})
-    assert_rows(found.select("text", F.sort_array("found")), [(x, [t for t in distinct if matches(x, t)]) for x in texts])
+    expected = [(text, [term for term in distinct if matches(text, term)]) for text in texts]
+    assert_rows(found.select("text", F.sort_array("found")), expected)
 
 
 def test_members_are_compared_without_wildcards(spark, any_way):
@@ -69,7 +70,8 @@ def test_an_empty_dictionary_tags_everything_with_the_default(spark, live):
 
 def test_the_join_splits_a_text_that_most_rows_have(spark, as_if_large):
     street = F.when(F.col("id") % 3 > 0, "AGENT").otherwise(F.col("id").cast("string"))
-    rows = spark.range(0, 30_000, numPartitions=8).select(F.md5(F.col("id").cast("string")), F.concat(street, F.lit(",\nYORK,")).alias("text"))
+    text = F.concat(street, F.lit(",\nYORK,")).alias("text")
+    rows = spark.range(0, 30_000, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("id"), text)
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",

@@ -29,9 +29,11 @@ RESULT_PAGE = """
 
 # Deliberately broken markup, made up for the test.
 FRAGMENTS = [
-    *("<li>", "<li>", "<LI class=x>", "</li>", "</Li >", "<li/>", "<ul>", '<ul class="a\tk">', "<ul class='K'>", "</ul>"),
+    *("<li>", "<li>", "<LI class=x>", "</li>", "</Li >", "<li/>"),
+    *("<ul>", '<ul class="a\tk">', "<ul class='K'>", "</ul>"),
     *("<div>", "</div>", "<b>", "</b>", "</em>", "<br>", "<br/>", "</br>", '<img alt="a > b">', "<a>", "</a>"),
     *('<a class="k" HREF="/x?a=1&amp;b=&#50;">', "<a class=k href>", "<a class=k href=/y/>", "<a class='kk' href='n'>"),
+    *('<a class="x&#32;&#107;">', '<a title="<li>" class=k>', "<3"),
     *("<!-- <li> -->", "<script>s = '<li></ul>'</script>", "<STYLE>li>a{}</STYLE>", "<!DOCTYPE html>", "<?x y?>"),
     *("text", " ", "\n", "a < b", "&lt;li&gt;", "&nbsp;", "&eacute;", "😀", "it's", '"'),
 ]

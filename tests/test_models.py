@@ -102,7 +102,7 @@ def test_a_held_back_count_changes_no_forecast(spark):
 
 def test_titles_are_grouped_by_the_role_that_they_end_with(spark):
     families = {
-        "ward nurse": ["Ward Nurse", "SENIOR WARD NURSE, second site", "Acme Ward Nurse (part time)", "Night Ward Nurse II"],
+        "ward nurse": ["Ward Nurse", "SENIOR WARD NURSE, site B", "Acme Ward Nurse (part time)", "Night Ward Nurse II"],
         "c++ developer": ["C++ Developer 🚀", "Lead Qt C++ Developer – fixed term", "Games C++ Developer / Deputy"],
         "nurse": ["School Nurse"],
         "lead": ["Lead"],
@@ -133,4 +133,5 @@ def test_detail_pages_become_typed_rows(spark):
     analyst = ("Senior R&D Analyst (part time)", "Acme", "A fixed-term post.\nNo leading.", "senior", 3)
     lists = (["part_time", "fixed_term"], ["SQL"], ["3+ years in a similar post", "Knows SQL"])
     withdrawn = ("2", at(), True, None, None, "This posting has been withdrawn.", None, None, [], [], [])
-    assert_rows(detail_fields(table(spark, "detail_pages", pages)), [("1", at(days=1), False, *analyst, *lists), withdrawn])
+    expected = [("1", at(days=1), False, *analyst, *lists), withdrawn]
+    assert_rows(detail_fields(table(spark, "detail_pages", pages)), expected)

@@ -42,7 +42,8 @@ def test_a_salted_join_has_the_rows_of_the_plain_join(spark, as_if_large, chance
 
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_a_salted_join_spreads_a_key_that_has_half_of_the_rows(spark, as_if_large, hot_key):
-    left = spark.range(0, 40_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id")))
+    key = F.when(F.col("id") % 2 == 0, hot_key).otherwise(F.col("id"))
+    left = spark.range(0, 40_000, numPartitions=8).withColumn("key", key)
     right = spark.range(40_000).select(F.col("id").alias("key"), F.lit("x").alias("b"))
     with settings(spark, {ROWS_PER_SALT_SETTING: "200"}):
         assert largest_partition_share(left.join(right, "key", "left")) > 0.5
@@ -51,7 +52,8 @@ def test_a_salted_join_spreads_a_key_that_has_half_of_the_rows(spark, as_if_larg
 
 def test_positions_run_through_all_blocks(spark, as_if_large, chance):
     rows = [(chance.choice([None, 5, 5, 5, chance.randrange(99)]), number) for number in range(500)]
-    numbered = ordering.with_position(local_table(spark, rows, "value int, tie int"), [F.desc_nulls_first("value"), "tie"])
+    df = local_table(spark, rows, "value int, tie int")
+    numbered = ordering.with_position(df, [F.desc_nulls_first("value"), "tie"])
     ordered = sorted(rows, key=lambda row: (row[0] is not None, -(row[0] or 0), row[1]))
     assert_rows(numbered, [(position, *row) for position, row in enumerate(ordered, 1)])
 
@@ -121,9 +123,8 @@ def test_no_near_name_is_missed(spark, chance, reach):
     texts, names = words(500), words(60)
     nearest = {text: max(names, key=lambda name: (-edit_distance(text, name), name)) for text in texts}
     expected = [(text, name, edit_distance(text, name)) for text, name in nearest.items()]
-    found = nearest_names(
-        local_table(spark, zip(texts), "text string"), "text", local_table(spark, zip(names), "name string"), "name", reach
-    )
+    listed = local_table(spark, zip(names), "name string")
+    found = nearest_names(local_table(spark, zip(texts), "text string"), "text", listed, "name", reach)
     assert_rows(found, [row for row in expected if row[2] <= reach])
 
 
@@ -165,7 +166,8 @@ def test_quantiles_are_values_that_occur_even_where_doubles_cannot_hold_them(spa
     }
     rows = [(key, value) for key, own in values.items() for value in own] + [("nothing", None), ("plain", None)]
     shares = {"p50": 0.5, "p99": 0.99}
-    found = decimal_quantiles(local_table(spark, rows, "key string, value decimal(28,6)"), "key", "value", shares).collect()
+    df = local_table(spark, rows, "key string, value decimal(28,6)")
+    found = decimal_quantiles(df, "key", "value", shares).collect()
     assert {row.key: row["count"] for row in found} == {key: len(own) for key, own in values.items()}
     for row in found:
         for name, share in shares.items():
@@ -185,7 +187,7 @@ def test_excluding_values_minds_case_and_drops_null(spark):
     assert_rows(exclude_values(df, "city", ["Wales"]), zip(["wales", "Wales*", ""]))
 
 
-def test_lines_are_judged_after_stripping(spark):
+def test_lines_are_measured_after_stripping(spark):
     kept = "😀" * 60
     lines = [f"\xa0{kept}\x1c", " " + "x" * 59, "", "  #" + "x" * 70, "iPhone" + "x" * 70, "automobile" + "x" * 70]
     assert rows_of(filter_lines(local_table(spark, zip(lines), "value string"), "value")) == Counter([(kept,)])

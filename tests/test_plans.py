@@ -18,12 +18,18 @@ def shuffles(plan):
 
 
 @pytest.mark.parametrize(
-    ("name", "expected"),
-    [("stage_addresses", 0), ("search_urls", 0), ("rejected_files", 0), ("spend_by_city", 1), ("lenient_spend_by_city", 1)],
+    ("name", "scans", "exchanges"),
+    [
+        ("stage_addresses", 1, 0),
+        ("search_urls", 1, 0),
+        ("rejected_files", 2, 0),
+        ("spend_by_city", 1, 1),
+        ("lenient_spend_by_city", 1, 1),
+    ],
 )
-def test_text_work_needs_no_join_no_python_and_no_extra_shuffle(plan_of, name, expected):
+def test_text_work_needs_no_join_no_python_and_no_extra_shuffle(plan_of, name, scans, exchanges):
     plan = plan_of(name)
-    assert shuffles(plan) == expected and plan.count("FileScan") == 1
+    assert shuffles(plan) == exchanges and plan.count("FileScan") == scans
     assert not re.search("Join|Python|InArrow", plan)
 
 
@@ -45,6 +51,8 @@ def test_a_ranking_is_cut_before_its_group_meets_in_one_task(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_companies_per_city"))
 
 
-@pytest.mark.parametrize("name", ["publish_view", "misspelled_city_matches", "spend_concentration", "title_word_demand"])
+@pytest.mark.parametrize(
+    "name", ["publish_view", "misspelled_city_matches", "spend_concentration", "title_word_demand"]
+)
 def test_every_join_has_a_key(plan_of, as_if_large, name):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(name))

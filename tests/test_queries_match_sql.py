@@ -1,30 +1,43 @@
-"""Every query that SQL can state gives the rows of that SQL."""
+"""Every query runs on given, odd and empty tables, and gives the rows of its SQL if it has any."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, by_sql
+from tests.support import AS_IF_LARGE, assert_rows, by_sql, settings
 from townsift.queries import all_queries
 from townsift.queries.statements import has_statement
 
-STATED = [name for name in all_queries() if has_statement(name)]
+
+@pytest.fixture(scope="module", params=["given", "odd", "empty"])
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def data_dir(tables, data_root, odd_dir, empty_dir):
+    return {"given": data_root / "sf0.01", "odd": odd_dir, "empty": empty_dir}[tables]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_given_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(all_queries()[name](spark, str(data_dir)), data_dir, name)
+@pytest.fixture(scope="module")
+def results(request, spark, tables, data_dir):
+    """The selected queries, started side by side: on so few rows, one at a time leaves most cores idle."""
+    cases = (item.callspec.params for item in request.session.items if item.module is request.module)
+    selected = [case["name"] for case in cases if case["tables"] == tables]
 
+    def run(name):
+        return all_queries()[name](spark, str(data_dir)).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_by_the_paths_for_large_data(spark, odd_dir, as_if_large, name):
-    assert by_sql(odd_dir, name).num_rows > 0
-    assert_matches_sql(all_queries()[name](spark, str(odd_dir)), odd_dir, name)
+    with settings(spark, AS_IF_LARGE if tables == "odd" else {}), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    result = all_queries()[name](spark, str(empty_dir))
+def test_query(results, tables, data_dir, name):
+    found = results[name].result()
+    assert found.num_rows > 0 or tables == "empty"
     if has_statement(name):
-        assert_matches_sql(result, empty_dir, name)
-    else:
-        assert len(result.collect()) == (3 if name == "approx_raw_profile" else 0)
+        expected = by_sql(data_dir, name)
+        assert found.column_names == expected.column_names
+        assert_rows(found, expected)

@@ -14,7 +14,8 @@ BASE_QUERY = "keywords=Data+Engineer&location=Paris&distance=10&f_TPR=r604800"
 @pytest.fixture
 def search(spark):
     given = [(1, " Data Engineer ", "Paris", "WEEK")]
-    return validate_searches(local_table(spark, given, "search_id bigint, title string, location string, time_posted string"))
+    schema = "search_id bigint, title string, location string, time_posted string"
+    return validate_searches(local_table(spark, given, schema))
 
 
 def test_missing_optional_columns_take_their_defaults(search):
@@ -29,7 +30,8 @@ def test_every_failing_field_is_named(spark):
         (4, "a", "a", 101, None, None, None),
     ]
     errors = ["", "", "title,location,distance,time_posted,remote_mode,extra_fields", "distance"]
-    assert_rows(validate_searches(table(spark, "searches", searches)).select("search_id", "errors"), enumerate(errors, 1))
+    checked = validate_searches(table(spark, "searches", searches))
+    assert_rows(checked.select("search_id", "errors"), enumerate(errors, 1))
 
 
 def test_unknown_and_missing_columns_are_refused(spark):

@@ -98,7 +98,8 @@ def test_a_late_detail_takes_the_place_of_the_null_row(spark, tmp_path):
     arrivals.deliver("search_pages", [stored_page(1, 5, page(card(7), card(7)))])
     too_early_and_too_late = [("7", at(hours=5, microseconds=-1), "x"), ("7", at(hours=29, microseconds=1), "x")]
     assert_rows(arrivals.deliver("detail_pages", too_early_and_too_late).run(), [(1, "7", None, at(hours=5))])
-    assert_rows(arrivals.deliver("detail_pages", [("7", at(hours=29), "x")]).run(), [(1, "7", at(hours=29), at(hours=5))])
+    arrivals.deliver("detail_pages", [("7", at(hours=29), "x")])
+    assert_rows(arrivals.run(), [(1, "7", at(hours=29), at(hours=5))])
 
 
 def test_a_rejected_file_is_listed_and_the_stream_goes_on(spark, odd_dir, tmp_path):

@@ -49,7 +49,8 @@ def predict_empty_searches(probed_urls: DataFrame, output: str) -> DataFrame:
     """Train on probed URLs, save the ``model`` for ``PipelineModel.load``, and score every URL."""
     is_empty = F.when(F.col("outcome") == "empty", True).when(F.col("outcome") == "found", False)
     part = split(is_empty.isNotNull(), F.length("url") % 4 == 0)
-    rows = materialize(with_traits(probed_urls).select("url", part.alias("split"), is_empty.alias("is_empty"), "traits"))
+    labels = part.alias("split"), is_empty.alias("is_empty")
+    rows = materialize(with_traits(probed_urls).select("url", *labels, "traits"))
     model = fit(train_rows(rows))
     model.save(f"{output}/model")
     return predict(rows, model).drop("traits")

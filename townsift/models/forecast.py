@@ -44,6 +44,7 @@ def _blend(weights: tuple[int, ...]) -> Column:
 
 def _best_blend(known: DataFrame, level: Column) -> tuple[int, ...]:
     """Try every blend in one pass. Errors are added as decimals, so the order of adding cannot matter."""
-    blends = [weights for weights in product(range(_WEIGHT_STEPS + 1), repeat=len(SPANS)) if sum(weights) == _WEIGHT_STEPS]
+    grid = product(range(_WEIGHT_STEPS + 1), repeat=len(SPANS))
+    blends = [weights for weights in grid if sum(weights) == _WEIGHT_STEPS]
     errors = known.agg(*(F.sum(F.abs(_blend(weights) - level).cast("decimal(18,6)")) for weights in blends)).first()
     return min(zip((error or 0 for error in errors), blends))[1]

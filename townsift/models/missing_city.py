@@ -42,14 +42,15 @@ def predict(rows: DataFrame, address: Column, model: DataFrame) -> DataFrame:
     vote = F.struct("confidence", "predicted_city")
     most_common = model.where(F.col("clue") == _ANY_ADDRESS).agg(F.max(vote)).scalar()
     votes = salted_join(rows.withColumn("clue", F.explode_outer(_clues(address))), model, "clue", "left")
-    best = votes.groupBy(*rows.columns).agg(F.max(vote).alias("best")).withColumn("best", F.greatest("best", most_common))
+    best = votes.groupBy(*rows.columns).agg(F.max(vote).alias("best"))
+    best = best.withColumn("best", F.greatest("best", most_common))
     return best.select(*rows.columns, "best.predicted_city", "best.confidence")
 
 
 def predict_missing_city(staged: DataFrame, output: str) -> Evaluation:
     """Learn from tagged addresses, store the ``model``, and predict a city for every distinct address.
 
-    Test addresses are judged with their city blanked out, since untagged ones often lack it too.
+    Test addresses are predicted with their city blanked out, since untagged ones often lack it too.
     """
     part = split(F.col("city") != OTHER, F.length("address") % 5 == 0)
     rows = materialize(staged.select("address", "city").distinct().withColumn("split", part))

@@ -29,19 +29,9 @@ def title_families(postings: DataFrame, min_variants: int = 3) -> DataFrame:
     ``min_variants`` different titles have in common, whatever they put in front of it, and each title
     joins the longest role that it ends with. A title that shares no ending is a family of its own.
     """
-    titles = _job_counts(postings, "title")
-    titles = materialize(titles.withColumn("core", _core(F.col("title"))))
-    parts = F.split("core", " ")
-    lengths = F.sequence(F.lit(1), F.least(F.size(parts), F.lit(MAX_ROLE_WORDS)))
-    endings = materialize(
-        titles.select("core")
-        .distinct()
-        .withColumn("ending", F.explode(F.transform(lengths, lambda n: F.array_join(F.slice(parts, -n, n), " "))))
-    )
-    roles = endings.groupBy("ending").count().where(F.col("count") >= min_variants)
-    longest = salted_join(endings, roles, "ending").groupBy("core").agg(F.max_by("ending", F.length("ending")).alias("role"))
-    placed = salted_join(titles, longest, "core", "left").select("title", "jobs", F.coalesce("role", "core").alias("family"))
-    placed = materialize(placed)
+    titles = materialize(_job_counts(postings, "title").withColumn("core", _core(F.col("title"))))
+    with_roles = salted_join(titles, _roles(titles.select("core").distinct(), min_variants), "core", "left")
+    placed = materialize(with_roles.select("title", "jobs", F.coalesce("role", "core").alias("family")))
     sizes = placed.groupBy("family").agg(F.count("*").alias("family_titles"), F.sum("jobs").alias("family_jobs"))
     return salted_join(placed, sizes, "family").select("title", "jobs", "family", "family_titles", "family_jobs")
 
@@ -75,6 +65,15 @@ def _job_counts(postings: DataFrame, column: str) -> DataFrame:
     return postings.where(F.col(column) != "").groupBy(column).agg(F.count_distinct("job_id").alias("jobs"))
 
 
+def _roles(cores: DataFrame, min_variants: int) -> DataFrame:
+    """The longest ending of each core that enough cores share."""
+    last_words = F.array(*(F.substring_index("core", " ", -count) for count in range(1, MAX_ROLE_WORDS + 1)))
+    endings = cores.withColumn("ending", F.explode(F.array_distinct(last_words)))
+    shared = endings.groupBy("ending").count().where(F.col("count") >= min_variants)
+    longest = F.max_by("ending", F.length("ending"))
+    return salted_join(endings, shared, "ending").groupBy("core").agg(longest.alias("role"))
+
+
 def _core(title: Column) -> Column:
     """The lower-cased words of a title without its remarks and its level."""
     role_words = F.filter(words(F.regexp_replace(title, _REMARK, "")), lambda word: ~word.isin(*LEVEL_WORDS))

@@ -11,7 +11,7 @@ from townsift.sources.stored import KeyedTable
 
 def pending_urls(manifest: DataFrame, landed: DataFrame, key: str, refresh: bool = False) -> DataFrame:
     """The rows of a manifest whose key has not landed yet, or all of them for a ``refresh``."""
-    return manifest if refresh else manifest.join(landed.select(key), key, "left_anti")
+    return manifest if refresh else manifest.join(landed.select(key).distinct(), key, "left_anti")
 
 
 def response_store(spark: SparkSession, path: str) -> KeyedTable:

@@ -132,12 +132,12 @@ class Sequences:
     """The rows of each key in order, cut into blocks. Keys are never null.
 
     Within a key, ``blocked`` is ordered by its ``BLOCK`` column and then its ``SEQUENCE`` column.
-    ``border_keys`` lists the keys that may lie in several blocks; without it, any key may.
+    ``border_keys`` has the first and the last key of each block: only those can lie in several.
     """
 
     blocked: DataFrame
     key: str
-    border_keys: DataFrame | None = None
+    border_keys: DataFrame
 
     @classmethod
     def sort(cls, df: DataFrame, key: str, order: Order) -> Sequences:
@@ -167,9 +167,7 @@ class Sequences:
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """What each block takes over from the others: a row for its first key and one for its last."""
-        rows = self.blocked
-        if self.border_keys is not None:
-            rows = rows.join(F.broadcast(self.border_keys), self.key, "left_semi")
+        rows = self.blocked.join(F.broadcast(self.border_keys), self.key, "left_semi")
         summaries = rows.groupBy(self.key, BLOCK).agg(
             *(measure.summary.alias(name) for name, measure in measures.items())
         )

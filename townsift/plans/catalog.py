@@ -88,7 +88,8 @@ def posting_work_modes(pages: DataFrame, searches: DataFrame) -> DataFrame:
     modes = F.array_compact(F.array(*(F.when(count > 0, mode) for mode, count in votes.items())))
     verdict = F.when(F.size(modes) > 1, "MIXED").otherwise(F.coalesce(F.get(modes, 0), F.lit("UNKNOWN")))
     counts = (count.alias(f"{mode.lower()}_searches") for mode, count in votes.items())
-    return salted_join(found_by, filters, "search_id", "left").groupBy("job_id").agg(*counts, verdict.alias("work_mode"))
+    jobs = salted_join(found_by, filters, "search_id", "left").groupBy("job_id")
+    return jobs.agg(*counts, verdict.alias("work_mode"))
 
 
 def repost_families(pages: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ class CompanyRegister:
     def read(self) -> DataFrame:
         """The current rows. ``action`` says whether files ``inserted`` or ``updated`` each, or it was ``kept``."""
         action = F.when(F.col("file_name").isNull(), "kept").when(F.col("in_raw"), "updated").otherwise("inserted")
-        return self._companies.read().select("company_id", "address", "total_spend", "file_name", action.alias("action"))
+        companies = self._companies.read().withColumn("action", action)
+        return companies.select("company_id", "address", "total_spend", "file_name", "action")
 
     def rows_without_id(self) -> DataFrame:
         """The rows that were set aside, with the number of ``copies`` of each."""
@@ -58,9 +59,11 @@ class CompanyRegister:
 
 def company_address_history(records: DataFrame, cities: Dictionary) -> DataFrame:
     """One dated version for each change of a company's address across files, with its city."""
-    history = versions(drop_nulls(records, "company_id"), "company_id", ["address"], "landed_at", ["file_name", "record_no"])
+    known = drop_nulls(records, "company_id")
+    history = versions(known, "company_id", ["address"], "landed_at", ["file_name", "record_no"])
+    tagged = cities.tag(history, F.col("address"), "city")
     city = F.when(F.col("address").isNotNull(), F.col("city")).alias("city")
-    return cities.tag(history, F.col("address"), "city").select("company_id", "version", "address", city, "valid_from", "valid_to")
+    return tagged.select("company_id", "version", "address", city, "valid_from", "valid_to")
 
 
 def linked_company_groups(raw: DataFrame) -> DataFrame:

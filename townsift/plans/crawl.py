@@ -140,7 +140,8 @@ class Crawl:
         failed, offers = F.col("error").isNotNull(), F.col("offers")
         outcome = F.when(failed, "failed").when(offers > 0, "found").when(offers == 0, "empty").otherwise("unreadable")
         counted = offer_counts(self._first_pages.select("url", "attempts", "error", "body"), "body")
-        return self.table("probes").replace(counted.withColumns({"outcome": outcome, "offers": F.when(~failed, offers)}))
+        probes = counted.withColumns({"outcome": outcome, "offers": F.when(~failed, offers)})
+        return self.table("probes").replace(probes)
 
     @cached_property
     def _probed_searches(self) -> DataFrame:
@@ -152,11 +153,14 @@ class Crawl:
         urls = page_offsets(found, "offers").select(with_offset(F.col("prefix"), F.col("start_offset")).alias("url"))
         prefix, offset = split_offset(F.col("url"))
         pages = self._fetch("result_pages", urls, self._endpoints.paged)
-        return job_cards(pages.select(prefix.alias("prefix"), offset.alias("start_offset"), "body"), "body", self._layout)
+        placed = pages.select(prefix.alias("prefix"), offset.alias("start_offset"), "body")
+        return job_cards(placed, "body", self._layout)
 
     def _jobs(self, cards: DataFrame) -> DataFrame:
         """Sum up the searches per URL first, so that no card is repeated for each of them."""
-        audience = self._targets.groupBy("prefix").agg(F.min("search_id").alias("first"), F.count("*").alias("searches"))
+        audience = self._targets.groupBy("prefix").agg(
+            F.min("search_id").alias("first"), F.count("*").alias("searches")
+        )
         fields = [name for name in self._layout.fields if name != "id"]
         shown = salted_join(drop_nulls(cards, "id"), audience, "prefix").groupBy("id", "prefix", "searches")
         per_url = shown.agg(F.min(F.struct("first", "start_offset", "pos", *fields)).alias("card"))

@@ -67,6 +67,18 @@ def card_field_coverage(pages: DataFrame) -> DataFrame:
     return parsed.withColumns(measures).distinct().groupBy("day").agg(*(F.sum(name).alias(name) for name in measures))
 
 
+def page_arrival_delays(pages: DataFrame) -> DataFrame:
+    """Per UTC day of fetching, how late its pages were stored. It tells when a day's figures are final."""
+    stamps = pages.select("page_id", "fetched_at", "stored_at").distinct()
+    day = utc_day(F.col("fetched_at"))
+    return stamps.groupBy(day.alias("day")).agg(
+        F.count("*").alias("pages"),
+        F.count_if(utc_day(F.col("stored_at")) > day).alias("stored_on_a_later_day"),
+        F.max(F.unix_seconds("stored_at") - F.unix_seconds("fetched_at")).alias("max_delay_seconds"),
+        F.max("stored_at").alias("complete_at"),
+    )
+
+
 def crawl_completeness(pages: DataFrame) -> DataFrame:
     """Per crawl run, the pages that its latest first page advertised, those that are missing, and its jobs."""
     offset = F.col("start_offset")

@@ -61,8 +61,7 @@ def complete_details(cards: DataFrame, detail_pages: DataFrame, detail_base: str
     added = StoredTable(cards.sparkSession, f"{output}/detail_pages")
     known = detail_pages.unionByName(added.read()) if added.exists() else detail_pages
     jobs = drop_nulls(cards, "job_id").select("job_id").distinct()
-    with_page = drop_nulls(known, "html").select("job_id").distinct()
-    answers = fetch_details(pending_urls(jobs, with_page, "job_id"), detail_base, site)
+    answers = fetch_details(pending_urls(jobs, drop_nulls(known, "html"), "job_id"), detail_base, site)
     added.append(drop_nulls(answers, "html").select("job_id", F.current_timestamp().alias("fetched_at"), "html"))
     StoredTable(cards.sparkSession, f"{output}/failed_details").replace(drop_nulls(answers, "error").drop("html"))
     return answers

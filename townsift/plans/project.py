@@ -44,7 +44,9 @@ class SpendProject:
         """One of the project's tables, without the column that tells loads apart."""
         return warehouse.scan_table(self.spark, self.namespace, name).drop(warehouse.LOAD_ID)
 
-    def load(self, addresses: CsvLoad | None = None, cities: CsvLoad | None = None, load_id: str | None = None) -> DataFrame:
+    def load(
+        self, addresses: CsvLoad | None = None, cities: CsvLoad | None = None, load_id: str | None = None
+    ) -> DataFrame:
         """Append parsed files to the raw tables, and return the files that this load rejected.
 
         Loading the same files again doubles their rows. Repeating a ``load_id`` is a restart: it

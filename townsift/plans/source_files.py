@@ -58,14 +58,27 @@ def _wanted(manifest: DataFrame) -> DataFrame:
 def _fetch_files(manifest: DataFrame, landed: DataFrame, site: Site, refresh: bool) -> DataFrame:
     files = pending_urls(_wanted(manifest), landed, "file_name", refresh)
     least, greatest = manifest.agg(F.min("url"), F.max("url")).first()
-    answers = site.under(commonprefix([least or "", greatest or ""])).fetch(files.select("url").distinct())
+    hosts = site.under(commonprefix([least or "", greatest or ""]))
+    answers = materialize(hosts.fetch(files.select("url").distinct()))
     content = F.when(F.col("error").isNull(), F.coalesce("body", F.lit("")))
-    return materialize(salted_join(files, answers, "url").select("file_name", "attempts", "error", content.alias("content")))
+    return salted_join(files, answers, "url").select("file_name", "attempts", "error", content.alias("content"))
+
+
+def duplicate_files(landed: DataFrame) -> DataFrame:
+    """The files whose content has landed before, each with the ``original`` that it would count twice."""
+    content = F.col("content")
+    digests = materialize(landed.where(content != "").withColumn("content", F.sha2(content, 256)))
+    groups = digests.groupBy("kind", "content").agg(
+        F.min(F.struct("landed_at", "file_name"))["file_name"].alias("original"), F.count("*").alias("files")
+    )
+    repeated = salted_join(digests, groups.where(F.col("files") > 1), ["kind", "content"])
+    return repeated.where(F.col("file_name") != F.col("original")).select("file_name", "kind", "landed_at", "original")
 
 
 def address_files(landed: DataFrame, *kept: str) -> CsvLoad:
     """Parse the landed address files. Each record also gets the ``kept`` columns of its file."""
-    return parse_csv_files(of_kind(landed, "addresses").select("file_name", *kept, "content"), ADDRESS_COLUMNS, header=True)
+    files = of_kind(landed, "addresses").select("file_name", *kept, "content")
+    return parse_csv_files(files, ADDRESS_COLUMNS, header=True)
 
 
 def city_files(landed: DataFrame) -> CsvLoad:

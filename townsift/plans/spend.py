@@ -52,8 +52,8 @@ def stage_addresses(raw: DataFrame, cities: Dictionary, strict: bool = False) ->
 
 def malformed_spend_rows(raw: DataFrame) -> DataFrame:
     """The rows that would stop a strict build, each with its ``reason``."""
-    judged = drop_nulls(raw, "address").withColumn("reason", amount_problem(F.col("total_spend")))
-    return drop_nulls(judged, "reason")
+    rows = drop_nulls(raw, "address").withColumn("reason", amount_problem(F.col("total_spend")))
+    return drop_nulls(rows, "reason")
 
 
 def spend_totals() -> list[Column]:

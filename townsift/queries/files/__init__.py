@@ -40,6 +40,11 @@ def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_files.address_files(landed).rejected.unionByName(source_files.city_files(landed).rejected)
 
 
+def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files that repeat an earlier one under another name."""
+    return source_files.duplicate_files(read_table(spark, data_dir, "landed_files"))
+
+
 def load_agent_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable lines of the landed lists of client strings. Lists without any are stored as errors."""
     lists = source_files.agent_lists(read_table(spark, data_dir, "landed_files"))

@@ -27,7 +27,7 @@ def classify_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_empty_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probability that each search URL has no offers, judged by the search's fields alone."""
+    """The probability that each search URL has no offers, going by the search's fields alone."""
     probed = inputs.recorded_crawl(spark, data_dir).probed_urls()
     return empty_searches.predict_empty_searches(probed, new_folder(spark, "empty_searches"))
 

@@ -50,6 +50,11 @@ def card_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_health.card_field_coverage(inputs.search_pages(spark, data_dir))
 
 
+def page_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's pages were stored, and when that day was complete."""
+    return crawl_health.page_arrival_delays(inputs.search_pages(spark, data_dir))
+
+
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that each crawl run should have stored and did not."""
     return crawl_health.crawl_completeness(inputs.search_pages(spark, data_dir))
@@ -111,8 +116,8 @@ def title_word_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hiring_and_spend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company spend and advertised jobs side by side for each city."""
-    addresses = read_table(spark, data_dir, "raw_addresses")
-    return market.hiring_and_spend_by_city(inputs.search_pages(spark, data_dir), addresses, inputs.cities(spark, data_dir))
+    pages, addresses = inputs.search_pages(spark, data_dir), read_table(spark, data_dir, "raw_addresses")
+    return market.hiring_and_spend_by_city(pages, addresses, inputs.cities(spark, data_dir))
 
 
 def approx_active_postings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 -- DuckDB measures edits in bytes, so each pair's other characters are first mapped to unused one-byte ones.
 WITH pairs AS (
     SELECT candidate, city, addresses,
-           coalesce(array_to_string(list_distinct(regexp_extract_all(candidate || city, '[^\x00-\x7f]')), ''), '') AS wide
+           coalesce(array_to_string(list_distinct(regexp_extract_all(candidate || city, '[^\x00-\x7f]')), ''), '')
+               AS wide
     FROM place_candidates JOIN city_names ON length(city) >= 6 AND abs(length(city) - length(candidate)) <= 2
 ), measured AS (
     SELECT candidate, city,

@@ -70,10 +70,10 @@ def line_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_by_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw row with the greatest place that it names, city or locality, found by joins alone."""
-    places = read_table(spark, data_dir, "raw_cities").union(read_table(spark, data_dir, "raw_localities")).toDF("place")
-    raw = read_table(spark, data_dir, "raw_addresses")
-    return lookup.tag_by_dictionary(raw, "address", spend.stage_cities(places, column="place"), "place", live=True)
+    """Each raw row with the greatest place that it names, city or locality."""
+    listed = read_table(spark, data_dir, "raw_cities").union(read_table(spark, data_dir, "raw_localities"))
+    places = spend.stage_cities(listed).toDF("place")
+    return lookup.tag_by_dictionary(read_table(spark, data_dir, "raw_addresses"), "address", places, "place")
 
 
 def greatest_match(spark: SparkSession, data_dir: str) -> DataFrame:

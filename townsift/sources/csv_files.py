@@ -68,7 +68,8 @@ def scan_csv(
 
     Files up to ``whole_file_bytes`` are parsed in one piece. Larger ones are shared by many tasks.
     """
-    small = parse_csv_files(read_files(spark, path, names, whole_file_bytes).select("file_name", "content"), columns, header)
+    files = read_files(spark, path, names, whole_file_bytes).select("file_name", "content")
+    small = parse_csv_files(files, columns, header)
     lines = spark.read.text(path, lineSep="\n", pathGlobFilter=names)
     lines = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
     if lines.isEmpty():

@@ -118,5 +118,6 @@ class LandingFolder:
 
         name = F.col("file_name")
         refusal = F.raise_error(F.format_string("not a plain file name: '%s'", name))
-        checked = files.select(F.when(name.rlike(_SAFE_FILE_NAME), name).otherwise(refusal).alias("file_name"), "content")
+        safe_name = F.when(name.rlike(_SAFE_FILE_NAME), name).otherwise(refusal)
+        checked = files.select(safe_name.alias("file_name"), "content")
         checked.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

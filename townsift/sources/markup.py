@@ -149,9 +149,9 @@ class _Tags:
         wanted = wanted.lower()
         matches, values = np.zeros(len(self._distinct), bool), [None] * len(self._distinct)
         for index, (kind, name, rest) in enumerate(self._distinct):
-            if name == wanted and kind != _END and token in rest:
+            if name == wanted and kind != _END and (token in rest or "&" in rest):
                 given = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(rest)}
-                matches[index] = not token or token in given.get("class", "").split()
+                matches[index] = not token or token in _attribute_value(given.get("class", "")).split()
                 values[index] = attribute and _attribute_value(given.get(attribute.lower()))
         return np.flatnonzero(matches[self._which]), pa.array(values, pa.string())
 

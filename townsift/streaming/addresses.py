@@ -36,7 +36,9 @@ def spend_by_city(landed: DataFrame, cities: Dictionary, output: str, every: str
     return maintain(landed, totals, output, every, add_files)
 
 
-def duplicate_company_ids(landed: DataFrame, raw_addresses: DataFrame, output: str, every: str | None = None) -> StreamJob:
+def duplicate_company_ids(
+    landed: DataFrame, raw_addresses: DataFrame, output: str, every: str | None = None
+) -> StreamJob:
     """Keep in ``violations`` the ids that arriving files repeat, among themselves or from the raw table.
 
     The raw table is counted once, when the job first starts.

@@ -34,7 +34,8 @@ def fetch_health(
         F.count_if(status.isNull()).alias("connection_failures"),
         F.max("elapsed_ms").alias("max_elapsed_ms"),
     )
-    return maintain(counts.select(F.col("window.start").alias("window_start"), "*").drop("window"), windows, output, every)
+    rows = counts.select(F.col("window.start").alias("window_start"), "*").drop("window")
+    return maintain(rows, windows, output, every)
 
 
 def throttle_bursts(responses: DataFrame, output: str, every: str | None = None, gap: int = 60) -> StreamJob:

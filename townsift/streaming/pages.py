@@ -56,7 +56,7 @@ def daily_search_activity(pages: DataFrame, output: str, every: str | None = Non
 def empty_search_alerts(pages: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Keep in ``alerts`` each reading at which a search ran out of offers or got some again.
 
-    A late page can add or withdraw alerts, so each batch judges a search again from its earliest
+    A late page can add or withdraw alerts, so each batch goes over a search again from its earliest
     new reading on.
     """
     alerts = KeyedTable(pages.sparkSession, f"{output}/alerts", ["page_id"], ALERTS)
@@ -65,7 +65,7 @@ def empty_search_alerts(pages: DataFrame, output: str, every: str | None = None)
     offers, before = F.col("offers"), F.col("previous_offers")
     alert = F.when((offers == 0) & (before > 0), "emptied").when((offers > 0) & (before == 0), "refilled")
 
-    def judge(batch: DataFrame, label: str) -> None:
+    def revise(batch: DataFrame, label: str) -> None:
         new = readings.append(drop_nulls(advertised_offers(batch), "offers"), label)
         since = new.groupBy("search_id").agg(F.min(reading).alias("since"))
         known = salted_join(readings.read(), since, "search_id")
@@ -74,12 +74,12 @@ def empty_search_alerts(pages: DataFrame, output: str, every: str | None = None)
         ordered = Sequences.sort(
             unsettled.unionByName(settled.select("search_id", "last.*")), "search_id", ["fetched_at", "page_id"]
         )
-        judged = drop_nulls(ordered.with_measures(previous_offers=previous(offers)).rows, "previous_offers").select(
+        compared = drop_nulls(ordered.with_measures(previous_offers=previous(offers)).rows, "previous_offers").select(
             "page_id", "search_id", "fetched_at", alert.alias("alert"), "previous_offers", "offers"
         )
-        alerts.upsert(judged.withColumn("quiet", F.col("alert").isNull()), label, removed="quiet")
+        alerts.upsert(compared.withColumn("quiet", F.col("alert").isNull()), label, removed="quiet")
 
-    return maintain(pages, alerts, output, every, judge)
+    return maintain(pages, alerts, output, every, revise)
 
 
 def card_detail_matches(
