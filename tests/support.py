@@ -99,6 +99,12 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of a result's rows that its busiest task produces."""
+    sizes = [size for (size,) in df.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    return max(sizes) / sum(sizes)
+
+
 def card(job_id=None, title=None, company=None, location=None, url=None) -> str:
     """The HTML of a job card that has the given fields."""
     parts = (

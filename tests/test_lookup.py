@@ -2,13 +2,17 @@
 
 import random
 import re
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan, settings
+from tests.support import assert_rows, final_plan, largest_partition_share, settings, table
+from tests.test_functions import AMOUNTS, MALFORMED, TOO_LARGE
 from townsift.operators import lookup
 from townsift.operators.lookup import Dictionary, tag_by_dictionary
+from townsift.operators.skew import ROWS_PER_SALT_SETTING
+from townsift.plans.project import ADDRESSES_VIEW, RAW_ADDRESSES, RAW_CITIES, SpendProject
 from townsift.sources.tables import local_table
 
 WAYS = {
@@ -61,23 +65,49 @@ def test_members_are_compared_without_wildcards(spark, any_way):
     assert_rows(found.select(F.sort_array("found")), [(["A_B"],), (["", "AB"],), ([],)])
 
 
-@pytest.mark.parametrize("live", [False, True])
-def test_an_empty_dictionary_tags_everything_with_the_default(spark, live):
+def test_an_empty_dictionary_tags_everything_with_the_default(spark):
     rows = local_table(spark, zip(["a\n,", None]), "text string")
-    tagged = tag_by_dictionary(rows, "text", local_table(spark, [], "place string"), "place", "NONE", live)
+    tagged = tag_by_dictionary(rows, "text", local_table(spark, [], "place string"), "place", "NONE")
     assert_rows(tagged, [("a\n,", "NONE"), (None, "NONE")])
 
 
-def test_the_join_splits_a_text_that_most_rows_have(spark, as_if_large):
-    street = F.when(F.col("id") % 3 > 0, "AGENT").otherwise(F.col("id").cast("string"))
-    text = F.concat(street, F.lit(",\nYORK,")).alias("text")
-    rows = spark.range(0, 30_000, numPartitions=8).select(F.md5(F.col("id").cast("string")).alias("id"), text)
+def test_the_staging_view_agrees_with_a_build_on_every_odd_name_and_amount(spark, namespace, terms_and_texts):
+    terms, texts = terms_and_texts
+    narrow = [term for term in terms if term and sum(matches(text, term) for text in texts) < 20]
+    texts = texts + [f"\n{term}," for term in narrow]
+    project = SpendProject(spark, namespace)
+    project.load_rows(RAW_CITIES, table(spark, RAW_CITIES, zip(narrow)))
+    spends = cycle([*AMOUNTS, *TOO_LARGE, *MALFORMED, None])
+    project.load_rows(RAW_ADDRESSES, table(spark, RAW_ADDRESSES, zip(texts, texts, spends)))
+    assert project.stage().select("city").distinct().count() > 20
+    assert_rows(project.table(ADDRESSES_VIEW), project.stage())
+
+
+@pytest.fixture
+def mostly_one_address(spark):
+    number = F.col("id").cast("string")
+    address = F.format_string("\n%s,\nYORK,", F.when(F.col("id") % 3 > 0, "AGENT").otherwise(number))
+    rows = spark.range(0, 30_000, numPartitions=8).select(F.md5(number), address, number)
+    return rows.toDF("company_id", "address", "total_spend")
+
+
+def test_the_join_spreads_a_text_that_most_rows_have(spark, as_if_large, monkeypatch, mostly_one_address):
+    monkeypatch.setattr(lookup, "MAX_COMPILED_TERMS", 0)
+    with settings(spark, {ROWS_PER_SALT_SETTING: "200"}):
+        tagged = tag_by_dictionary(mostly_one_address, "address", table(spark, RAW_CITIES, [("YORK",)]), "city")
+        assert largest_partition_share(tagged.where("city = 'YORK'")) < 0.2
+
+
+def test_spark_can_split_that_text_in_the_view(spark, as_if_large, namespace, mostly_one_address):
+    project = SpendProject(spark, namespace)
+    project.load_rows(RAW_CITIES, table(spark, RAW_CITIES, [("YORK",)]))
+    project.load_rows(RAW_ADDRESSES, mostly_one_address)
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, small_partitions):
-        tagged = tag_by_dictionary(rows, "text", local_table(spark, [("YORK",)], "city string"), "city", live=True)
-        joins = [line for line in final_plan(tagged).splitlines() if "LeftOuter" in line]
-    assert joins and all("skew=true" in join for join in joins)
+        view = project.publish_addresses()
+        assert re.search(r"Join\(skew=true\).*LeftOuter", final_plan(view))
+        assert "Join" not in final_plan(view.drop("city"))

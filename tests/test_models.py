@@ -5,11 +5,11 @@ from math import log1p
 from statistics import mean, median
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, by_sql, table
 from townsift.models import categories, empty_searches, missing_city
+from townsift.models.evaluation import load_model
 from townsift.models.forecast import forecast_offer_counts
 from townsift.models.names import resolve_employers, title_families
 from townsift.plans.details import detail_fields
@@ -60,7 +60,7 @@ def test_the_category_model_sees_only_train_labels_and_can_score_later(spark, tm
     expected = {"1": "care", "2": "transport", "3": "care", "10": "transport", "7": "transport", "8": "care"}
     assert_rows(predictions.select("job_id", "predicted_category"), expected.items())
 
-    scored = PipelineModel.load(f"{tmp_path}/model").transform(categories.with_words(postings, details))
+    scored = load_model(spark, str(tmp_path)).transform(categories.with_words(postings, details))
     assert_rows(scored.select("job_id", "predicted_category"), expected.items())
     untrained = categories.classify_postings(postings, details, labels.where("job_id = '10'"), f"{tmp_path}/none")
     assert_rows(untrained.predictions.select("predicted_category"), [(None,)] * len(jobs))
@@ -72,12 +72,13 @@ def test_empty_searches_rank_above_others(spark, data_root):
     assert mean((one > other) + (one == other) / 2 for one in empty for other in others) >= 0.65
 
 
-def test_searches_of_one_kind_give_a_base_rate_that_can_be_loaded(spark, tmp_path):
+def test_searches_of_one_kind_give_a_base_rate_and_the_latest_model_is_loaded(spark, tmp_path):
     schema = "url string, title string, location string, distance int, time_posted string, remote_mode string"
     searches = local_table(spark, [(url, "", "", 10, "ALL", "ALL") for url in ("a", "b", "test")], schema)
-    result = empty_searches.predict_empty_searches(searches.withColumn("outcome", F.lit("found")), str(tmp_path))
+    for outcome in ("empty", "found"):
+        result = empty_searches.predict_empty_searches(searches.withColumn("outcome", F.lit(outcome)), str(tmp_path))
     assert_rows(result, [("a", "train", False, 0.25), ("b", "train", False, 0.25), ("test", "test", False, 0.25)])
-    later = empty_searches.predict(empty_searches.with_traits(searches), PipelineModel.load(f"{tmp_path}/model"))
+    later = empty_searches.predict(empty_searches.with_traits(searches), load_model(spark, str(tmp_path)))
     assert_rows(later.select("probability"), [(0.25,)] * 3)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, rows_of, settings
+from tests.support import assert_rows, at, largest_partition_share, rows_of, settings
 from townsift.operators import ordering
 from townsift.operators.components import connected_groups
 from townsift.operators.cover import greedy_cover
@@ -27,11 +27,6 @@ def chance():
     return random.Random(11)
 
 
-def largest_partition_share(df):
-    sizes = [size for (size,) in df.groupBy(F.spark_partition_id()).count().select("count").collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_has_the_rows_of_the_plain_join(spark, as_if_large, chance, how):
     keys = [None, None, 1, 1, 1, 1, 2, 2, *range(30)]

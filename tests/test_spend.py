@@ -15,7 +15,6 @@ from townsift.plans.source_files import address_files, city_files
 from townsift.queries import inputs
 from townsift.sources.csv_files import CsvLoad
 from townsift.sources.tables import read_table
-from townsift.sources.warehouse import view_name
 
 CITIES = ["England", "Bath", "York*", "Leeds*", "London*", "Londonderry", None, "Bangor", "Bangor", "Wales*"]
 ADDRESSES = [
@@ -77,13 +76,22 @@ def test_all_checks_run_and_the_caller_learns_whether_they_passed(project):
 
 def test_the_views_follow_every_later_load(spark, project):
     project.run()
-    in_ely = f"SELECT city FROM {view_name(project.namespace, 'addresses')} WHERE company_id = '12'"
+    in_ely = f"SELECT city FROM {project.namespace}.stg_addresses WHERE company_id = '12'"
     for loads in (1, 2):
         project.load(addresses=address_files(landed(spark, "addresses", 'h\n12,"1 Fen,\nELY,",5\n')))
         assert_rows(spark.sql(in_ely), [("OTHER",)] * loads)
     project.load(cities=city_files(landed(spark, "cities", "E_y*\n")))
     assert_rows(spark.sql(in_ely), [("E_Y",)] * 2)
-    assert spark.table(view_name(project.namespace, "cities")).count() == 9
+    assert spark.table(f"{project.namespace}.stg_cities").count() == 9
+
+
+def test_the_views_follow_a_raw_table_that_other_code_appends_to(spark, namespace):
+    project = SpendProject(spark, namespace)
+    table(spark, RAW_CITIES, [("Bath",)]).write.saveAsTable(f"{namespace}.{RAW_CITIES}")
+    project.publish_cities()
+    for rows in (2, 3, 4):
+        spark.sql(f"INSERT INTO {namespace}.{RAW_CITIES} VALUES ('Ely')")
+        assert spark.table(f"{namespace}.stg_cities").count() == rows
 
 
 def test_a_strict_run_fails_on_a_bad_amount_and_leaves_the_old_mart(spark, project):

@@ -9,8 +9,9 @@ from tests.support import assert_matches_sql, assert_rows, at, card, page
 from townsift.plans.catalog import PostingCatalog
 from townsift.queries import inputs
 from townsift.sources.stored import KeyedTable, StoredTable
-from townsift.sources.tables import read_table, stream_table
+from townsift.sources.tables import local_table, read_table, stream_table
 from townsift.streaming import addresses, fetcher, pages
+from townsift.streaming.runner import History
 
 # Each job with the tables that it streams and the maker of its fixed input.
 JOBS = {
@@ -110,6 +111,16 @@ def test_a_rejected_file_is_listed_and_the_stream_goes_on(spark, odd_dir, tmp_pa
     assert_rows(StoredTable(spark, f"{arrivals.output}/rejected_files").read(), [("cut.csv", "unclosed_quote")])
 
 
+def test_a_history_keeps_its_rows_through_compaction_and_replays(spark, tmp_path):
+    history = History(spark, str(tmp_path), "time", compact_after=2)
+    for hour in (0, 1, 2, 1, 3):
+        batch = history.add(local_table(spark, [(at(hours=hour),)], "time timestamp"), f"hour{hour}")
+        assert_rows(batch, [(at(hours=hour),)])
+    assert history.read().count() == 4
+    assert_rows(history.during(batch, "time", "time", margin=3600), [(at(hours=2),), (at(hours=3),)])
+    assert history.during(batch.limit(0), "time", "time").isEmpty()
+
+
 def test_the_catalog_ignores_the_order_and_repetition_of_pages(spark, odd_dir, tmp_path):
     stored = read_table(spark, str(odd_dir), "search_pages")
     for since in (at(days=7), at(days=1), at(days=-1), at(days=-1)):

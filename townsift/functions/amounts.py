@@ -8,8 +8,8 @@ AMOUNT = DecimalType(28, 6)
 TOTAL = DecimalType(38, 6)
 
 _MANTISSA = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_PLAIN_NUMBER = _MANTISSA + r"\s*+\z"
-_EXPONENT_NUMBER = _MANTISSA + r"[eE][+-]?[0-9]++\s*+\z"
+PLAIN_NUMBER = _MANTISSA + r"\s*+\z"
+EXPONENT_NUMBER = _MANTISSA + r"[eE][+-]?[0-9]++\s*+\z"
 
 
 def to_amount(
@@ -25,8 +25,8 @@ def to_amount(
     with_exponent = F.when(magnitude < 10.0 ** -(scale + 1), F.lit(0).cast(decimal)).when(
         magnitude <= 10.0**precision, text.try_cast(decimal)
     )
-    amount = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(decimal)).when(
-        text.rlike(_EXPONENT_NUMBER), with_exponent
+    amount = F.when(text.rlike(PLAIN_NUMBER), text.try_cast(decimal)).when(
+        text.rlike(EXPONENT_NUMBER), with_exponent
     )
     if not strict:
         return amount
@@ -36,5 +36,5 @@ def to_amount(
 
 def amount_problem(text: Column) -> Column:
     """Why a text is no amount: ``malformed`` or ``too_large``. Null for an amount and for null."""
-    is_number = text.rlike(_PLAIN_NUMBER) | text.rlike(_EXPONENT_NUMBER)
+    is_number = text.rlike(PLAIN_NUMBER) | text.rlike(EXPONENT_NUMBER)
     return F.when(~is_number, "malformed").when(is_number & to_amount(text).isNull(), "too_large")

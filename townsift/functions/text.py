@@ -8,6 +8,9 @@ OTHER = "OTHER"
 # Unicode white space and the separators U+001C to U+001F: what Python's str.strip removes.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# An escaped wildcard or backslash is group 1. Any other escaped character is group 2, without its backslash.
+NEEDLESS_BACKSLASH = r"(?s)(\\[%_\\])|\\(.)"
+
 
 def upper_text(text: Column) -> Column:
     """Upper-case by Unicode's rules, leaving white space alone."""
@@ -64,7 +67,7 @@ def line_pattern(term: Column) -> Column:
 
     Spark refuses a backslash before an ordinary character, so those backslashes are dropped.
     """
-    line = F.regexp_replace(as_line(term), r"(?s)(\\[%_\\])|\\(.)", "$1$2")
+    line = F.regexp_replace(as_line(term), NEEDLESS_BACKSLASH, "$1$2")
     return F.concat(F.lit("%"), line, F.lit("%"))
 
 

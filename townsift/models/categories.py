@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townsift.functions.text import words
-from townsift.models.evaluation import Evaluation, evaluate, split, train_rows
+from townsift.models.evaluation import Evaluation, evaluate, save_model, split, train_rows
 from townsift.plans.details import latest_parts
 from townsift.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def fit(labelled: DataFrame) -> PipelineModel:
 
 
 def classify_postings(postings: DataFrame, detail_pages: DataFrame, labels: DataFrame, output: str) -> Evaluation:
-    """Train, save the ``model`` for ``PipelineModel.load``, and categorise every row of ``job_id`` and ``title``."""
+    """Train, save the model for ``load_model``, and categorise every row of ``job_id`` and ``title``."""
     part = split(F.col("category").isNotNull(), F.col("job_id").rlike(r"[05]\z"))
     jobs = with_words(postings.select("job_id", "title"), detail_pages).join(labels, "job_id", "left")
     jobs = materialize(jobs.withColumn("split", part))
@@ -49,7 +49,7 @@ def classify_postings(postings: DataFrame, detail_pages: DataFrame, labels: Data
         predictions = jobs.withColumn("predicted_category", F.lit(None).cast("string"))
     else:
         model = fit(train_rows(jobs))
-        model.save(f"{output}/model")
+        save_model(jobs.sparkSession, model, output)
         predictions = model.transform(jobs)
     result = predictions.select("job_id", "split", "category", "predicted_category")
     return evaluate(result, "category", "predicted_category", output)

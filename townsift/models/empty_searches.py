@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townsift.functions.text import words
-from townsift.models.evaluation import split, train_rows
+from townsift.models.evaluation import save_model, split, train_rows
 from townsift.sources.scratch import materialize
 
 FEATURES = 2**15
@@ -46,11 +46,11 @@ def predict(searches: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def predict_empty_searches(probed_urls: DataFrame, output: str) -> DataFrame:
-    """Train on probed URLs, save the ``model`` for ``PipelineModel.load``, and score every URL."""
+    """Train on probed URLs, save the model for ``load_model``, and score every URL."""
     is_empty = F.when(F.col("outcome") == "empty", True).when(F.col("outcome") == "found", False)
     part = split(is_empty.isNotNull(), F.length("url") % 4 == 0)
     labels = part.alias("split"), is_empty.alias("is_empty")
     rows = materialize(with_traits(probed_urls).select("url", *labels, "traits"))
     model = fit(train_rows(rows))
-    model.save(f"{output}/model")
+    save_model(rows.sparkSession, model, output)
     return predict(rows, model).drop("traits")

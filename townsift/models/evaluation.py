@@ -1,12 +1,14 @@
-"""Splitting labelled rows, and measuring a model on those that it has not seen."""
+"""Splitting labelled rows, keeping trained models, and measuring them on rows that they have not seen."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townsift.sources.stored import StoredTable
+from townsift.sources.stored import StoredTable, new_label
+from townsift.sources.tables import local_table
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -31,6 +33,18 @@ def train_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("split") == TRAIN)
 
 
+def save_model(spark: SparkSession, model: PipelineModel, output: str) -> None:
+    """Save a model beside the earlier ones under ``output``, and only then make it the current one."""
+    name = new_label()
+    model.save(f"{output}/models/{name}")
+    StoredTable(spark, f"{output}/current_model").replace(local_table(spark, [(name,)], "name string"))
+
+
+def load_model(spark: SparkSession, output: str) -> PipelineModel:
+    """The model that was saved last under ``output``."""
+    return PipelineModel.load(f"{output}/models/{StoredTable(spark, f'{output}/current_model').read().first().name}")
+
+
 def evaluate(predictions: DataFrame, label: str, predicted: str, output: str) -> Evaluation:
     """Store the ``predictions`` and their test ``metrics`` under ``output``, and log the accuracy."""
     spark = predictions.sparkSession

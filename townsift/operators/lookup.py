@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from townsift.functions.text import OTHER, as_line, default_label, greatest_match, line_match, line_starts
-from townsift.operators.skew import adaptive_join, salted_join
+from townsift.operators.skew import salted_join
+from townsift.sources.scratch import materialize
 
 # The most that is compiled into an expression. Anything beyond is joined.
 MAX_COMPILED_TERMS = 1_000
@@ -30,17 +31,11 @@ _ANCHOR_WIDTHS = (12, 5, 2, 1)
 
 
 class Dictionary:
-    """The distinct terms in one column of a table.
+    """The distinct terms in one column of a table. A short list is read once, when it is first used."""
 
-    By default a short list is read once, when it is first used. A ``live`` dictionary always joins,
-    so that a view built on it follows later changes of the list.
-    """
-
-    def __init__(self, table: DataFrame, column: str, live: bool = False):
+    def __init__(self, table: DataFrame, column: str):
         self.terms = table.select(F.col(column).alias("term")).where(F.col("term").isNotNull()).distinct()
         self._patterns = self.terms.where(F.col("term").rlike(_SPECIAL))
-        self._live = live
-        self._join = adaptive_join if live else salted_join
 
     def tag(self, df: DataFrame, text: Column, name: str, default: str = OTHER) -> DataFrame:
         """Add the greatest term that passes ``line_match`` on the text, or ``default``."""
@@ -57,73 +52,43 @@ class Dictionary:
     def with_members(self, df: DataFrame, values: Column, name: str) -> DataFrame:
         """Add an array of the distinct ``values`` that equal a term character for character."""
         if self._short_list is None:
-            return self._join_members(df, values, self.terms, name)
+            return _join_members(df, values, self.terms, name)
         return df.withColumn(name, F.array_distinct(_listed(values, self._short_list)))
 
     def _search(self, df: DataFrame, text: Column) -> tuple[DataFrame, list[Column], list[Column]]:
         """The rows after any joins, and their matches: some as arrays and some as a term or null."""
         text = F.coalesce(text, F.lit(""))
         if self._short_list is None:
-            df = self._join_members(df, line_starts(text), self.terms.where(~F.col("term").rlike(_SPECIAL)), "_plain")
+            df = _join_members(df, line_starts(text), self.terms.where(~F.col("term").rlike(_SPECIAL)), "_plain")
             plain = F.col("_plain")
         else:
             plain = _listed(line_starts(text), [term for term in self._short_list if not re.search(_SPECIAL, term)])
 
         if self._few_patterns is None:
-            return self._join_patterns(df, text, "_patterned"), [plain, F.col("_patterned")], []
+            return _join_patterns(df, text, self._patterns, "_patterned"), [plain, F.col("_patterned")], []
         patterns = map(F.lit, self._few_patterns)
         return df, [plain], [F.when(text.contains(_first_run(p)) & line_match(text, p), p) for p in patterns]
 
-    def _join_members(self, df: DataFrame, values: Column, terms: DataFrame, name: str) -> DataFrame:
-        rows = df.withColumn("_values", values).withColumn("_digest", F.xxhash64("_values"))
-        probes = rows.select("_digest", "_values").distinct().select("_digest", F.explode("_values").alias("term"))
-        rows = self._with_candidates(rows, adaptive_join(probes, terms, "term"))
-        return rows.withColumn(name, F.array_intersect("_values", "_candidates")).drop("_values", "_candidates")
-
-    def _join_patterns(self, df: DataFrame, text: Column, name: str) -> DataFrame:
-        """Join on anchors, cutting from the texts only the forms that some anchor has."""
-        anchors = _anchors(self._patterns)
-        in_use = anchors.agg(F.collect_set("form")).scalar()
-        pieces = (
-            F.when(F.array_contains(in_use, number), F.regexp_extract_all(text, F.lit(f"(?s)(?=({form}))"), 1))
-            for number, form in enumerate(_ANCHOR_FORMS)
-        )
-        keys = F.concat(*(piece.otherwise(F.array()) for piece in pieces))
-        rows = df.withColumn("_digest", F.xxhash64(text))
-        probes = rows.select("_digest", F.explode(keys).alias("key"))
-        rows = self._with_candidates(rows, adaptive_join(probes, anchors, "key"))
-        return rows.withColumn(name, F.filter("_candidates", lambda term: line_match(text, term))).drop("_candidates")
-
-    def _with_candidates(self, rows: DataFrame, hits: DataFrame) -> DataFrame:
-        """Give each row the terms that were hit under its digest.
-
-        Probes travel with an eight-byte digest in place of their text. Two texts with one digest would
-        only share candidates, which the callers go on to verify.
-        """
-        found = hits.groupBy("_digest").agg(F.collect_set("term").alias("_candidates"))
-        joined = self._join(rows, found, "_digest", "left").drop("_digest")
-        return joined.withColumn("_candidates", F.coalesce("_candidates", F.array()))
-
     @cached_property
     def _short_list(self) -> list[str] | None:
-        return None if self._live else _read_if_short(self.terms, MAX_COMPILED_TERMS)
+        return _read_if_short(self.terms, MAX_COMPILED_TERMS)
 
     @cached_property
     def _few_patterns(self) -> list[str] | None:
         if self._short_list is None:
-            return None if self._live else _read_if_short(self._patterns, MAX_COMPILED_PATTERNS)
+            return _read_if_short(self._patterns, MAX_COMPILED_PATTERNS)
         patterns = [term for term in self._short_list if re.search(_SPECIAL, term)]
         return patterns if len(patterns) <= MAX_COMPILED_PATTERNS else None
 
 
 def tag_by_dictionary(
-    df: DataFrame, text_col: str, dictionary: DataFrame, term_col: str, default: str = OTHER, live: bool = False
+    df: DataFrame, text_col: str, dictionary: DataFrame, term_col: str, default: str = OTHER
 ) -> DataFrame:
     """Add a column ``term_col`` with the greatest term that matches a line of the text, or ``default``.
 
     There is exactly one output row per input row, however many terms match or repeat.
     """
-    return Dictionary(dictionary, term_col, live).tag(df, F.col(text_col), term_col, default)
+    return Dictionary(dictionary, term_col).tag(df, F.col(text_col), term_col, default)
 
 
 def _read_if_short(terms: DataFrame, limit: int) -> list[str] | None:
@@ -137,6 +102,36 @@ def _listed(values: Column, terms: list[str]) -> Column:
     return F.filter(values, lambda value: value.isin(terms))
 
 
+def _join_members(df: DataFrame, values: Column, terms: DataFrame, name: str) -> DataFrame:
+    rows = df.withColumn("_values", values).withColumn("_digest", F.xxhash64("_values"))
+    distinct = materialize(rows.select("_digest", "_values").distinct())
+    probes = distinct.select("_digest", F.explode("_values").alias("term"))
+    rows = _with_candidates(rows, salted_join(probes, terms, "term"))
+    return rows.withColumn(name, F.array_intersect("_values", "_candidates")).drop("_values", "_candidates")
+
+
+def _join_patterns(df: DataFrame, text: Column, patterns: DataFrame, name: str) -> DataFrame:
+    """Join on anchors, cutting from the texts only the forms that some anchor has."""
+    anchors = materialize(_anchors(patterns))
+    (in_use,) = anchors.agg(F.collect_set("form")).first()
+    keys = F.concat(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=({_ANCHOR_FORMS[form]}))"), 1) for form in in_use))
+    rows = df.withColumn("_digest", F.xxhash64(text))
+    probes = rows.select("_digest", F.explode(keys).alias("key"))
+    rows = _with_candidates(rows, salted_join(probes, anchors, "key"))
+    return rows.withColumn(name, F.filter("_candidates", lambda term: line_match(text, term))).drop("_candidates")
+
+
+def _with_candidates(rows: DataFrame, hits: DataFrame) -> DataFrame:
+    """Give each row the terms that were hit under its digest.
+
+    Probes travel with an eight-byte digest in place of their text. Two texts with one digest would
+    only share candidates, which the callers go on to verify.
+    """
+    found = hits.groupBy("_digest").agg(F.collect_set("term").alias("_candidates"))
+    joined = salted_join(rows, found, "_digest", "left").drop("_digest")
+    return joined.withColumn("_candidates", F.coalesce("_candidates", F.array()))
+
+
 def _anchors(patterns: DataFrame) -> DataFrame:
     """The ``key`` and ``form`` of each term: that end of a literal run which the fewest other terms share."""
     run, key = F.col("run"), F.col("key")
@@ -149,7 +144,7 @@ def _anchors(patterns: DataFrame) -> DataFrame:
     form = F.coalesce(*(F.when(key.rlike(rf"(?s)\A{form}\z"), number) for number, form in enumerate(_ANCHOR_FORMS)))
     # Nearly every text contains any single character, so such an anchor is the last resort.
     rating = F.struct(F.length(key) == 1, "count", form.alias("form"), key)
-    rated = adaptive_join(choices, choices.groupBy(key).count(), "key")
+    rated = salted_join(choices, choices.groupBy(key).count(), "key")
     return rated.groupBy("term").agg(F.min(rating).alias("best")).select("term", "best.key", "best.form")
 
 

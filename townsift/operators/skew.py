@@ -36,16 +36,6 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def adaptive_join(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """The same for a plan that must stay lazy: Spark splits frequent keys itself, each time it runs.
-
-    It does so only if neither side reuses the shuffle of an aggregate, which wrapping the key
-    prevents. Keys must not be null.
-    """
-    wrapped = right.withColumn("_key", F.struct(on)).drop(on)
-    return left.join(wrapped, F.struct(on) == F.col("_key"), how).drop("_key")
-
-
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join of two scans or stored results in which a key may be frequent on both sides.
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from townsift.operators.lookup import Dictionary
 from townsift.operators.quality import Check, all_passed, quality_report
-from townsift.plans import spend
+from townsift.plans import spend, views
 from townsift.plans.source_files import ADDRESS_COLUMNS
 from townsift.sources import warehouse
 from townsift.sources.csv_files import CsvLoad
@@ -16,6 +17,8 @@ from townsift.sources.stored import new_label
 
 RAW_ADDRESSES = "raw_addresses"
 RAW_CITIES = "raw_cities"
+CITIES_VIEW = "stg_cities"
+ADDRESSES_VIEW = "stg_addresses"
 REJECTED_FILES = "rejected_files"
 MALFORMED_SPEND = "malformed_spend"
 QUALITY_REPORT = "quality_report"
@@ -41,7 +44,7 @@ class SpendProject:
         self.namespace = namespace
 
     def table(self, name: str) -> DataFrame:
-        """One of the project's tables, without the column that tells loads apart."""
+        """One of the project's tables or views, without the column that tells loads apart."""
         return warehouse.scan_table(self.spark, self.namespace, name).drop(warehouse.LOAD_ID)
 
     def load(
@@ -56,10 +59,9 @@ class SpendProject:
         loads = {name: files for name, files in ((RAW_ADDRESSES, addresses), (RAW_CITIES, cities)) if files}
         if not loads:
             raise ValueError("nothing to load")
-        rejected = None
         for name, files in loads.items():
             warehouse.append_raw(files.records, self.namespace, name, load_id)
-            rejected = files.rejected if rejected is None else rejected.unionByName(files.rejected)
+        rejected = reduce(DataFrame.unionByName, (files.rejected for files in loads.values()))
         warehouse.append_raw(rejected, self.namespace, REJECTED_FILES, load_id)
         listed = warehouse.scan_table(self.spark, self.namespace, REJECTED_FILES)
         return listed.where(F.col(warehouse.LOAD_ID) == load_id).drop(warehouse.LOAD_ID)
@@ -71,13 +73,12 @@ class SpendProject:
 
     def publish_cities(self) -> DataFrame:
         """Publish the staged cities as a view."""
-        return warehouse.publish_view(spend.stage_cities(self.table(RAW_CITIES)), self.namespace, "cities")
+        return warehouse.publish_view(self.spark, views.STAGED_CITIES, self.namespace, CITIES_VIEW)
 
-    def publish_addresses(self, strict: bool = False) -> DataFrame:
+    def publish_addresses(self) -> DataFrame:
         """Publish both staging views. They follow later loads of addresses and of cities."""
-        cities = Dictionary(self.publish_cities(), "city", live=True)
-        staged = spend.stage_addresses(self._raw_addresses(), cities, strict)
-        return warehouse.publish_view(staged, self.namespace, "addresses")
+        self.publish_cities()
+        return warehouse.publish_view(self.spark, views.STAGED_ADDRESSES, self.namespace, ADDRESSES_VIEW)
 
     def stage(self, strict: bool = False) -> DataFrame:
         """Publish both staging views, and return the staged addresses for a build.
@@ -85,9 +86,8 @@ class SpendProject:
         These are the rows of the view. A build needs no later changes of the city list, so it reads
         the list once and spares the joins that keep the view current.
         """
-        self.publish_addresses(strict)
-        cities = Dictionary(self.spark.table(warehouse.view_name(self.namespace, "cities")), "city")
-        return spend.stage_addresses(self._raw_addresses(), cities, strict)
+        self.publish_addresses()
+        return spend.stage_addresses(self._raw_addresses(), Dictionary(self.table(CITIES_VIEW), "city"), strict)
 
     def quarantine(self) -> DataFrame:
         """Store and return the rows whose spend text is not an amount."""

@@ -33,9 +33,9 @@ def stage_cities(raw: DataFrame, excluded: Sequence[str] = COUNTRY_HEADINGS, col
     return names.select(clean_name(F.col(column)).alias(column))
 
 
-def city_dictionary(raw_cities: DataFrame, live: bool = False) -> Dictionary:
+def city_dictionary(raw_cities: DataFrame) -> Dictionary:
     """The staged cities, ready for tagging."""
-    return Dictionary(stage_cities(raw_cities), "city", live)
+    return Dictionary(stage_cities(raw_cities), "city")
 
 
 def stage_addresses(raw: DataFrame, cities: Dictionary, strict: bool = False) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from townsift.sources.scratch import hadoop_path
 from townsift.sources.tables import local_table
 
-_REPLACE, _APPEND = "replace", "append"
+REPLACE, APPEND = "replace", "append"
 
 
 class Commit(NamedTuple):
@@ -40,21 +40,18 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = None
+        self._commits = []
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        file_system, pattern = hadoop_path(self.spark, f"{self.path}/*/_SUCCESS")
-        commits = []
-        for marker in file_system.globStatus(pattern) or ():
-            folder = marker.getPath().getParent().getName()
-            number, mode, _attempt, label = folder.split("-", 3)
-            commits.append(Commit(int(number), mode, label, f"{self.path}/{folder}"))
-        return sorted(commits)
+        """All finished writes, oldest first. After the first call, only newer ones are looked for."""
+        while newer := self._finished(f"{self._commits[-1].number + 1:08d}" if self._commits else "[0-9]*"):
+            self._commits += newer
+        return list(self._commits)
 
     def current_commits(self) -> list[Commit]:
         """The writes that make up the table now: the last replacement and what was appended since."""
         commits = self.commits()
-        start = max((i for i, commit in enumerate(commits) if commit.mode == _REPLACE), default=0)
+        start = max((i for i, commit in enumerate(commits) if commit.mode == REPLACE), default=0)
         return commits[start:]
 
     def labels(self) -> set[str]:
@@ -67,11 +64,11 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, unless this label was written before. Returns the rows stored under the label."""
-        return self._write(rows, _APPEND, label)
+        return self._write(rows, APPEND, label)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write(rows, _REPLACE, label)
+        return self._write(rows, REPLACE, label)
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only its writes with the given labels."""
@@ -84,6 +81,15 @@ class StoredTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(commit.path for commit in commits))
 
+    def _finished(self, numbers: str) -> list[Commit]:
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/{numbers}-*/_SUCCESS")
+        commits = []
+        for marker in file_system.globStatus(pattern) or ():
+            folder = marker.getPath().getParent().getName()
+            number, mode, _attempt, label = folder.split("-", 3)
+            commits.append(Commit(int(number), mode, label, f"{self.path}/{folder}"))
+        return sorted(commits)
+
     def _write(self, rows: DataFrame, mode: str, label: str | None) -> DataFrame:
         label = label or new_label()
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):

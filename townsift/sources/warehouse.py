@@ -10,14 +10,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from townsift.sources.stored import StoredTable
+from townsift.sources.scratch import hadoop_path
+from townsift.sources.stored import APPEND, StoredTable
 
 LOAD_ID = "load_id"
 
 
 def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
     """Create a namespace if it is missing. Without a location it lies in Spark's warehouse folder."""
-    place = f" LOCATION {_quoted(location)}" if location else ""
+    place = f" {_location(spark, location)}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)}{place}")
 
 
@@ -28,17 +29,12 @@ def attach_table(spark: SparkSession, namespace: str, name: str, path: str, sche
 
 
 def scan_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
-    """Read a table by name.
+    """Read a table or view by name.
 
     A session without a metastore starts with an empty catalog. A table that an earlier session
     stored in the namespace's folder is registered again.
     """
-    table = _identifier(namespace, name)
-    if not spark.catalog.tableExists(table):
-        stored = _stored(spark, namespace, name)
-        if stored.exists():
-            _register(stored, table, stored.read().schema)
-    return spark.table(table)
+    return spark.table(_registered(spark, namespace, name))
 
 
 def append_raw(df: DataFrame, namespace: str, name: str, load_id: str | None = None) -> None:
@@ -58,16 +54,23 @@ def publish_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
     return df.sparkSession.table(_identifier(namespace, name))
 
 
-def view_name(namespace: str, name: str) -> str:
-    """What the staging view of a namespace is called in SQL. Session views have no namespace of their own."""
-    return f"stg_{namespace}_{name}"
+def publish_view(spark: SparkSession, sql: str, namespace: str, name: str) -> DataFrame:
+    """Store a query as a view, which shows its inputs as they are at each read.
+
+    In ``sql``, ``{other}`` stands for the table or view of that name in the same namespace.
+    """
+    inputs = {other: _registered(spark, namespace, other) for other in set(re.findall(r"\{(\w+)\}", sql))}
+    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace, name)} AS {sql.format(**inputs)}")
+    return spark.table(_identifier(namespace, name))
 
 
-def publish_view(df: DataFrame, namespace: str, name: str) -> DataFrame:
-    """Expose a result for the rest of the session as a view that is computed anew on each read."""
-    view = _identifier(view_name(namespace, name))
-    df.createOrReplaceTempView(view)
-    return df.sparkSession.table(view)
+def _registered(spark: SparkSession, namespace: str, name: str) -> str:
+    table = _identifier(namespace, name)
+    if not spark.catalog.tableExists(table):
+        stored = _stored(spark, namespace, name)
+        if stored.exists():
+            _register(stored, table, stored.read().schema)
+    return table
 
 
 def _stored(spark: SparkSession, namespace: str, name: str) -> StoredTable:
@@ -80,7 +83,7 @@ def _stored(spark: SparkSession, namespace: str, name: str) -> StoredTable:
 def _register(stored: StoredTable, table: str, schema: StructType) -> None:
     """Point the catalog at what is stored: one partition per append, or the latest replacement."""
     spark, commits = stored.spark, stored.current_commits()
-    if commits[-1].mode == "append":
+    if commits[-1].mode == APPEND:
         columns = f"{schema.toDDL()}, {LOAD_ID} string"
         _create_table(spark, table, columns, stored.path, f"PARTITIONED BY ({LOAD_ID})")
         partitions = (f"PARTITION ({LOAD_ID} = {_quoted(c.label)}) LOCATION {_quoted(c.path)}" for c in commits)
@@ -94,7 +97,13 @@ def _register(stored: StoredTable, table: str, schema: StructType) -> None:
 
 
 def _create_table(spark: SparkSession, table: str, columns: str, path: str, layout: str = "") -> None:
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} LOCATION {_quoted(path)}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} {_location(spark, path)}")
+
+
+def _location(spark: SparkSession, path: str) -> str:
+    """A LOCATION clause. The catalog would take a relative path to be inside its own folder."""
+    file_system, handle = hadoop_path(spark, path)
+    return f"LOCATION {_quoted(file_system.makeQualified(handle).toString())}"
 
 
 def _identifier(*parts: str) -> str:

@@ -8,8 +8,8 @@ from townsift.functions.urls import url_host
 from townsift.operators.skew import distinct_in_stream, salted_join
 from townsift.sources.scratch import materialize
 from townsift.sources.sites import FAILING_STATUSES
-from townsift.sources.stored import KeyedTable, StoredTable
-from townsift.streaming.runner import StreamJob, maintain
+from townsift.sources.stored import KeyedTable
+from townsift.streaming.runner import History, StreamJob, maintain
 
 THROTTLED = 429
 HEALTH = (
@@ -45,7 +45,7 @@ def throttle_bursts(responses: DataFrame, output: str, every: str | None = None,
     one gap. The requests in a slot are surely one burst, so only one span per slot has to be chained.
     """
     bursts = KeyedTable(responses.sparkSession, f"{output}/bursts", ["host", "started_at"], BURSTS)
-    requests = StoredTable(responses.sparkSession, f"{output}/throttled_requests")
+    requests = History(responses.sparkSession, f"{output}/throttled_requests", "requested_at")
     throttled = responses.where(F.col("status") == THROTTLED).select(
         url_host(F.col("url")).alias("host"),
         period_number(F.col("requested_at"), gap).alias("slot"),
@@ -56,7 +56,7 @@ def throttle_bursts(responses: DataFrame, output: str, every: str | None = None,
 
     def extend(batch: DataFrame, label: str) -> None:
         spans = (
-            requests.append(batch, label)
+            requests.add(batch, label)
             .groupBy("host", "slot")
             .agg(F.min("requested_at").alias("started_at"), F.max("requested_at").alias("ended_at"))
         )
@@ -64,7 +64,7 @@ def throttle_bursts(responses: DataFrame, output: str, every: str | None = None,
         slots = F.sequence(period_number(F.col("started_at"), gap), period_number(F.col("ended_at"), gap))
         burst_of_slot = chained.select("host", "burst", F.explode(slots).alias("slot")).distinct()
         per_url = (
-            salted_join(requests.read(), burst_of_slot, ["host", "slot"])
+            salted_join(requests.during(chained, "started_at", "ended_at"), burst_of_slot, ["host", "slot"])
             .groupBy("host", F.col("burst").alias("started_at"), "url")
             .agg(F.max("requested_at").alias("last"), F.count_distinct("attempt").alias("attempts"))
         )

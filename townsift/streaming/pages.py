@@ -11,8 +11,8 @@ from townsift.operators.skew import distinct_in_stream, salted_join
 from townsift.plans.catalog import CATALOG_FIELDS, sightings
 from townsift.plans.crawl_health import advertised_offers
 from townsift.sources.scratch import materialize
-from townsift.sources.stored import KeyedTable, StoredTable
-from townsift.streaming.runner import StreamJob, maintain
+from townsift.sources.stored import KeyedTable
+from townsift.streaming.runner import History, StreamJob, maintain
 
 FEED = (
     "job_id string, first_seen timestamp, page_id bigint, search_id bigint, title string, company string,"
@@ -60,13 +60,13 @@ def empty_search_alerts(pages: DataFrame, output: str, every: str | None = None)
     new reading on.
     """
     alerts = KeyedTable(pages.sparkSession, f"{output}/alerts", ["page_id"], ALERTS)
-    readings = StoredTable(pages.sparkSession, f"{output}/readings")
+    readings = History(pages.sparkSession, f"{output}/readings", "fetched_at")
     reading = F.struct("fetched_at", "page_id", "offers")
     offers, before = F.col("offers"), F.col("previous_offers")
     alert = F.when((offers == 0) & (before > 0), "emptied").when((offers > 0) & (before == 0), "refilled")
 
     def revise(batch: DataFrame, label: str) -> None:
-        new = readings.append(drop_nulls(advertised_offers(batch), "offers"), label)
+        new = readings.add(batch, label)
         since = new.groupBy("search_id").agg(F.min(reading).alias("since"))
         known = salted_join(readings.read(), since, "search_id")
         settled = known.where(reading < F.col("since")).groupBy("search_id").agg(F.max(reading).alias("last"))
@@ -79,7 +79,7 @@ def empty_search_alerts(pages: DataFrame, output: str, every: str | None = None)
         )
         alerts.upsert(compared.withColumn("quiet", F.col("alert").isNull()), label, removed="quiet")
 
-    return maintain(pages, alerts, output, every, revise)
+    return maintain(drop_nulls(advertised_offers(pages, once=False), "offers"), alerts, output, every, revise)
 
 
 def card_detail_matches(
@@ -92,16 +92,17 @@ def card_detail_matches(
     stored ``events`` of the other side instead.
     """
     matches = KeyedTable(pages.sparkSession, f"{output}/matches", ["page_id", "job_id", "detail_at"], MATCHES)
-    events = StoredTable(pages.sparkSession, f"{output}/events")
+    events = History(pages.sparkSession, f"{output}/events", "fetched_at")
     seen = sightings(pages, once=False).select("page_id", "job_id", "fetched_at")
     detailed = drop_nulls(detail_pages, "html").select("job_id", "fetched_at")
 
     def match(batch: DataFrame, label: str) -> None:
-        new = events.append(batch.distinct(), label)
-        pairs = _pairs(new, events.read(), within)
+        new = events.add(batch, label)
         if matches.exists():
-            pairs = pairs.union(_pairs(events.read(), new, within))
-        pairs = materialize(pairs.distinct())
+            nearby = events.during(new, "fetched_at", "fetched_at", margin=within)
+            pairs = materialize(_pairs(new, nearby, within).union(_pairs(nearby, new, within)).distinct())
+        else:
+            pairs = materialize(_pairs(new, new, within))
         placeholders = (
             _sightings_in(new)
             .unionByName(pairs, allowMissingColumns=True)

@@ -9,12 +9,18 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from townsift.sources.stored import KeyedTable
+from townsift.sources.stored import KeyedTable, StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -47,29 +53,52 @@ def maintain(
     def write_batch(batch: DataFrame, number: int) -> None:
         label = f"batch{number}"
         if label in table.labels():
-            drain(batch)
+            # The rows are stored already, but Spark saves a batch's state only when it is computed.
+            batch.write.format("noop").mode("append").save()
         else:
             (apply or table.upsert)(batch, label)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _state_off_the_heap(stream.sparkSession):
+    with _state_defaults(stream.sparkSession):
         return StreamJob(writer.option("checkpointLocation", f"{output}/checkpoint").start(), table)
 
 
-def drain(batch: DataFrame) -> None:
-    """Compute a batch whose rows are not needed. Spark saves a batch's state only when it is computed."""
-    batch.write.format("noop").mode("append").save()
+class History:
+    """The rows that a stream has delivered, for a job in which a late row changes what earlier ones mean.
+
+    Rows come roughly in order of ``time``, so Parquet's statistics let a read skip most older files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, time: str, compact_after: int = 256):
+        self._rows = StoredTable(spark, path)
+        self._time = time
+        self._compact_after = compact_after
+
+    def add(self, batch: DataFrame, label: str) -> DataFrame:
+        """Store a batch once, and return it as stored."""
+        if len(self._rows.current_commits()) >= self._compact_after:
+            self._rows.replace(self._rows.read().repartitionByRange(self._time, *batch.drop(self._time).columns))
+        return self._rows.append(batch.distinct(), label)
+
+    def read(self) -> DataFrame:
+        """All rows. One that was delivered in several batches is there several times."""
+        return self._rows.read()
+
+    def during(self, spans: DataFrame, start: str, end: str, margin: int = 0) -> DataFrame:
+        """At least the rows from ``margin`` seconds before the first of some spans to as many after the last."""
+        bounds = spans.agg(F.min(F.unix_seconds(start)) - margin, F.max(F.unix_seconds(end)) + margin + 1).first()
+        return self.read().where(F.col(self._time).between(*(F.timestamp_seconds(F.lit(bound)) for bound in bounds)))
 
 
 @contextmanager
-def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
-    """Choose RocksDB for a query that starts now, unless the session has made a choice of its own."""
-    unset = spark.conf.get(_STATE_STORE_SETTING, None) is None
-    if unset:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply to a query that starts now those state settings for which the session has no choice of its own."""
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         yield
     finally:
-        if unset:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)
