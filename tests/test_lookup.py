@@ -7,12 +7,13 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan, largest_partition_share, settings, table
+from tests.support import assert_matches_sql, assert_rows, final_plan, largest_partition_share, settings, table
 from tests.test_functions import AMOUNTS, MALFORMED, TOO_LARGE
 from townsift.operators import lookup
 from townsift.operators.lookup import Dictionary, tag_by_dictionary
 from townsift.operators.skew import ROWS_PER_SALT_SETTING
 from townsift.plans.project import ADDRESSES_VIEW, RAW_ADDRESSES, RAW_CITIES, SpendProject
+from townsift.queries import all_queries
 from townsift.sources.tables import local_table
 
 WAYS = {
@@ -65,6 +66,12 @@ def test_members_are_compared_without_wildcards(spark, any_way):
     assert_rows(found.select(F.sort_array("found")), [(["A_B"],), (["", "AB"],), ([],)])
 
 
+@pytest.mark.parametrize("name", ["tag_by_locality", "lenient_spend_by_city", "stream_spend_by_city"])
+def test_jobs_give_the_same_rows_when_their_list_is_too_long_to_compile(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(lookup, "MAX_COMPILED_LENGTH", 2)
+    assert_matches_sql(all_queries()[name](spark, str(odd_dir)), odd_dir, name)
+
+
 def test_an_empty_dictionary_tags_everything_with_the_default(spark):
     rows = local_table(spark, zip(["a\n,", None]), "text string")
     tagged = tag_by_dictionary(rows, "text", local_table(spark, [], "place string"), "place", "NONE")

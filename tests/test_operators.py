@@ -16,7 +16,7 @@ from townsift.operators.cover import greedy_cover
 from townsift.operators.filters import exclude_values, filter_lines
 from townsift.operators.fuzzy import nearest_names
 from townsift.operators.history import versions
-from townsift.operators.similarity import similar_sets
+from townsift.operators.similarity import candidate_pairs, similar_sets
 from townsift.operators.skew import ROWS_PER_SALT_SETTING, salted_join
 from townsift.operators.summaries import decimal_quantiles, profile_text_columns
 from townsift.sources.tables import local_table
@@ -140,7 +140,9 @@ def test_the_cover_is_that_of_choosing_one_set_at_a_time(spark, chance, shortlis
     assert_rows(greedy_cover(memberships(spark, sets), "search", "job", steps, shortlist), expected)
 
 
-def test_similar_sets_are_nearly_all_found_and_measured_exactly(spark, as_if_large, chance):
+@pytest.mark.parametrize("crowded_above", [2, 100])
+def test_similar_sets_are_nearly_all_found_and_measured_exactly(spark, as_if_large, chance, monkeypatch, crowded_above):
+    monkeypatch.setattr("townsift.operators.similarity.CROWDED_ABOVE", crowded_above)
     pools = [range(start, start + chance.choice([5, 6, 9, 40])) for start in range(100, 4000, 100)]
     sets = {name: {"promoted", *(job for job in chance.choice(pools) if chance.random() < 0.85)} for name in range(300)}
     large = {name: jobs for name, jobs in sets.items() if len(jobs) >= 5}
@@ -153,6 +155,14 @@ def test_similar_sets_are_nearly_all_found_and_measured_exactly(spark, as_if_lar
     assert all(similarity == true[a, b] for a, b, similarity in found)
 
 
+def test_members_that_every_set_has_do_not_make_every_pair_a_candidate(spark):
+    sets = {name: ["one", "two", "three", f"a{name // 2}", f"b{name // 2}"] for name in range(4_000)}
+    members = memberships(spark, sets).distinct().toDF("set", "member").withColumn("size", F.lit(5))
+    pairs = {(row.a, row.b) for row in candidate_pairs(members, 0.7).collect()}
+    assert pairs >= {(name, name + 1) for name in range(0, 4_000, 2)}
+    assert len(pairs) < 10 * len(sets)
+
+
 def test_quantiles_are_values_that_occur_even_where_doubles_cannot_hold_them(spark, chance):
     values = {
         "plain": [Decimal(chance.randrange(-(10**14), 10**14)).scaleb(-6) for _ in range(20_000)],

@@ -1,6 +1,8 @@
 """Stored tables, the catalog and the shared folder, above all under failures and restarts."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, failing
 from townsift.operators.incremental import merge_once, plus_stored
 from townsift.sources import warehouse
-from townsift.sources.scratch import materialize, shared_folder
+from townsift.sources.scratch import materialize, scratch_scope, shared_folder
 from townsift.sources.stored import KeyedTable, StoredTable
 from townsift.sources.tables import local_table
 
@@ -22,6 +24,14 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_removes_only_the_intermediate_results_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        inside = materialize(outside)
+    assert outside.count() == 3
+    assert not any(Path(urlsplit(file).path).exists() for file in inside.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,20 +1,21 @@
 """Pairs of sets that share most of their members.
 
-MinHash bands propose pairs, and each proposed pair is then measured exactly. Equal sets are compared
-once. No set is gathered into an array, and a member that nearly all sets hold proposes nothing.
+MinHash bands propose pairs, and each proposed pair is then measured exactly. No set is gathered into
+an array, and equal sets are compared once. Popular members crowd unrelated sets into one bucket, so
+a crowded bucket is never paired off: its sets meet only over their rarest members, which loses nothing.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townsift.operators.ordering import Sequences, rows_left
 from townsift.operators.skew import fan_out_join, salted_join
 from townsift.sources.scratch import materialize
 
-# With these, about 99.5 percent of the pairs at similarity 0.7 are proposed, and more above it.
+# With these, 99.7 percent of the pairs at similarity 0.7 agree in some band, and more above it.
 BANDS = 32
 HASHES_PER_BAND = 5
-# A band that rests on fewer distinct members than this would unite all holders of a popular one.
-MIN_MEMBERS_PER_BAND = 3
+CROWDED_ABOVE = 100
 
 
 def similar_sets(
@@ -25,19 +26,31 @@ def similar_sets(
     The similarity is the exact Jaccard index and at least ``threshold``. A pair close to the
     threshold is missed with a small probability; a lower threshold needs more ``bands``.
     """
-    if min_size < MIN_MEMBERS_PER_BAND:
-        raise ValueError(f"sets need at least {MIN_MEMBERS_PER_BAND} members to be compared")
     members = materialize(df.select(F.col(set_col).alias("set"), F.col(member_col).alias("member")).distinct())
     copies = _with_originals(members, min_size)
     originals = copies.where(F.col("set") == F.col("original")).select("set", "size")
     members = materialize(salted_join(members, originals, "set"))
 
-    different = _measure(_propose(members, bands, threshold), members).where(F.col("similarity") >= threshold)
+    different = _measure(candidate_pairs(members, threshold, bands), members).where(F.col("similarity") >= threshold)
     repeated = copies.where(F.col("set") != F.col("original")).select("original").distinct()
     equal = repeated.select(F.col("original").alias("a"), F.col("original").alias("b"), F.lit(1.0).alias("similarity"))
     return _for_all_copies(different.unionByName(equal), copies)
 
 
+def candidate_pairs(members: DataFrame, threshold: float, bands: int = BANDS) -> DataFrame:
+    """The pairs worth measuring, from distinct rows of ``set``, ``member`` and the set's ``size``."""
+    buckets = materialize(_band_buckets(members, bands))
+    crowded = buckets.groupBy("bucket").count().where(F.col("count") > CROWDED_ABOVE).select("bucket")
+    if not crowded.isEmpty():
+        in_a_crowd = salted_join(buckets, crowded, "bucket", "left_semi").select("set").distinct()
+        by_rare_member = _rare_member_buckets(salted_join(members, in_a_crowd, "set", "left_semi"), threshold)
+        buckets = materialize(salted_join(buckets, crowded, "bucket", "left_anti").unionByName(by_rare_member))
+
+    sides = (buckets.withColumnsRenamed({"set": side, "size": f"size_{side}"}) for side in "ab")
+    close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
+    return fan_out_join(*sides, "bucket").where((F.col("a") < F.col("b")) & close_in_size).drop("bucket").distinct()
+
+
 def _with_originals(members: DataFrame, min_size: int) -> DataFrame:
     """Each set with its ``size`` and its ``original``: the least set that has the same members."""
     content = F.struct(F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(n), "member")).alias(n) for n in "xy"))
@@ -46,21 +59,24 @@ def _with_originals(members: DataFrame, min_size: int) -> DataFrame:
     return materialize(salted_join(sets, originals, "content").select("set", "original", "content.size"))
 
 
-def _propose(members: DataFrame, bands: int, threshold: float) -> DataFrame:
-    """The distinct pairs that agree in a band and whose sizes allow them to be similar."""
-    banded = members.select("set", "size", F.xxhash64("member").alias("member")).withColumn(
+def _band_buckets(members: DataFrame, bands: int) -> DataFrame:
+    banded = members.withColumn("member", F.xxhash64("member")).withColumn(
         "band", F.explode(F.sequence(F.lit(1), F.lit(bands)))
     )
-    winners = F.array(*(F.min_by("member", F.xxhash64("band", F.lit(n), "member")) for n in range(HASHES_PER_BAND)))
-    buckets = materialize(
-        banded.groupBy("set", "size", "band")
-        .agg(winners.alias("winners"))
-        .where(F.size(F.array_distinct("winners")) >= MIN_MEMBERS_PER_BAND)
-        .select("set", "size", F.xxhash64("band", "winners").alias("bucket"))
-    )
-    pairs = fan_out_join(buckets.toDF("a", "size_a", "bucket"), buckets.toDF("b", "size_b", "bucket"), "bucket")
-    close_in_size = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    return pairs.where((F.col("a") < F.col("b")) & close_in_size).drop("bucket").distinct()
+    minima = (F.min(F.xxhash64("band", F.lit(number), "member")) for number in range(HASHES_PER_BAND))
+    return banded.groupBy("set", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+
+
+def _rare_member_buckets(members: DataFrame, threshold: float) -> DataFrame:
+    """Put each set's members in order of rarity, and make a bucket of each that could be the first one shared.
+
+    A later one cannot be, since too few members come after it to reach the threshold.
+    """
+    members = materialize(members)
+    counted = salted_join(members, members.groupBy("member").count(), "member")
+    ordered = Sequences.sort(counted, "set", ["count", "member"]).with_measures(left=rows_left())
+    early = ordered.rows.where(F.col("left") / F.col("size") >= threshold)
+    return early.select("set", "size", F.xxhash64("member").alias("bucket"))
 
 
 def _measure(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Downloading source files and loading them."""
+"""Downloading source files and loading them.
+
+The ``landed_files`` table is the landing folder here, one row per file. The ``download``, ``load`` and
+``agents`` commands run the same jobs on a folder of real files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

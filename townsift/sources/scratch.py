@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list] = ContextVar("made_in_scope")
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as that file system wants it."""
@@ -34,11 +39,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a result once, write it to the shared folder and read it back without its lineage.
 
-    The folder made for it is removed when the application ends.
+    The folder made for it is removed when the application ends, or with the enclosing :func:`scratch_scope`.
     """
     spark = df.sparkSession
     folder = new_folder(spark, "intermediate")
     df.write.parquet(folder)
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
+    _made_in_scope.get([]).append((file_system, path))
     return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at its end what :func:`materialize` made inside it, so that an endless job fills no disk."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from townsift.sources.scratch import scratch_scope
 from townsift.sources.stored import KeyedTable, StoredTable
 
 STATE_SETTINGS = {
@@ -56,7 +57,8 @@ def maintain(
             # The rows are stored already, but Spark saves a batch's state only when it is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            (apply or table.upsert)(batch, label)
+            with scratch_scope():
+                (apply or table.upsert)(batch, label)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
