@@ -41,9 +41,11 @@ def predict(rows: DataFrame, address: Column, model: DataFrame) -> DataFrame:
     """Add ``predicted_city`` and ``confidence`` to distinct rows. Both are null if the model is empty."""
     vote = F.struct("confidence", "predicted_city")
     most_common = model.where(F.col("clue") == _ANY_ADDRESS).agg(F.max(vote)).scalar()
-    votes = salted_join(rows.withColumn("clue", F.explode_outer(_clues(address))), model, "clue", "left")
-    best = votes.groupBy(*rows.columns).agg(F.max(vote).alias("best"))
-    best = best.withColumn("best", F.greatest("best", most_common))
+    # Clues travel with a digest of their address, which is a fraction of its size.
+    keyed = rows.withColumn("digest", F.xxhash64(address))
+    votes = salted_join(keyed.select("digest", F.explode(_clues(address)).alias("clue")), model, "clue")
+    winners = votes.groupBy("digest").agg(F.max(vote).alias("best"))
+    best = keyed.join(winners, "digest", "left").withColumn("best", F.greatest("best", most_common))
     return best.select(*rows.columns, "best.predicted_city", "best.confidence")
 
 

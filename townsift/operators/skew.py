@@ -14,7 +14,7 @@ DEFAULT_ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
-_ROWS_COUNTED_PER_SALT = 500
+_ROWS_COUNTED_PER_SALT = 50
 # Making a pair is this much cheaper than shuffling a row.
 _PAIRS_PER_ROW = 20
 

@@ -111,7 +111,8 @@ class _Tags:
         self._pages = np.searchsorted(page, np.arange(len(html) + 1))
 
         kind = np.array([kind for kind, _, _ in self._distinct], np.int8)[self._which]
-        names = pa.array([name for _, name, _ in self._distinct], pa.string()).dictionary_encode()
+        self._names = pa.array([name for _, name, _ in self._distinct], pa.string())
+        names = self._names.dictionary_encode()
         name_in_page = page * len(names.dictionary) + names.indices.to_numpy()[self._which]
         self._ends = _element_ends(kind, name_in_page, self._pages[page + 1])
 
@@ -146,10 +147,10 @@ class _Tags:
     def _matching(self, selector: str, attribute: str | None = None) -> tuple[np.ndarray, pa.Array]:
         """The elements that match a selector, and the value of an attribute in each distinct tag."""
         wanted, _, token = selector.partition(".")
-        wanted = wanted.lower()
         matches, values = np.zeros(len(self._distinct), bool), [None] * len(self._distinct)
-        for index, (kind, name, rest) in enumerate(self._distinct):
-            if name == wanted and kind != _END and (token in rest or "&" in rest):
+        for index in pc.indices_nonzero(pc.equal(self._names, wanted.lower())).to_pylist():
+            kind, _, rest = self._distinct[index]
+            if kind != _END and (token in rest or "&" in rest):
                 given = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(rest)}
                 matches[index] = not token or token in _attribute_value(given.get("class", "")).split()
                 values[index] = attribute and _attribute_value(given.get(attribute.lower()))
@@ -242,6 +243,6 @@ def _all_within(places: np.ndarray, low: np.ndarray, high: np.ndarray, limit: in
 
 def _attribute_value(raw: str | None) -> str | None:
     """Decode entities, but not URL parameters that merely begin like one, such as ``&copy=2``."""
-    if not raw or "&" not in raw:
-        return raw
+    if raw is None or raw.count("&") == raw.count("&amp;"):
+        return raw and raw.replace("&amp;", "&")
     return _ENTITY.sub(lambda entity: html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0]), raw)

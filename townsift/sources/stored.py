@@ -159,15 +159,17 @@ class KeyedTable:
         rows = self._log.scan(commits[:1])
         if len(commits) > 1:
             changes = self._log.scan(commits[1:])
-            latest = changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_commit").alias("_row"))
-            untouched = self._by_key(rows, changes, "left_anti")
-            rows = untouched.unionByName(latest.select("_row.*").where(~F.col("_removed")))
+            latest = changes if len(commits) == 2 else self._latest(changes)
+            rows = self._by_key(rows, changes, "left_anti").unionByName(latest.where(~F.col("_removed")))
         return rows.drop("_commit", "_removed")
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``keys``."""
         return self._by_key(self.read(), keys, "left_semi")
 
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_commit").alias("_row")).select("_row.*")
+
     def _by_key(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         renamed = keys.select(*(F.col(name).alias(f"_other_{name}") for name in self.key))
         return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in self.key], how)

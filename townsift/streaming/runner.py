@@ -15,12 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from townsift.sources.scratch import scratch_scope
 from townsift.sources.stored import KeyedTable, StoredTable
 
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Parquet keeps no statistics for timestamps in Spark's older default encoding.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -62,7 +64,7 @@ def maintain(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         return StreamJob(writer.option("checkpointLocation", f"{output}/checkpoint").start(), table)
 
 
@@ -94,11 +96,11 @@ class History:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply to a query that starts now those state settings for which the session has no choice of its own."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Apply to a query that starts now those settings for which the session has no choice of its own."""
+    unset = [key for key in STREAM_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, STREAM_SETTINGS[key])
     try:
         yield
     finally:
