@@ -124,6 +124,7 @@ def test_random_broken_pages_read_like_a_full_tree():
         ("<li>a<script>b<li>c", ["a"]),
         ("<li>a<script/>b", ["ab"]),
         ("<li>&am<b>p;</b>", ["&amp;"]),
+        pytest.param(f"<li>&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="endless entities"),
         (None, []),
     ],
 )
@@ -131,6 +132,14 @@ def test_cut_off_and_unbalanced_pages(html, expected):
     assert texts(html) == expected
 
 
+def test_no_jumble_of_characters_fails_or_affects_the_next_page():
+    chance = random.Random(2)
+    pieces = [*FRAGMENTS, *"<<<>>/=\"'&#;!-? \x00é", "<!--", "-->", "<script", "</script", "<li", "<a class"]
+    htmls = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(600)]
+    selection = Selection("li", {"text": Field(), "href": Field("a.k", "href")})
+    assert read(htmls, selection) == [read([html], selection)[0] for html in htmls]
+
+
 def test_url_parameters_that_begin_like_entities_survive():
     links = Selection("a", {"href": Field(attribute="href")})
     assert read(['<a href="?a&copy=2&region=x&amp;b=&copy;">'], links) == [[("?a&copy=2&region=x&b=©",)]]

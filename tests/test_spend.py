@@ -139,6 +139,7 @@ def test_the_incremental_mart_equals_a_rebuild_across_restarts(spark, odd_dir, t
         mart = IncrementalMart(spark, str(tmp_path), cities)
         mart.start(read_table(spark, str(odd_dir), RAW_ADDRESSES))
         mart.add_files(batch)
+    mart.start(failing(read_table(spark, str(odd_dir), RAW_ADDRESSES)))
     assert_matches_sql(mart.read(), odd_dir, "incremental_spend_mart")
     files = read_table(spark, str(odd_dir), "landed_files").where("kind = 'addresses'")
     assert_rows(mart.applied_files(), files.select("file_name"))

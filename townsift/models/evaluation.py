@@ -42,7 +42,8 @@ def save_model(spark: SparkSession, model: PipelineModel, output: str) -> None:
 
 def load_model(spark: SparkSession, output: str) -> PipelineModel:
     """The model that was saved last under ``output``."""
-    return PipelineModel.load(f"{output}/models/{StoredTable(spark, f'{output}/current_model').read().first().name}")
+    (name,) = StoredTable(spark, f"{output}/current_model").read().first()
+    return PipelineModel.load(f"{output}/models/{name}")
 
 
 def evaluate(predictions: DataFrame, label: str, predicted: str, output: str) -> Evaluation:

@@ -31,11 +31,11 @@ def connected_groups(
     rows = df.select(F.col(node).alias("node"), F.col(link).alias("link"), *(c.alias(n) for n, c in least.items()))
     members = materialize(_collapse(rows, ["node", "link"], minimums))
     labels = _component_labels(members.where(F.col("link").isNotNull()).select("node", "link"), finish_below)
-    nodes = materialize(
-        _collapse(members, ["node"], minimums).join(labels, "node", "left").withColumn("to", F.coalesce("to", "node"))
-    )
-    groups = nodes.groupBy("to").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"), *minimums)
-    grouped = salted_join(nodes.select("node", "to"), groups, "to")
+    nodes = materialize(_collapse(members, ["node"], minimums).join(labels, "node", "left"))
+    linked = nodes.where(F.col("to").isNotNull())
+    alone = nodes.where(F.col("to").isNull()).withColumns({"group_id": F.col("node"), "group_size": F.lit(1)})
+    groups = linked.groupBy("to").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"), *minimums)
+    grouped = salted_join(linked.select("node", "to"), groups, "to").unionByName(alone)
     return grouped.select(F.col("node").alias(node), "group_id", "group_size", *least)
 
 

@@ -5,7 +5,7 @@ A list of any other size is joined on keys cut from the text. Both ways give the
 """
 
 import re
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ class Dictionary:
     def tag(self, df: DataFrame, text: Column, name: str, default: str = OTHER) -> DataFrame:
         """Add the greatest term that passes ``line_match`` on the text, or ``default``."""
         rows, arrays, singles = self._search(df, text)
-        greatest = F.greatest(F.lit(None), *map(greatest_match, arrays), *singles)
+        greatest = reduce(F.greatest, [*map(greatest_match, arrays), *singles])
         return rows.withColumn(name, default_label(greatest, default)).drop("_plain", "_patterned")
 
     def with_line_matches(self, df: DataFrame, text: Column, name: str) -> DataFrame:

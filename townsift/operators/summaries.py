@@ -58,10 +58,8 @@ def decimal_quantiles(df: DataFrame, key: str, column: str, quantiles: Mapping[s
 def _exact_quantiles(
     values: DataFrame, counts: DataFrame, key: str, column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    distinct = materialize(values.groupBy(key, column).agg(F.count("*").alias("repeats")))
-    ranked = Sequences.sort(salted_join(distinct, counts, key), key, [column]).with_measures(
-        rank=running_sum(F.col("repeats"))
-    )
+    distinct = salted_join(values, counts, key).groupBy(key, "count", column).agg(F.count("*").alias("repeats"))
+    ranked = Sequences.sort(distinct, key, [column]).with_measures(rank=running_sum(F.col("repeats")))
     reached = {name: F.col("rank") >= share * F.col("count") for name, share in quantiles.items()}
     return ranked.rows.groupBy(key, "count").agg(
         *(F.min(F.when(condition, F.col(column))).alias(name) for name, condition in reached.items())

@@ -1,6 +1,6 @@
 """What stored result pages say about the crawls themselves: gaps, layout changes and trends."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townsift.functions.times import utc_day
@@ -54,7 +54,7 @@ def offer_count_trend(pages: DataFrame) -> DataFrame:
 def card_field_coverage(pages: DataFrame) -> DataFrame:
     """Per UTC day, the pages without cards and the cards without each field. A jump means a new layout."""
 
-    def lacking(name: str):
+    def lacking(name: str) -> Column:
         return F.size(F.filter("cards", lambda card: card[name].isNull()))
 
     measures = {

@@ -19,8 +19,9 @@ class IncrementalMart:
         self._cities = cities
 
     def start(self, raw_addresses: DataFrame) -> None:
-        """Store the totals of the raw table. Starting again changes nothing."""
-        self._mart.upsert(self._totals_with(raw_addresses), label="start")
+        """Store the totals of the raw table. Starting again reads and changes nothing."""
+        if "start" not in self._mart.labels():
+            self._mart.upsert(self._totals_with(raw_addresses), label="start")
 
     def add_files(self, landed: DataFrame) -> None:
         """Add the records of those address files that have not been applied yet."""

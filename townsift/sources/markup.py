@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from html import unescape
 from html.entities import html5
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ _MARKUP = re.compile(rf"<(?:{_RAW_TEXT}|/?{_NAME}{_ATTRIBUTES}>?|{_COMMENT})".en
 _TAG = re.compile(rf"<(/?)({_NAME})({_ATTRIBUTES})>", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#x?[0-9a-f]+;?|([a-z][a-z0-9]*+[;=]?))", _FLAGS)
+_DECIMAL_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
-_NO_TAG, _START, _EMPTY, _END = range(4)
+_NO_KIND, _START, _EMPTY, _END = range(4)
 _SOUND_DEPTH = 12
 
 
@@ -97,71 +99,87 @@ def select_markup(pages: DataFrame, html_col: str, **selections: Selection) -> D
 
 def read_pages(html: pa.Array, selections: Iterable[Selection]) -> list[pa.ListArray]:
     """For each selection, the records of every page. This is the part that runs inside a task."""
-    return list(map(_Tags(html).records, selections))
+    pages = _Pages(html)
+    return [pages.records(selection) for selection in selections]
 
 
-class _Tags:
-    """The markup of some pages, numbered in order. Element ``n`` holds what lies before tag ``ends[n]``."""
+class _Spelling(NamedTuple):
+    """What one way of writing a tag means. Pages come from templates, so many tags share a spelling."""
+
+    kind: int
+    name: str = ""
+    attributes: str = ""
+
+
+class _Tags(NamedTuple):
+    """The byte range, the page and the index into ``spellings`` of every tag, in order."""
+
+    first: np.ndarray
+    last: np.ndarray
+    page: np.ndarray
+    spelling: np.ndarray
+    spellings: list[_Spelling]
+
+
+class _Pages:
+    """A batch of pages. An element is known by the number of its start tag, and a text by the tag before it."""
 
     def __init__(self, html: pa.Array):
+        # Concatenating makes one buffer that holds these pages and nothing else.
         html = pa.concat_arrays([html.fill_null("").cast(pa.large_string())])
-        page_ends = np.cumsum(pc.binary_length(html).to_numpy())
-        data = html.buffers()[2]
-        first, last, page, self._which, self._distinct = _find_markup(data, page_ends)
-        self._pages = np.searchsorted(page, np.arange(len(html) + 1))
+        data, page_ends = html.buffers()[2], np.cumsum(pc.binary_length(html).to_numpy())
+        self._tags = tags = _find_tags(data, page_ends)
+        self._page_starts = np.searchsorted(tags.page, np.arange(len(html) + 1))
 
-        kind = np.array([kind for kind, _, _ in self._distinct], np.int8)[self._which]
-        self._names = pa.array([name for _, name, _ in self._distinct], pa.string())
-        names = self._names.dictionary_encode()
-        name_in_page = page * len(names.dictionary) + names.indices.to_numpy()[self._which]
-        self._ends = _element_ends(kind, name_in_page, self._pages[page + 1])
+        self._names = pa.array([spelling.name for spelling in tags.spellings], pa.string())
+        kinds = np.array([spelling.kind for spelling in tags.spellings], np.int8)
+        name_numbers = self._names.dictionary_encode().indices.to_numpy()
+        name_on_page = tags.page * len(name_numbers) + name_numbers[tags.spelling]
+        self._ends = _element_ends(kinds[tags.spelling], name_on_page, self._page_starts[tags.page + 1])
 
-        text_ends = np.minimum(np.append(first[1:], len(data)), page_ends[page])
-        self._with_text = np.flatnonzero(text_ends > last)
-        self._texts = _cut(data, last[self._with_text], text_ends[self._with_text])
+        text_ends = np.minimum(np.append(tags.first[1:], len(data)), page_ends[tags.page])
+        self._with_text = np.flatnonzero(text_ends > tags.last)
+        self._texts = _cut(data, tags.last[self._with_text], text_ends[self._with_text])
 
     def records(self, selection: Selection) -> pa.ListArray:
-        low, high = self._pages[:-1], self._pages[1:]
+        low, high = self._page_starts[:-1], self._page_starts[1:]
         if selection.container:
-            outer, missing = _first_within(self._matching(selection.container)[0], low, high)
-            low, high = outer + 1, np.where(missing, 0, self._ends[outer])
+            container, missing = _first_within(self._matching(selection.container)[0], low, high)
+            low, high = container + 1, np.where(missing, 0, self._ends[container])
         candidates, _ = self._matching(selection.item)
         offsets, chosen = _all_within(candidates, low, high, selection.first)
-        items = candidates[chosen]
-        columns = [self._values(items, selection.item, field) for field in selection.fields.values()]
+        columns = [self._values(candidates[chosen], selection.item, field) for field in selection.fields.values()]
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(selection.fields)))
 
     def _values(self, items: np.ndarray, item_selector: str, field: Field) -> pa.Array:
-        matches, attribute = self._matching(field.selector or item_selector, field.attribute)
+        matches, attribute_by_spelling = self._matching(field.selector or item_selector, field.attribute)
         low, high = (items + 1, self._ends[items]) if field.selector else (items, items + 1)
         found, missing = _first_within(matches, low, high)
         if field.attribute:
-            return attribute.take(pa.array(self._which[found], mask=missing))
+            return attribute_by_spelling.take(pa.array(self._tags.spelling[found], mask=missing))
         offsets, inside = _all_within(self._with_text, found, np.where(missing, 0, self._ends[found]))
-        pieces = self._texts.take(inside).cast(pa.string())
-        coded = pc.match_substring(pieces, "&")
-        decoded = pa.array(map(unescape, pieces.filter(coded).to_pylist()), pa.string())
-        texts = pa.ListArray.from_arrays(offsets, pc.replace_with_mask(pieces, coded, decoded), mask=pa.array(missing))
-        return pc.binary_join(texts, "")
+        pieces = _decoded_texts(self._texts.take(inside).cast(pa.string()))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=pa.array(missing)), "")
 
     def _matching(self, selector: str, attribute: str | None = None) -> tuple[np.ndarray, pa.Array]:
-        """The elements that match a selector, and the value of an attribute in each distinct tag."""
-        wanted, _, token = selector.partition(".")
-        matches, values = np.zeros(len(self._distinct), bool), [None] * len(self._distinct)
-        for index in pc.indices_nonzero(pc.equal(self._names, wanted.lower())).to_pylist():
-            kind, _, rest = self._distinct[index]
-            if kind != _END and (token in rest or "&" in rest):
-                given = {key.lower(): a or b or c for key, a, b, c in _ATTRIBUTE.findall(rest)}
-                matches[index] = not token or token in _attribute_value(given.get("class", "")).split()
-                values[index] = attribute and _attribute_value(given.get(attribute.lower()))
-        return np.flatnonzero(matches[self._which]), pa.array(values, pa.string())
-
-
-def _find_markup(data: pa.Buffer, page_ends: np.ndarray) -> tuple:
-    """The byte range and page of each piece of markup, and its place in a list of descriptions.
-
-    The first guess is that markup runs from each ``<`` to the next ``>``. Pages come from templates,
-    so few guesses are distinct. Only those that are no ordinary tag are then read from the page itself.
+        """The elements that match a selector, and the value of an attribute in each spelling."""
+        name, _, token = selector.partition(".")
+        spellings = self._tags.spellings
+        matches, values = np.zeros(len(spellings), bool), [None] * len(spellings)
+        for index in pc.indices_nonzero(pc.equal(self._names, name.lower())).to_pylist():
+            kind, _, text = spellings[index]
+            if kind != _END and (token in text or "&" in text):
+                given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(text)}
+                matches[index] = not token or token in _decoded_attribute(given.get("class", "")).split()
+                values[index] = attribute and _decoded_attribute(given.get(attribute.lower()))
+        return np.flatnonzero(matches[self._tags.spelling]), pa.array(values, pa.string())
+
+
+def _find_tags(data: pa.Buffer, page_ends: np.ndarray) -> _Tags:
+    """Find the tags. A comment, script or style is one tag of no kind.
+
+    The first guess is that a tag runs from each ``<`` to the next ``>``. Only the few guesses that
+    are no ordinary tag are then read from the page itself.
     """
     raw = np.frombuffer(data, np.uint8)[: page_ends.max(initial=0)]
     first = np.flatnonzero(raw == ord("<"))
@@ -169,30 +187,32 @@ def _find_markup(data: pa.Buffer, page_ends: np.ndarray) -> tuple:
     closers = np.append(np.flatnonzero(raw == ord(">")), len(raw))
     limit = np.minimum(np.append(first[1:], len(raw)), page_ends[page])
     last = np.minimum(closers[np.searchsorted(closers, first)] + 1, limit)
-
     guesses = _cut(data, first, last).dictionary_encode()
-    which, distinct = guesses.indices.to_numpy().copy(), list(map(_describe, guesses.dictionary.to_pylist()))
+    spelling, spellings = guesses.indices.to_numpy().copy(), list(map(_spelling, guesses.dictionary.to_pylist()))
+
+    doubtful = np.array([guess.kind == _NO_KIND for guess in spellings], bool)[spelling]
     real = np.ones(len(first), bool)
-    for place in np.flatnonzero(np.array([kind == _NO_TAG for kind, _, _ in distinct], bool)[which]).tolist():
-        if markup := real[place] and _MARKUP.match(data, first[place], page_ends[page[place]]):
-            if markup.end() != last[place]:
-                real[place + 1 : first.searchsorted(markup.end())] = False
-                last[place], which[place] = markup.end(), len(distinct)
-                distinct.append(_describe(markup[0].decode()))
-        else:
-            real[place] = False
-    return first[real], last[real], page[real], which[real], distinct
-
-
-def _describe(markup: str) -> tuple[int, str, str]:
-    """The kind of a tag, its name and the text of its attributes."""
+    for tag in np.flatnonzero(doubtful).tolist():
+        markup = real[tag] and _MARKUP.match(data, first[tag], page_ends[page[tag]])
+        if not markup:
+            real[tag] = False
+        elif markup.end() != last[tag]:
+            real[tag + 1 : first.searchsorted(markup.end())] = False
+            last[tag], spelling[tag] = markup.end(), len(spellings)
+            spellings.append(_spelling(markup[0].decode()))
+    return _Tags(first[real], last[real], page[real], spelling[real], spellings)
+
+
+def _spelling(markup: str) -> _Spelling:
     tag = _TAG.fullmatch(markup)
-    if not tag or (name := tag[2].lower()) in RAW_TEXT_ELEMENTS:
-        return _NO_TAG, "", ""
-    rest = tag[3]
+    if not tag or tag[2].lower() in RAW_TEXT_ELEMENTS:
+        return _Spelling(_NO_KIND)
+    name, text = tag[2].lower(), tag[3]
+    if tag[1]:
+        return _Spelling(_END, name)
     # A slash that ends an unquoted value belongs to the value.
-    self_closed = rest.endswith("/") and all(given.end() < len(rest) for given in _ATTRIBUTE.finditer(rest))
-    return _END if tag[1] else _EMPTY if self_closed or name in VOID_ELEMENTS else _START, name, rest
+    self_closed = text.endswith("/") and all(given.end() < len(text) for given in _ATTRIBUTE.finditer(text))
+    return _Spelling(_EMPTY if self_closed or name in VOID_ELEMENTS else _START, name, text)
 
 
 def _element_ends(kind: np.ndarray, name: np.ndarray, page_end: np.ndarray) -> np.ndarray:
@@ -206,6 +226,7 @@ def _element_ends(kind: np.ndarray, name: np.ndarray, page_end: np.ndarray) -> n
         ends[left[pairs]] = left[pairs + 1]
         left = np.delete(left, np.concatenate([pairs, pairs + 1]))
 
+    # What is left is broken or very deep, and is walked with a stack.
     still_open, open_by_name = [], defaultdict(int)
     for place, opens, own in zip(left.tolist(), (kind[left] == _START).tolist(), name[left].tolist()):
         if opens:
@@ -241,8 +262,18 @@ def _all_within(places: np.ndarray, low: np.ndarray, high: np.ndarray, limit: in
     return offsets, np.repeat(begin - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
-def _attribute_value(raw: str | None) -> str | None:
+def _decoded_texts(texts: pa.Array) -> pa.Array:
+    coded = pc.match_substring(texts, "&")
+    return pc.replace_with_mask(texts, coded, pa.array(map(_decoded, texts.filter(coded).to_pylist()), pa.string()))
+
+
+def _decoded_attribute(raw: str | None) -> str | None:
     """Decode entities, but not URL parameters that merely begin like one, such as ``&copy=2``."""
     if raw is None or raw.count("&") == raw.count("&amp;"):
         return raw and raw.replace("&amp;", "&")
-    return _ENTITY.sub(lambda entity: html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0]), raw)
+    return _ENTITY.sub(lambda entity: html5.get(entity[1], entity[0]) if entity[1] else _decoded(entity[0]), raw)
+
+
+def _decoded(text: str) -> str:
+    # Python refuses to read thousands of digits as a number. Eight already mean no character.
+    return unescape(_DECIMAL_ENTITY.sub(r"&#\1", text) if "&#" in text else text)
