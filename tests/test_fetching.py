@@ -86,6 +86,8 @@ def test_the_http_transport_hands_on_headers_and_timeouts_and_reads_utf8():
         assert request("https://jobs.example.com/a", {"From": "team"}, 15.0) == (200, "Café")
         with pytest.raises(OSError):
             request("https://jobs.example.com/slow", {"From": "team"}, 15.0)
+        with pytest.raises(OSError):
+            request("https://[no host/", {"From": "team"}, 15.0)
     assert sent == [("team", 15.0), ("team", 15.0), "closed"]
 
 

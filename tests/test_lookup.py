@@ -44,9 +44,10 @@ def terms_and_texts():
         return "".join(chance.choices(letters, k=chance.randrange(longest + 1)))
 
     terms = [word("AB. (😀", 3) for _ in range(50)] + [word("AAB%_\\,\n", 4) for _ in range(50)]
-    terms += ["A LONG NAME WITH_ONE GAP IN ITS MIDDLE", "%ENDS WITH THESE WORDS", None]
+    terms += ["A LONG NAME WITH_ONE GAP IN ITS MIDDLE", "%ENDS WITH THESE WORDS", r"\\Q%\\E$1", None]
     texts = [word("AAB. (😀%_\\,,\n\n", 14) for _ in range(300)]
     texts += ["x\nA LONG NAME WITH\nONE GAP IN ITS MIDDLE,", "x" * 9_000 + "\nIT ENDS WITH THESE WORDS,", None]
+    texts += ["\n\\Q and \\E$1,", "\nQ and E$1,"]
     return terms, texts + texts[:20]
 
 
@@ -59,6 +60,13 @@ def test_line_matches_are_those_of_comparing_everything(spark, any_way, terms_an
     assert_rows(found.select("text", F.sort_array("found")), expected)
 
 
+def test_a_name_with_many_wildcards_does_not_stall_on_a_long_text(spark):
+    lines = "\nA," * 3_000
+    rows = local_table(spark, [(1, lines), (2, lines + "Z,")], "id int, text string")
+    tagged = tag_by_dictionary(rows, "text", table(spark, RAW_CITIES, [("A%" * 8 + "Z",)]), "city")
+    assert_rows(tagged.drop("text"), [(1, "OTHER"), (2, "A%" * 8 + "Z")])
+
+
 def test_members_are_compared_without_wildcards(spark, any_way):
     dictionary = Dictionary(local_table(spark, zip(["A_B", "AB", "A.", "", "C\n"]), "term string"), "term")
     rows = local_table(spark, [(["AXB", "A_B", "A_B", "AX", "C"],), (["", "AB", None],), ([],)], "pieces array<string>")
@@ -91,30 +99,39 @@ def test_the_staging_view_agrees_with_a_build_on_every_odd_name_and_amount(spark
 
 
 @pytest.fixture
-def mostly_one_address(spark):
+def one_agent(spark):
     number = F.col("id").cast("string")
     address = F.format_string("\n%s,\nYORK,", F.when(F.col("id") % 3 > 0, "AGENT").otherwise(number))
     rows = spark.range(0, 30_000, numPartitions=8).select(F.md5(number), address, number)
     return rows.toDF("company_id", "address", "total_spend")
 
 
-def test_the_join_spreads_a_text_that_most_rows_have(spark, as_if_large, monkeypatch, mostly_one_address):
+def view_of(addresses, namespace):
+    project = SpendProject(addresses.sparkSession, namespace)
+    project.load_rows(RAW_CITIES, table(addresses.sparkSession, RAW_CITIES, [("YORK",)]))
+    project.load_rows(RAW_ADDRESSES, addresses)
+    return project.publish_addresses()
+
+
+def test_the_join_spreads_a_text_that_most_rows_have(spark, as_if_large, monkeypatch, one_agent):
     monkeypatch.setattr(lookup, "MAX_COMPILED_TERMS", 0)
     with settings(spark, {ROWS_PER_SALT_SETTING: "200"}):
-        tagged = tag_by_dictionary(mostly_one_address, "address", table(spark, RAW_CITIES, [("YORK",)]), "city")
+        tagged = tag_by_dictionary(one_agent, "address", table(spark, RAW_CITIES, [("YORK",)]), "city")
         assert largest_partition_share(tagged.where("city = 'YORK'")) < 0.2
 
 
-def test_spark_can_split_that_text_in_the_view(spark, as_if_large, namespace, mostly_one_address):
-    project = SpendProject(spark, namespace)
-    project.load_rows(RAW_CITIES, table(spark, RAW_CITIES, [("YORK",)]))
-    project.load_rows(RAW_ADDRESSES, mostly_one_address)
+def test_the_view_spreads_that_text_and_needs_no_join_without_the_city(spark, as_if_large, namespace, one_agent):
+    view = view_of(one_agent, namespace)
+    assert largest_partition_share(view.where("city = 'YORK'")) < 0.2
+    assert "Join" not in final_plan(view.drop("city"))
+
+
+def test_spark_can_split_one_company_with_most_rows_in_the_view(spark, as_if_large, namespace, one_agent):
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, small_partitions):
-        view = project.publish_addresses()
+        view = view_of(one_agent.withColumn("company_id", F.lit("1")), namespace)
         assert re.search(r"Join\(skew=true\).*LeftOuter", final_plan(view))
-        assert "Join" not in final_plan(view.drop("city"))

@@ -8,8 +8,14 @@ OTHER = "OTHER"
 # Unicode white space and the separators U+001C to U+001F: what Python's str.strip removes.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# An escaped wildcard or backslash is group 1. Any other escaped character is group 2, without its backslash.
-NEEDLESS_BACKSLASH = r"(?s)(\\[%_\\])|\\(.)"
+# The replacements that turn a term with wildcards into a regular expression: quote each literal
+# character, let ``_`` be any character, and let ``%`` begin a new part.
+WILDCARD_REWRITES = (
+    (r"(?s)\\(.)|([^%_])", r"\\Q$1$2\\E"),
+    (r"(?<!\\Q)_", "."),
+    (r"(?<!\\Q)%", ")(?>.*?"),
+)
+WILDCARD_FRAME = r"(?s)\A(?>.*?%s)"
 
 
 def upper_text(text: Column) -> Column:
@@ -62,22 +68,17 @@ def as_line(term: Column) -> Column:
     return F.concat(F.lit("\n"), term, F.lit(","))
 
 
-def line_pattern(term: Column) -> Column:
-    """The LIKE pattern behind :func:`line_match`.
-
-    Spark refuses a backslash before an ordinary character, so those backslashes are dropped.
-    """
-    line = F.regexp_replace(as_line(term), NEEDLESS_BACKSLASH, "$1$2")
-    return F.concat(F.lit("%"), line, F.lit("%"))
-
-
 def line_match(text: Column, term: Column) -> Column:
     """Whether the text holds a line feed, the term and a comma in direct sequence.
 
     Case matters. In the term, ``%`` stands for any run of characters, ``_`` for any one, and a
-    backslash makes the next character literal.
+    backslash makes the next character literal. Each part between two ``%`` is taken at its first place
+    and never tried again. LIKE would try every combination, which on a long text may never end.
     """
-    return F.like(text, line_pattern(term))
+    parts = as_line(term)
+    for old, new in WILDCARD_REWRITES:
+        parts = F.regexp_replace(parts, old, new)
+    return F.rlike(text, F.format_string(WILDCARD_FRAME, parts))
 
 
 def greatest_match(candidates: Column) -> Column:

@@ -153,5 +153,5 @@ def _unescaped(run: Column) -> Column:
 
 
 def _first_run(term: Column) -> Column:
-    """The literal text that every match of a term begins with. Searching for it is cheaper than LIKE."""
+    """The literal text that every match of a term begins with. Searching for it is cheaper than matching."""
     return _unescaped(F.regexp_extract(as_line(term), _LITERAL_RUN, 0))

@@ -4,8 +4,10 @@ Only a view defined by SQL is resolved anew on every read and outlives its sessi
 functions of :mod:`townsift.plans.spend`, which give the same rows without a shuffle.
 """
 
+from functools import reduce
+
 from townsift.functions.amounts import AMOUNT, EXPONENT_NUMBER, PLAIN_NUMBER
-from townsift.functions.text import NEEDLESS_BACKSLASH, OTHER
+from townsift.functions.text import OTHER, WILDCARD_FRAME, WILDCARD_REWRITES
 from townsift.plans.spend import COUNTRY_HEADINGS
 
 STAGED_CITIES = f"""
@@ -14,28 +16,37 @@ FROM {{raw_cities}}
 WHERE city NOT IN {COUNTRY_HEADINGS}
 """
 
+_LINE_AS_REGEX = reduce(
+    lambda sql, rewrite: "regexp_replace({}, r'{}', r'{}')".format(sql, *rewrite), WILDCARD_REWRITES, "line"
+)
+
 # A name is looked up by its whole line up to a comma. If a wildcard comes first, its initial has to do.
-# The hint gives the last join a shuffle of its own, in which Spark can split a frequent address.
+# The salt spreads an address that many companies have. For many copies of one row, the hint gives the
+# last join a shuffle of its own, which Spark can split.
 STAGED_ADDRESSES = rf"""
-WITH names AS (
+WITH addresses AS (
+    SELECT company_id, address, total_spend, pmod(xxhash64(company_id), 1024) AS salt
+    FROM {{raw_addresses}}
+    WHERE address IS NOT NULL
+), names AS (
     SELECT DISTINCT
         city,
         concat('\n', city, ',') AS line,
         regexp_extract(line, r'\A[^%_\\]*', 0) AS literal_start,
         coalesce(regexp_substr(literal_start, r'\A\n[^,\n]*,'), left(literal_start, 2)) AS key,
-        concat('%', regexp_replace(line, r'{NEEDLESS_BACKSLASH}', '$1$2'), '%') AS pattern
+        format_string(r'{WILDCARD_FRAME}', {_LINE_AS_REGEX}) AS pattern
     FROM {{stg_cities}}
 ), probes AS (
-    SELECT address, explode(concat(
+    SELECT address, salt, explode(concat(
         regexp_extract_all(address, r'\n[^,\n]*+,', 0),
         regexp_extract_all(address, r'(?s)(?=(\n.))', 1),
-        array('\n'))) AS key
-    FROM {{raw_addresses}}
+        if((SELECT bool_or(key = '\n') FROM names), array('\n'), array()))) AS key
+    FROM addresses
 ), tags AS (
-    SELECT /*+ REPARTITION(address, city) */ address, max(city) AS city
+    SELECT /*+ REPARTITION(address, salt, city) */ address, salt, max(city) AS city
     FROM probes JOIN names USING (key)
-    WHERE contains(address, literal_start) AND (literal_start = line OR address LIKE pattern)
-    GROUP BY address
+    WHERE contains(address, literal_start) AND (literal_start = line OR address RLIKE pattern)
+    GROUP BY address, salt
 )
 SELECT
     company_id,
@@ -47,6 +58,5 @@ SELECT
         WHEN abs(try_cast(total_spend AS DOUBLE)) <= 1e{AMOUNT.precision} THEN total_spend
     END AS {AMOUNT.simpleString()}) AS total_spend,
     coalesce(city, '{OTHER}') AS city
-FROM {{raw_addresses}} LEFT JOIN tags USING (address)
-WHERE address IS NOT NULL
+FROM addresses LEFT JOIN tags USING (address, salt)
 """

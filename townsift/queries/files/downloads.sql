@@ -1,3 +1,4 @@
+-- Each file of the manifest with its landed content, if any, and the answer to its URL.
 -- needs: fetch_urls
 SELECT file_name, landed.content AS landed, coalesce(attempts, 3) AS attempts,
        CASE WHEN attempts IS NULL THEN 'transport_error' ELSE error END AS error, coalesce(body, '') AS body

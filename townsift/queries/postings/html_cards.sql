@@ -1,3 +1,4 @@
+-- The job cards of each page in web_pages.
 -- needs: html_results
 WITH parts AS (
     SELECT doc, place, tag || '.' || unnest(classes) AS selector, text, token FROM html_elements

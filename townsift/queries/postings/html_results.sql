@@ -1,3 +1,4 @@
+-- The items of the first results list of each page in web_pages.
 -- needs: html_elements
 SELECT doc, (row_number() OVER (PARTITION BY doc ORDER BY place) - 1)::INT AS pos, place, beyond, text
 FROM html_elements

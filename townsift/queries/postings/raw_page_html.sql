@@ -1 +1,2 @@
+-- The HTML of the raw web pages.
 SELECT html FROM pages

@@ -1,3 +1,4 @@
+-- The valid searches, with the site's codes for their filters and null for no filter.
 -- needs: validate_searches
 SELECT search_id, title, location, distance,
        CASE time_posted WHEN 'DAY' THEN 'r86400' WHEN 'WEEK' THEN 'r604800' WHEN 'MONTH' THEN 'r2592000' END AS recency,

@@ -1,3 +1,4 @@
+-- The first-page URL of each valid search, and its paged URL without the offset.
 -- needs: coded_searches
 SELECT search_id, 'https://jobs.example.com/search?' || query AS url,
        'https://jobs.example.com/more?' || query || '&position=1&pageNum=0&start=' AS prefix

@@ -1 +1,2 @@
+-- The raw address table as it is.
 SELECT * FROM raw_addresses

@@ -1,3 +1,4 @@
+-- The raw address table after the landed files have been appended.
 -- needs: load_address_files
 SELECT * FROM raw_addresses
 UNION ALL

@@ -1,3 +1,4 @@
+-- The lines of untagged addresses that could be a city but are not listed.
 -- needs: stage_addresses
 SELECT candidate, count(*) AS addresses, sum(total_spend) AS sum
 FROM (

@@ -1,3 +1,4 @@
+-- The rows of address_rows that have an address, with their amount and their city from city_names.
 -- needs: amounts, name_matches
 SELECT address_rows.*, amount, coalesce(best.city, 'OTHER') AS city
 FROM address_rows

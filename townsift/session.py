@@ -18,6 +18,8 @@ SETTINGS = {
     # Rows hold whole pages and files, so a default batch of them would be very large.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    # Streams and passes repeat their plans, which have more compiled parts than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every Column costs more than building the Column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -174,7 +174,10 @@ def http_transport(adapters: Mapping[str, object] | None = None) -> Iterator[Req
             session.mount(prefix, adapter)
 
         def request(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str]:
-            response = session.get(url, headers=headers, timeout=timeout)
+            try:
+                response = session.get(url, headers=headers, timeout=timeout)
+            except ValueError as error:
+                raise OSError(f"cannot request {url!r}") from error
             if "charset" not in response.headers.get("Content-Type", "").lower():
                 response.encoding = "utf-8"
             return response.status_code, response.text
