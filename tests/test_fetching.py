@@ -13,7 +13,7 @@ from townsift.plans.catalog import search_jobs
 from townsift.plans.crawl import Crawl
 from townsift.plans.details import complete_details
 from townsift.plans.source_files import agent_lists, download_files, refresh_files
-from townsift.queries.inputs import JOB_SITE
+from townsift.queries.inputs import JOB_SITE, recorded_crawl
 from townsift.sources.landing import LandingFolder
 from townsift.sources.sites import RecordedSite, RetryPolicy, http_transport
 from townsift.sources.tables import local_table, read_table
@@ -56,6 +56,12 @@ def test_live_and_recorded_sites_follow_the_same_retry_rules(spark, tmp_path, li
     assert_rows(site.fetch(urls_of(spark, *OUTCOMES)), expected)
 
 
+def test_a_single_attempt_is_never_retried(spark):
+    site = RecordedSite(table(spark, "responses", responses_for((429, 200))), RetryPolicy(attempts=1))
+    assert_rows(site.fetch(urls_of(spark, (429, 200))).drop("url"), [(1, 429, "retries_exhausted", None)])
+    assert_rows(site.later().fetch(urls_of(spark, (429, 200))).drop("url"), [(1, 200, None, "body 2")])
+
+
 def test_waits_double_and_fetches_are_paced_over_one_connection(spark, tmp_path):
     script = Script([], tmp_path)
     policy = RetryPolicy(attempts=4, timeout=2.0, backoff=0.5)
@@ -122,6 +128,7 @@ def test_a_live_crawl_that_is_stopped_and_restarted_repeats_no_fetch(spark, odd_
 
     outcomes = Counter(by_sql(odd_dir, "probe_searches")["outcome"].to_pylist())
     assert crawl.table("invalid_searches").read().count() == outcomes["invalid"]
+    assert crawl.table("valid_searches").read().count() == outcomes.total() - outcomes["invalid"]
     assert crawl.table("empty_searches").read().count() == outcomes["empty"]
     succeeded = {row["url"] for row in by_sql(odd_dir, "fetch_urls").to_pylist() if row["error"] is None}
     failed = set(stopped.requested() + restarted.requested()) - succeeded
@@ -131,6 +138,12 @@ def test_a_live_crawl_that_is_stopped_and_restarted_repeats_no_fetch(spark, odd_
         crawl.empty_searches(strict=True)
 
 
+def test_without_stored_details_every_job_is_fetched(spark, odd_dir):
+    postings = recorded_crawl(spark, str(odd_dir)).postings()
+    assert_rows(postings.select("job_id"), by_sql(odd_dir, "crawl_searches_to_postings").select(["job_id"]))
+    assert postings.where("detail_source = 'stored'").isEmpty()
+
+
 def test_a_live_walk_requests_nothing_beyond_its_stop_and_nothing_twice(spark, odd_tables, odd_dir, tmp_path):
     script = Script(odd_tables["responses"], tmp_path)
     for _ in range(2):

@@ -1,5 +1,7 @@
 """Streams end with the batch answer, whatever the order, the batches, the repeats and the crashes."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -36,16 +38,19 @@ class Arrivals:
     def __init__(self, spark, folder, job, tables, *fixed):
         self.output = str(folder / "output")
         self._input = folder / "input"
-        self._start = lambda: job(*(stream_table(spark, str(self._input), t, 1) for t in tables), *fixed, self.output)
+        streams = [stream_table(spark, str(self._input), name, files_per_batch=1) for name in tables]
+        self.start = partial(job, *streams, *fixed, self.output)
         self._files = 0
 
     def deliver(self, name, rows):
         self._files += 1
-        write_rows(self._input / f"{name}.parquet" / f"part-{self._files}.parquet", name, rows)
+        hidden = self._input / f"{name}.parquet" / ".arriving"
+        write_rows(hidden, name, rows)
+        hidden.rename(hidden.with_name(f"part-{self._files}.parquet"))
         return self
 
     def run(self):
-        return self._start().result()
+        return self.start().result()
 
 
 def crash_once(monkeypatch, arrivals, after_the_write):
@@ -73,6 +78,19 @@ def test_late_rows_repeats_and_crashes_change_nothing(spark, odd_tables, odd_dir
     assert_matches_sql(arrivals.run(), odd_dir, name)
 
 
+def test_a_job_that_keeps_running_stays_right_past_a_compaction(spark, odd_tables, odd_dir, tmp_path):
+    arrivals, batches = Arrivals(spark, tmp_path, pages.new_postings, ["search_pages"]), 19
+    job = arrivals.start(every="10 milliseconds")
+    try:
+        for part in range(batches):
+            arrivals.deliver("search_pages", odd_tables["search_pages"][part::batches])
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert len(job.table.labels()) == batches + 1
+    assert_matches_sql(job.table.read(), odd_dir, "stream_new_postings")
+
+
 def stored_page(page_id, hour, html):
     return page_id, 1, 1, None, at(hours=hour), at(), html
 

@@ -22,10 +22,14 @@ from townsift.sources.stored import StoredTable
 
 
 class Crawl:
-    """The steps of a crawl. Each writes its tables to folders of those names under ``output``.
+    """The steps of a crawl. Each stores those of these tables that it needs, under ``output``:
+
+    * ``valid_searches``: each search with its URLs, by which the other tables join to it;
+    * ``first_pages``, ``result_pages``, ``walked_pages`` and ``detail_pages``: the site's answers;
+    * ``probes``, ``first_page_cards``, ``cards`` and ``walked_cards``: what was read from each URL;
+    * ``jobs`` and ``postings``: one row per job, without and with its detail page;
+    * ``invalid_searches``, ``empty_searches`` and ``failed_urls``: what was set aside.
 
-    ``first_pages``, ``result_pages``, ``walked_pages`` and ``detail_pages`` hold the answers.
-    ``invalid_searches``, ``empty_searches`` and ``failed_urls`` hold what was set aside.
     ``retry_failed`` and ``slices`` are passed on to :func:`fetch_urls`.
     """
 
@@ -129,7 +133,8 @@ class Crawl:
         """The valid searches with their first-page ``url`` and the ``prefix`` of their paged URLs."""
         self.table("invalid_searches").replace(self._checked.where(~F.col("valid")).drop("valid"))
         urls = {"url": search_url(self._endpoints.search), "prefix": paging_prefix(self._endpoints.paged)}
-        return self._checked.where("valid").select("search_id", *FIELDS).withColumns(urls)
+        valid = self._checked.where("valid").select("search_id", *FIELDS)
+        return self.table("valid_searches").replace(valid.withColumns(urls))
 
     @cached_property
     def _first_pages(self) -> DataFrame:
