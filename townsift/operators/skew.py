@@ -19,12 +19,15 @@ _ROWS_COUNTED_PER_SALT = 50
 _PAIRS_PER_ROW = 20
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", deal_by: Sequence[str] = ()
+) -> DataFrame:
     """An inner or left equi-join in which frequent keys of ``left`` are dealt out to many tasks.
 
     The rows are exactly those of the plain join. Only the ``right`` rows of frequent keys are
     copied, once per share. Unless ``right`` is small enough for Spark to broadcast, those keys are
-    looked for right away, so ``left`` should be a scan or a stored result.
+    looked for right away, so ``left`` should be a scan or a stored result. Rows are dealt out by a
+    hash of the columns ``deal_by``, or of all columns.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how} join")
@@ -32,7 +35,7 @@ def salted_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     shares = None if _is_small(right) else _shares(left, keys, _rows_per_salt(left))
     if shares is None:
         return left.join(right, keys, how)
-    left, right = _salt(left, right, keys, shares, "_salt")
+    left, right = _salt(left, right, keys, shares, "_salt", deal_by)
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -105,14 +108,14 @@ def _shares(df: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame | N
 
 
 def _salt(
-    dealt: DataFrame, copied: DataFrame, keys: list[str], shares: DataFrame, name: str
+    dealt: DataFrame, copied: DataFrame, keys: list[str], shares: DataFrame, name: str, deal_by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Give each ``dealt`` row one of its key's salts, and repeat each ``copied`` row with all of them."""
     salts = F.coalesce("_salts", F.lit(1))
     # A null key matches nothing, so it can take any salt without a copy on the other side.
     choices = F.when(reduce(or_, (F.col(key).isNull() for key in keys)), MAX_SALTS).otherwise(salts)
     # The partition number separates identical rows. Unlike a random number, it repeats on a retry.
-    one = F.pmod(F.xxhash64(F.spark_partition_id(), *dealt.columns), choices).cast("int")
+    one = F.pmod(F.xxhash64(F.spark_partition_id(), *(deal_by or dealt.columns)), choices).cast("int")
     every = F.explode(F.sequence(F.lit(0), salts - 1))
     return (
         dealt.join(shares, keys, "left").withColumn(name, one).drop("_salts"),

@@ -1,6 +1,5 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,15 +19,9 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may go without one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="townsift-"))
-    return context.getCheckpointDir()
+    """The folder that the session names for checkpoints, or else one in its warehouse, which is shared too."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/townsift-scratch").rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,12 +44,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove at its end what :func:`materialize` made inside it, so that an endless job fills no disk."""
-    made = []
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """Remove at its end what :func:`materialize` made inside it, so that an endless job fills no disk.
+
+    With ``keep_last``, the last of these is the scope's result and lives as long as the scope around it.
+    """
+    outer, made = _made_in_scope.get([]), []
     token = _made_in_scope.set(made)
     try:
         yield
+        if keep_last:
+            outer.append(made.pop())
     finally:
         _made_in_scope.reset(token)
         for file_system, path in made:
