@@ -2,9 +2,11 @@
 
 import json
 import re
+from collections.abc import Collection, Iterable
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters, punctuation, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from townsift.functions.text import WHITE_SPACE
 from townsift.llm.encoders import Encoder
 from townsift.llm.rows import computed, shared, unpacked
-from townsift.llm.words import bounds_of
+from townsift.llm.words import Words, bounds_of
 
 # In a vocabulary file these bytes stand for themselves. The others take the characters from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-# A space that is followed by anything but white space always begins a new token.
-_CHUNK = re.compile(r".[^ ]*+(?: (?!\S)[^ ]*+)*+", re.DOTALL)
 _GONE = -1
 
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -77,30 +78,50 @@ class ByteBpe(Encoder):
         unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
         to_bytes = dict(enumerate(unprintable, 256))
         strings = {number: token.translate(to_bytes).encode("latin-1", "replace") for token, number in self.ids.items()}
+        self.byte_ids = {string[0]: number for number, string in strings.items() if len(string) == 1}
         strings |= {number: token.encode() for token, number in self.special_ids.items()}
-        self.size = max(strings) + 1
+        super().__init__(max(strings) + 1)
         self.strings = pa.array([strings.get(number, b"") for number in range(self.size + 1)], pa.binary())
 
-    def chunks(self, text: str) -> list[str]:
-        chunks = []
-        for part in self.special.split(text):
-            chunks += [part] if part in self.special_ids else _CHUNK.findall(part)
-        return chunks
-
-    def encode_chunk(self, chunk: str) -> list[int]:
-        if chunk in self.special_ids:
-            return [self.special_ids[chunk]]
+    def chunks(self, texts: pa.Array) -> Words:
+        """Cut where a word always ends: between a letter and punctuation, and around the last blank before a word."""
+        texts = texts.fill_null("").cast(pa.binary())
+        ends = bounds_of(pc.binary_length(texts).to_numpy())
+        content = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), b"")[0].as_buffer()
+        codes = np.frombuffer(content, np.uint8)
+        special = set("".join(self.special_ids).encode()) - set(ascii_letters.encode())
+        may_begin_blank = {blank.encode()[0] for blank in WHITE_SPACE}
+
+        def among(values: Collection[int]) -> np.ndarray:
+            return np.isin(np.arange(256), list(values)).take(codes)
+
+        cuts, last_blanks = np.zeros((2, len(codes) + 1), bool)
+        cuts[ends] = True
+        last_blanks[:-2] = among(whitespace.encode())[:-1] & ~among(may_begin_blank | special)[1:] & ~cuts[1:-1]
+        # A space belongs to the word after it, and any other blank stands alone.
+        cuts[1:] |= last_blanks[:-1] & (codes != ord(" "))
+        cuts[1:-1] |= among(ascii_letters.encode())[:-1] & among(set(punctuation.encode()) - special)[1:]
+        offsets = np.flatnonzero(cuts | last_blanks)
+        parts = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), content])
+        coded = parts.dictionary_encode()
+        return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(offsets, ends))
+
+    def encode_chunks(self, chunks: list[bytes]) -> Iterable[list[int]]:
+        return map(self._ids, chunks)
+
+    def _ids(self, chunk: bytes) -> list[int]:
+        if chunk.removeprefix(b" ").isalpha():
+            return merge_symbols([self.byte_ids[byte] for byte in chunk], self.merges)
         ids = []
-        for word, _ in self.splitter.pre_tokenize_str(chunk):
-            ids += merge_symbols([self.ids[byte] for byte in word], self.merges)
+        for part in self.special.split(chunk.decode(errors="replace")):
+            if part in self.special_ids:
+                ids.append(self.special_ids[part])
+                continue
+            for word, _ in self.splitter.pre_tokenize_str(part):
+                ids += merge_symbols([self.ids[byte] for byte in word], self.merges)
         return ids
 
-    def encode_all(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        encoded = [self.encode(text) for text in texts.to_pylist()]
-        return pa.ListArray.from_arrays(bounds_of([len(ids) for ids in encoded]), np.concatenate(encoded))
-
-    def decode_all(self, lists: pa.ListArray) -> pa.Array:
+    def decode(self, lists: pa.ListArray) -> pa.Array:
         """Concatenate the vocabulary's strings for each list of ids."""
         ids = lists.flatten().fill_null(self.size).to_numpy()
         strings = self.strings.take(np.where((ids >= 0) & (ids < self.size), ids, self.size))
@@ -118,6 +139,7 @@ def _require_plain_byte_level(settings: dict) -> None:
         or settings["normalizer"]
         or any(map(model.get, options))
         or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
+        or not all(re.fullmatch(r"[^\w\s]\S*", token["content"]) for token in settings["added_tokens"])
     ):
         raise ValueError("only plain byte-level BPE is supported; use LibraryEncoder for this file")
 
@@ -125,7 +147,7 @@ def _require_plain_byte_level(settings: dict) -> None:
 def encode(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     """Add the ``token_ids`` of each whole text. Null and empty texts have none. Every row stands for itself."""
     everywhere = shared(docs.sparkSession, bpe)
-    ids = computed(lambda texts: everywhere.value.encode_all(texts), "array<int>", "text")
+    ids = computed(lambda texts: everywhere.value.encode(texts), "array<int>", "text")
     return docs.withColumn("token_ids", ids)
 
 
@@ -135,7 +157,7 @@ def decode(df: DataFrame, bpe: ByteBpe) -> DataFrame:
     Null lists and null or unknown ids give nothing. Bytes that are no UTF-8 give the replacement character.
     """
     everywhere = shared(df.sparkSession, bpe)
-    return df.withColumn("decoded", computed(lambda lists: everywhere.value.decode_all(lists), "string", "token_ids"))
+    return df.withColumn("decoded", computed(lambda lists: everywhere.value.decode(lists), "string", "token_ids"))
 
 
 def round_trip(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -143,8 +165,8 @@ def round_trip(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     everywhere = shared(docs.sparkSession, bpe)
 
     def both(texts: pa.Array) -> pa.Array:
-        ids = everywhere.value.encode_all(texts)
-        return pa.StructArray.from_arrays([ids, everywhere.value.decode_all(ids)], ["ids", "text"])
+        ids = everywhere.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, everywhere.value.decode(ids)], ["ids", "text"])
 
     rows = docs.select(F.struct("*").alias("row"), computed(both, "ids array<int>, text string", "text").alias("both"))
     return unpacked(rows, token_ids=F.col("both.ids"), decoded=F.col("both.text"))

@@ -4,56 +4,69 @@ import json
 import os
 from abc import ABC, abstractmethod
 from array import array
-from collections.abc import Callable
+from collections.abc import Iterable
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-REMEMBERED_CHUNKS = 690_000
+from townsift.llm.words import Words
+
+REMEMBERED_CHUNKS = 680_000
 LONGEST_REMEMBERED = 64
 
+_MISSES_PER_MEMORY = 8 * REMEMBERED_CHUNKS
+_CHUNKS_AT_ONCE = 256
+_SEPARATOR = b" ^ "
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in a folder of the submitting machine, by default the one that TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
-class _Memory(dict):
-    """The packed ids of chunks. Once it is full it forgets its newer half, since frequent chunks come early."""
-
-    def __init__(self, encode: Callable):
-        self.encode = encode
-
-    def __missing__(self, chunk) -> bytes:
-        ids = array("i", self.encode(chunk)).tobytes()
-        if len(self) >= REMEMBERED_CHUNKS:
-            for _ in range(REMEMBERED_CHUNKS // 2):
-                self.popitem()
-        if len(chunk) <= LONGEST_REMEMBERED:
-            self[chunk] = ids
-        return ids
-
-
 class Encoder(ABC):
     """A tokenizer with ids below ``size``, whose tokens never cross the border between two chunks of a text."""
 
-    size: int
-    _memory: _Memory | None = None
+    def __init__(self, size: int):
+        self.size = size
+        self._memory, self._misses = {}, 0
 
     @abstractmethod
-    def chunks(self, text: str) -> list:
-        """Parts of the text that can be encoded each by itself."""
+    def chunks(self, texts: pa.Array) -> Words:
+        """The texts in parts that can be encoded each by itself."""
 
     @abstractmethod
-    def encode_chunk(self, chunk) -> list[int]:
-        """The ids of one such part."""
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text. A null text counts as empty."""
-        if self._memory is None:
-            self._memory = _Memory(self.encode_chunk)
-        return np.frombuffer(b"".join(map(self._memory.__getitem__, self.chunks(text or ""))), np.int32)
+    def encode_chunks(self, chunks: list[bytes]) -> Iterable[list[int]]:
+        """The ids of each of some such parts."""
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each whole text. A null text counts as empty."""
+        words = self.chunks(texts)
+        packed = self._recall(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
+        _, offsets, content = pa.array(packed, pa.large_binary()).take(words.ids).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(words.ids) + 1)[words.bounds] // 4
+        return pa.ListArray.from_arrays(bounds, np.frombuffer(content or b"", np.int32, bounds[-1]))
+
+    def _recall(self, chunks: list[bytes]) -> list[bytes]:
+        """The packed ids of each chunk. The memory keeps the first that it meets, since frequent chunks come early.
+
+        After many misses it starts afresh, in case the kind of text has changed.
+        """
+        packed = list(map(self._memory.get, chunks))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        self._misses += len(new)
+        if self._misses > _MISSES_PER_MEMORY:
+            self._memory, self._misses = {}, 0
+        for first in range(0, len(new), _CHUNKS_AT_ONCE):
+            places = new[first : first + _CHUNKS_AT_ONCE]
+            for place, ids in zip(places, self.encode_chunks([chunks[place] for place in places])):
+                packed[place] = array("i", ids).tobytes()
+                if len(self._memory) < REMEMBERED_CHUNKS and len(chunks[place]) <= LONGEST_REMEMBERED:
+                    self._memory[chunks[place]] = packed[place]
+        return packed
 
 
 class LibraryEncoder(Encoder):
@@ -66,11 +79,23 @@ class LibraryEncoder(Encoder):
     def __init__(self, path: str | Path, word_by_word: bool = False):
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         self.tokenizer = Tokenizer.from_str(json.dumps(settings | {"truncation": None, "padding": None}))
-        self.size = max(self.tokenizer.get_vocab().values()) + 1
+        super().__init__(max(self.tokenizer.get_vocab().values()) + 1)
         self.word_by_word = word_by_word
-
-    def chunks(self, text: str) -> list[bytes]:
-        return text.encode().split() if self.word_by_word else [text.encode()]
-
-    def encode_chunk(self, chunk: bytes) -> list[int]:
-        return self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
+        self._separator_ids = self._ids(_SEPARATOR)
+
+    def chunks(self, texts: pa.Array) -> Words:
+        if self.word_by_word:
+            return Words.split(texts)
+        return Words(texts.fill_null("").cast(pa.binary()), np.arange(len(texts)), np.arange(len(texts) + 1))
+
+    def encode_chunks(self, chunks: list[bytes]) -> Iterable[list[int]]:
+        """Encode all in one call with a separator after each, unless a chunk gives the separator's id itself."""
+        if self.word_by_word and len(self._separator_ids) == 1:
+            ids = self._ids(_SEPARATOR.join([*chunks, b""]))
+            ends = np.flatnonzero(np.array(ids) == self._separator_ids[0]).tolist()
+            if len(ends) == len(chunks):
+                return (ids[start + 1 : end] for start, end in pairwise([-1, *ends]))
+        return map(self._ids, chunks)
+
+    def _ids(self, text: bytes) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids

@@ -105,7 +105,7 @@ def _encoded(docs: DataFrame, encoder: Encoder, block_tokens: int) -> DataFrame:
         pack, so_far = zstandard.ZstdCompressor(level=1).compress, 0
         for batch in batches:
             for piece in pieces(batch["text"]):
-                tokens = [everywhere.value.encode(text) for text in batch["text"][piece].to_pylist()]
+                tokens = [ids.values.to_numpy() for ids in everywhere.value.encode(batch["text"][piece])]
                 lengths = np.array([len(ids) for ids in tokens])
                 weights = so_far + bounds_of(lengths + _ROW_TOKENS)
                 so_far = weights[-1]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from townsift.llm.encoders import Encoder
-from townsift.llm.rows import KEY, document_key, shared, slices
+from townsift.llm.rows import KEY, document_key, pieces, shared, slices
 from townsift.llm.words import bounds_of
 from townsift.operators.skew import spread
 from townsift.sources.scratch import hadoop_path
@@ -59,9 +59,10 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(folder)
         documents = (
-            (doc_id.as_py(), np.append(everywhere.value.encode(text.as_py()), end_id))
+            (doc_id.as_py(), np.append(ids.values.to_numpy(), end_id))
             for batch in batches
-            for doc_id, text in zip(batch["doc_id"], batch["text"])
+            for piece in pieces(batch["text"])
+            for doc_id, ids in zip(batch["doc_id"][piece], everywhere.value.encode(batch["text"][piece]))
         )
         for number, first in enumerate(documents):
             name = f"tokens-{TaskContext.get().partitionId():08d}-{number:06d}.zst"

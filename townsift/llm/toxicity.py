@@ -21,14 +21,14 @@ from townsift.operators.skew import salted_join
 from townsift.sources.scratch import scratch_scope
 from townsift.sources.tables import local_table
 
-WINDOW, STRIDE = 128, 96
+WINDOW, STRIDE = 256, 192
 EMBEDDING, HIDDEN = 6, 12
 GRAM_BYTES = (4, 6, 8)
 MAX_FEATURES = 20_000
 SAMPLE_ROWS, SAMPLE_BYTES = 6_000, 16 * 1024**2
-STEPS = 200
+STEPS = 120
 
-_TEXTS_PER_LABEL, _WINDOWS_PER_TEXT = 16, 3
+_TEXTS_PER_LABEL, _WINDOWS_PER_TEXT = 16, 2
 _LEARNING_RATE, _WORD_DROPOUT = 0.05, 0.3
 _LEAST_EVIDENCE = 12
 _WINDOWS_AT_ONCE = 256
@@ -92,9 +92,15 @@ class ToxicityModel:
             return cls(pa.array([]), pa.array([]), {})
         model = cls._untrained(words, toxic, rng)
         batch, optimizer = _Batch(words, model), Adam(model.weights)
+        windows, suspicion = batch.suspect_windows(_WINDOWS_PER_TEXT)
+        # Clean texts that look toxic teach the most, so they are drawn more often.
+        chances = suspicion[examples[0]] ** 2 + 1e-6
+        chances = 0.75 * chances / chances.sum() + 0.25 / len(chances)
         for step in range(steps):
-            some = np.concatenate([rng.choice(texts, _TEXTS_PER_LABEL) for texts in examples])
-            optimizer.step(batch.gradients(some, toxic[some], rng), _LEARNING_RATE * min(1, 2 * (1 - step / steps)))
+            clean = rng.choice(examples[0], _TEXTS_PER_LABEL, p=chances)
+            some = np.append(clean, rng.choice(examples[1], _TEXTS_PER_LABEL))
+            rate = _LEARNING_RATE * min(1, 2 * (1 - step / steps))
+            optimizer.step(batch.gradients(windows[some], toxic[some], rng), rate)
         return model
 
     @classmethod
@@ -200,19 +206,26 @@ class _Batch:
         spelling = _sums(self.weights["grams"][rows], owners, len(words))
         return np.concatenate([self.weights["words"][self.word_rows[words]], spelling], axis=1)
 
-    def gradients(self, texts: np.ndarray, toxic: np.ndarray, rng: np.random.Generator) -> Weights:
-        """The gradients of the log loss of these texts, each judged by the worst of a random run of its windows."""
-        counts = np.minimum(self.window_counts[texts], _WINDOWS_PER_TEXT)
-        firsts = self.first_windows[texts] + rng.integers(self.window_counts[texts] - counts + 1)
-        ids, live = self.padded(ranges(firsts, counts))
+    def suspect_windows(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, so many windows with the strongest inputs, repeated if need be, and the greatest strength."""
+        strengths = np.linalg.norm(self.vectors(np.arange(len(self.word_rows))), axis=1)
+        so_far = np.append(0, np.cumsum(strengths[self.ids], dtype=float))
+        totals = so_far[self.starts + self.lengths] - so_far[self.starts]
+        ranks = np.minimum(np.arange(count), self.window_counts[:, None] - 1)
+        windows = np.lexsort((-totals, self.owners))[self.first_windows[:-1, None] + ranks]
+        return windows, totals[windows[:, 0]]
+
+    def gradients(self, windows: np.ndarray, toxic: np.ndarray, rng: np.random.Generator) -> Weights:
+        """The gradients of the log loss of some texts, each judged by the worst in its row of ``windows``."""
+        ids, live = self.padded(windows.ravel())
         words, ids = np.unique(ids, return_inverse=True)
         # Hiding some words' own embeddings makes the network learn from spelling as well.
         shown = np.ones((len(words), 2 * EMBEDDING), np.float32)
         shown[rng.random(len(words)) < _WORD_DROPOUT, :EMBEDDING] = 0
         run = Pass(self.weights, (self.vectors(words) * shown)[ids].mT, live, for_training=True)
 
-        worst = np.lexsort((run.logits, np.repeat(np.arange(len(texts)), counts)))[np.cumsum(counts) - 1]
-        gradients, of_inputs = run.gradients(worst, (sigmoid(run.logits[worst]) - toxic) / len(texts))
+        worst = run.logits.reshape(windows.shape).argmax(axis=1) + np.arange(len(windows)) * windows.shape[1]
+        gradients, of_inputs = run.gradients(worst, (sigmoid(run.logits[worst]) - toxic) / len(windows))
         of_vectors = _sums(of_inputs.mT.reshape(-1, 2 * EMBEDDING), ids[:, worst].ravel(), len(words)) * shown
         rows, owners = self._grams_of(words)
         return gradients | {
