@@ -1,5 +1,7 @@
 """Both CSV readers against a reader that goes character by character."""
 
+import bz2
+import gzip
 import random
 
 import pytest
@@ -92,3 +94,25 @@ def test_very_long_files_and_fields_are_read_to_their_end(spark):
     files = local_table(spark, [("big.csv", content)], "file_name string, content string")
     records = parse_csv_files(files, ["id", "text"], header=True).records
     assert_rows(records.where("id = 'last'"), [("big.csv", 100_001, "last", field.replace('""', '"'))])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_a_byte_order_mark_is_dropped_at_every_file_size(spark, tmp_path, whole_file_bytes):
+    lists = {"a": "England\n\ufeffYork", "b": '"Hull"\r\nEly\r', "c": "Ely\r\n", "d": "", "e": "\n"}
+    for name, content in lists.items():
+        (tmp_path / name).write_bytes(content.encode("utf-8-sig"))
+    load = scan_csv_list(spark, str(tmp_path), "city", whole_file_bytes=whole_file_bytes)
+    expected = [("a", 1, "England"), ("a", 2, "\ufeffYork"), ("b", 1, "Hull"), ("b", 2, "Ely\r"), ("c", 1, "Ely")]
+    assert_rows(load.records, [*expected, ("e", 1, None)])
+    assert_rows(load.rejected, [])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**6])
+def test_compressed_files_are_rejected_at_every_file_size(spark, tmp_path, whole_file_bytes):
+    content = b'id,address\n1,"x,\nLEEDS,\ny"\n'
+    files = {"a.csv": content, "b.csv.gz": gzip.compress(content), "c.bz2": bz2.compress(content), "d.GZ": b"cut"}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    load = scan_csv(spark, str(tmp_path), ["id", "address"], whole_file_bytes=whole_file_bytes)
+    assert_rows(load.records, [("a.csv", 1, "1", "x,\nLEEDS,\ny")])
+    assert_rows(load.rejected, [(name, "compressed") for name in ("b.csv.gz", "c.bz2", "d.GZ")])

@@ -14,15 +14,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townsift.operators.ordering import Sequences, running_sum
+from townsift.operators.ordering import Sequences, rows_left, running_sum
 from townsift.operators.skew import salted_join
 from townsift.sources.landing import read_files
 from townsift.sources.scratch import materialize
 
 UNCLOSED_QUOTE = "unclosed_quote"
 WRONG_FIELD_COUNT = "wrong_field_count"
+COMPRESSED = "compressed"
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+_BYTE_ORDER_MARK = "\ufeff"
+# The endings for which Spark's text reader would unpack a file.
+_COMPRESSED_NAME = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)\z"
 _QUOTED = r'"[^"]*+"'
 _FIELD = rf'(?:[^",\r\n]++|{_QUOTED}|\r(?!\n))*+'
 _RECORD = rf'(?:[^"\r\n]++|{_QUOTED}|\r(?!\n))*+'
@@ -66,21 +70,32 @@ def scan_csv(
 ) -> CsvLoad:
     """Read a CSV file, or the files of a folder whose names match a glob.
 
+    A byte-order mark at the start of a file is dropped. A file with the name of a compressed one is
+    rejected, since it cannot be shared between tasks and its size says nothing about its content.
+
     Files up to ``whole_file_bytes`` are parsed in one piece. Larger ones are shared by many tasks.
     """
-    files = read_files(spark, path, names, whole_file_bytes).select("file_name", "content")
-    small = parse_csv_files(files, columns, header)
-    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=names)
-    lines = lines.where(F.col("_metadata.file_size") > whole_file_bytes)
+    is_compressed = F.col("file_name").rlike(_COMPRESSED_NAME)
+    content = F.col("content")
+    unmarked = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    files = read_files(spark, path, names, whole_file_bytes).where(~is_compressed)
+    parsed = parse_csv_files(files.select("file_name", unmarked.alias("content")), columns, header)
+    compressed = read_files(spark, path, names).where(is_compressed).select("file_name", F.lit(COMPRESSED))
+    small = CsvLoad(parsed.records, parsed.rejected.union(compressed))
+    lines = spark.read.text(path, lineSep="\n", pathGlobFilter=names).where(
+        (F.col("_metadata.file_size") > whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    )
     if lines.isEmpty():
         return small
     large = _parse_lines(lines, columns, header)
     return CsvLoad(small.records.unionByName(large.records), small.rejected.unionByName(large.rejected))
 
 
-def scan_csv_list(spark: SparkSession, path: str, column: str, names: str = "*") -> CsvLoad:
+def scan_csv_list(
+    spark: SparkSession, path: str, column: str, names: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> CsvLoad:
     """Read one-column lists without a header. A blank line is a row with null."""
-    return scan_csv(spark, path, [column], header=False, names=names)
+    return scan_csv(spark, path, [column], header=False, names=names, whole_file_bytes=whole_file_bytes)
 
 
 def _parse_lines(lines: DataFrame, columns: Sequence[str], header: bool) -> CsvLoad:
@@ -97,9 +112,12 @@ def _parse_lines(lines: DataFrame, columns: Sequence[str], header: bool) -> CsvL
     numbered = (
         Sequences.sort(placed, "file_name", ["split", "place"])
         .with_measures(quotes=running_sum(_quotes(line)), end=running_sum(F.octet_length(line) + 1))
-        .with_measures(record_no=running_sum(starts_record.cast("int")))
+        .with_measures(record_no=running_sum(starts_record.cast("int")), lines_left=rows_left())
     )
-    with_line_end = F.when(F.col("end") <= F.col("size"), F.concat(line, F.lit("\n"))).otherwise(line)
+    # The text reader has dropped any byte-order mark, which the file's size still counts.
+    unread = F.col("size") - (F.col("end") - 1)
+    unended = (F.col("lines_left") == 1) & unread.isin(0, len(_BYTE_ORDER_MARK.encode()))
+    with_line_end = F.when(unended, line).otherwise(F.concat(line, F.lit("\n")))
     pieces = materialize(numbered.rows.select("file_name", "record_no", "quotes", "end", with_line_end.alias("text")))
 
     # An unclosed quote would make the rest of its file one record, so those files go first.
