@@ -12,6 +12,7 @@ from townsift.models import categories, empty_searches, missing_city
 from townsift.models.evaluation import load_model
 from townsift.models.forecast import forecast_offer_counts
 from townsift.models.names import resolve_employers, title_families
+from townsift.plans.catalog import latest_postings
 from townsift.plans.details import detail_fields
 from townsift.queries import learning
 from townsift.sources.stored import StoredTable
@@ -101,18 +102,44 @@ def test_a_held_back_count_changes_no_forecast(spark):
     assert forecasts(0) == forecasts(10_000) == {1: pytest.approx(5), 2: 0, 4: pytest.approx(2**63)}
 
 
+def assert_families(spark, families):
+    titles = [title for own in families.values() for title in own]
+    postings = local_table(spark, [*zip(titles, titles), ("1", None), ("2", "")] * 2, "job_id string, title string")
+    expected = [(title, 1, family, len(own), len(own)) for family, own in families.items() for title in own]
+    assert_rows(title_families(postings), expected)
+
+
 def test_titles_are_grouped_by_the_role_that_they_end_with(spark):
+    nurses = ["Ward Nurse", "SENIOR WARD NURSE, site B", "Acme Ward Nurse (part time)", "Night Ward Nurse II"]
     families = {
-        "ward nurse": ["Ward Nurse", "SENIOR WARD NURSE, site B", "Acme Ward Nurse (part time)", "Night Ward Nurse II"],
-        "c++ developer": ["C++ Developer 🚀", "Lead Qt C++ Developer – fixed term", "Games C++ Developer / Deputy"],
+        "ward nurse": nurses,
+        "c++ developer": ["C++ Developer 🚀", "Lead Qt C++ Developer – part time", "Games C++ Developer / Site B"],
         "nurse": ["School Nurse"],
+        "cook": ["Cook [part time] | site B"],
         "lead": ["Lead"],
         "???": ["???"],
     }
-    titles = [title for own in families.values() for title in own]
-    postings = local_table(spark, [*zip(titles, titles), ("1", None), ("2", "")] * 2, "job_id string, title string")
-    expected = [(title, 1, family, len(own), len(own)) for family, own in families.items() for title in own]
-    assert_rows(title_families(postings), expected)
+    assert_families(spark, families)
+
+
+def test_long_roles_and_rare_asides_keep_titles_apart(spark):
+    roles = [f"{client} and family social care worker" for client in ("child", "adult")]
+    families = {role: [role, f"night {role}", f"agency {role}"] for role in roles}
+    narrowed = {"civil": "Engineer, Civil", "software": "Senior Engineer, Software", "data": "Engineer (Data)"}
+    assert_families(spark, families | {f"{field} engineer": [title] for field, title in narrowed.items()})
+
+
+def test_title_families_tell_the_category_nearly_as_well_as_titles_do(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    titled = latest_postings(read_table(spark, data_dir, "search_pages"), "title")
+    jobs = titled.join(read_table(spark, data_dir, "job_labels"), "job_id")
+    jobs = jobs.join(learning.cluster_job_titles(spark, data_dir), "title").toPandas()
+
+    def purity(column):
+        return jobs.value_counts([column, "category"]).groupby(column).max().sum() / len(jobs)
+
+    assert jobs["family"].nunique() < jobs["title"].nunique() / 5
+    assert purity("family") >= max(0.8, purity("title") - 0.1)
 
 
 def test_spellings_resolve_to_the_most_used_one_and_near_names_stay_apart(spark):

@@ -15,9 +15,8 @@ from townsift.sources.scratch import materialize
 # Words of a title that give the level and not the role, and endings of a name that give its legal form.
 LEVEL_WORDS = ("trainee", "graduate", "junior", "jr", "senior", "sr", "lead", "principal", "i", "ii", "iii", "iv")
 LEGAL_FORMS = ("ltd", "limited", "plc", "llp", "llc", "inc", "corp", "gmbh", "sa", "sarl", "bv")
-MAX_ROLE_WORDS = 4
 
-_REMARK = r"(?s)(?:[,(\[<|]|\s[-/–—]\s).*"
+_BETWEEN_PARTS = r"[,()\[\]<>|]|\s[-/–—]\s"
 _ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
@@ -25,13 +24,17 @@ _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACC
 def title_families(postings: DataFrame, min_variants: int = 3) -> DataFrame:
     """One row per distinct ``title``, with its ``jobs``, its ``family`` and that family's titles and jobs.
 
-    Remarks and level words are set aside first. A role is then recognised by being the ending that
-    ``min_variants`` different titles have in common, whatever they put in front of it, and each title
-    joins the longest role that it ends with. A title that shares no ending is a family of its own.
+    A title is a head and any asides after commas, brackets or dashes, all without level words. A role is
+    an ending of any length that ``min_variants`` different heads have in common, and each title takes the
+    longest role that its head ends with, or else its head. An aside that follows ``min_variants`` different
+    occupations, such as "part time", is a remark and is ignored. Any other narrows the role, so
+    "Engineer, Civil" is in the family "civil engineer".
     """
-    titles = materialize(_job_counts(postings, "title").withColumn("core", _core(F.col("title"))))
-    with_roles = salted_join(titles, _roles(titles.select("core").distinct(), min_variants), "core", "left")
-    placed = materialize(with_roles.select("title", "jobs", F.coalesce("role", "core").alias("family")))
+    titles = materialize(_job_counts(postings, "title").withColumns(_head_and_asides(F.col("title"))))
+    with_roles = salted_join(titles, _roles(titles.select("head").distinct(), min_variants), "head", "left")
+    qualified = with_roles.join(_qualifiers(titles, min_variants), "title", "left")
+    family = F.concat_ws(" ", "qualifiers", F.coalesce("role", "head"))
+    placed = materialize(qualified.select("title", "jobs", family.alias("family")))
     sizes = placed.groupBy("family").agg(F.count("*").alias("family_titles"), F.sum("jobs").alias("family_jobs"))
     return salted_join(placed, sizes, "family").select("title", "jobs", "family", "family_titles", "family_jobs")
 
@@ -65,19 +68,36 @@ def _job_counts(postings: DataFrame, column: str) -> DataFrame:
     return postings.where(F.col(column) != "").groupBy(column).agg(F.count_distinct("job_id").alias("jobs"))
 
 
-def _roles(cores: DataFrame, min_variants: int) -> DataFrame:
-    """The longest ending of each core that enough cores share."""
-    last_words = F.array(*(F.substring_index("core", " ", -count) for count in range(1, MAX_ROLE_WORDS + 1)))
-    endings = cores.withColumn("ending", F.explode(F.array_distinct(last_words)))
+def _head_and_asides(title: Column) -> dict[str, Column]:
+    """The lower-cased parts of a title without its level. A title with no other words is its own head."""
+
+    def without_level(part: Column) -> Column:
+        return F.array_join(F.filter(words(part), lambda word: ~word.isin(*LEVEL_WORDS)), " ")
+
+    parts = F.array_remove(F.transform(F.split(title, _BETWEEN_PARTS), without_level), "")
+    head = F.coalesce(F.get(parts, 0), _or_else(F.array_join(words(title), " "), title))
+    return {"head": head, "asides": F.slice(parts, 2, F.size(parts))}
+
+
+def _roles(heads: DataFrame, min_variants: int) -> DataFrame:
+    """The longest ending of each head that enough heads share. Heads and endings travel as digests."""
+    lengths = F.sequence(F.lit(1), F.size(F.split("head", " ")))
+    ending = F.expr("substring_index(head, ' ', -length)")
+    keyed = heads.withColumn("digest", F.md5("head"))
+    endings = keyed.withColumn("length", F.explode(lengths)).select("digest", "length", F.md5(ending).alias("ending"))
+    endings = materialize(endings)
     shared = endings.groupBy("ending").count().where(F.col("count") >= min_variants)
-    longest = F.max_by("ending", F.length("ending"))
-    return salted_join(endings, shared, "ending").groupBy("core").agg(longest.alias("role"))
+    longest = salted_join(endings, shared, "ending").groupBy("digest").agg(F.max("length").alias("length"))
+    return keyed.join(longest, "digest").select("head", ending.alias("role"))
 
 
-def _core(title: Column) -> Column:
-    """The lower-cased words of a title without its remarks and its level."""
-    role_words = F.filter(words(F.regexp_replace(title, _REMARK, "")), lambda word: ~word.isin(*LEVEL_WORDS))
-    return _or_else(F.array_join(role_words, " "), _or_else(F.array_join(words(title), " "), title))
+def _qualifiers(titles: DataFrame, min_variants: int) -> DataFrame:
+    """The asides of each title that are no remarks. A head's last word stands for its occupation."""
+    occupation = F.substring_index("head", " ", -1).alias("occupation")
+    asides = titles.select("title", occupation, F.explode("asides").alias("aside"))
+    rare = asides.groupBy("aside").agg(F.count_distinct("occupation").alias("uses")).where(F.col("uses") < min_variants)
+    qualifiers = F.sort_array(F.collect_set("aside")).alias("qualifiers")
+    return salted_join(asides, rare, "aside").groupBy("title").agg(qualifiers)
 
 
 def _or_else(text: Column, fallback: Column) -> Column:
