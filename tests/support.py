@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -99,6 +100,24 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the jobs of a block have ``read`` from files and ``shuffled``, once the block has ended."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    before, work = next((stage.stageId() for stage in stages()), -1), Counter()
+    yield work
+    for stage in takewhile(lambda stage: stage.stageId() > before, stages()):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def largest_partition_share(df: DataFrame) -> float:
     """The share of a result's rows that its busiest task produces."""
     sizes = [size for (size,) in df.groupBy(F.spark_partition_id()).count().select("count").collect()]

@@ -7,7 +7,15 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, final_plan, largest_partition_share, settings, table
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    final_plan,
+    largest_partition_share,
+    measured,
+    settings,
+    table,
+)
 from tests.test_functions import AMOUNTS, MALFORMED, TOO_LARGE
 from townsift.operators import lookup
 from townsift.operators.lookup import Dictionary, tag_by_dictionary
@@ -120,18 +128,21 @@ def test_the_join_spreads_a_text_that_most_rows_have(spark, as_if_large, monkeyp
         assert largest_partition_share(tagged.where("city = 'YORK'")) < 0.2
 
 
-def test_the_view_spreads_that_text_and_needs_no_join_without_the_city(spark, as_if_large, namespace, one_agent):
-    view = view_of(one_agent, namespace)
-    assert largest_partition_share(view.where("city = 'YORK'")) < 0.2
-    assert "Join" not in final_plan(view.drop("city"))
-
-
-def test_spark_can_split_one_company_with_most_rows_in_the_view(spark, as_if_large, namespace, one_agent):
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with settings(spark, small_partitions):
-        view = view_of(one_agent.withColumn("company_id", F.lit("1")), namespace)
-        assert re.search(r"Join\(skew=true\).*LeftOuter", final_plan(view))
+@pytest.mark.parametrize("company_id", [None, "1"])
+def test_the_view_scans_addresses_once_and_never_shuffles_them(spark, as_if_large, namespace, one_agent, company_id):
+    view = view_of(one_agent.withColumn("company_id", F.lit(company_id).cast("string")), namespace)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "8"}), measured(spark) as work:
+        assert largest_partition_share(view.where("city = 'YORK'")) < 0.2
+    assert 30_000 <= work["read"] < 30_100 and work["shuffled"] < 100
+    assert "Join" not in final_plan(view)
+
+
+def test_a_long_list_with_many_patterns_costs_two_scans_and_one_shuffle_of_the_rows(spark, as_if_large, tmp_path):
+    names = [*(f"TOWN {n}" for n in range(1_100)), *(f"PORT_{n}" for n in range(40))]
+    address = F.format_string("x\n%s %d,", F.when(F.col("id") % 3 > 0, "PORT").otherwise("TOWN"), F.col("id") % 5)
+    spark.range(0, 200_000, numPartitions=4).withColumn("address", address).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    with settings(spark, {ROWS_PER_SALT_SETTING: "5000"}), measured(spark) as work:
+        tagged = tag_by_dictionary(rows, "address", table(spark, RAW_CITIES, zip(names)), "city")
+        assert_rows(tagged.select("city").distinct(), zip([*names[:5], *names[1_100:1_105]]))
+    assert work["read"] < 2.1 * 200_000 and work["shuffled"] < 1.1 * 200_000

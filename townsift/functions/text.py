@@ -17,6 +17,11 @@ WILDCARD_REWRITES = (
 )
 WILDCARD_FRAME = r"(?s)\A(?>.*?%s)"
 
+LINE_START = r"\n([^,\n]*+),"
+# A plain term has none of these, and matches exactly where it is one of a text's line starts.
+# Any other term is a pattern.
+SPECIAL_IN_TERM = r"[%_\\,\n]"
+
 
 def upper_text(text: Column) -> Column:
     """Upper-case by Unicode's rules, leaving white space alone."""
@@ -60,7 +65,7 @@ def words(text: Column) -> Column:
 
 def line_starts(text: Column) -> Column:
     """The text before the first comma of every line that has one, but for the first line."""
-    return F.regexp_extract_all(text, F.lit(r"\n([^,\n]*+),"), 1)
+    return F.regexp_extract_all(text, F.lit(LINE_START), 1)
 
 
 def as_line(term: Column) -> Column:

@@ -5,12 +5,21 @@ A list of any other size is joined on keys cut from the text. Both ways give the
 """
 
 import re
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townsift.functions.text import OTHER, as_line, default_label, greatest_match, line_match, line_starts
+from townsift.functions.text import (
+    OTHER,
+    SPECIAL_IN_TERM,
+    as_line,
+    default_label,
+    greatest_match,
+    line_match,
+    line_starts,
+)
 from townsift.operators.skew import salted_join
 from townsift.sources.scratch import materialize
 
@@ -19,9 +28,6 @@ MAX_COMPILED_TERMS = 1_000
 MAX_COMPILED_PATTERNS = 32
 MAX_COMPILED_LENGTH = 200
 
-# A plain term has none of these, and matches exactly where it is one of a text's line starts.
-# Any other term is a pattern.
-_SPECIAL = r"[%_\\,\n]"
 _LITERAL_RUN = r"(?s)(?:\\.|[^\\%_])++"
 
 # A pattern is joined on an anchor: literal text that every match must contain. These are the forms of
@@ -29,43 +35,55 @@ _LITERAL_RUN = r"(?s)(?:\\.|[^\\%_])++"
 _ANCHOR_FORMS = (r"\n.{11}", r"\n.{4}", r".{11},", r".{4},", r".{12}", r".{5}", r"\n.", r".,", r"..", r".")
 _ANCHOR_WIDTHS = (12, 5, 2, 1)
 
+# How to cut keys from a text, and a table with the ``key`` under which each ``term`` is found.
+Index = tuple[Callable[[Column], Column], DataFrame]
+
 
 class Dictionary:
     """The distinct terms in one column of a table. A short list is read once, when it is first used."""
 
     def __init__(self, table: DataFrame, column: str):
         self.terms = table.select(F.col(column).alias("term")).where(F.col("term").isNotNull()).distinct()
-        self._patterns = self.terms.where(F.col("term").rlike(_SPECIAL))
+        self._patterns = self.terms.where(F.col("term").rlike(SPECIAL_IN_TERM))
 
     def tag(self, df: DataFrame, text: Column, name: str, default: str = OTHER) -> DataFrame:
         """Add the greatest term that passes ``line_match`` on the text, or ``default``."""
         rows, arrays, singles = self._search(df, text)
         greatest = reduce(F.greatest, [*map(greatest_match, arrays), *singles])
-        return rows.withColumn(name, default_label(greatest, default)).drop("_plain", "_patterned")
+        return rows.withColumn(name, default_label(greatest, default)).drop("_candidates")
 
     def with_line_matches(self, df: DataFrame, text: Column, name: str) -> DataFrame:
         """Add an array of the distinct terms that pass ``line_match`` on the text; empty for null."""
         rows, arrays, singles = self._search(df, text)
         arrays += [F.when(term.isNotNull(), F.array(term)).otherwise(F.array()) for term in singles]
-        return rows.withColumn(name, F.array_distinct(F.concat(*arrays))).drop("_plain", "_patterned")
+        return rows.withColumn(name, F.array_distinct(F.concat(*arrays))).drop("_candidates")
 
     def with_members(self, df: DataFrame, values: Column, name: str) -> DataFrame:
         """Add an array of the distinct ``values`` that equal a term character for character."""
         if self._short_list is None:
-            return _join_members(df, values, self.terms, name)
+            rows = _with_candidates(df, values, [(lambda own: own, self.terms.withColumn("key", F.col("term")))])
+            return rows.withColumn(name, F.array_intersect(values, "_candidates")).drop("_candidates")
         return df.withColumn(name, F.array_distinct(_listed(values, self._short_list)))
 
     def _search(self, df: DataFrame, text: Column) -> tuple[DataFrame, list[Column], list[Column]]:
         """The rows after any joins, and their matches: some as arrays and some as a term or null."""
         text = F.coalesce(text, F.lit(""))
+        indexes = []
         if self._short_list is None:
-            df = _join_members(df, line_starts(text), self.terms.where(~F.col("term").rlike(_SPECIAL)), "_plain")
-            plain = F.col("_plain")
+            plain_terms = self.terms.where(~F.col("term").rlike(SPECIAL_IN_TERM))
+            indexes.append((line_starts, plain_terms.withColumn("key", F.col("term"))))
+            candidates = F.filter("_candidates", lambda term: ~term.rlike(SPECIAL_IN_TERM))
+            plain = F.array_intersect(line_starts(text), candidates)
         else:
-            plain = _listed(line_starts(text), [term for term in self._short_list if not re.search(_SPECIAL, term)])
+            plain = _listed(line_starts(text), [t for t in self._short_list if not re.search(SPECIAL_IN_TERM, t)])
+        if self._few_patterns is None:
+            indexes.append(_anchor_index(self._patterns))
+        if indexes:
+            df = _with_candidates(df, text, indexes)
 
         if self._few_patterns is None:
-            return _join_patterns(df, text, self._patterns, "_patterned"), [plain, F.col("_patterned")], []
+            patterned = F.filter("_candidates", lambda term: term.rlike(SPECIAL_IN_TERM) & line_match(text, term))
+            return df, [plain, patterned], []
         patterns = map(F.lit, self._few_patterns)
         return df, [plain], [F.when(text.contains(_first_run(p)) & line_match(text, p), p) for p in patterns]
 
@@ -77,7 +95,7 @@ class Dictionary:
     def _few_patterns(self) -> list[str] | None:
         if self._short_list is None:
             return _read_if_short(self._patterns, MAX_COMPILED_PATTERNS)
-        patterns = [term for term in self._short_list if re.search(_SPECIAL, term)]
+        patterns = [term for term in self._short_list if re.search(SPECIAL_IN_TERM, term)]
         return patterns if len(patterns) <= MAX_COMPILED_PATTERNS else None
 
 
@@ -102,33 +120,33 @@ def _listed(values: Column, terms: list[str]) -> Column:
     return F.filter(values, lambda value: value.isin(terms))
 
 
-def _join_members(df: DataFrame, values: Column, terms: DataFrame, name: str) -> DataFrame:
-    rows = df.withColumn("_values", values).withColumn("_digest", F.xxhash64("_values"))
-    distinct = materialize(rows.select("_digest", "_values").distinct())
-    probes = distinct.select("_digest", F.explode("_values").alias("term"))
-    rows = _with_candidates(rows, salted_join(probes, terms, "term"))
-    return rows.withColumn(name, F.array_intersect("_values", "_candidates")).drop("_values", "_candidates")
-
-
-def _join_patterns(df: DataFrame, text: Column, patterns: DataFrame, name: str) -> DataFrame:
-    """Join on anchors, cutting from the texts only the forms that some anchor has."""
+def _anchor_index(patterns: DataFrame) -> Index:
+    """Find patterns by their anchors, cutting from the texts only the forms that some anchor has."""
     anchors = materialize(_anchors(patterns))
     (in_use,) = anchors.agg(F.collect_set("form")).first()
-    keys = F.concat(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=({_ANCHOR_FORMS[form]}))"), 1) for form in in_use))
-    rows = df.withColumn("_digest", F.xxhash64(text))
-    probes = rows.select("_digest", F.explode(keys).alias("key"))
-    rows = _with_candidates(rows, salted_join(probes, anchors, "key"))
-    return rows.withColumn(name, F.filter("_candidates", lambda term: line_match(text, term))).drop("_candidates")
 
+    def keys(text: Column) -> Column:
+        return F.concat(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=({_ANCHOR_FORMS[form]}))"), 1) for form in in_use))
 
-def _with_candidates(rows: DataFrame, hits: DataFrame) -> DataFrame:
-    """Give each row the terms that were hit under its digest.
+    return keys, anchors
 
-    Probes travel with an eight-byte digest in place of their text. Two texts with one digest would
-    only share candidates, which the callers go on to verify.
+
+def _with_candidates(df: DataFrame, subject: Column, indexes: list[Index]) -> DataFrame:
+    """Add the terms that any index has under a key of the subject. Rows are scanned twice and shuffled once.
+
+    Each distinct subject is probed once, with an eight-byte digest in its place. Two subjects with one
+    digest would only share ``_candidates``, which the callers go on to verify.
     """
-    found = hits.groupBy("_digest").agg(F.collect_set("term").alias("_candidates"))
-    joined = salted_join(rows, found, "_digest", "left").drop("_digest")
+    rows = df.withColumn("_digest", F.xxhash64(subject))
+    subjects = materialize(rows.groupBy("_digest", subject.alias("subject")).count())
+
+    def hits(keys: Callable[[Column], Column], terms: DataFrame) -> DataFrame:
+        probes = subjects.select("_digest", F.explode(F.array_distinct(keys(F.col("subject")))).alias("key"))
+        return salted_join(probes, terms.select("key", "term"), "key")
+
+    found = reduce(DataFrame.union, (hits(*index) for index in indexes))
+    found = found.groupBy("_digest").agg(F.collect_set("term").alias("_candidates"))
+    joined = salted_join(rows, found, "_digest", "left", counts=subjects).drop("_digest")
     return joined.withColumn("_candidates", F.coalesce("_candidates", F.array()))
 
 

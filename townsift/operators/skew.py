@@ -20,19 +20,24 @@ _PAIRS_PER_ROW = 20
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", deal_by: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    deal_by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which frequent keys of ``left`` are dealt out to many tasks.
 
     The rows are exactly those of the plain join. Only the ``right`` rows of frequent keys are
     copied, once per share. Unless ``right`` is small enough for Spark to broadcast, those keys are
-    looked for right away, so ``left`` should be a scan or a stored result. Rows are dealt out by a
-    hash of the columns ``deal_by``, or of all columns.
+    looked for right away, so ``left`` should be a scan or a stored result, unless ``counts`` has the
+    ``count`` of its rows per key. Rows are dealt out by a hash of the columns ``deal_by``, or of all columns.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    shares = None if _is_small(right) else _shares(left, keys, _rows_per_salt(left))
+    shares = None if _is_small(right) else _shares(left, keys, _rows_per_salt(left), counts)
     if shares is None:
         return left.join(right, keys, how)
     left, right = _salt(left, right, keys, shares, "_salt", deal_by)
@@ -87,18 +92,17 @@ def _rows_per_salt(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
 
 
-def _shares(df: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame | None:
+def _shares(df: DataFrame, keys: list[str], rows_per_salt: int, counts: DataFrame | None = None) -> DataFrame | None:
     """The most frequent keys and the ``_salts`` that each needs, or None if no key needs any.
 
-    The counts are estimated. They decide only how work is divided, never which rows come out.
+    Counts that are not given are estimated. They decide only how work is divided, never which rows come out.
     """
-    fraction = min(1.0, _ROWS_COUNTED_PER_SALT / rows_per_salt)
-    salts = F.least(F.ceil(F.count("*") / (fraction * rows_per_salt)), F.lit(MAX_SALTS))
+    if counts is None:
+        fraction = min(1.0, _ROWS_COUNTED_PER_SALT / rows_per_salt)
+        counts = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
     hot = (
-        df.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(salts.cast("int").alias("_salts"))
+        counts.select(*keys, salts.cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MAX_HOT_KEYS)

@@ -84,7 +84,7 @@ class SpendProject:
         """Publish both staging views, and return the staged addresses for a build.
 
         These are the rows of the view. A build needs no later changes of the city list, so it reads
-        the list once and spares the joins that keep the view current.
+        the list once, and that list may be of any length.
         """
         self.publish_addresses()
         return spend.stage_addresses(self._raw_addresses(), Dictionary(self.table(CITIES_VIEW), "city"), strict)

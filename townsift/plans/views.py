@@ -1,15 +1,17 @@
 """The staging models as SQL, for views in the catalog.
 
 Only a view defined by SQL is resolved anew on every read and outlives its session. Builds use the
-functions of :mod:`townsift.plans.spend`, which give the same rows without a shuffle.
+functions of :mod:`townsift.plans.spend`, which give the same rows and take a list of any length.
 """
 
 from functools import reduce
 
 from townsift.functions.amounts import AMOUNT, EXPONENT_NUMBER, PLAIN_NUMBER
-from townsift.functions.text import OTHER, WILDCARD_FRAME, WILDCARD_REWRITES
+from townsift.functions.text import LINE_START, OTHER, SPECIAL_IN_TERM, WILDCARD_FRAME, WILDCARD_REWRITES
 from townsift.plans.spend import COUNTRY_HEADINGS
 
+MAX_LIST_BYTES = 4 * 1024**2
+
 STAGED_CITIES = f"""
 SELECT trim(upper(replace(city, '*'))) AS city
 FROM {{raw_cities}}
@@ -20,33 +22,28 @@ _LINE_AS_REGEX = reduce(
     lambda sql, rewrite: "regexp_replace({}, r'{}', r'{}')".format(sql, *rewrite), WILDCARD_REWRITES, "line"
 )
 
-# A name is looked up by its whole line up to a comma. If a wildcard comes first, its initial has to do.
-# The salt spreads an address that many companies have. For many copies of one row, the hint gives the
-# last join a shuffle of its own, which Spark can split.
+# The city list is read as two arrays, so no address is shuffled. A list that is too long for that fails the read.
 STAGED_ADDRESSES = rf"""
-WITH addresses AS (
-    SELECT company_id, address, total_spend, pmod(xxhash64(company_id), 1024) AS salt
-    FROM {{raw_addresses}}
-    WHERE address IS NOT NULL
-), names AS (
+WITH names AS (
     SELECT DISTINCT
         city,
         concat('\n', city, ',') AS line,
         regexp_extract(line, r'\A[^%_\\]*', 0) AS literal_start,
-        coalesce(regexp_substr(literal_start, r'\A\n[^,\n]*,'), left(literal_start, 2)) AS key,
         format_string(r'{WILDCARD_FRAME}', {_LINE_AS_REGEX}) AS pattern
     FROM {{stg_cities}}
-), probes AS (
-    SELECT address, salt, explode(concat(
-        regexp_extract_all(address, r'\n[^,\n]*+,', 0),
-        regexp_extract_all(address, r'(?s)(?=(\n.))', 1),
-        if((SELECT bool_or(key = '\n') FROM names), array('\n'), array()))) AS key
-    FROM addresses
-), tags AS (
-    SELECT /*+ REPARTITION(address, salt, city) */ address, salt, max(city) AS city
-    FROM probes JOIN names USING (key)
-    WHERE contains(address, literal_start) AND (literal_start = line OR address RLIKE pattern)
-    GROUP BY address, salt
+    WHERE assert_true(
+        (SELECT nvl(sum(octet_length(city)), 0) FROM (SELECT DISTINCT city FROM {{stg_cities}})) <= {MAX_LIST_BYTES},
+        'the city list is too long for the staging view; tag with a Dictionary') IS NULL
+), addresses AS (
+    SELECT
+        company_id,
+        address,
+        total_spend,
+        (SELECT collect_list(city) FILTER (WHERE city NOT RLIKE r'{SPECIAL_IN_TERM}') FROM names) AS plain,
+        (SELECT collect_list(struct(city, literal_start, pattern)) FILTER (WHERE city RLIKE r'{SPECIAL_IN_TERM}')
+            FROM names) AS patterned
+    FROM {{raw_addresses}}
+    WHERE address IS NOT NULL
 )
 SELECT
     company_id,
@@ -57,6 +54,9 @@ SELECT
         WHEN abs(try_cast(total_spend AS DOUBLE)) < 1e-{AMOUNT.scale + 1} THEN '0'
         WHEN abs(try_cast(total_spend AS DOUBLE)) <= 1e{AMOUNT.precision} THEN total_spend
     END AS {AMOUNT.simpleString()}) AS total_spend,
-    coalesce(city, '{OTHER}') AS city
-FROM addresses LEFT JOIN tags USING (address, salt)
+    coalesce(array_max(concat(
+        array_intersect(plain, regexp_extract_all(address, r'{LINE_START}', 1)),
+        filter(patterned, name -> contains(address, name.literal_start) AND address RLIKE name.pattern).city
+    )), '{OTHER}') AS city
+FROM addresses
 """
