@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from townsift.operators.narrowing import narrowed
 from townsift.sources.scratch import materialize
 from townsift.sources.stored import KeyedTable, StoredTable, new_label
 
@@ -15,18 +16,20 @@ def merge_once(
     journal: StoredTable,
     target: KeyedTable,
     changes: Callable[[DataFrame, DataFrame | None], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda new: new,
 ) -> None:
     """Merge the rows whose ``key`` has not been merged before into ``target``.
 
     ``changes(new, earlier)`` gives the rows to upsert; ``earlier`` is None the first time. The new
     rows go to the journal and the changes to the target under one label. A journal entry counts
     only when the target has its label too, so a crash between the two writes loses and doubles nothing.
+    Costly work on the rows belongs in ``prepare``, which sees only new ones and must keep every key.
     """
     earlier = merged_rows(journal, target)
     if earlier is not None:
-        rows = rows.join(earlier.select(key), key, "left_anti")
+        rows = rows.join(narrowed(earlier.select(key), rows, key).distinct(), key, "left_anti")
     label = new_label()
-    target.upsert(changes(journal.append(rows, label), earlier), label)
+    target.upsert(changes(journal.append(prepare(rows), label), earlier), label)
 
 
 def merged_rows(journal: StoredTable, target: KeyedTable) -> DataFrame | None:

@@ -10,6 +10,7 @@ from townsift.operators.extract import JOB_CARDS, job_cards
 from townsift.operators.filters import drop_nulls
 from townsift.operators.history import versions
 from townsift.operators.incremental import merge_once
+from townsift.operators.narrowing import narrowed
 from townsift.operators.searches import valid_searches
 from townsift.operators.skew import salted_join
 from townsift.sources.scratch import materialize
@@ -54,19 +55,25 @@ class PostingCatalog:
         self._journal = StoredTable(spark, f"{output}/sightings")
 
     def merge(self, pages: DataFrame) -> None:
-        """Upsert the jobs on those pages that have not been merged yet."""
-        merge_once(sightings(pages, *CATALOG_FIELDS), "page_id", self._journal, self._catalog, self._changes)
+        """Upsert the jobs on those pages that have not been merged yet. No other page is parsed."""
+
+        def entries(new: DataFrame) -> DataFrame:
+            """The sightings, and a row without a job for every page, since a page may have none."""
+            cards = sightings(new, *CATALOG_FIELDS)
+            return cards.unionByName(new.select("page_id"), allowMissingColumns=True)
+
+        merge_once(pages, "page_id", self._journal, self._catalog, self._changes, entries)
 
     def read(self) -> DataFrame:
         """Each job's latest values, when it was first and last seen, how often, and by how many searches."""
         return self._catalog.read().withColumns({name: F.col(name)["value"] for name in CATALOG_FIELDS})
 
     def _changes(self, new: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        pair = ["job_id", "search_id"]
+        new, pair = drop_nulls(new, "job_id"), ["job_id", "search_id"]
         seen = {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at"), "sightings": F.lit(1)}
         rows = _fold(new.withColumns({name: _dated(name) for name in CATALOG_FIELDS} | seen), pair, F.lit(1))
         if earlier is not None:
-            counted = earlier.select(*pair).distinct().withColumn("counted", F.lit(1))
+            counted = narrowed(earlier.select(*pair), new, pair).distinct().withColumn("counted", F.lit(1))
             rows = rows.join(counted, pair, "left").withColumn("searches", 1 - F.coalesce("counted", F.lit(0)))
             stored = self._catalog.rows_for(new.select("job_id").distinct())
             rows = rows.select(*stored.columns).unionByName(stored)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townsift.operators.incremental import merge_once, merged_rows, plus_stored
 from townsift.operators.lookup import Dictionary
+from townsift.operators.narrowing import narrowed
 from townsift.plans.source_files import address_files
 from townsift.plans.spend import spend_by_city_amount, stage_addresses
 from townsift.sources.landing import of_kind
@@ -27,7 +28,8 @@ class IncrementalMart:
         """Add the records of those address files that have not been applied yet."""
 
         def changes(new_files: DataFrame, _applied: DataFrame | None) -> DataFrame:
-            return self._totals_with(address_files(landed.join(new_files, "file_name", "left_semi")).records)
+            files = narrowed(landed, new_files, "file_name").join(new_files, "file_name", "left_semi")
+            return self._totals_with(address_files(files).records)
 
         merge_once(of_kind(landed, "addresses").select("file_name"), "file_name", self._journal, self._mart, changes)
 

@@ -2,21 +2,23 @@
 
 Each write goes to a new subfolder and counts only once Spark has marked it ``_SUCCESS``. A write
 may carry a label, and writing the same label again does nothing, which is what makes restarts safe.
-Nothing is overwritten or deleted, so readers are never disturbed. A table has one writer at a time.
+Nothing is overwritten, so a write never disturbs a reader. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from townsift.operators.narrowing import narrowed
 from townsift.sources.scratch import hadoop_path
 from townsift.sources.tables import local_table
 
 REPLACE, APPEND = "replace", "append"
+MAX_UPSERTS_PER_COPY = 2_048
 
 
 class Commit(NamedTuple):
@@ -41,6 +43,7 @@ class StoredTable:
         self.path = path.rstrip("/")
         self._schema = None
         self._commits = []
+        self._own_folders = set()
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first. After the first call, only newer ones are looked for."""
@@ -81,6 +84,25 @@ class StoredTable:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(*(commit.path for commit in commits))
 
+    def size(self, commits: Sequence[Commit]) -> int:
+        """The bytes of the given writes."""
+        folders = (hadoop_path(self.spark, commit.path) for commit in commits)
+        return sum(file_system.getContentSummary(folder).getLength() for file_system, folder in folders)
+
+    def replaced_commits(self) -> list[Commit]:
+        """The writes whose data files may be expired. Their ``_SUCCESS`` marks must stay, as they record the labels."""
+        commits = self.commits()
+        return commits[: len(commits) - len(self.current_commits())]
+
+    def expire(self) -> None:
+        """Delete the data files of those replaced writes that this very object made."""
+        for commit in self.replaced_commits():
+            if commit.path in self._own_folders:
+                self._own_folders.remove(commit.path)
+                file_system, pattern = hadoop_path(self.spark, f"{commit.path}/part-*")
+                for file in file_system.globStatus(pattern) or ():
+                    file_system.delete(file.getPath(), False)
+
     def _finished(self, numbers: str) -> list[Commit]:
         file_system, pattern = hadoop_path(self.spark, f"{self.path}/{numbers}-*/_SUCCESS")
         commits = []
@@ -101,15 +123,19 @@ class StoredTable:
         folder = f"{self.path}/{number:08d}-{mode}-{new_label()[:8]}-{label}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._schema = rows.schema
+        self._own_folders.add(folder)
         return self.scan([Commit(number, mode, label, folder)])
 
 
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
-    An upsert writes only its own rows, and a read lays them over the last full copy. After
-    ``compact_after`` upserts a new full copy is written, so reads stay cheap. Keys may hold nulls.
-    With a ``schema``, a table that was never written reads as empty.
+    An upsert writes only its own rows, and a read lays them over the last full copy. Their size is
+    looked at every ``compact_after`` upserts. Once they are half as large as that copy, or very many, a new
+    one is written in key order, so rewriting costs a bounded multiple of what has changed. What this object
+    wrote before the previous copy is then expired, which leaves readers a whole cycle to finish.
+
+    Keys may hold nulls. With a ``schema``, a table that was never written reads as empty.
     """
 
     def __init__(
@@ -121,6 +147,7 @@ class KeyedTable:
         compact_after: int = 16,
     ):
         self.spark = spark
+        self.path = path
         self.key = list(key)
         self._log = StoredTable(spark, path)
         self._schema = schema
@@ -139,6 +166,8 @@ class KeyedTable:
 
         ``removed`` names a boolean column, not itself stored, that marks keys to take out instead.
         """
+        if label in self.labels():
+            return
         commits = self._log.current_commits()
         number = commits[-1].number + 1 if commits else 1
         changes = _stamped(rows, number, F.col(removed) if removed else F.lit(False))
@@ -148,24 +177,33 @@ class KeyedTable:
             self._log.replace(changes.where(~F.col("_removed")), label)
             return
         self._log.append(changes, label)
-        if len(commits) >= self._compact_after:
-            self._log.replace(_stamped(self.read(), number, F.lit(False)))
+        if len(commits) % self._compact_after == 0:
+            self._compact_if_due(number)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
+        return self._overlaid(lambda rows: rows)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``keys``. Unless those are very many, no other row is shuffled."""
+        return self._by_key(self._overlaid(lambda rows: narrowed(rows, keys, self.key)), keys, "left_semi")
+
+    def _overlaid(self, chosen: Callable[[DataFrame], DataFrame]) -> DataFrame:
         commits = self._log.current_commits()
         if not commits and self._schema:
             return local_table(self.spark, [], self._schema)
-        rows = self._log.scan(commits[:1])
+        rows = chosen(self._log.scan(commits[:1]))
         if len(commits) > 1:
-            changes = self._log.scan(commits[1:])
+            changes = chosen(self._log.scan(commits[1:]))
             latest = changes if len(commits) == 2 else self._latest(changes)
             rows = self._by_key(rows, changes, "left_anti").unionByName(latest.where(~F.col("_removed")))
         return rows.drop("_commit", "_removed")
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        return self._by_key(self.read(), keys, "left_semi")
+    def _compact_if_due(self, number: int) -> None:
+        copy, *upserts = self._log.current_commits()
+        if len(upserts) >= MAX_UPSERTS_PER_COPY or 2 * self._log.size(upserts) >= self._log.size([copy]):
+            self._log.expire()
+            self._log.replace(_stamped(self.read(), number, F.lit(False)).orderBy(*self.key))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(*self.key).agg(F.max_by(F.struct("*"), "_commit").alias("_row")).select("_row.*")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from townsift.operators.filters import drop_nulls
 from townsift.operators.incremental import plus_stored
 from townsift.operators.lookup import Dictionary
+from townsift.operators.narrowing import narrowed
 from townsift.plans.source_files import address_files
 from townsift.plans.spend import spend_totals, stage_addresses
+from townsift.sources.scratch import materialize
 from townsift.sources.stored import KeyedTable, StoredTable
 from townsift.streaming.runner import StreamJob, maintain
 
@@ -58,7 +60,8 @@ def duplicate_company_ids(
     )
 
     def flag(changed: DataFrame, label: str) -> None:
-        both = changed.join(stored, "company_id", "left").select(
+        changed = materialize(changed)
+        both = changed.join(narrowed(stored, changed, "company_id"), "company_id", "left").select(
             "company_id", F.coalesce("count", F.lit(0)).alias("stored_records"), *changed.drop("company_id").columns
         )
         violations.upsert(both.where(F.col("stored_records") + F.col("file_records") > 1), label)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from townsift.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, period_number, utc_day
 from townsift.operators.extract import JOB_CARDS, distinct_ids, page_cards
 from townsift.operators.filters import drop_nulls
+from townsift.operators.narrowing import narrowed
 from townsift.operators.ordering import Sequences, previous
 from townsift.operators.skew import distinct_in_stream, salted_join
 from townsift.plans.catalog import CATALOG_FIELDS, sightings
@@ -20,6 +21,7 @@ FEED = (
 )
 ACTIVITY = "search_id bigint, day date, pages bigint, cards bigint, jobs bigint"
 ALERTS = "page_id bigint, search_id bigint, fetched_at timestamp, alert string, previous_offers bigint, offers bigint"
+LATEST_READINGS = "search_id bigint, last struct<fetched_at: timestamp, page_id: bigint, offers: bigint>"
 MATCHES = "page_id bigint, job_id string, detail_at timestamp, seen_at timestamp"
 
 
@@ -56,24 +58,33 @@ def daily_search_activity(pages: DataFrame, output: str, every: str | None = Non
 def empty_search_alerts(pages: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Keep in ``alerts`` each reading at which a search ran out of offers or got some again.
 
-    A late page can add or withdraw alerts, so each batch goes over a search again from its earliest
-    new reading on.
+    A search's latest reading is all that its next ones are compared with. A late page can add or withdraw
+    alerts, so for its search alone the stored readings are gone over again from that page on.
     """
     alerts = KeyedTable(pages.sparkSession, f"{output}/alerts", ["page_id"], ALERTS)
     readings = History(pages.sparkSession, f"{output}/readings", "fetched_at")
+    latest = KeyedTable(pages.sparkSession, f"{output}/latest_readings", ["search_id"], LATEST_READINGS)
     reading = F.struct("fetched_at", "page_id", "offers")
     offers, before = F.col("offers"), F.col("previous_offers")
     alert = F.when((offers == 0) & (before > 0), "emptied").when((offers > 0) & (before == 0), "refilled")
 
+    def stored_from(late: DataFrame) -> DataFrame:
+        """Each late search's readings from ``since`` on and its last one before, in one scan."""
+        known = narrowed(readings.read(), late, "search_id").join(late, "search_id")
+        own_group = F.when(reading >= F.col("since"), reading)
+        return known.groupBy("search_id", own_group).agg(F.max(reading).alias("kept")).select("search_id", "kept.*")
+
     def revise(batch: DataFrame, label: str) -> None:
         new = readings.add(batch, label)
-        since = new.groupBy("search_id").agg(F.min(reading).alias("since"))
-        known = salted_join(readings.read(), since, "search_id")
-        settled = known.where(reading < F.col("since")).groupBy("search_id").agg(F.max(reading).alias("last"))
-        unsettled = known.where(reading >= F.col("since")).drop("since").distinct()
-        ordered = Sequences.sort(
-            unsettled.unionByName(settled.select("search_id", "last.*")), "search_id", ["fetched_at", "page_id"]
-        )
+        spans = new.groupBy("search_id").agg(F.min(reading).alias("since"), F.max(reading).alias("until"))
+        spans = materialize(spans.join(latest.rows_for(spans), "search_id", "left"))
+        rows = new.unionByName(spans.where(F.col("last") < F.col("since")).select("search_id", "last.*"))
+        late = spans.where(F.col("last") >= F.col("since")).select("search_id", "since")
+        if not late.isEmpty():
+            rows = materialize(rows.unionByName(stored_from(late)).distinct())
+        ordered = Sequences.sort(rows, "search_id", ["fetched_at", "page_id"])
+        # If the job stops after this write, the replayed batch counts as late, which gives the same alerts.
+        latest.upsert(spans.select("search_id", F.greatest("last", "until").alias("last")), label)
         compared = drop_nulls(ordered.with_measures(previous_offers=previous(offers)).rows, "previous_offers").select(
             "page_id", "search_id", "fetched_at", alert.alias("alert"), "previous_offers", "offers"
         )
