@@ -6,12 +6,12 @@ from io import BytesIO
 import pytest
 
 from tests.scripted_site import Script
-from tests.support import assert_matches_sql, assert_rows, at, by_sql, table
+from tests.support import assert_matches_sql, assert_rows, at, by_sql, card, page, table
 from townsift.operators.fetching import fetch_urls, response_store
 from townsift.operators.searches import EmptySearchError
 from townsift.plans.catalog import search_jobs
 from townsift.plans.crawl import Crawl
-from townsift.plans.details import complete_details
+from townsift.plans.details import complete_details, fetch_details
 from townsift.plans.source_files import agent_lists, download_files, refresh_files
 from townsift.queries.inputs import JOB_SITE, recorded_crawl
 from townsift.sources.landing import LandingFolder
@@ -138,6 +138,76 @@ def test_a_live_crawl_that_is_stopped_and_restarted_repeats_no_fetch(spark, odd_
         crawl.empty_searches(strict=True)
 
 
+def crash_and_restart(job, responses, tmp_path, *crashes):
+    """Crash a job after two URLs of each kind in turn, then let it end. No two of the runs may share a URL."""
+    asked = Counter()
+    for crash_at in crashes:
+        script = Script(responses, tmp_path, crash_at, crash_after=2)
+        with pytest.raises(Exception, match="on purpose"):
+            job(script.site(connections=1))
+        assert sum(crash_at in url for url in script.requested()) == 2
+        asked.update(set(script.requested()))
+    script = Script(responses, tmp_path)
+    result = job(script.site())
+    asked.update(set(script.requested()))
+    assert script.requested() and max(asked.values()) == 1
+    return result
+
+
+@pytest.mark.parametrize("name", ["crawl_searches_to_postings", "crawl_until_empty"])
+def test_a_crawl_that_crashes_in_the_middle_of_each_stage_repeats_no_fetch(spark, odd_tables, odd_dir, tmp_path, name):
+    searches, details = (read_table(spark, str(odd_dir), table) for table in ("searches", "detail_pages"))
+
+    def job(site):
+        crawl = Crawl(searches, site, JOB_SITE, f"{tmp_path}/crawl")
+        return crawl.until_empty() if name == "crawl_until_empty" else crawl.postings(details)
+
+    stages = [JOB_SITE.paged] if name == "crawl_until_empty" else [JOB_SITE.search, JOB_SITE.paged, JOB_SITE.detail]
+    assert_matches_sql(crash_and_restart(job, odd_tables["responses"], tmp_path, *stages), odd_dir, name)
+
+
+def test_detail_fetches_and_downloads_that_crash_in_the_middle_repeat_no_fetch(spark, tmp_path):
+    urls = {str(number): f"{JOB_SITE.detail}/{number}" for number in range(6)}
+    responses = [(url, 1, at(), 200, 1, f"page {name}") for name, url in urls.items()]
+    manifest, output = table(spark, "file_manifest", urls.items()), f"{tmp_path}/out"
+    cards, no_pages = manifest.toDF("job_id", "link"), table(spark, "detail_pages", [])
+    landing = LandingFolder(spark, f"{tmp_path}/landing")
+    for job in (
+        lambda site: complete_details(cards, no_pages, JOB_SITE.detail, site, output),
+        lambda site: fetch_details(cards, JOB_SITE.detail, site, response_store(spark, f"{tmp_path}/answers")),
+        lambda site: download_files(manifest, landing, site),
+        lambda site: refresh_files(manifest, landing, site),
+    ):
+        assert_rows(crash_and_restart(job, responses, tmp_path, JOB_SITE.detail).select("error"), [(None,)] * 6)
+    assert_rows(landing.files().select("file_name", "content"), [(name, f"page {name}") for name in urls])
+
+
+@pytest.mark.parametrize("live", [False, True])
+def test_a_failed_walk_is_retried_from_where_it_stopped(spark, tmp_path, live):
+    searches = table(spark, "searches", [(1, "cook", "York", None, None, None, None)])
+    prefix = f"{JOB_SITE.paged}?keywords=cook&location=York&distance=10&position=1&pageNum=0&start="
+    bodies = {0: page(card(1)), 10: page(card(2), card(3)), 20: page()}
+    responses = [(f"{prefix}{offset}", 1, at(), 200, 1, body) for offset, body in bodies.items()]
+
+    def walk(site, **options):
+        return Crawl(searches, site, JOB_SITE, f"{tmp_path}/crawl", **options).until_empty()
+
+    assert_rows(walk(RecordedSite(table(spark, "responses", responses[:1]))), [(1, 10, "failed", 1, 1)])
+    healthy = Script(responses, tmp_path)
+    site = healthy.site() if live else RecordedSite(table(spark, "responses", responses))
+    assert_rows(walk(site, retry_failed=True, slices=2), [(1, 20, "no_cards", 3, 3)])
+    assert not live or set(healthy.requested()) == {f"{prefix}10", f"{prefix}20"}
+
+
+def test_a_bad_file_name_is_one_failed_download(spark, tmp_path):
+    script = Script([(url, 1, at(), 200, 1, "x") for url in "abc"], tmp_path)
+    manifest = table(spark, "file_manifest", [("good.csv", "a"), ("../bad.csv", "b"), ("é" * 128, "c")])
+    outcomes = download_files(manifest, LandingFolder(spark, f"{tmp_path}/landing"), script.site())
+    refused = [(name, "failed", 0, "unsafe_file_name") for name in ("../bad.csv", "é" * 128)]
+    assert_rows(outcomes, [("good.csv", "downloaded", 1, None), *refused])
+    assert script.requested() == {"a": 1} and (tmp_path / "landing" / "good.csv").read_text() == "x"
+
+
 def test_without_stored_details_every_job_is_fetched(spark, odd_dir):
     postings = recorded_crawl(spark, str(odd_dir)).postings()
     assert_rows(postings.select("job_id"), by_sql(odd_dir, "crawl_searches_to_postings").select(["job_id"]))

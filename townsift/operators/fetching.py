@@ -1,5 +1,7 @@
 """Fetching each URL once: answers are stored, and a later run asks only for what is missing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def fetch_urls(
 
     Rows are ``(url, run, attempts, status, error, body)``. Reading them requests nothing. With
     ``retry_failed``, stored failures are fetched afresh: ``run`` goes up, ``attempts`` adds up, and
-    the rest is replaced. The work is stored in ``slices`` parts, so a crash loses at most one.
+    the rest is replaced. A restart repeats no finished fetch. The work is stored in ``slices`` parts,
+    which keeps the journal of a very long fetch small.
     """
     wanted = urls.select("url").where(F.col("url").isNotNull()).distinct()
     resumed = store.exists()
@@ -37,17 +40,29 @@ def fetch_urls(
         failed = store.read().where(F.col("error").isNotNull()).join(wanted, "url", "left_semi")
         pending = pending.union(failed.select("url", F.col("run") + 1, "attempts"))
 
-    for part in _sliced(pending, slices):
-        answers = site.fetch(part).withColumn("attempts", F.col("attempts") + F.col("_earlier"))
-        store.upsert(answers.drop("_earlier"))
-    return store.read().join(wanted, "url", "left_semi") if resumed else store.read()
-
-
-def _sliced(pending: DataFrame, slices: int) -> list[DataFrame]:
-    if slices <= 1:
-        return [pending]
-    stored = materialize(pending)
-    return [stored.where(F.pmod(F.xxhash64("url"), F.lit(slices)) == number) for number in range(slices)]
+    def answers(site: Site, part: DataFrame) -> DataFrame:
+        return site.fetch(part).withColumn("attempts", F.col("attempts") + F.col("_earlier")).drop("_earlier")
+
+    store_answers(pending, "url", site, answers, store, slices)
+    return store.rows_for(wanted) if resumed else store.read()
+
+
+def store_answers(
+    pending: DataFrame,
+    key: str,
+    site: Site,
+    ask: Callable[[Site, DataFrame], DataFrame],
+    store: KeyedTable,
+    slices: int = 1,
+) -> None:
+    """Upsert what ``ask`` gets from the site for the pending rows, in so many parts, each of which can be resumed."""
+    parts = [pending]
+    if slices > 1:
+        stored = materialize(pending)
+        parts = [stored.where(F.pmod(F.xxhash64(key), F.lit(slices)) == number) for number in range(slices)]
+    for number, part in enumerate(parts):
+        with site.resumable(store.spark, f"{store.path}/_part-{number}") as journaled:
+            store.upsert(ask(journaled, part))
 
 
 def failed_fetches(answers: DataFrame) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from townsift.functions.urls import Endpoints, detail_url, paging_prefix, search_url, split_offset, with_offset
 from townsift.operators.extract import JOB_CARDS, CardLayout, job_cards, offer_counts
-from townsift.operators.fetching import failed_fetches, fetch_urls, pending_urls, response_store
+from townsift.operators.fetching import failed_fetches, fetch_urls, pending_urls, response_store, store_answers
 from townsift.operators.filters import drop_nulls
+from townsift.operators.narrowing import narrowed
 from townsift.operators.searches import FIELDS, PAGE_SIZE, empty_searches, page_offsets, validate_searches
 from townsift.operators.skew import fan_out_join, salted_join
 from townsift.plans.details import latest_pages
 from townsift.sources.sites import Site
-from townsift.sources.stored import StoredTable
+from townsift.sources.stored import KeyedTable, StoredTable
 
 
 class Crawl:
@@ -30,7 +31,8 @@ class Crawl:
     * ``jobs`` and ``postings``: one row per job, without and with its detail page;
     * ``invalid_searches``, ``empty_searches`` and ``failed_urls``: what was set aside.
 
-    ``retry_failed`` and ``slices`` are passed on to :func:`fetch_urls`.
+    ``retry_failed`` and ``slices`` mean what they do for :func:`fetch_urls`. A failed walk that is
+    retried goes on from the page at which it stopped.
     """
 
     def __init__(
@@ -49,7 +51,8 @@ class Crawl:
         self._endpoints = endpoints
         self._output = output
         self._layout = layout
-        self._fetch_options = {"retry_failed": retry_failed, "slices": slices}
+        self._retry_failed = retry_failed
+        self._slices = slices
         self._answers = {}
 
     def table(self, name: str) -> StoredTable:
@@ -101,8 +104,10 @@ class Crawl:
         jobs = self.table("jobs").replace(self._jobs(self.table("cards").replace(self._paged_cards)))
         unknown, details = jobs, []
         if detail_pages is not None:
-            unknown = pending_urls(jobs, drop_nulls(detail_pages, "html"), "job_id")
-            details.append(latest_pages(detail_pages).select("job_id", F.lit("stored"), "html"))
+            seen = narrowed(drop_nulls(detail_pages, "html"), jobs, "job_id")
+            unknown = pending_urls(jobs, seen, "job_id")
+            seen = salted_join(seen, jobs.select("job_id"), "job_id", "left_semi")
+            details.append(latest_pages(seen).select("job_id", F.lit("stored"), "html"))
         base = self._endpoints.detail
         answers = self._fetch("detail_pages", unknown.select(detail_url(base, F.col("job_id")).alias("url")), base)
         source = F.when(F.col("error").isNull(), "fetched").otherwise("failed")
@@ -112,10 +117,18 @@ class Crawl:
 
     def until_empty(self) -> DataFrame:
         """Page through each search until a page fails or has no card, whatever count is advertised."""
-        prefixes, walked = self._targets.select("prefix").distinct(), self.table("walked_pages")
+        walked = KeyedTable(self._spark, f"{self._output}/walked_pages", ["prefix", "start_offset"])
+        starts = prefixes = self._targets.select("prefix", F.lit(0).cast("bigint").alias("start_offset")).distinct()
         if walked.exists():
-            prefixes = pending_urls(prefixes, walked.read().where(F.col("start_offset") == 0), "prefix")
-        walked.append(self._site.under(self._endpoints.paged).walk(prefixes, PAGE_SIZE, self._layout.selection))
+            starts = pending_urls(prefixes, walked.read().where(F.col("start_offset") == 0), "prefix")
+        if walked.exists() and self._retry_failed:
+            failed = drop_nulls(walked.read(), "error").join(prefixes, "prefix", "left_semi")
+            starts = starts.union(failed.select("prefix", "start_offset"))
+
+        def walk(site: Site, part: DataFrame) -> DataFrame:
+            return site.walk(part, PAGE_SIZE, self._layout.selection)
+
+        store_answers(starts, "prefix", self._site.under(self._endpoints.paged), walk, walked, self._slices)
 
         pages = walked.read()
         cards = self.table("walked_cards").replace(self._layout.explode(pages.drop("error"), "items"))
@@ -174,7 +187,7 @@ class Crawl:
 
     def _fetch(self, name: str, urls: DataFrame, endpoint: str) -> DataFrame:
         store = response_store(self._spark, f"{self._output}/{name}")
-        self._answers[name] = fetch_urls(urls, self._site.under(endpoint), store, **self._fetch_options)
+        self._answers[name] = fetch_urls(urls, self._site.under(endpoint), store, self._retry_failed, self._slices)
         return self._answers[name]
 
     def _finish(self, name: str, result: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from townsift.functions.text import strip_text
 from townsift.functions.urls import detail_url
-from townsift.operators.fetching import pending_urls
+from townsift.operators.fetching import fetch_urls, pending_urls
 from townsift.operators.filters import drop_nulls
 from townsift.operators.ordering import top_per_group
 from townsift.sources.markup import Field, Selection, select_markup
 from townsift.sources.scratch import materialize
 from townsift.sources.sites import Site
-from townsift.sources.stored import StoredTable
+from townsift.sources.stored import KeyedTable, StoredTable
 
 UNLABELLED = "unlabelled"
 
@@ -45,24 +45,32 @@ _WITHDRAWN_WORDS = "has been withdrawn|no longer available|no longer accepting"
 _YEARS = r"(?i)\b([0-9]{1,2})(?:\s*-\s*[0-9]{1,2})?\s*\+?\s*years?\b"
 
 
-def fetch_details(cards: DataFrame, detail_base: str, site: Site) -> DataFrame:
-    """Request the page of each distinct ``job_id`` once. The result is stored, so reading it requests nothing."""
+def fetch_details(cards: DataFrame, detail_base: str, site: Site, store: KeyedTable) -> DataFrame:
+    """The page of each distinct ``job_id``, requested only if the response store has no answer for it yet."""
+    jobs = _with_urls(cards, detail_base)
+    answers = fetch_urls(jobs, site.under(detail_base), store).withColumnRenamed("body", "html")
+    return jobs.join(answers, "url").select("job_id", "url", "attempts", "status", "error", "html")
+
+
+def _with_urls(cards: DataFrame, detail_base: str) -> DataFrame:
     jobs = drop_nulls(cards, "job_id").select("job_id").distinct()
-    answers = site.under(detail_base).fetch(jobs.withColumn("url", detail_url(detail_base, F.col("job_id"))))
-    return materialize(answers.withColumnRenamed("body", "html"))
+    return materialize(jobs.withColumn("url", detail_url(detail_base, F.col("job_id"))))
 
 
 def complete_details(cards: DataFrame, detail_pages: DataFrame, detail_base: str, site: Site, output: str) -> DataFrame:
     """Fetch the pages of the jobs that have none yet, and return this run's answers.
 
     New pages are added to ``detail_pages`` under ``output``, and this run's failures go to
-    ``failed_details``. A later run therefore asks only for the jobs that still have no page.
+    ``failed_details``. A later run therefore asks only for the jobs that still have no page, and
+    a restart after a crash repeats no finished fetch.
     """
     added = StoredTable(cards.sparkSession, f"{output}/detail_pages")
     known = detail_pages.unionByName(added.read()) if added.exists() else detail_pages
     jobs = drop_nulls(cards, "job_id").select("job_id").distinct()
-    answers = fetch_details(pending_urls(jobs, drop_nulls(known, "html"), "job_id"), detail_base, site)
-    added.append(drop_nulls(answers, "html").select("job_id", F.current_timestamp().alias("fetched_at"), "html"))
+    pending = _with_urls(pending_urls(jobs, drop_nulls(known, "html"), "job_id"), detail_base)
+    with site.under(detail_base).resumable(cards.sparkSession, output) as journaled:
+        answers = materialize(journaled.fetch(pending).withColumnRenamed("body", "html"))
+        added.append(drop_nulls(answers, "html").select("job_id", F.current_timestamp().alias("fetched_at"), "html"))
     StoredTable(cards.sparkSession, f"{output}/failed_details").replace(drop_nulls(answers, "error").drop("html"))
     return answers
 

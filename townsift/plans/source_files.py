@@ -15,17 +15,19 @@ from townsift.sources.scratch import materialize
 from townsift.sources.sites import Site
 
 ADDRESS_COLUMNS = ("company_id", "address", "total_spend")
+UNSAFE_FILE_NAME = "unsafe_file_name"
 
 
 def download_files(manifest: DataFrame, landing: Landing, site: Site) -> DataFrame:
-    """Download the manifest's files that have not landed, so a restart asks only for what is missing.
+    """Download the manifest's files that have not landed. A restart repeats no finished fetch.
 
     Returns ``(file_name, outcome, attempts, error)`` for every file of the manifest, with outcome
     ``skipped``, ``downloaded`` or ``failed``. A failed download leaves no file.
     """
-    fetched = _fetch_files(manifest, landing.files(), site, refresh=False)
-    fetched = fetched.withColumn("outcome", F.when(F.col("error").isNull(), "downloaded").otherwise("failed"))
-    landing.put(fetched.where(F.col("error").isNull()))
+    with site.resumable(manifest.sparkSession, landing.path) as journaled:
+        fetched = _fetch_files(manifest, landing, journaled, refresh=False)
+        fetched = fetched.withColumn("outcome", F.when(F.col("error").isNull(), "downloaded").otherwise("failed"))
+        landing.put(fetched.where(F.col("error").isNull()))
     skipped = _wanted(manifest).join(fetched, "file_name", "left_anti").select(
         "file_name", F.lit("skipped").alias("outcome"), F.lit(0).alias("attempts")
     )
@@ -44,10 +46,11 @@ def refresh_files(manifest: DataFrame, landing: Landing, site: Site) -> DataFram
         .when(F.col("before") == F.col("content"), "unchanged")
         .otherwise("replaced")
     )
-    fetched = _fetch_files(manifest, landed, site, refresh=True)
-    # Stored before any file changes, or the comparison would see the new contents on both sides.
-    compared = materialize(fetched.join(landed, "file_name", "left").withColumn("outcome", outcome).drop("before"))
-    landing.put(compared.where(F.col("outcome").isin("new", "replaced")))
+    with site.resumable(manifest.sparkSession, landing.path) as journaled:
+        fetched = _fetch_files(manifest, landing, journaled, refresh=True)
+        # Stored before any file changes, or the comparison would see the new contents on both sides.
+        compared = materialize(fetched.join(landed, "file_name", "left").withColumn("outcome", outcome).drop("before"))
+        landing.put(compared.where(F.col("outcome").isin("new", "replaced")))
     return compared.select("file_name", "outcome", "error")
 
 
@@ -55,13 +58,17 @@ def _wanted(manifest: DataFrame) -> DataFrame:
     return manifest.select("file_name", "url").distinct()
 
 
-def _fetch_files(manifest: DataFrame, landed: DataFrame, site: Site, refresh: bool) -> DataFrame:
-    files = pending_urls(_wanted(manifest), landed, "file_name", refresh)
+def _fetch_files(manifest: DataFrame, landing: Landing, site: Site, refresh: bool) -> DataFrame:
+    """The answer for each pending file. One whose name the landing area cannot hold fails without a request."""
+    pending = pending_urls(_wanted(manifest), landing.files(), "file_name", refresh)
+    storable = landing.can_hold(F.col("file_name"))
+    files = pending.where(storable)
     least, greatest = manifest.agg(F.min("url"), F.max("url")).first()
     hosts = site.under(commonprefix([least or "", greatest or ""]))
     answers = materialize(hosts.fetch(files.select("url").distinct()))
     content = F.when(F.col("error").isNull(), F.coalesce("body", F.lit("")))
-    return salted_join(files, answers, "url").select("file_name", "attempts", "error", content.alias("content"))
+    fetched = salted_join(files, answers, "url").select("file_name", "attempts", "error", content.alias("content"))
+    return fetched.union(pending.where(~storable).select("file_name", F.lit(0), F.lit(UNSAFE_FILE_NAME), F.lit(None)))
 
 
 def duplicate_files(landed: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from townsift.queries.inputs import JOB_SITE
 from townsift.sources import warehouse
 from townsift.sources.landing import file_lines, of_kind
 from townsift.sources.markup import Field, Selection, select_markup
+from townsift.sources.scratch import new_folder
 from townsift.sources.tables import read_table
 
 
@@ -203,7 +204,8 @@ def collect_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail page of every hand-labelled job, fetched afresh."""
     jobs = read_table(spark, data_dir, "job_labels")
-    return details.fetch_details(jobs, JOB_SITE.detail, inputs.recorded_site(spark, data_dir))
+    store = fetching.response_store(spark, new_folder(spark, "details"))
+    return details.fetch_details(jobs, JOB_SITE.detail, inputs.recorded_site(spark, data_dir), store)
 
 
 def _distinct_on_pages(spark: SparkSession, data_dir: str, selection: Selection) -> DataFrame:

@@ -10,16 +10,17 @@ from typing import Protocol
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townsift.sources.scratch import hadoop_path
+from townsift.sources.scratch import hadoop_path, task_uri
 from townsift.sources.stored import KeyedTable
 from townsift.sources.tables import batch_limit, local_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # A name that stays inside the folder, and that Spark neither hides nor takes for a URI.
 _SAFE_FILE_NAME = r"\A(?![._])[^/\\:\x00]+\z"
+_MAX_NAME_BYTES = 255
 
 
 def read_files(spark: SparkSession, path: str, names: str = "*", max_bytes: int | None = None) -> DataFrame:
@@ -61,6 +62,11 @@ def file_lines(files: DataFrame) -> DataFrame:
 class Landing(Protocol):
     """A place that holds files by name."""
 
+    path: str
+
+    def can_hold(self, file_name: Column) -> Column:
+        """Whether a file may have this name here."""
+
     def files(self) -> DataFrame:
         """The ``file_name`` and ``content`` of the files that are there now."""
 
@@ -74,6 +80,10 @@ class LandingTable:
     def __init__(self, landed: DataFrame, path: str):
         self._landed = landed.select("file_name", "content")
         self._stored = KeyedTable(landed.sparkSession, path, ["file_name"])
+        self.path = path
+
+    def can_hold(self, file_name: Column) -> Column:
+        return F.lit(True)
 
     def files(self) -> DataFrame:
         if not self._stored.exists():
@@ -92,15 +102,19 @@ class LandingFolder:
         file_system, folder = hadoop_path(spark, path)
         file_system.mkdirs(folder)
         self._spark = spark
-        self._path = path
-        self._uri = file_system.makeQualified(folder).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+        self.path = path
+        self._uri = task_uri(spark, path)
+
+    def can_hold(self, file_name: Column) -> Column:
+        fits = file_name.rlike(_SAFE_FILE_NAME) & (F.octet_length(file_name) <= _MAX_NAME_BYTES)
+        return F.coalesce(fits, F.lit(False))
 
     def files(self) -> DataFrame:
         # Spark's readers pass over empty files, but an empty file has landed too.
         file_system, folder = FileSystem.from_uri(self._uri)
         listed = file_system.get_file_info(FileSelector(folder))
         empty = [(file.path, file.mtime, 0, b"") for file in listed if file.size == 0]
-        landed = read_files(self._spark, self._path).union(_as_landed(local_table(self._spark, empty, _FILE_SCHEMA)))
+        landed = read_files(self._spark, self.path).union(_as_landed(local_table(self._spark, empty, _FILE_SCHEMA)))
         return landed.where(F.col("file_name").rlike(_SAFE_FILE_NAME))
 
     def put(self, files: DataFrame) -> None:
@@ -118,6 +132,6 @@ class LandingFolder:
 
         name = F.col("file_name")
         refusal = F.raise_error(F.format_string("not a plain file name: '%s'", name))
-        safe_name = F.when(name.rlike(_SAFE_FILE_NAME), name).otherwise(refusal)
+        safe_name = F.when(self.can_hold(name), name).otherwise(refusal)
         checked = files.select(safe_name.alias("file_name"), "content")
         checked.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()

@@ -18,6 +18,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return handle.getFileSystem(spark._jsc.hadoopConfiguration()), handle
 
 
+def task_uri(spark: SparkSession, path: str) -> str:
+    """The URI by which ``pyarrow.fs`` reaches, from any machine, what a path means to Spark."""
+    file_system, handle = hadoop_path(spark, path)
+    return file_system.makeQualified(handle).toUri().toASCIIString().replace("s3a://", "s3://", 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, or else one in its warehouse, which is shared too."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

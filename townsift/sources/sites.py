@@ -12,23 +12,28 @@ A fetch that runs out of attempts reports its last recorded error, or ``retries_
 are rows, so one bad URL never stops a job.
 """
 
+import hashlib
+import json
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from itertools import count
 from typing import Protocol, Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from townsift.functions.urls import split_offset
+from townsift.operators.narrowing import narrowed
 from townsift.operators.skew import salted_join
 from townsift.sources.markup import Selection, read_pages, select_markup
-from townsift.sources.scratch import materialize
+from townsift.sources.scratch import hadoop_path, materialize, task_uri
 
 # The statuses with which a server asks to be tried again later.
 PATIENCE_STATUSES = (429, 500, 502, 503, 504)
@@ -63,11 +68,14 @@ class Site(Protocol):
     def under(self, endpoint: str) -> Self:
         """The same site for a caller whose URLs all begin with ``endpoint``."""
 
+    def resumable(self, spark: SparkSession, path: str) -> AbstractContextManager[Self]:
+        """The site for a block that fetches and stores. Run again after a crash, it repeats no finished fetch."""
+
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Add ``attempts``, ``status``, ``error`` and ``body`` to a table with one row per ``url``."""
 
-    def walk(self, prefixes: DataFrame, step: int, selection: Selection) -> DataFrame:
-        """Page through each distinct ``prefix`` at offsets 0, ``step`` and so on.
+    def walk(self, starts: DataFrame, step: int, selection: Selection) -> DataFrame:
+        """Page through each distinct ``prefix`` from its ``start_offset`` on, which is a multiple of ``step``.
 
         A walk ends with the first page that fails or holds no item of the selection. The result has
         a row for every page up to and including that one: ``prefix``, ``start_offset``, ``error``
@@ -110,28 +118,33 @@ class RecordedSite:
         """The site as a second run finds it, after the first has used up its attempts."""
         return replace(self, first_attempt=self.first_attempt + self.policy.attempts)
 
+    def resumable(self, spark: SparkSession, path: str) -> AbstractContextManager[Self]:
+        return nullcontext(self)
+
     def fetch(self, urls: DataFrame) -> DataFrame:
-        return urls.join(self._answers(), "url", "left").select(*urls.columns, *self._outcome(), "body")
+        answers = self._answers(narrowed(self.responses, urls, "url"))
+        return urls.join(answers, "url", "left").select(*urls.columns, *self._outcome(), "body")
 
-    def walk(self, prefixes: DataFrame, step: int, selection: Selection) -> DataFrame:
+    def walk(self, starts: DataFrame, step: int, selection: Selection) -> DataFrame:
         """Find where each walk ends by a search for gaps, in place of one Spark job per page."""
         prefix, offset = split_offset(F.col("url"))
         recorded = (
-            self._answers()
+            self._answers(narrowed(self.responses.withColumn("prefix", prefix), starts, "prefix"))
             .select(prefix.alias("prefix"), offset.alias("start_offset"), *self._outcome(), "body")
             .where(F.col("start_offset") % step == 0)
             .drop("attempts", "status")
         )
-        pages = materialize(select_markup(recorded, "body", items=selection))
+        wanted = salted_join(recorded, starts.withColumnRenamed("start_offset", "first"), "prefix")
+        wanted = wanted.where(F.col("start_offset") >= F.col("first")).drop("first")
+        pages = materialize(select_markup(wanted, "body", items=selection))
         # Counting in pages, a walk ends at the least number that it can come to and that has no items.
         number = F.expr(f"start_offset div {int(step)}")
         full = pages.where(F.size("items") > 0).select("prefix", number.alias("page"))
-        reachable = prefixes.select("prefix", F.lit(0).alias("page")).union(full.select("prefix", F.col("page") + 1))
+        reachable = starts.select("prefix", number.alias("page")).union(full.select("prefix", F.col("page") + 1))
         stops = materialize(
             reachable.join(full, ["prefix", "page"], "left_anti")
             .groupBy("prefix")
             .agg(F.min("page").alias("page"))
-            .join(prefixes, "prefix", "left_semi")
             .select("prefix", (F.col("page") * step).alias("stop"))
         )
         unanswered = (
@@ -145,11 +158,11 @@ class RecordedSite:
     def _numbers(self) -> range:
         return range(self.first_attempt, self.first_attempt + self.policy.attempts)
 
-    def _answers(self) -> DataFrame:
+    def _answers(self, responses: DataFrame) -> DataFrame:
         """Per URL, the status of each attempt and the first successful body. Other bodies are not shuffled."""
         attempt, status = F.col("attempt"), F.col("status")
         return (
-            self.responses.where(attempt.isin(*self._numbers()))
+            responses.where(attempt.isin(*self._numbers()))
             .groupBy("url")
             .agg(
                 *(F.max(F.when(attempt == number, status)).alias(f"_status_{number}") for number in self._numbers()),
@@ -190,7 +203,8 @@ class LiveSite:
     """A site that is asked for real, with the caller's headers.
 
     ``connections`` tasks each keep one connection and leave ``pause`` seconds between two fetches,
-    so the load on the site does not grow with the cluster. A task that is retried asks again.
+    so the load on the site does not grow with the cluster. With a ``journal``, the URI of a shared folder,
+    each fetch is saved there as it ends and is looked for there before it is sent.
     """
 
     headers: Mapping[str, str] = field(default_factory=dict)
@@ -199,10 +213,27 @@ class LiveSite:
     pause: float = 1.0
     transport: Transport = http_transport
     sleep: Callable[[float], None] = time.sleep
+    journal: str | None = None
 
     def under(self, endpoint: str) -> Self:
         return self
 
+    @contextmanager
+    def resumable(self, spark: SparkSession, path: str) -> Iterator[Self]:
+        """Keep a journal under ``path``. At the end, a new one is removed and an inherited one is marked as done."""
+        for number in count():
+            journal = f"{path}/_journal-{number}"
+            file_system, mark = hadoop_path(spark, f"{journal}/_DONE")
+            if not file_system.exists(mark):
+                break
+        inherited = file_system.exists(mark.getParent())
+        file_system.mkdirs(mark.getParent())
+        yield replace(self, journal=task_uri(spark, journal))
+        if inherited:
+            file_system.create(mark).close()
+        else:
+            file_system.delete(mark.getParent(), True)
+
     def fetch(self, urls: DataFrame) -> DataFrame:
         def visit(get: Callable, row: dict) -> Iterator[dict]:
             statuses, body = get(row["url"])
@@ -211,9 +242,9 @@ class LiveSite:
         schema = StructType([*urls.schema, *StructType.fromDDL("statuses array<int>, body string")])
         return self._send(urls, "url", visit, schema).select(*urls.columns, *self._outcome(), "body")
 
-    def walk(self, prefixes: DataFrame, step: int, selection: Selection) -> DataFrame:
+    def walk(self, starts: DataFrame, step: int, selection: Selection) -> DataFrame:
         def visit(get: Callable, row: dict) -> Iterator[dict]:
-            for offset in count(0, step):
+            for offset in count(row["start_offset"], step):
                 statuses, body = get(f"{row['prefix']}{offset}")
                 (items,) = read_pages(pa.array([body], pa.string()), [selection])[0].to_pylist()
                 yield {**row, "start_offset": offset, "statuses": statuses, "items": items}
@@ -221,7 +252,8 @@ class LiveSite:
                     return
 
         schema = StructType.fromDDL("prefix string, start_offset bigint, statuses array<int>")
-        pages = self._send(prefixes.select("prefix"), "prefix", visit, schema.add("items", selection.spark_type))
+        schema.add("items", selection.spark_type)
+        pages = self._send(starts.select("prefix", "start_offset"), "prefix", visit, schema)
         return pages.select("prefix", "start_offset", *self._outcome(), "items").drop("attempts", "status")
 
     def _send(self, rows: DataFrame, key: str, visit: Callable, schema: StructType) -> DataFrame:
@@ -236,9 +268,10 @@ class LiveSite:
                         self.sleep(self.pause)
                     return self._get_with_retries(request, url)
 
+                get_once = _journaled(get, self.journal) if self.journal else get
                 for batch in batches:
                     for row in batch.to_pylist():
-                        for answer in visit(get, row):
+                        for answer in visit(get_once, row):
                             yield pa.RecordBatch.from_pylist([answer], arrow_schema)
 
         return rows.repartition(self.connections, key).mapInArrow(over_one_connection, schema)
@@ -259,3 +292,22 @@ class LiveSite:
 
     def _outcome(self) -> list[Column]:
         return _outcome([F.get("statuses", index) for index in range(self.policy.attempts)])
+
+
+def _journaled(get: Callable[[str], tuple], uri: str) -> Callable[[str], tuple]:
+    """Answer from a folder with one file per URL, and add to it what has to be fetched."""
+    file_system, folder = FileSystem.from_uri(uri)
+
+    def get_once(url: str) -> tuple:
+        path = f"{folder}/{hashlib.sha256(url.encode()).hexdigest()}.json"
+        try:
+            with file_system.open_input_stream(path) as saved:
+                return tuple(json.loads(saved.read()))
+        except FileNotFoundError:
+            answer, draft = get(url), f"{path}.{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft) as output:
+            output.write(json.dumps(answer).encode())
+        file_system.move(draft, path)
+        return answer
+
+    return get_once
