@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,7 @@ SCHEMAS = {
     "job_labels": "job_id string, category string",
     "pages": "page_id bigint, url string, html string",
 }
+_REQUIRED_OF_SEARCHES = ("search_id", "title", "location")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -40,8 +42,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its fixed schema.
+
+    Searches keep the columns that their files have, so that validation can refuse unknown or missing
+    ones. Only their optional fields are filled in, as nulls.
+    """
+    if name != "searches":
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    given = spark.read.parquet(table_path(data_dir, name), mergeSchema=True)
+    typed = {
+        field.name: (F.col(field.name) if field.name in given.columns else F.lit(None)).cast(field.dataType)
+        for field in StructType.fromDDL(SCHEMAS[name])
+        if field.name in given.columns or field.name not in _REQUIRED_OF_SEARCHES
+    }
+    return given.withColumns(typed)
 
 
 def stream_table(
