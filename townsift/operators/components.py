@@ -30,7 +30,7 @@ def connected_groups(
     minimums = [F.min(name).alias(name) for name in least]
     rows = df.select(F.col(node).alias("node"), F.col(link).alias("link"), *(c.alias(n) for n, c in least.items()))
     members = materialize(_collapse(rows, ["node", "link"], minimums))
-    labels = _component_labels(members.where(F.col("link").isNotNull()).select("node", "link"), finish_below)
+    labels = component_labels(members.where(F.col("link").isNotNull()).select("node", "link"), finish_below)
     nodes = materialize(_collapse(members, ["node"], minimums).join(labels, "node", "left"))
     linked = nodes.where(F.col("to").isNotNull())
     alone = nodes.where(F.col("to").isNull()).withColumns({"group_id": F.col("node"), "group_size": F.lit(1)})
@@ -43,8 +43,8 @@ def _collapse(df: DataFrame, keys: list[str], aggregates: list[Column]) -> DataF
     return df.groupBy(*keys).agg(*aggregates) if aggregates else df.select(*keys).distinct()
 
 
-def _component_labels(members: DataFrame, finish_below: int) -> DataFrame:
-    """Map every ``node`` that shares a link ``to`` one node of its component."""
+def component_labels(members: DataFrame, finish_below: int = FINISH_BELOW) -> DataFrame:
+    """Map every ``node`` that shares a link ``to`` one node of its component. ``members`` should be stored."""
     passes = []
     for seed in count():
         rank = F.struct(F.xxhash64("node", F.lit(seed)), "node")
