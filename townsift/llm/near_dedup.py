@@ -9,6 +9,7 @@ No list is expanded into pairs. Lists with the same leading text form a neighbou
 cut into tiles of bounded size, and a tile hands on only which of its texts belong together.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -21,15 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townsift.llm.rows import KEY, MISSING_ID, computed, document_key, packed, stored, unpacked
+from townsift.llm.rows import KEY, MISSING_ID, computed, document_key, packed, pieces, stored, unpacked
 from townsift.llm.words import Words, bounds_of, distinct, fingerprints, odd_numbers, ranges
-from townsift.operators.components import connected_groups
+from townsift.operators.components import component_labels
 from townsift.operators.skew import salted_join, spread
 from townsift.sources.scratch import scratch_scope
 
 TILE_SHINGLES = 250_000
 
 _SHINGLES_AT_ONCE = 512
+_MAX_LEVELS = 256
+_HOLDERS_PER_PIECE = 32
+_MEMBER_BLOCK, _STRAY_BLOCK = ("level", "block"), ("stray_level", "stray_block")
 
 
 @dataclass(frozen=True)
@@ -121,25 +125,26 @@ def _groups(docs: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFram
     with scratch_scope(keep_last=True):
         nodes = stored(_distinct_texts(docs, likeness))
         members = stored(_neighbourhoods(nodes, likeness, tile_shingles))
-        wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.*")
+        wanted = members.select("node", "first.*").dropDuplicates(KEY)
         texts = stored(docs.select(*document_key(), "text").dropDuplicates(KEY).join(wanted, KEY).drop(*KEY))
 
         def linked(tiles: DataFrame, *tile: str) -> DataFrame:
-            tiles = spread(tiles.join(texts, "node"), *tile).groupBy(*tile)
+            tiles = spread(tiles.join(texts, "node"), "leader", *tile).groupBy("leader", *tile)
             return stored(tiles.applyInArrow(lambda rows: _link_tile(rows, likeness), "node bigint, link bigint"))
 
-        def grouped(links: DataFrame) -> DataFrame:
-            keyed = salted_join(links, nodes.select("node", "first"), "node")
-            return stored(connected_groups(keyed, "node", "link", least=F.col("first")))
-
-        links = linked(members.withColumns({"group": F.col("node"), "probe": F.lit(True)}), "leader", "block")
-        groups = grouped(links)
+        links = linked(_blocks_with_leader(members), "block")
+        labels = stored(component_labels(links))
         split = members.where(F.col("blocks") > 1)
         if not split.isEmpty():
-            more = linked(_tiles_across_blocks(split, groups, tile_shingles), "leader", "block", "stray_block")
-            groups = groups if more.isEmpty() else grouped(links.unionByName(more))
+            hopeful = stored(_with_levels(split, labels, texts, likeness))
+            more = linked(_tiles_for_strays(hopeful, tile_shingles), *_MEMBER_BLOCK, *_STRAY_BLOCK)
+            labels = labels if more.isEmpty() else stored(component_labels(links.unionByName(more)))
+
+        grouped = stored(nodes.drop("signature").join(labels, "node", "left"))
+        firsts = grouped.where(F.col("to").isNotNull()).groupBy("to").agg(F.min("first").alias("least"))
         first = F.coalesce("least", "first").alias("first")
-        return stored(nodes.join(groups, "node", "left").select("content", "n_shingles", first))
+        grouped = grouped.withColumn("to", F.coalesce("to", "node"))
+        return stored(salted_join(grouped, firsts, "to", "left").select("content", "n_shingles", first))
 
 
 def _distinct_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -180,38 +185,88 @@ def _neighbourhoods(nodes: DataFrame, likeness: Likeness, tile_shingles: int) ->
     prefix = stored(_prefix_postings(nodes, likeness))
     lists = prefix.groupBy("list").agg(F.max(F.struct("collisions", "node")).alias("top"), F.count("*").alias("n"))
     leaders = lists.where(F.col("n") > 1).select("list", F.col("top.node").alias("leader"))
-    loads = nodes.select("node", (F.col("n_shingles") + likeness.coordinates).alias("load"))
-    members = stored(salted_join(prefix, stored(leaders), "list").select("leader", "node").distinct().join(loads, "node"))
-    counted = salted_join(members, _block_counts(members, tile_shingles, "blocks"), "leader")
-    return counted.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    members = salted_join(prefix, stored(leaders), "list").select("leader", "node").distinct()
+    load = (F.col("n_shingles") + likeness.coordinates).alias("load")
+    members = stored(members.join(nodes.select("node", "first", "n_shingles", load), "node"))
+    return salted_join(members, stored(_block_counts(members, tile_shingles, "leader")), "leader")
+
+
+def _block_counts(members: DataFrame, tile_shingles: int, *keys: str) -> DataFrame:
+    return members.groupBy(*keys).agg(F.ceil(F.sum("load") / tile_shingles).alias("blocks"))
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), count)
+
 
+def _each_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
-def _block_counts(members: DataFrame, tile_shingles: int, name: str) -> DataFrame:
-    return stored(members.groupBy("leader").agg(F.ceil(F.sum("load") / tile_shingles).alias(name)))
 
+def _blocks_with_leader(members: DataFrame) -> DataFrame:
+    """One tile per block. The leader joins them all, which connects a family of any size in linear work."""
+    blocks = F.when(F.col("node") == F.col("leader"), _each_of("blocks")).otherwise(F.array(_one_of("blocks")))
+    roles = F.col("node").alias("group"), F.lit(True).alias("probe")
+    return members.select("leader", "node", *roles, F.explode(blocks).alias("block"))
 
-def _tiles_across_blocks(members: DataFrame, groups: DataFrame, tile_shingles: int) -> DataFrame:
-    """Tiles for the pairs that lie in different blocks of a neighbourhood and may still be unconnected.
 
-    Members of the neighbourhood's largest group need no comparison among themselves. Each of the others,
-    the strays, probes every block.
+def _with_levels(members: DataFrame, labels: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that may still be linked to another ``group``. A ``stray`` is outside its leader's group.
+
+    Let u be the ratio of a text's shingles that no other group has to the rest. Texts of two groups have
+    a similarity of at most 1 / (1 + u + u'), so they can be linked only if their ``level`` values, which
+    measure u, add up to at most ``levels``. That spares pages with nothing in common but their template.
+    """
+    members = members.join(labels, "node", "left").withColumn("group", F.coalesce("to", "node")).drop("to")
+    members = stored(members.withColumn("levels", F.least("blocks", F.lit(_MAX_LEVELS))))
+    counts = _exclusive_counts(members.dropDuplicates(["node"]).select("node", "group").join(texts, "node"), likeness)
+    exclusive, similarity = F.coalesce("exclusive", F.lit(0)), likeness.similarity * (1 - 1e-9)
+    share = F.try_divide(exclusive * similarity, (F.col("n_shingles") - exclusive) * (1 - similarity))
+    stray = F.col("group") != F.coalesce("to", "leader")
+    members = salted_join(members, labels.withColumnRenamed("node", "leader"), "leader", "left")
+    hopeful = members.join(counts, "node", "left").where(share <= 1)
+    return hopeful.withColumns({"level": F.floor(share * F.col("levels")), "stray": stray})
+
+
+def _exclusive_counts(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """For each node, a lower bound on the number of its shingles that only its own group has.
+
+    A shingle that several groups or many texts of one piece have is sent as one row, which counts as shared.
     """
-    members = members.join(groups.select("node", "group_id"), "node", "left")
-    members = stored(members.withColumn("group", F.coalesce("group_id", "node")))
-    sizes = members.groupBy("leader", "group").count()
-    largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
-    strays = stored(salted_join(members, largest, "leader").where(F.col("group") != F.col("largest")))
-    counts = _block_counts(strays, tile_shingles, "stray_blocks")
-
-    def side(rows: DataFrame, block: Column, stray_block: Column, probe: bool) -> DataFrame:
-        places = block.alias("block"), stray_block.alias("stray_block"), F.lit(probe).alias("probe")
-        return salted_join(rows, counts, "leader").select("leader", "node", "group", *places)
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    probes = side(strays, each_of("blocks"), F.pmod(F.xxhash64("node"), "stray_blocks"), True)
-    return probes.unionByName(side(members, F.col("block"), each_of("stray_blocks"), False))
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+            sets = likeness.shingle_sets(rows["text"])
+            owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+            nodes, groups = (rows[name].to_numpy()[owners] for name in ("node", "group"))
+            shingles = np.concatenate(sets).view(np.int64)
+            firsts = pc.index_in(shingles, pa.array(shingles)).to_numpy()
+            shared = (np.bincount(firsts, groups != groups[firsts]) > 0) | (np.bincount(firsts) > _HOLDERS_PER_PIECE)
+            held = pa.record_batch({"shingle": shingles, "node": nodes, "group": groups, "shared": shared[firsts]})
+            yield held.filter(~shared[firsts] | (firsts == np.arange(len(firsts))))
+
+    alike = Window.partitionBy("shingle")
+    exclusive = (F.min("group").over(alike) == F.max("group").over(alike)) & ~F.max("shared").over(alike)
+    held = texts.sortWithinPartitions("node")
+    held = held.mapInArrow(holders, "shingle bigint, node bigint, group bigint, shared boolean")
+    return held.withColumn("exclusive", exclusive).groupBy("node").agg(F.count_if("exclusive").alias("exclusive"))
+
+
+def _tiles_for_strays(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """A tile for each block of strays and each block of members whose levels allow a link."""
+    strays = members.where("stray").withColumnRenamed("level", "stray_level")
+    stray_counts = _block_counts(strays, tile_shingles, "leader", "stray_level", "levels")
+    counts = _block_counts(members, tile_shingles, "leader", "level")
+    grids = counts.join(stray_counts.withColumnRenamed("blocks", "stray_blocks"), "leader")
+    grids = stored(grids.where(F.col("level") + F.col("stray_level") <= F.col("levels")))
+
+    def side(rows: DataFrame, own: tuple[str, str], other_block: str, probe: bool) -> DataFrame:
+        level, block = own
+        placed = salted_join(rows.select("leader", level, "node", "group"), grids, ["leader", level])
+        placed = placed.withColumns({block: _one_of(f"{block}s"), "probe": F.lit(probe)})
+        return placed.withColumn(other_block, F.explode(_each_of(f"{other_block}s")))
+
+    return side(strays, _STRAY_BLOCK, "block", True).unionByName(side(members, _MEMBER_BLOCK, "stray_block", False))
 
 
 def _link_tile(rows: pa.Table, likeness: Likeness) -> pa.Table:
