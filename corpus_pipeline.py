@@ -69,9 +69,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    with scratch_scope(keep_last=True):
-        for _, stage in STAGES:
-            with scratch_scope(keep_last=True):
-                docs = stored(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(count: int) -> DataFrame:
+        """The result of so many stages. Once it is written, what it was made from is removed."""
+        if not count:
+            return corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        with scratch_scope(keep_last=True):
+            return stored(stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
