@@ -29,7 +29,7 @@ from townsift.llm.encoders import Encoder
 from townsift.llm.rows import KEY, document_key, pieces, shared, slices
 from townsift.llm.words import bounds_of
 from townsift.operators.skew import spread
-from townsift.sources.scratch import hadoop_path
+from townsift.sources.scratch import task_uri
 
 DOCUMENTS_PER_FILE = 250_000
 
@@ -53,7 +53,7 @@ def write_token_files(
     if not 0 <= end_id < 2**31:
         raise ValueError("end_id must be a token id")
     spark = docs.sparkSession
-    folder, everywhere = _full_uri(spark, path), shared(spark, encoder)
+    folder, everywhere = task_uri(spark, path), shared(spark, encoder)
     width = 2 if max(encoder.size - 1, end_id) < 2**16 else 4
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +87,7 @@ def read_token_files(
     ``start`` counts the tokens of all documents before. With ``as_bytes``, the ids come as little-endian
     unsigned 32-bit integers in one binary value. A damaged frame fails the job if it is asked for.
     """
-    folder = _full_uri(spark, path)
+    folder = task_uri(spark, path)
     wanted = None if doc_ids is None else pa.array(sorted(doc_ids), pa.int64())
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +184,3 @@ def _skippable(magic: int, content: bytes) -> bytes:
 
 def _checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
-
-
-def _full_uri(spark: SparkSession, path: str) -> str:
-    """The path with the scheme of the file system that Spark would use for it."""
-    file_system, handle = hadoop_path(spark, path)
-    return file_system.makeQualified(handle).toUri().toASCIIString()
