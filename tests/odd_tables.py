@@ -75,6 +75,7 @@ class OddTables:
             "detail_pages": self._with_copies(self._detail_pages()),
             "job_labels": [(str(job), pick(["care", "trade"])) for job in [*range(1000, 1016), 5]],
             "pages": [(n, None, self._result_html()) for n in range(20)],
+            "advert_pages": self._with_copies([self._advert(n) for n in range(40)]),
         }
 
     def _with_copies(self, rows: list[tuple]) -> list[tuple]:
@@ -189,6 +190,11 @@ class OddTables:
         htmls = (page(*map(card, range(1000, 1000 + jobs))) for jobs in (4, 5, 5, 6, 9))
         return [(number, number, 0, 0, at(), at(), html) for number, html in enumerate(htmls, 200)]
 
+    def _advert(self, advert_id: int) -> tuple:
+        pay = self._pick(["£30,000 a year", "£12.50-£14/HOUR", "€40k per year", "$1 or £1 a day", "good", ""])
+        html = f'<h2>{self._pick(["Senior ", ""])}Cook</h2><span class="pay">{pay}</span><p>Permanent'
+        return advert_id, self._pick(JOBS[1:20]), self._moment(), self._pick([None, "", *[html] * 6])
+
     def _detail_pages(self) -> list[tuple]:
         items = ["<li>Tidy</li>", "<li> TIDY\n</li>", "<li></li>", "<li>Knows <b>C#</b></li>", "<li>3+ years"]
         keys = sorted({(self._pick(JOBS[1:20]), self._moment()) for _ in range(40)})

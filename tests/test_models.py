@@ -160,6 +160,6 @@ def test_detail_pages_become_typed_rows(spark):
     pages += [("2", at(), "<p>This posting has been withdrawn.</p>")] * 2
     analyst = ("Senior R&D Analyst (part time)", "Acme", "A fixed-term post.\nNo leading.", "senior", 3)
     lists = (["part_time", "fixed_term"], ["SQL"], ["3+ years in a similar post", "Knows SQL"])
-    withdrawn = ("2", at(), True, None, None, "This posting has been withdrawn.", None, None, [], [], [])
-    expected = [("1", at(days=1), False, *analyst, *lists), withdrawn]
+    withdrawn = ("2", at(), True, None, None, "This posting has been withdrawn.", None, None, [], [], [], None, None)
+    expected = [("1", at(days=1), False, *analyst, *lists, "fixed_term", None), withdrawn]
     assert_rows(detail_fields(table(spark, "detail_pages", pages)), expected)

@@ -87,7 +87,13 @@ EXPECTED = {
         ("no_comma", 1, -4),
         ("no_match", 1, 100),
     ],
-    "city_list_audit": [("YORK", 2, 3, 3), ("ELY", 1, 1, 0), ("PERTH", 1, 1, 1), ("BANGOR", 1, 1, 1), ("HULL", 1, 0, 0)],
+    "city_list_audit": [
+        ("YORK", 2, 3, 3),
+        ("ELY", 1, 1, 0),
+        ("PERTH", 1, 1, 1),
+        ("BANGOR", 1, 1, 1),
+        ("HULL", 1, 0, 0),
+    ],
     "retag_after_city_update": [("PERTH", "WICK", 1, 50), ("OTHER", "WICK", 1, 100)],
     "crawl_completeness": [(1, 1, 25, 3, 2, 2), (1, 2, None, None, None, 1), (2, 3, 10, 1, 1, 1), (3, 4, 0, 0, 0, 1)],
     "crawl_run_changes": [

@@ -39,8 +39,13 @@ def search_jobs(pages: DataFrame) -> DataFrame:
 
 def latest_postings(pages: DataFrame, *fields: str) -> DataFrame:
     """Each job's ``first_seen`` and the latest known value of the named fields."""
+    return latest_of(sightings(pages, *fields, once=False), *fields)
+
+
+def latest_of(cards: DataFrame, *fields: str) -> DataFrame:
+    """The same from sightings that have been read already."""
     latest = (F.max(_dated(name))["value"].alias(name) for name in fields)
-    return sightings(pages, *fields, once=False).groupBy("job_id").agg(F.min("fetched_at").alias("first_seen"), *latest)
+    return cards.groupBy("job_id").agg(F.min("fetched_at").alias("first_seen"), *latest)
 
 
 class PostingCatalog:
@@ -101,9 +106,14 @@ def posting_work_modes(pages: DataFrame, searches: DataFrame) -> DataFrame:
 
 def repost_families(pages: DataFrame) -> DataFrame:
     """Group the job ids that have ever shown the same title, company and location, directly or over others."""
+    return families_of(sightings(pages, *DESCRIPTION, once=False))
+
+
+def families_of(cards: DataFrame) -> DataFrame:
+    """The same from sightings that have been read already."""
     described = F.array(*(F.lower(name) for name in DESCRIPTION))
     vacancy = F.when(F.forall(described, lambda text: text != ""), F.to_json(described))
-    cards = sightings(pages, *DESCRIPTION, once=False).withColumn("vacancy", vacancy)
+    cards = cards.withColumn("vacancy", vacancy)
     families = connected_groups(cards, "job_id", "vacancy", family_first_seen=F.col("fetched_at"))
     return families.withColumnsRenamed({"group_id": "family_id", "group_size": "family_size"})
 

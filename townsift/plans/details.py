@@ -21,10 +21,12 @@ PAGE_PARTS = {
     "employer": Selection("h4", _TEXT, first=1),
     "paragraphs": Selection("p", _TEXT),
     "requirements": Selection("li", _TEXT),
+    "navigation": Selection("li", _TEXT, container="ul.nav"),
+    "pay": Selection("span.pay", _TEXT, first=1),
     "skills": Selection("li", {"text": Field("b")}),
 }
 
-# How postings word their level and their terms. The first level that a title names is taken.
+# How postings word their level and their terms, with a space for any hyphen. The first level that a title names is taken.
 SENIORITY_WORDS = {
     "trainee": "trainee|apprentice|intern|graduate",
     "junior": "junior|jr",
@@ -33,16 +35,18 @@ SENIORITY_WORDS = {
     "senior": "senior|sr",
 }
 CONTRACT_WORDS = {
-    "part_time": "part[- ]time",
-    "full_time": "full[- ]time",
-    "fixed_term": "fixed[- ]term|temporary",
+    "part_time": "part time",
+    "full_time": "full time",
+    "fixed_term": "fixed term|temporary",
     "permanent": "permanent",
-    "night_shift": "night[- ]shifts?",
+    "night_shift": "night shifts?",
     "remote": "remote",
     "hybrid": "hybrid",
 }
+CONTRACT_TYPES = "permanent|fixed term|temporary|freelance|internship"
+_DENIAL = r"\bnot (?:an? )?(?:(?:part|full|fixed|night) )?\w+"
 _WITHDRAWN_WORDS = "has been withdrawn|no longer available|no longer accepting"
-_YEARS = r"(?i)\b([0-9]{1,2})(?:\s*-\s*[0-9]{1,2})?\s*\+?\s*years?\b"
+_YEARS = r"\b([0-9]{1,2})(?: (?:to )?[0-9]{1,2})? ?\+? ?years?['’]? (?:in|(?:of )?(?:experience|practice|work))\b"
 
 
 def fetch_details(cards: DataFrame, detail_base: str, site: Site, store: KeyedTable) -> DataFrame:
@@ -88,13 +92,25 @@ def latest_parts(detail_pages: DataFrame, *parts: str) -> DataFrame:
 
 
 def detail_fields(detail_pages: DataFrame) -> DataFrame:
-    """A typed row for each job's most recent page: its text, level, experience and contract terms."""
+    """A typed row for each job's most recent page: its text, level, experience, contract and pay wording.
+
+    Navigation and denied terms, as in "not a part-time post", are ignored. The level is that of the title,
+    or else one that the text calls a level. Of several contract types, the first that is named counts.
+    """
     title, description = F.get("title", 0), F.nullif(F.array_join("paragraphs", "\n"), F.lit(""))
-    everything = F.concat_ws("\n", "title", "paragraphs", "requirements")
+    parts = latest_parts(detail_pages, *PAGE_PARTS)
+    parts = parts.withColumn("requirements", F.filter("requirements", lambda own: ~F.array_contains("navigation", own)))
+    stated = F.regexp_replace(_plain(F.concat_ws(". ", "title", "paragraphs", "requirements")), _DENIAL, "")
+    everything = F.col("everything")
     years = F.regexp_extract_all(everything, F.lit(_YEARS), 1).cast("array<int>")
-    levels = (F.when(_mentions(title, words), level) for level, words in SENIORITY_WORDS.items())
+    levels = [
+        F.when(_mentions(text, f"(?:{words}){ending}"), level)
+        for text, ending in ((_plain(title), ""), (everything, " level"))
+        for level, words in SENIORITY_WORDS.items()
+    ]
+    contract_type = F.regexp_substr(everything, F.lit(rf"\b(?:{CONTRACT_TYPES})\b"))
     terms = (F.when(_mentions(everything, words), term) for term, words in CONTRACT_WORDS.items())
-    return latest_parts(detail_pages, *PAGE_PARTS).select(
+    return parts.withColumn("everything", stated).select(
         "job_id",
         "fetched_at",
         _mentions(everything, _WITHDRAWN_WORDS).alias("withdrawn"),
@@ -106,6 +122,8 @@ def detail_fields(detail_pages: DataFrame) -> DataFrame:
         F.array_compact(F.array(*terms)).alias("contract_terms"),
         F.array_distinct("skills").alias("skills"),
         "requirements",
+        F.translate(contract_type, " ", "_").alias("contract_type"),
+        F.get("pay", 0).alias("pay"),
     )
 
 
@@ -119,7 +137,14 @@ def requirements_by_category(detail_pages: DataFrame, labels: DataFrame, count:
 
 
 def _latest(pages: DataFrame) -> DataFrame:
-    return pages.groupBy("job_id").agg(F.max_by(F.struct("*"), "fetched_at").alias("page")).select("page.*")
+    """Of two pages from the same moment, the one with the greater ``advert_id`` counts."""
+    order = F.struct(*(name for name in ("fetched_at", "advert_id") if name in pages.columns))
+    return pages.groupBy("job_id").agg(F.max_by(F.struct("*"), order).alias("page")).select("page.*")
+
+
+def _plain(text: Column) -> Column:
+    """Lower case, with one space for each run of white space and dashes."""
+    return F.regexp_replace(F.lower(text), r"[\s\p{Z}\p{Pd}]+", " ")
 
 
 def _mentions(text: Column, words: str) -> Column:

@@ -1,6 +1,6 @@
 """The job market as the crawls saw it: employers, places, wanted skills, and searches worth keeping."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from townsift.functions.text import default_label, greatest_match, upper_text, words
@@ -39,12 +39,22 @@ def title_word_demand(pages: DataFrame) -> DataFrame:
     return demand.select("week", "word", "jobs", (F.col("jobs") / F.col("total")).alias("share"))
 
 
+def place_of(location: Column) -> Column:
+    """A location up to its first comma, trimmed and in capitals."""
+    return F.trim(upper_text(F.substring_index(location, ",", 1)))
+
+
+def with_city(jobs: DataFrame, cities: Dictionary) -> DataFrame:
+    """Add the listed ``city`` that is the place of each job's ``location``, or OTHER."""
+    place = place_of(F.col("location"))
+    jobs = cities.with_members(jobs, F.when(place != "", F.array(place)).otherwise(F.array()), "city")
+    return jobs.withColumn("city", default_label(greatest_match(F.col("city"))))
+
+
 def hiring_and_spend_by_city(pages: DataFrame, raw_addresses: DataFrame, cities: Dictionary) -> DataFrame:
     """Company spend and advertised jobs side by side for each city. Unlisted places are OTHER."""
-    place = F.trim(upper_text(F.substring_index("location", ",", 1)))
-    named = F.when(place != "", F.array(place)).otherwise(F.array())
-    jobs = cities.with_members(latest_postings(pages, "company", "location"), named, "listed")
-    hiring = jobs.groupBy(default_label(greatest_match(F.col("listed"))).alias("city")).agg(
+    jobs = with_city(latest_postings(pages, "company", "location"), cities)
+    hiring = jobs.groupBy("city").agg(
         F.count("*").alias("jobs"), F.count_distinct("company").alias("employers")
     )
     spend = spend_by_city(stage_addresses(raw_addresses, cities))

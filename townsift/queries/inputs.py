@@ -35,6 +35,12 @@ def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_pages")
 
 
+def job_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored detail pages of both layouts."""
+    plain, full = (read_table(spark, data_dir, name) for name in ("detail_pages", "advert_pages"))
+    return plain.unionByName(full, allowMissingColumns=True)
+
+
 def recorded_site(spark: SparkSession, data_dir: str) -> RecordedSite:
     """The remote hosts, as they answered on the recorded day."""
     return RecordedSite(read_table(spark, data_dir, "responses"))

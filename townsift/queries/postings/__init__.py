@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from townsift.operators import extract
-from townsift.plans import catalog, crawl_health, details, market
+from townsift.plans import catalog, crawl_health, details, market, stored_search, vacancies
 from townsift.queries import inputs
 from townsift.sources.scratch import new_folder
 from townsift.sources.tables import read_table
@@ -94,7 +94,7 @@ def repost_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The description, level, experience and contract terms on each job's latest detail page."""
-    return details.detail_fields(read_table(spark, data_dir, "detail_pages"))
+    return details.detail_fields(inputs.job_pages(spark, data_dir))
 
 
 def requirements_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +139,26 @@ def covering_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of searches that return largely the same jobs."""
     return market.similar_searches(inputs.search_pages(spark, data_dir))
+
+
+def search_stored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best stored jobs for every valid search."""
+    searches = read_table(spark, data_dir, "searches")
+    return stored_search.search_stored_postings(searches, inputs.search_pages(spark, data_dir))
+
+
+def posting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the jobs of each category stay advertised."""
+    return vacancies.posting_survival(inputs.search_pages(spark, data_dir), read_table(spark, data_dir, "job_labels"))
+
+
+def advertised_pay_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quartiles of yearly pay by category, seniority and currency."""
+    return vacancies.pay_benchmarks(inputs.job_pages(spark, data_dir), read_table(spark, data_dir, "job_labels"))
+
+
+def build_hiring_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From stored pages to a stored and tested mart of new vacancies by week, employer, city and contract type."""
+    pages = inputs.search_pages(spark, data_dir), inputs.job_pages(spark, data_dir)
+    mart, _ = vacancies.build_hiring_mart(*pages, inputs.cities(spark, data_dir), inputs.new_namespace(spark, data_dir))
+    return mart

@@ -30,6 +30,7 @@ SCHEMAS = {
         " stored_at timestamp, html string"
     ),
     "detail_pages": "job_id string, fetched_at timestamp, html string",
+    "advert_pages": "advert_id bigint, job_id string, fetched_at timestamp, html string",
     "job_labels": "job_id string, category string",
     "pages": "page_id bigint, url string, html string",
 }
