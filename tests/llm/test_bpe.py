@@ -41,8 +41,9 @@ def encoders():
 @settings(deadline=None, max_examples=200)
 @given(st.lists(TEXTS, min_size=1, max_size=5))
 def test_any_batch_of_texts_gets_the_ids_of_the_library(texts):
+    batch = pa.array(["before", *texts], pa.string())[1:]
     for name, encoder in encoders():
-        assert encoder.encode(pa.array(["before", *texts], pa.string())[1:]).to_pylist() == [ids_of(t, name) for t in texts]
+        assert encoder.encode(batch).to_pylist() == [ids_of(text, name) for text in texts]
 
 
 def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():

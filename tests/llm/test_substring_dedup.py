@@ -27,7 +27,8 @@ def test_every_alignment_of_a_repeat_is_found_and_nothing_shorter(spark, as_if_l
     for first in range(cover.period):
         for second in range(cover.period):
             passage = prose(f"{first} {second}", window - ((first + second) % 5 == 0))
-            texts += [prose(chance.random(), lead) + passage + prose(chance.random(), lead % 2) for lead in (first, second)]
+            for lead in (first, second):
+                texts.append(prose(chance.random(), lead) + passage + prose(chance.random(), lead % 2))
     common = prose("common", 60)
     texts += [common[chance.randrange(30) : chance.randrange(30, 61)] + prose(n, 3) for n in range(60)]
     texts += [chance.choices("ab", weights=[9, 1], k=80) for _ in range(10)] + [["same"] * 100, common * 3]

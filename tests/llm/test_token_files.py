@@ -23,7 +23,7 @@ def encoder():
 
 
 @pytest.mark.parametrize(("end_id", "stored_as"), [(1, "<u2"), (70_000, "<u4")])
-def test_odd_rows_come_back_in_order_and_any_decoder_reads_them(spark, as_if_large, encoder, tmp_path, end_id, stored_as):
+def test_odd_rows_come_back_in_order_from_any_decoder(spark, as_if_large, encoder, tmp_path, end_id, stored_as):
     rows, folder = [*odd_rows(), *((n, text_of(n, n)) for n in range(60)), *[(7, "again")] * 30], tmp_path / "to kens"
     write_token_files(corpus(spark, rows), encoder, end_id, str(folder), documents_per_file=5)
     found = read_token_files(spark, str(folder)).toArrow().sort_by("start")

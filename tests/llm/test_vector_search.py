@@ -13,7 +13,8 @@ from townsift.sources.tables import local_table
 
 
 def vectors_of(spark, rows, number="bigint"):
-    return local_table(spark, [(*row, "extra") for row in rows], f"vec_id bigint, embedding array<{number}>, score string")
+    schema = f"vec_id bigint, embedding array<{number}>, score string"
+    return local_table(spark, [(*row, "extra") for row in rows], schema)
 
 
 def brute_force(rows, queries, k):
