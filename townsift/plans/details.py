@@ -26,7 +26,8 @@ PAGE_PARTS = {
     "skills": Selection("li", {"text": Field("b")}),
 }
 
-# How postings word their level and their terms, with a space for any hyphen. The first level that a title names is taken.
+# How postings word their level and their terms, with a space for any hyphen.
+# The first level that a title names is taken.
 SENIORITY_WORDS = {
     "trainee": "trainee|apprentice|intern|graduate",
     "junior": "junior|jr",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list] = ContextVar("made_in_scope")
+_local_folder: str | None = None
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -24,10 +25,22 @@ def task_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(handle).toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
 
+def set_local_folder(path: str | None) -> None:
+    """Name the folder for single-machine sessions that have no checkpoint folder. A cluster never uses it."""
+    global _local_folder
+    _local_folder = path
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints, or else one in its warehouse, which is shared too."""
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/townsift-scratch").rstrip("/")
+    """The folder that the session names for checkpoints. Only a local session may go without one.
+
+    It then uses the folder given to :func:`set_local_folder`, or else one in its warehouse.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return (folder or _local_folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/townsift-scratch").rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
