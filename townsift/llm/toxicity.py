@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townsift.llm.attention_gru import Adam, Pass, Weights, initial_weights, sigmoid
-from townsift.llm.rows import computed, shared, stored
+from townsift.llm.rows import computed, pieces, shared, stored
 from townsift.llm.words import Words, bounds_of, distinct, ranges
 from townsift.operators.skew import salted_join
 from townsift.sources.scratch import scratch_scope
@@ -31,7 +31,7 @@ STEPS = 120
 _TEXTS_PER_LABEL, _WINDOWS_PER_TEXT = 16, 2
 _LEARNING_RATE, _WORD_DROPOUT = 0.05, 0.3
 _LEAST_EVIDENCE = 12
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE, _VOCABULARY_BYTES = 256, 256 * 1024
 
 
 def with_toxicity(docs: DataFrame, model: "ToxicityModel") -> DataFrame:
@@ -86,7 +86,8 @@ class ToxicityModel:
     @classmethod
     def train(cls, texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> Self:
         """Learn from labelled texts. The same texts in the same order give the same model."""
-        rng, words = np.random.default_rng(0), Words.normalized(texts)
+        rng = np.random.default_rng(0)
+        words = Words.joined([Words.normalized(texts[piece]) for piece in [*pieces(texts)] or [slice(0)]])
         examples = [np.flatnonzero((toxic == label) & (words.counts > 0)) for label in (False, True)]
         if not all(map(len, examples)):
             return cls(pa.array([]), pa.array([]), {})
@@ -113,11 +114,9 @@ class ToxicityModel:
         known, word_leaning = _telling(counts, toxic_share)
         grams, gram_leaning = [], []
         for length in GRAM_BYTES:
-            codes, owners = _character_grams(words.vocabulary, length)
-            kinds = pa.array(codes).dictionary_encode()
-            totals = np.array([np.bincount(kinds.indices, row[owners], len(kinds.dictionary)) for row in counts])
+            kinds, totals = _gram_counts(words.vocabulary, counts, length)
             telling, leaning = _telling(totals, toxic_share)
-            grams.append(kinds.dictionary.take(telling))
+            grams.append(pa.array(kinds[telling]))
             gram_leaning.append(leaning / 4)
 
         def embeddings(leaning: np.ndarray) -> np.ndarray:
@@ -152,6 +151,18 @@ def _telling(counts: np.ndarray, toxic_share: float) -> tuple[np.ndarray, np.nda
     return best, np.log((counts[1, best] / toxic_share + 4) / (counts[0, best] / (1 - toxic_share) + 4))
 
 
+def _gram_counts(vocabulary: pa.Array, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of the words of toxic texts, and for each the summed counts of the words that have it."""
+    kinds = distinct(_character_grams(vocabulary.filter(counts[1] > 0), length)[0])
+    totals = np.zeros((2, len(kinds)))
+    for piece in pieces(vocabulary, _VOCABULARY_BYTES):
+        codes, owners = _character_grams(vocabulary[piece], length)
+        places = np.searchsorted(kinds, codes)
+        held = np.append(kinds, np.uint64(0))[places] == codes
+        totals += [np.bincount(places[held], row[piece][owners[held]], len(kinds)) for row in counts]
+    return kinds, totals
+
+
 def _character_grams(vocabulary: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Every run of so many bytes, as a number, of each word with a space at both ends, and that word's index."""
     sizes = pc.binary_length(vocabulary).to_numpy()

@@ -1,5 +1,6 @@
 """The words of a batch of texts as flat arrays, and hashes of runs of them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import repeat
 from typing import Self
@@ -40,6 +41,14 @@ class Words:
         plain = pc.replace_substring_regex(folded, r"[^\pL\pN\pM ]+", " ")
         return cls.split(pc.replace_substring_regex(plain, _UNSPACED, r" \0 "))
 
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        """The texts of one or more batches in order, with one vocabulary."""
+        coded = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+        firsts = bounds_of([len(part.vocabulary) for part in parts])
+        ids = np.concatenate([coded.indices.to_numpy()[first:][part.ids] for first, part in zip(firsts, parts)])
+        return cls(coded.dictionary, ids, bounds_of(np.concatenate([part.counts for part in parts])))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words of each text."""
