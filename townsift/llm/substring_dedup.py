@@ -58,16 +58,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, cover: DifferenceCover = D
     texts = docs.select(*document_key(), "text")
     with scratch_scope(keep_last=True):
         anchors = stored(_shared_anchors(texts, window, cover))
-        repeats = stored(_repeated_windows(salted_join(texts, anchors, KEY, deal_by=KEY), window, cover))
+        repeats = _repeated_windows(salted_join(texts, anchors, KEY, deal_by=KEY), window, cover)
+        findings = stored(repeats.join(_later_copies(docs), KEY, "full"))
 
-    def cut(texts: pa.Array, starts: pa.Array) -> pa.Array:
-        texts, starts = (array.to_numpy(zero_copy_only=False) for array in (texts.cast(pa.binary()), starts))
-        return pa.array([_cut(text, own, window) for text, own in zip(texts, starts)], _CUT)
+    def cut(texts: pa.Array, *found: pa.Array) -> pa.Array:
+        columns = (array.to_numpy(zero_copy_only=False) for array in (texts.cast(pa.binary()), *found))
+        return pa.array([_cut(*document, window) for document in zip(*columns)], _CUT)
 
     data_type = "text binary, n_words bigint, spans array<struct<start: bigint, end: bigint>>"
-    rows = with_findings(docs, repeats).select("row", computed(cut, data_type, "row.text", "starts").alias("cut"))
+    result = computed(cut, data_type, "row.text", "starts", "is_copy")
     return unpacked(
-        rows,
+        with_findings(docs, findings).select("row", result.alias("cut")),
         text=F.col("cut.text").cast("string"),
         n_words=F.col("cut.n_words"),
         n_removed=F.aggregate("cut.spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
@@ -75,22 +76,34 @@ def remove_repeats(docs: DataFrame, window: int = 20, cover: DifferenceCover = D
     )
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """The documents whose whole text has occurred before. They lose every window and need no search."""
+    keyed = stored(docs.select(*document_key(), F.unhex(F.sha2("text", 256)).alias("content")))
+    firsts = keyed.groupBy("content").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("rows"))
+    copied = salted_join(keyed, firsts.where(F.col("rows") > 1), "content")
+    return copied.where(F.struct(*KEY) != F.col("first")).select(*KEY, F.lit(True).alias("is_copy")).distinct()
+
+
 def _shared_anchors(texts: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
-    """Per document, the ``starts`` of its anchors that occur more than once in the corpus."""
+    """Per document, the ``starts`` of its anchors that also occur elsewhere than in copies of its text."""
     length = window - cover.period + 1
 
     def hash_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words in _documents(batches):
             places = words.starts(length)
             places = places[cover.holds(places - words.bounds[words.owners(places)])]
+            owners = words.owners(places)
+            origins = batch["digest"].to_numpy()[owners] ^ (places - words.bounds[owners])
             anchors = fingerprints(words.hashes(), places, length)
             firsts = _first_equals(anchors)
-            seen_twice = np.bincount(firsts, minlength=len(firsts))[firsts] > 1
+            seen_twice = np.bincount(firsts, origins != origins[firsts])[firsts] > 0
             yield _occurrences(batch, words, places, seen_twice, anchor=_thinned(anchors, firsts, batch))
 
     schema = "id bigint, digest bigint, known boolean, start bigint, anchor bigint"
     anchors = texts.sortWithinPartitions(*KEY).mapInArrow(hash_anchors, schema)
-    return _starts_found(anchors.withColumn("found", F.count("*").over(Window.partitionBy("anchor")) > 1))
+    origin, alike = F.col("origin"), Window.partitionBy("anchor")
+    anchors = anchors.repartition("anchor").withColumn("origin", F.col("digest").bitwiseXOR(F.col("start")))
+    return _starts_found(anchors.withColumn("found", F.min(origin).over(alike) != F.max(origin).over(alike)))
 
 
 def _repeated_windows(anchored: DataFrame, window: int, cover: DifferenceCover) -> DataFrame:
@@ -149,9 +162,11 @@ def _occurrences(
     return pa.record_batch(where | {name: values.view(np.int64) for name, values in hashes.items()})
 
 
-def _cut(text: bytes | None, starts: np.ndarray | None, window: int) -> tuple:
+def _cut(text: bytes | None, starts: np.ndarray | None, is_copy: bool | None, window: int) -> tuple:
     """The text without the windows at these sorted starts, its number of words, and the spans that went."""
-    if starts is None:
+    if is_copy:
+        starts = np.arange(len(text.split()) - window + 1)
+    if starts is None or not len(starts):
         return text, len((text or b"").split()), []
     codes = np.frombuffer(b" " + text, np.uint8)
     space = (codes == 32) | ((codes >= 9) & (codes <= 13))
