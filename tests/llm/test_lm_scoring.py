@@ -52,6 +52,14 @@ def test_odd_rows_in_many_blocks(spark, as_if_large, order):
         assert own == pytest.approx(expected)
 
 
+def test_a_target_may_be_named_by_ids(spark):
+    rows = [(n, text_of(n, 30)) for n in range(12)] + [(None, "no id")]
+    ids = corpus(spark, [*rows[:4], *rows[:2], (None, ""), (99, "")]).select("doc_id")
+    found = cross_entropy_difference(corpus(spark, rows), ids, byte_bpe()).collect()
+    expected = brute_force(rows, [text for _, text in rows[:4]], 2)
+    assert in_order(found) == list(map(pytest.approx, in_order(expected)))
+
+
 def test_empty_tables(spark):
     some, none = corpus(spark, [(1, "a b c"), (2, None)]), corpus(spark, [])
     assert_rows(cross_entropy_difference(none, some, byte_bpe()), [])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from townsift.llm.encoders import Encoder
 from townsift.llm.rows import pieces, shared, stored
 from townsift.llm.words import bounds_of
+from townsift.operators.narrowing import narrowed
 from townsift.operators.skew import salted_join, spread
 from townsift.sources.scratch import scratch_scope
 
@@ -43,17 +44,18 @@ def cross_entropy_difference(
 
     Losses are bits per token under a model of the texts of ``target`` and one of all ``docs``. The score
     is the first minus the second, so lower is more like the target. The shared vocabulary is the encoder's
-    tokens that the target has at least ``min_count`` times, and one symbol for all others.
+    tokens that the target has at least ``min_count`` times, and one symbol for all others. A ``target``
+    without a ``text`` column names documents of ``docs`` by their ``doc_id``.
 
     A null or empty text has no tokens, and null for its losses and score. Null ids are kept, and repeated
     rows count each time. Other columns are ignored. With an empty target all scores are 0.
     """
     with scratch_scope(keep_last=True):
+        corpus = stored(_encoded(docs, encoder, block_tokens))
         with scratch_scope(keep_last=True):
-            wanted = stored(_encoded(target.select(F.lit(0).alias("doc_id"), "text"), encoder, block_tokens))
+            wanted = stored(_encoded_target(target, corpus, encoder, block_tokens))
             vocabulary = _shared_vocabulary(wanted, encoder.size, order, min_count)
             target_grams = stored(_block_counts(wanted, vocabulary).groupBy("gram").agg(F.sum("n").alias("n")))
-        corpus = stored(_encoded(docs, encoder, block_tokens))
         corpus_grams = stored(_block_counts(corpus, vocabulary))
         counts = target_grams.select("gram", "n", F.lit(0)).union(corpus_grams.select("gram", F.lit(0), "n"))
         model = stored(_probabilities(counts.toDF("gram", *MODELS), vocabulary.size, order))
@@ -122,6 +124,14 @@ def _encoded(docs: DataFrame, encoder: Encoder, block_tokens: int) -> DataFrame:
     return rows.mapInArrow(encode, "block bigint, doc_id bigint, n_tokens bigint, tokens binary")
 
 
+def _encoded_target(target: DataFrame, corpus: DataFrame, encoder: Encoder, block_tokens: int) -> DataFrame:
+    """A target that is part of the corpus is picked from its tokens, so no text is shuffled or encoded twice."""
+    if "text" in target.columns:
+        return _encoded(target.select(F.lit(0).alias("doc_id"), "text"), encoder, block_tokens)
+    ids = target.select(F.col("doc_id").cast("long")).distinct()
+    return salted_join(narrowed(corpus, ids, "doc_id"), ids, "doc_id", "left_semi").sortWithinPartitions("block")
+
+
 def _block_counts(encoded: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
     """How often each block has each n-gram. A block that is read in two batches has two such rows."""
 

@@ -20,7 +20,6 @@ from townsift.llm.substring_dedup import remove_repeats
 from townsift.llm.token_files import read_token_files, write_token_files
 from townsift.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from townsift.llm.vector_search import approximation_file, is_usable, top_k
-from townsift.operators.skew import salted_join
 from townsift.sources.scratch import new_folder
 from townsift.sources.tables import table_path
 
@@ -133,6 +132,5 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_loss_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's loss under a model of the documents labelled as good, minus that under a model of all."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    good = corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
-    return cross_entropy_difference(docs, salted_join(docs, good, "doc_id", "left_semi"), byte_bpe())
+    good = corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    return cross_entropy_difference(corpus_table(spark, data_dir, "documents"), good, byte_bpe())
