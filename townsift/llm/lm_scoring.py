@@ -129,7 +129,9 @@ def _encoded_target(target: DataFrame, corpus: DataFrame, encoder: Encoder, bloc
     if "text" in target.columns:
         return _encoded(target.select(F.lit(0).alias("doc_id"), "text"), encoder, block_tokens)
     ids = target.select(F.col("doc_id").cast("long")).distinct()
-    return salted_join(narrowed(corpus, ids, "doc_id"), ids, "doc_id", "left_semi").sortWithinPartitions("block")
+    chosen = salted_join(narrowed(corpus, ids, "doc_id"), ids, "doc_id", "left_semi")
+    # The join may scatter a block's rows, and counting its fragments apart would repeat most n-grams.
+    return spread(chosen, "block").sortWithinPartitions("block")
 
 
 def _block_counts(encoded: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
