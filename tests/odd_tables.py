@@ -76,6 +76,7 @@ class OddTables:
             "job_labels": [(str(job), pick(["care", "trade"])) for job in [*range(1000, 1016), 5]],
             "pages": [(n, None, self._result_html()) for n in range(20)],
             "advert_pages": self._with_copies([self._advert(n) for n in range(40)]),
+            "feed_cards": self._with_copies([self._feed_card(n) for n in range(60)]),
         }
 
     def _with_copies(self, rows: list[tuple]) -> list[tuple]:
@@ -195,6 +196,10 @@ class OddTables:
         html = f'<h2>{self._pick(["Senior ", ""])}Cook</h2><span class="pay">{pay}</span><p>Permanent'
         return advert_id, self._pick(JOBS[1:20]), self._moment(), self._pick([None, "", *[html] * 6])
 
+    def _feed_card(self, card_id: int) -> tuple:
+        companies = [None, "", " ", "😀", "A", "ACME Ltd", "Amce", "Firm 101", "Oak & Ash", "Oak and Ahs", "x" * 3000]
+        return card_id, self._pick(companies), self._pick([None, "", ", Kent", "ASHFORD", "Greater Ashford Area"])
+
     def _detail_pages(self) -> list[tuple]:
         items = ["<li>Tidy</li>", "<li> TIDY\n</li>", "<li></li>", "<li>Knows <b>C#</b></li>", "<li>3+ years"]
         keys = sorted({(self._pick(JOBS[1:20]), self._moment()) for _ in range(40)})

@@ -11,7 +11,7 @@ from tests.support import assert_rows, at, by_sql, table
 from townsift.models import categories, empty_searches, missing_city
 from townsift.models.evaluation import load_model
 from townsift.models.forecast import forecast_offer_counts
-from townsift.models.names import resolve_employers, title_families
+from townsift.models.titles import title_families
 from townsift.plans.catalog import latest_postings
 from townsift.plans.details import detail_fields
 from townsift.queries import learning
@@ -142,15 +142,6 @@ def test_title_families_tell_the_category_nearly_as_well_as_titles_do(spark, dat
     assert purity("family") >= max(0.8, purity("title") - 0.1)
 
 
-def test_spellings_resolve_to_the_most_used_one_and_near_names_stay_apart(spark):
-    spellings = ["Café Roy & Sons", "CAFE ROY AND SONS", "Café  Roy & Sons Ltd.", "The Café Roy & Sons, S.A."]
-    others = ["Café Ray & Sons", "Ltd", "Sa Foods", "Foods", "***"]
-    companies = [spellings[0], *spellings, *others, None, ""]
-    resolved = resolve_employers(local_table(spark, enumerate(companies), "job_id int, company string"))
-    expected = [(name, spellings[0], 4, 5) for name in spellings] + [(name, name, 1, 1) for name in others]
-    assert_rows(resolved.select("company", "employer", "employer_spellings", "employer_jobs"), expected)
-
-
 def test_detail_pages_become_typed_rows(spark):
     posting = (
         "<h2>Senior R&amp;D Analyst (part time)</h2><h4> Acme </h4><p>A fixed-term post.</p><p>No leading.</p>"

@@ -1,10 +1,8 @@
-"""Grouping names without labels: job titles into families, and spellings into employers.
+"""Grouping job titles into families without labels.
 
-Both work on distinct names and group by a derived key, so no two names are ever compared.
+This works on distinct titles and groups by a derived key, so no two titles are ever compared.
 """
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +10,10 @@ from townsift.functions.text import words
 from townsift.operators.skew import salted_join
 from townsift.sources.scratch import materialize
 
-# Words of a title that give the level and not the role, and endings of a name that give its legal form.
+# Words of a title that give the level and not the role.
 LEVEL_WORDS = ("trainee", "graduate", "junior", "jr", "senior", "sr", "lead", "principal", "i", "ii", "iii", "iv")
-LEGAL_FORMS = ("ltd", "limited", "plc", "llp", "llc", "inc", "corp", "gmbh", "sa", "sarl", "bv")
 
 _BETWEEN_PARTS = r"[,()\[\]<>|]|\s[-/–—]\s"
-_ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1)
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
 def title_families(postings: DataFrame, min_variants: int = 3) -> DataFrame:
@@ -30,7 +25,8 @@ def title_families(postings: DataFrame, min_variants: int = 3) -> DataFrame:
     occupations, such as "part time", is a remark and is ignored. Any other narrows the role, so
     "Engineer, Civil" is in the family "civil engineer".
     """
-    titles = materialize(_job_counts(postings, "title").withColumns(_head_and_asides(F.col("title"))))
+    titles = postings.where(F.col("title") != "").groupBy("title").agg(F.count_distinct("job_id").alias("jobs"))
+    titles = materialize(titles.withColumns(_head_and_asides(F.col("title"))))
     with_roles = salted_join(titles, _roles(titles.select("head").distinct(), min_variants), "head", "left")
     qualified = with_roles.join(_qualifiers(titles, min_variants), "title", "left")
     family = F.concat_ws(" ", "qualifiers", F.coalesce("role", "head"))
@@ -39,35 +35,6 @@ def title_families(postings: DataFrame, min_variants: int = 3) -> DataFrame:
     return salted_join(placed, sizes, "family").select("title", "jobs", "family", "family_titles", "family_jobs")
 
 
-def resolve_employers(postings: DataFrame) -> DataFrame:
-    """One row per spelling of ``company``, with its ``jobs`` and the ``employer`` that it stands for.
-
-    Spellings are one employer if they differ only in case, accents, spacing, punctuation, the way of
-    writing "and", or a legal form. The employer is named by the spelling with the most jobs. Names
-    that are merely a letter apart stay apart, because different firms often are.
-    """
-    spellings = materialize(_job_counts(postings, "company").withColumn("employer_key", employer_key(F.col("company"))))
-    employers = spellings.groupBy("employer_key").agg(
-        F.max(F.struct("jobs", -F.length("company"), "company"))["company"].alias("employer"),
-        F.count("*").alias("employer_spellings"),
-        F.sum("jobs").alias("employer_jobs"),
-    )
-    return salted_join(spellings, employers, "employer_key").select(
-        "company", "jobs", "employer", "employer_key", "employer_spellings", "employer_jobs"
-    )
-
-
-def employer_key(company: Column) -> Column:
-    """What all spellings of an employer have in common."""
-    plain = F.translate(F.regexp_replace(F.lower(company), r"[.'’\p{Mn}]", ""), _ACCENTED, _UNACCENTED)
-    spaced = F.array_join(words(F.replace(plain, F.lit("&"), F.lit(" and "))), " ")
-    return _or_else(F.regexp_replace(spaced, rf"\Athe |(?: (?:{'|'.join(LEGAL_FORMS)}))+\z", ""), company)
-
-
-def _job_counts(postings: DataFrame, column: str) -> DataFrame:
-    return postings.where(F.col(column) != "").groupBy(column).agg(F.count_distinct("job_id").alias("jobs"))
-
-
 def _head_and_asides(title: Column) -> dict[str, Column]:
     """The lower-cased parts of a title without its level. A title with no other words is its own head."""
 
@@ -75,7 +42,7 @@ def _head_and_asides(title: Column) -> dict[str, Column]:
         return F.array_join(F.filter(words(part), lambda word: ~word.isin(*LEVEL_WORDS)), " ")
 
     parts = F.array_remove(F.transform(F.split(title, _BETWEEN_PARTS), without_level), "")
-    head = F.coalesce(F.get(parts, 0), _or_else(F.array_join(words(title), " "), title))
+    head = F.coalesce(F.get(parts, 0), F.nullif(F.array_join(words(title), " "), F.lit("")), title)
     return {"head": head, "asides": F.slice(parts, 2, F.size(parts))}
 
 
@@ -98,7 +65,3 @@ def _qualifiers(titles: DataFrame, min_variants: int) -> DataFrame:
     rare = asides.groupBy("aside").agg(F.count_distinct("occupation").alias("uses")).where(F.col("uses") < min_variants)
     qualifiers = F.sort_array(F.collect_set("aside")).alias("qualifiers")
     return salted_join(asides, rare, "aside").groupBy("title").agg(qualifiers)
-
-
-def _or_else(text: Column, fallback: Column) -> Column:
-    return F.coalesce(F.nullif(text, F.lit("")), fallback)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from townsift.functions.text import words
 from townsift.functions.times import utc_day, utc_week
-from townsift.models.names import resolve_employers
+from townsift.models.employers import resolve_employers
 from townsift.operators.filters import drop_nulls
 from townsift.operators.lookup import Dictionary
 from townsift.operators.ordering import Sequences, running_sum

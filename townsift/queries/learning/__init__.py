@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townsift.models import categories, empty_searches, forecast, missing_city, names
+from townsift.models import categories, employers, empty_searches, forecast, missing_city, titles
 from townsift.plans.catalog import latest_postings, sightings
 from townsift.plans.crawl_health import daily_offers
 from townsift.queries import inputs
@@ -39,9 +39,10 @@ def forecast_offer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of job titles that name the same role."""
-    return names.title_families(sightings(inputs.search_pages(spark, data_dir), "title", once=False))
+    return titles.title_families(sightings(inputs.search_pages(spark, data_dir), "title", once=False))
 
 
 def resolve_employer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one employer behind each spelling of a company name."""
-    return names.resolve_employers(sightings(inputs.search_pages(spark, data_dir), "company", once=False))
+    """The one employer behind each spelling of a company name, on the site's cards and on hand-typed ones."""
+    cards = sightings(inputs.search_pages(spark, data_dir), "company", "location", once=False)
+    return employers.resolve_employers(cards, read_table(spark, data_dir, "feed_cards"))

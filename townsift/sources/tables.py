@@ -31,6 +31,7 @@ SCHEMAS = {
     ),
     "detail_pages": "job_id string, fetched_at timestamp, html string",
     "advert_pages": "advert_id bigint, job_id string, fetched_at timestamp, html string",
+    "feed_cards": "card_id bigint, company string, location string",
     "job_labels": "job_id string, category string",
     "pages": "page_id bigint, url string, html string",
 }
