@@ -179,7 +179,7 @@ def test_detail_fetches_and_downloads_that_crash_in_the_middle_repeat_no_fetch(s
         lambda site: refresh_files(manifest, landing, site),
     ):
         assert_rows(crash_and_restart(job, responses, tmp_path, JOB_SITE.detail).select("error"), [(None,)] * 6)
-    assert_rows(landing.files().select("file_name", "content"), [(name, f"page {name}") for name in urls])
+    assert_rows(landing.files(manifest).select("file_name", "content"), [(name, f"page {name}") for name in urls])
 
 
 @pytest.mark.parametrize("live", [False, True])

@@ -74,7 +74,8 @@ def build(spark: SparkSession, args: Namespace) -> bool:
 def agents(spark: SparkSession, args: Namespace) -> bool:
     """Read the lists of client strings in a landing folder."""
     expected = local_table(spark, [(name,) for name in args.expect], "file_name string")
-    lists = source_files.agent_lists(LandingFolder(spark, args.landing).files(), expected)
+    landing = LandingFolder(spark, args.landing)
+    lists = source_files.agent_lists(landing.files(landing.names("agents*")), expected)
     _deliver(lists.lines, args.output)
     return _none(lists.errors, "Unusable lists")
 

@@ -39,7 +39,7 @@ def refresh_files(manifest: DataFrame, landing: Landing, site: Site) -> DataFram
 
     Returns ``(file_name, outcome, error)``, with outcome ``new``, ``unchanged``, ``replaced`` or ``failed``.
     """
-    landed = landing.files().withColumnRenamed("content", "before")
+    landed = landing.files(manifest).withColumnRenamed("content", "before")
     outcome = (
         F.when(F.col("error").isNotNull(), "failed")
         .when(F.col("before").isNull(), "new")
@@ -60,7 +60,7 @@ def _wanted(manifest: DataFrame) -> DataFrame:
 
 def _fetch_files(manifest: DataFrame, landing: Landing, site: Site, refresh: bool) -> DataFrame:
     """The answer for each pending file. One whose name the landing area cannot hold fails without a request."""
-    pending = pending_urls(_wanted(manifest), landing.files(), "file_name", refresh)
+    pending = pending_urls(_wanted(manifest), landing.files(manifest), "file_name", refresh)
     storable = landing.can_hold(F.col("file_name"))
     files = pending.where(storable)
     least, greatest = manifest.agg(F.min("url"), F.max("url")).first()

@@ -9,11 +9,11 @@ from collections.abc import Iterator
 from typing import Protocol
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townsift.sources.scratch import hadoop_path, task_uri
+from townsift.sources.scratch import hadoop_path, materialize, task_uri
 from townsift.sources.stored import KeyedTable
 from townsift.sources.tables import batch_limit, local_table
 
@@ -67,8 +67,8 @@ class Landing(Protocol):
     def can_hold(self, file_name: Column) -> Column:
         """Whether a file may have this name here."""
 
-    def files(self) -> DataFrame:
-        """The ``file_name`` and ``content`` of the files that are there now."""
+    def files(self, wanted: DataFrame) -> DataFrame:
+        """The ``file_name`` and ``content`` of files that are there now: at least those that ``wanted`` names."""
 
     def put(self, files: DataFrame) -> None:
         """Store each file whole or not at all, in place of any file of that name."""
@@ -85,7 +85,8 @@ class LandingTable:
     def can_hold(self, file_name: Column) -> Column:
         return F.lit(True)
 
-    def files(self) -> DataFrame:
+    def files(self, wanted: DataFrame | None = None) -> DataFrame:
+        """All files, since a table needs no names to find them."""
         if not self._stored.exists():
             return self._landed
         stored = self._stored.read()
@@ -109,13 +110,27 @@ class LandingFolder:
         fits = file_name.rlike(_SAFE_FILE_NAME) & (F.octet_length(file_name) <= _MAX_NAME_BYTES)
         return F.coalesce(fits, F.lit(False))
 
-    def files(self) -> DataFrame:
-        # Spark's readers pass over empty files, but an empty file has landed too.
-        file_system, folder = FileSystem.from_uri(self._uri)
-        listed = file_system.get_file_info(FileSelector(folder))
-        empty = [(file.path, file.mtime, 0, b"") for file in listed if file.size == 0]
-        landed = read_files(self._spark, self.path).union(_as_landed(local_table(self._spark, empty, _FILE_SCHEMA)))
-        return landed.where(F.col("file_name").rlike(_SAFE_FILE_NAME))
+    def names(self, pattern: str) -> DataFrame:
+        """The ``file_name`` of each file that matches a glob pattern. This suits a few files, such as settings."""
+        file_system, matching = hadoop_path(self._spark, f"{self.path}/{pattern}")
+        names = [(status.getPath().getName(),) for status in file_system.globStatus(matching) or ()]
+        return local_table(self._spark, names, "file_name string")
+
+    def files(self, wanted: DataFrame) -> DataFrame:
+        """Spark's readers pass over empty files, which have landed too, so tasks look up each wanted name."""
+        uri = self._uri
+
+        def find_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, folder = FileSystem.from_uri(uri)
+            for batch in batches:
+                found = file_system.get_file_info([f"{folder}/{name}" for name in batch["file_name"].to_pylist()])
+                if empty := [(file.path, file.mtime, 0, b"") for file in found if file.size == 0]:
+                    columns = [pa.array(column) for column in zip(*empty)]
+                    yield pa.record_batch(columns, ["path", "modificationTime", "length", "content"])
+
+        is_safe = self.can_hold(F.col("file_name"))
+        empty = materialize(wanted.select("file_name").where(is_safe).distinct().mapInArrow(find_empty, _FILE_SCHEMA))
+        return read_files(self._spark, self.path).where(is_safe).union(_as_landed(empty))
 
     def put(self, files: DataFrame) -> None:
         uri = self._uri
