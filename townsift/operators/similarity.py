@@ -80,7 +80,8 @@ def _rare_member_buckets(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _measure(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    of_a = salted_join(members.select(F.col("set").alias("a"), "member"), pairs, "a")
+    """A set may have very many members and very many partners, so both sides of its join are split."""
+    of_a = fan_out_join(members.select(F.col("set").alias("a"), "member"), materialize(pairs), "a")
     of_both = of_a.join(members.select(F.col("set").alias("b"), "member"), ["b", "member"], "left_semi")
     shared = of_both.groupBy("a", "b", "size_a", "size_b").count()
     either = F.col("size_a") + F.col("size_b") - F.col("count")
