@@ -5,7 +5,9 @@ import re
 import pytest
 
 from tests.support import final_plan
+from townsift.operators.quality import NOT_NULL, UNIQUE, Check, quality_report
 from townsift.queries import all_queries
+from townsift.sources.tables import read_table
 
 
 @pytest.fixture
@@ -56,3 +58,9 @@ def test_a_ranking_is_cut_before_its_group_meets_in_one_task(plan_of):
 )
 def test_every_join_has_a_key(plan_of, as_if_large, name):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(name))
+
+
+def test_the_null_and_unique_checks_of_a_model_share_one_scan(spark, data_root):
+    addresses = read_table(spark, str(data_root / "sf0.001"), "raw_addresses")
+    checks = [Check("raw", "company_id", UNIQUE), *(Check("raw", column, NOT_NULL) for column in addresses.columns)]
+    assert final_plan(quality_report({"raw": addresses}, checks)).count("FileScan") == 1

@@ -49,18 +49,15 @@ def failing_null_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]
 def quality_report(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of ``failures`` and whether it ``passed``.
 
-    A not-null check counts rows and a unique check counts repeated values. All not-null checks of
-    a model share one pass over it.
+    A not-null check counts rows and a unique check counts repeated values. All not-null checks of a model
+    share one pass over it with its first unique check.
     """
-    parts = [
-        _results(models[model], {check: F.count_if(F.col(check.column).isNull()) for check in group})
-        for model, group in _null_checks_by_model(checks).items()
-    ]
-    parts += [
-        _results(unique_violations(models[check.model], check.column), {check: F.count("*")})
-        for check in checks
-        if check.kind == UNIQUE
-    ]
+    parts, null_checks = [], _null_checks_by_model(checks)
+    for check in checks:
+        if check.kind == UNIQUE:
+            parts.append(_unique_results(models[check.model], check, null_checks.pop(check.model, [])))
+    for model, group in null_checks.items():
+        parts.append(_results(models[model], {check: _nulls(check) for check in group}))
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
 
 
@@ -77,6 +74,19 @@ def _null_checks_by_model(checks: Sequence[Check]) -> dict[str, list[Check]]:
     return groups
 
 
+def _nulls(check: Check) -> Column:
+    return F.count_if(F.col(check.column).isNull())
+
+
+def _unique_results(df: DataFrame, unique: Check, null_checks: Sequence[Check]) -> DataFrame:
+    names = {check: f"nulls_{number}" for number, check in enumerate(null_checks)}
+    values = df.groupBy(F.col(unique.column).alias("value")).agg(
+        F.count("*").alias("rows"), *(_nulls(check).alias(name) for check, name in names.items())
+    )
+    repeated = F.count_if(F.col("value").isNotNull() & (F.col("rows") > 1))
+    return _results(values, {unique: repeated} | {check: F.nvl(F.sum(name), F.lit(0)) for check, name in names.items()})
+
+
 def _results(df: DataFrame, failures: Mapping[Check, Column]) -> DataFrame:
     rows = (
         F.struct(
