@@ -30,6 +30,30 @@ def test_navigation_denials_and_remarks_are_no_terms(spark):
     assert_rows(terms, [("senior", 5, "permanent", ["full_time", "permanent"])])
 
 
+def test_only_what_the_description_says_of_this_job_is_a_term(spark):
+    def described(text, teaser="", after=""):
+        return f'<div class="description-teaser">{teaser}</div><div class="description"><p>{text}</p></div>{after}'
+
+    cases = {
+        described("No freelance offers, please. This is a lead role."): ("lead", None, []),
+        described("Offered as fixed-term; permanent posts are listed apart."): (None, "fixed_term", ["fixed_term"]),
+        described("You will lead work.", teaser="<p>Temporary staff wanted, part time.</p>"): (None, None, []),
+        described("Terms: internship", after=described("A freelance senior role.")): (None, "internship", []),
+        '<h2>Cook</h2><div class="summary"><li>Contract: Freelance</li></div>': (None, "freelance", []),
+        "<p>This permanent posting has been withdrawn.</p>": (None, None, []),
+    }
+    fields = detail_fields(adverts(spark, *zip(cases, cases)))
+    terms = fields.select("job_id", F.struct("seniority", "contract_type", "contract_terms"))
+    assert_rows(terms, cases.items())
+
+
+def test_a_withdrawal_replaces_an_advert_but_a_failed_fetch_does_not(spark):
+    later = {"1": "", "2": "<h1>Please sign in</h1>", "3": "<p>This job is no longer available.</p>"}
+    fields = detail_fields(adverts(spark, *((job, "<h2>Cook</h2>") for job in later), *later.items(), ("4", "")))
+    expected = [("1", "Cook", False), ("2", "Cook", False), ("3", None, True), ("4", None, False)]
+    assert_rows(fields.select("job_id", "title", "withdrawn"), expected)
+
+
 def test_pay_is_read_only_if_amount_currency_and_period_are_clear(spark):
     clear = {"£1,200.50 a Month": ("£", 14_406), "47.5K-52.5k €/year": ("€", 50_000), "$10 an hour": ("$", 20_800)}
     unclear = ["£5 or $6 a day", "£1, £2 or £3 a day", "£9 hourly", "£9 a day or week", "9 a week", "£ a year", None]

@@ -21,6 +21,8 @@ PAGE_PARTS = {
     "employer": Selection("h4", _TEXT, first=1),
     "paragraphs": Selection("p", _TEXT),
     "requirements": Selection("li", _TEXT),
+    "own_paragraphs": Selection("p", _TEXT, container="div.description"),
+    "own_requirements": Selection("li", _TEXT, container="div.description"),
     "navigation": Selection("li", _TEXT, container="ul.nav"),
     "pay": Selection("span.pay", _TEXT, first=1),
     "skills": Selection("li", {"text": Field("b")}),
@@ -45,7 +47,9 @@ CONTRACT_WORDS = {
     "hybrid": "hybrid",
 }
 CONTRACT_TYPES = "permanent|fixed term|temporary|freelance|internship"
-_DENIAL = r"\bnot (?:an? )?(?:(?:part|full|fixed|night) )?\w+"
+_TERM = r"(?:(?:part|full|fixed|night) )?\w++"
+_NOT_OF_THIS_JOB = rf"\b(?:not?|never) (?:an? )?{_TERM}|\b{_TERM} (?:posts|roles|jobs|positions|openings)\b"
+_AS_A_LEVEL = " (?:level|role|post|position|opening)"
 _WITHDRAWN_WORDS = "has been withdrawn|no longer available|no longer accepting"
 _YEARS = r"\b([0-9]{1,2})(?: (?:to )?[0-9]{1,2})? ?\+? ?years?['’]? (?:in|(?:of )?(?:experience|practice|work))\b"
 
@@ -87,26 +91,37 @@ def latest_pages(detail_pages: DataFrame) -> DataFrame:
 
 def latest_parts(detail_pages: DataFrame, *parts: str) -> DataFrame:
     """The named :data:`PAGE_PARTS` of each job's most recent page, as arrays of stripped, non-empty texts."""
-    picked = select_markup(drop_nulls(detail_pages, "html"), "html", **{name: PAGE_PARTS[name] for name in parts})
-    texts = {name: F.filter(F.transform(f"{name}.text", strip_text), lambda text: text != "") for name in parts}
-    return _latest(picked.withColumns(texts))
+    return _latest(_parts(detail_pages, *parts))
 
 
 def detail_fields(detail_pages: DataFrame) -> DataFrame:
     """A typed row for each job's most recent page: its text, level, experience, contract and pay wording.
 
-    Navigation and denied terms, as in "not a part-time post", are ignored. The level is that of the title,
-    or else one that the text calls a level. Of several contract types, the first that is named counts.
+    An empty or sign-in page counts only if the job has no other. The text is the page's first description,
+    or without one all but its navigation. Terms that are denied ("no freelance offers") or said of other
+    jobs ("temporary posts are listed apart") are ignored, and a bare notice of withdrawal states none.
+    The level is that of the title, or else one that the text gives to the role. Of several contract types,
+    the first that is named counts.
     """
     title, description = F.get("title", 0), F.nullif(F.array_join("paragraphs", "\n"), F.lit(""))
-    parts = latest_parts(detail_pages, *PAGE_PARTS)
-    parts = parts.withColumn("requirements", F.filter("requirements", lambda own: ~F.array_contains("navigation", own)))
-    stated = F.regexp_replace(_plain(F.concat_ws(". ", "title", "paragraphs", "requirements")), _DENIAL, "")
+    described = F.size(F.concat("own_paragraphs", "own_requirements")) > 0
+    unlinked = F.filter("requirements", lambda item: ~F.array_contains("navigation", item))
+    parts = _parts(detail_pages, *PAGE_PARTS).withColumns(
+        {
+            "paragraphs": F.when(described, F.col("own_paragraphs")).otherwise(F.col("paragraphs")),
+            "requirements": F.when(described, F.col("own_requirements")).otherwise(unlinked),
+            "is_advert": described | title.isNotNull(),
+        }
+    )
+    text, is_advert = _plain(F.concat_ws(". ", "title", "paragraphs", "requirements")), F.col("is_advert")
+    parts = parts.drop("own_paragraphs", "own_requirements", "navigation")
+    parts = _latest(parts.withColumn("withdrawn", _mentions(text, _WITHDRAWN_WORDS)), is_advert | F.col("withdrawn"))
+    stated = F.when(is_advert | ~F.col("withdrawn"), F.regexp_replace(text, _NOT_OF_THIS_JOB, "")).otherwise("")
     everything = F.col("everything")
     years = F.regexp_extract_all(everything, F.lit(_YEARS), 1).cast("array<int>")
     levels = [
-        F.when(_mentions(text, f"(?:{words}){ending}"), level)
-        for text, ending in ((_plain(title), ""), (everything, " level"))
+        F.when(_mentions(source, f"(?:{words}){ending}"), level)
+        for source, ending in ((_plain(title), ""), (everything, _AS_A_LEVEL))
         for level, words in SENIORITY_WORDS.items()
     ]
     contract_type = F.regexp_substr(everything, F.lit(rf"\b(?:{CONTRACT_TYPES})\b"))
@@ -114,7 +129,7 @@ def detail_fields(detail_pages: DataFrame) -> DataFrame:
     return parts.withColumn("everything", stated).select(
         "job_id",
         "fetched_at",
-        _mentions(everything, _WITHDRAWN_WORDS).alias("withdrawn"),
+        "withdrawn",
         title.alias("title"),
         F.get("employer", 0).alias("employer"),
         description.alias("description"),
@@ -137,9 +152,15 @@ def requirements_by_category(detail_pages: DataFrame, labels: DataFrame, count:
     return top.select("category", "position", "requirement", F.col("count").alias("jobs"))
 
 
-def _latest(pages: DataFrame) -> DataFrame:
-    """Of two pages from the same moment, the one with the greater ``advert_id`` counts."""
-    order = F.struct(*(name for name in ("fetched_at", "advert_id") if name in pages.columns))
+def _parts(detail_pages: DataFrame, *parts: str) -> DataFrame:
+    picked = select_markup(drop_nulls(detail_pages, "html"), "html", **{name: PAGE_PARTS[name] for name in parts})
+    texts = {name: F.filter(F.transform(f"{name}.text", strip_text), lambda text: text != "") for name in parts}
+    return picked.withColumns(texts)
+
+
+def _latest(pages: DataFrame, *preferred: Column) -> DataFrame:
+    """``preferred`` pages go before all others. Of two from one moment, that with the greater ``advert_id`` counts."""
+    order = F.struct(*preferred, *(name for name in ("fetched_at", "advert_id") if name in pages.columns))
     return pages.groupBy("job_id").agg(F.max_by(F.struct("*"), order).alias("page")).select("page.*")
 
 
