@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from math import log2
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from tests.llm.corpus import corpus, odd_rows, text_of
@@ -71,3 +72,12 @@ def test_the_query_ranks_poor_documents_behind_good_ones(spark, data_root):
     rows = quality_loss_differences(spark, folder).join(corpus_table(spark, folder, "labels"), "doc_id").collect()
     good, poor = ([row.score for row in rows if row.quality == label] for label in (1, 0))
     assert mean(a < b for a in good for b in poor) > 0.9
+
+
+def test_good_documents_that_the_target_lacks_rank_first_too(spark, data_root):
+    docs, labels = (corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    target = labels.where("quality = 1 and doc_id % 2 = 0").select("doc_id")
+    unseen = docs.join(docs.join(target, "doc_id").select("text"), "text", "left_anti").select("doc_id")
+    rows = cross_entropy_difference(docs, target, byte_bpe()).join(labels, "doc_id").join(unseen, "doc_id").collect()
+    good, poor = ([row.score for row in rows if row.quality == label and row.n_tokens] for label in (1, 0))
+    assert np.less.outer(good, poor).mean() > 0.8
