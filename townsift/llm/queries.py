@@ -15,6 +15,7 @@ from townsift.llm.encoders import LibraryEncoder, tokenizer_file
 from townsift.llm.lm_scoring import cross_entropy_difference
 from townsift.llm.near_dedup import with_duplicate_groups
 from townsift.llm.pii import replace_personal_data
+from townsift.llm.rows import stored
 from townsift.llm.sharding import assign_shards, even_tree, shard_of
 from townsift.llm.substring_dedup import remove_repeats
 from townsift.llm.token_files import read_token_files, write_token_files
@@ -79,7 +80,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = corpus_table(spark, data_dir, "documents").select(
         "doc_id", (F.length(content).cast("long") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     )
-    placed = assign_shards(facts.withColumn("law", F.lit("key")), even_tree(SHARDS))
+    placed = assign_shards(stored(facts).withColumn("law", F.lit("key")), even_tree(SHARDS))
     return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), even_tree(SHARDS + 1)))
 
 
