@@ -44,6 +44,11 @@ def test_slips_join_their_employer_and_look_alikes_do_not(spark, as_if_large):
     assert found == unchanged | {name: meant for (name, _), meant in slips.items()}
 
 
+def test_a_firm_that_is_only_typed_gets_a_name_without_decoration(spark):
+    typed = [("Quinby Care 🚀", "Hull"), ('"Quinby Care"', "Hull")] * 2 + [("Quinby Care", "Hull")]
+    assert set(employers_of(spark, [], typed).values()) == {"Quinby Care"}
+
+
 def test_nearly_all_random_slips_are_traced_back(spark):
     chance = random.Random(0)
 

@@ -24,6 +24,7 @@ FEW_CARDS = 2
 # In shorter names, such as initials, one letter often tells two firms apart.
 DISTINCTIVE_LETTERS = 8
 
+_DECORATED = r'["\p{So}]|\A\s|\s\z'
 _ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
@@ -33,7 +34,7 @@ def resolve_employers(postings: DataFrame, typed: DataFrame | None = None) -> Da
 
     Spellings are one employer if they differ only in case, accents, spacing, punctuation, the way of
     writing "and", or a legal form. Names in ``postings`` are the site's own, so those that are a letter
-    apart stay apart. An employer is named by its spelling with the most jobs, or else the most typed one.
+    apart stay apart. An employer is named by its spelling with the most jobs, or else the most typed plain one.
 
     ``typed`` has the ``card_id``, ``company`` and ``location`` of cards that were typed by hand. A name that
     only they have joins the employer of which it is a likely slip, also by way of other slips. For that,
@@ -50,7 +51,7 @@ def resolve_employers(postings: DataFrame, typed: DataFrame | None = None) -> Da
     else:
         spellings = materialize(salted_join(spellings, _groups(spellings, cards), "key"))
 
-    if_only_typed = F.when(F.col("jobs") == 0, F.struct(~F.col("is_slip"), "typed_cards"))
+    if_only_typed = F.when(F.col("jobs") == 0, F.struct(~F.col("is_slip"), ~company.rlike(_DECORATED), "typed_cards"))
     employers = spellings.groupBy("group").agg(
         F.max(F.struct("jobs", if_only_typed, -F.length(company), "company", "key")).alias("best"),
         F.count("*").alias("employer_spellings"),
