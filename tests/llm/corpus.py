@@ -66,7 +66,7 @@ def own_columns(result: DataFrame) -> pa.Table:
 
 def assert_query_matches_sql(spark: SparkSession, data_dir: Path, name: str) -> None:
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
+        for table in ("documents", "embeddings", "labels", "benchmark"):
             connection.read_parquet(str(data_dir / f"{table}.parquet")).create_view(table)
         expected = connection.sql(queries.statement(name)).to_arrow_table()
     found = getattr(queries, name)(spark, str(data_dir)).toArrow()

@@ -1,7 +1,7 @@
 """Each corpus operator as a function of ``(spark, data_dir)``, over a whole table and with production settings.
 
 The folder holds ``documents``, ``embeddings``, ``labels`` and ``benchmark`` as Parquet. Long results are
-reported as digests. The ``.sql`` files beside this module state three of the results for DuckDB.
+reported as digests. The ``.sql`` files beside this module state five of the results for DuckDB.
 """
 
 from pathlib import Path
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from townsift.llm.bpe import ByteBpe, round_trip
 from townsift.llm.decontamination import with_leaks
 from townsift.llm.encoders import LibraryEncoder, tokenizer_file
+from townsift.llm.filter_audit import audit_filters, with_failures
+from townsift.llm.lexical_search import best_documents
 from townsift.llm.lm_scoring import cross_entropy_difference
 from townsift.llm.near_dedup import with_duplicate_groups
+from townsift.llm.packing import BestFit, pack, token_pieces
 from townsift.llm.pii import replace_personal_data
 from townsift.llm.rows import stored
 from townsift.llm.sharding import assign_shards, even_tree, shard_of
@@ -21,10 +24,12 @@ from townsift.llm.substring_dedup import remove_repeats
 from townsift.llm.token_files import read_token_files, write_token_files
 from townsift.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from townsift.llm.vector_search import approximation_file, is_usable, top_k
+from townsift.operators.skew import salted_join
 from townsift.sources.scratch import new_folder
 from townsift.sources.tables import table_path
 
 SHARDS = 16
+SEQUENCE_TOKENS = 2048
 TOXIC_FROM = 0.7
 # Spark hides the values of settings with such a name from its logs.
 SURROGATE_KEY_SETTING = "spark.townsift.surrogates.secret"
@@ -135,3 +140,24 @@ def quality_loss_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's loss under a model of the documents labelled as good, minus that under a model of all."""
     good = corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
     return cross_entropy_difference(corpus_table(spark, data_dir, "documents"), good, byte_bpe())
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in sequences of 2,048 tokens, and a checksum of its ids."""
+    cut = token_pieces(corpus_table(spark, data_dir, "documents"), byte_bpe(), end_id=0, max_tokens=SEQUENCE_TOKENS)
+    return pack(cut.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), BestFit(SEQUENCE_TOKENS))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters, A to E, remove from each source in every order, and how much of it is good or toxic."""
+    docs = with_failures(corpus_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
+    marks = (F.max(F.col(name) == 1).alias(name) for name in ("quality", "toxic"))
+    labels = corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    filters = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "shouting", "symbols", "copy"))))
+    weights = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(salted_join(docs, labels, "doc_id", "left"), filters, F.col("source"), weights)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    return best_documents(*(corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")), k=10)

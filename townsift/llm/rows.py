@@ -1,7 +1,7 @@
 """Telling documents apart, carrying their rows through a job, and handing their texts to Python."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 from typing import Iterator
 
@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from townsift.operators.skew import salted_join
+from townsift.operators.skew import salted_join, spread
 from townsift.sources.scratch import materialize
 
 KEY = ["id", "digest"]
@@ -59,6 +60,21 @@ def stored(df: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def in_tiles(
+    left: DataFrame, groups: int, left_key: Sequence[str], right: DataFrame, stripes: int, right_key: Sequence[str]
+) -> PandasCogroupedOps:
+    """Deal both sides out by their keys, and bring each of the left ``groups`` to each of the right ``stripes``."""
+
+    def side(rows: DataFrame, key: Sequence[str], own: str, count: int, other: str, copies: int):
+        dealt = spread(rows, *key) if copies > count else rows
+        dealt = dealt.withColumn(own, F.pmod(F.xxhash64(*key), F.lit(count)).cast("int"))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        return spread(copied, "group", "stripe").groupBy("group", "stripe")
+
+    grouped = side(left, left_key, "group", groups, "stripe", stripes)
+    return grouped.cogroup(side(right, right_key, "stripe", stripes, "group", groups))
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into runs. Without its last item, a run's sizes add up to less than ``limit``."""
     runs = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit
