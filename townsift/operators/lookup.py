@@ -28,12 +28,12 @@ MAX_COMPILED_TERMS = 1_000
 MAX_COMPILED_PATTERNS = 32
 MAX_COMPILED_LENGTH = 200
 
-_LITERAL_RUN = r"(?s)(?:\\.|[^\\%_])++"
+LITERAL_RUN = r"(?s)(?:\\.|[^\\%_])++"
 
 # A pattern is joined on an anchor: literal text that every match must contain. These are the forms of
 # anchors, best first. A long one is selective, and one at a line feed or comma has few places to be.
-_ANCHOR_FORMS = (r"\n.{11}", r"\n.{4}", r".{11},", r".{4},", r".{12}", r".{5}", r"\n.", r".,", r"..", r".")
-_ANCHOR_WIDTHS = (12, 5, 2, 1)
+ANCHOR_FORMS = (r"\n.{11}", r"\n.{4}", r".{11},", r".{4},", r".{12}", r".{5}", r"\n.", r".,", r"..", r".")
+ANCHOR_WIDTHS = (12, 5, 2, 1)
 
 # How to cut keys from a text, and a table with the ``key`` under which each ``term`` is found.
 Index = tuple[Callable[[Column], Column], DataFrame]
@@ -126,7 +126,7 @@ def _anchor_index(patterns: DataFrame) -> Index:
     (in_use,) = anchors.agg(F.collect_set("form")).first()
 
     def keys(text: Column) -> Column:
-        return F.concat(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=({_ANCHOR_FORMS[form]}))"), 1) for form in in_use))
+        return F.concat(*(F.regexp_extract_all(text, F.lit(f"(?s)(?=({ANCHOR_FORMS[form]}))"), 1) for form in in_use))
 
     return keys, anchors
 
@@ -153,13 +153,13 @@ def _with_candidates(df: DataFrame, subject: Column, indexes: list[Index]) -> Da
 def _anchors(patterns: DataFrame) -> DataFrame:
     """The ``key`` and ``form`` of each term: that end of a literal run which the fewest other terms share."""
     run, key = F.col("run"), F.col("key")
-    width = F.coalesce(*(F.when(F.length(run) >= width, width) for width in _ANCHOR_WIDTHS))
+    width = F.coalesce(*(F.when(F.length(run) >= width, width) for width in ANCHOR_WIDTHS))
     choices = (
-        patterns.withColumn("run", F.explode(F.regexp_extract_all(as_line(F.col("term")), F.lit(_LITERAL_RUN), 0)))
+        patterns.withColumn("run", F.explode(F.regexp_extract_all(as_line(F.col("term")), F.lit(LITERAL_RUN), 0)))
         .withColumn("run", _unescaped(run))
         .select("term", F.explode(F.array_distinct(F.array(F.left(run, width), F.right(run, width)))).alias("key"))
     )
-    form = F.coalesce(*(F.when(key.rlike(rf"(?s)\A{form}\z"), number) for number, form in enumerate(_ANCHOR_FORMS)))
+    form = F.coalesce(*(F.when(key.rlike(rf"(?s)\A{form}\z"), number) for number, form in enumerate(ANCHOR_FORMS)))
     # Nearly every text contains any single character, so such an anchor is the last resort.
     rating = F.struct(F.length(key) == 1, "count", form.alias("form"), key)
     rated = salted_join(choices, choices.groupBy(key).count(), "key")
@@ -172,4 +172,4 @@ def _unescaped(run: Column) -> Column:
 
 def _first_run(term: Column) -> Column:
     """The literal text that every match of a term begins with. Searching for it is cheaper than matching."""
-    return _unescaped(F.regexp_extract(as_line(term), _LITERAL_RUN, 0))
+    return _unescaped(F.regexp_extract(as_line(term), LITERAL_RUN, 0))

@@ -76,15 +76,15 @@ class SpendProject:
         return warehouse.publish_view(self.spark, views.STAGED_CITIES, self.namespace, CITIES_VIEW)
 
     def publish_addresses(self) -> DataFrame:
-        """Publish both staging views. They follow later loads of addresses and of cities."""
-        self.publish_cities()
-        return warehouse.publish_view(self.spark, views.STAGED_ADDRESSES, self.namespace, ADDRESSES_VIEW)
+        """Publish both staging views for a city list of any length. They follow later loads of both raw tables."""
+        sql = views.staged_addresses(self.publish_cities())
+        return warehouse.publish_view(self.spark, sql, self.namespace, ADDRESSES_VIEW)
 
     def stage(self, strict: bool = False) -> DataFrame:
         """Publish both staging views, and return the staged addresses for a build.
 
         These are the rows of the view. A build needs no later changes of the city list, so it reads
-        the list once, and that list may be of any length.
+        the list once.
         """
         self.publish_addresses()
         return spend.stage_addresses(self._raw_addresses(), Dictionary(self.table(CITIES_VIEW), "city"), strict)

@@ -1,13 +1,21 @@
 """The staging models as SQL, for views in the catalog.
 
 Only a view defined by SQL is resolved anew on every read and outlives its session. Builds use the
-functions of :mod:`townsift.plans.spend`, which give the same rows and take a list of any length.
+functions of :mod:`townsift.plans.spend`, which give the same rows.
+
+Every name is filed under an anchor: literal text that a matching address must contain. That is the whole
+line for a plain name, and the least shared end of a literal run for one with wildcards. An address cuts
+the possible anchors out of itself and looks up only those, so its cost does not depend on the list.
 """
 
 from functools import reduce
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from townsift.functions.amounts import AMOUNT, EXPONENT_NUMBER, PLAIN_NUMBER
 from townsift.functions.text import LINE_START, OTHER, SPECIAL_IN_TERM, WILDCARD_FRAME, WILDCARD_REWRITES
+from townsift.operators.lookup import ANCHOR_FORMS, ANCHOR_WIDTHS, LITERAL_RUN
 from townsift.plans.spend import COUNTRY_HEADINGS
 
 MAX_LIST_BYTES = 4 * 1024**2
@@ -18,34 +26,37 @@ FROM {{raw_cities}}
 WHERE city NOT IN {COUNTRY_HEADINGS}
 """
 
+# Counting a short name as 16 bytes bounds the number of names too.
+_LIST_BYTES = "nvl(sum(greatest(octet_length(city), 16)), 0)"
+
 _LINE_AS_REGEX = reduce(
     lambda sql, rewrite: "regexp_replace({}, r'{}', r'{}')".format(sql, *rewrite), WILDCARD_REWRITES, "line"
 )
+_ANCHOR_WIDTH = " ".join(f"WHEN length(run) >= {width} THEN {width}" for width in ANCHOR_WIDTHS)
+_ANCHOR_FORM = " ".join(rf"WHEN anchor RLIKE r'(?s)\A{form}\z' THEN {2**bit}" for bit, form in enumerate(ANCHOR_FORMS))
 
-# The city list is read as two arrays, so no address is shuffled. A list that is too long for that fails the read.
-STAGED_ADDRESSES = rf"""
-WITH names AS (
-    SELECT DISTINCT
-        city,
-        concat('\n', city, ',') AS line,
-        regexp_extract(line, r'\A[^%_\\]*', 0) AS literal_start,
-        format_string(r'{WILDCARD_FRAME}', {_LINE_AS_REGEX}) AS pattern
-    FROM {{stg_cities}}
-    WHERE assert_true(
-        (SELECT nvl(sum(octet_length(city)), 0) FROM (SELECT DISTINCT city FROM {{stg_cities}})) <= {MAX_LIST_BYTES},
-        'the city list is too long for the staging view; tag with a Dictionary') IS NULL
-), addresses AS (
-    SELECT
-        company_id,
-        address,
-        total_spend,
-        (SELECT collect_list(city) FILTER (WHERE city NOT RLIKE r'{SPECIAL_IN_TERM}') FROM names) AS plain,
-        (SELECT collect_list(struct(city, literal_start, pattern)) FILTER (WHERE city RLIKE r'{SPECIAL_IN_TERM}')
-            FROM names) AS patterned
-    FROM {{raw_addresses}}
-    WHERE address IS NOT NULL
-)
-SELECT
+# From distinct ``names`` to one entry each. A plain name has no pattern, and its form is 0.
+_ENTRIES = rf"""
+runs AS (
+    SELECT city, pattern, regexp_replace(escaped, r'(?s)\\(.)', '$1') AS run
+    FROM (
+        SELECT city, concat('\n', city, ',') AS line,
+            if(city RLIKE r'{SPECIAL_IN_TERM}', format_string(r'{WILDCARD_FRAME}', {_LINE_AS_REGEX}), NULL) AS pattern
+        FROM names
+    )
+    LATERAL VIEW explode(regexp_extract_all(line, r'{LITERAL_RUN}', 0)) AS escaped
+), choices AS (
+    SELECT city, pattern, anchor, CASE WHEN pattern IS NULL THEN 0 {_ANCHOR_FORM} END AS form,
+        count(*) OVER (PARTITION BY anchor) AS sharers
+    FROM (SELECT *, CASE WHEN pattern IS NULL THEN length(run) {_ANCHOR_WIDTH} END AS width FROM runs)
+    LATERAL VIEW explode(array_distinct(array(left(run, width), right(run, width)))) AS anchor
+), entries AS (
+    SELECT city, pattern, best.anchor, best.form FROM (
+        SELECT city, pattern, min(struct(length(anchor) = 1, sharers, form, anchor)) AS best FROM choices GROUP BY ALL
+    )
+)"""
+
+_COLUMNS = rf"""
     company_id,
     upper(address) AS address,
     try_cast(CASE
@@ -53,10 +64,87 @@ SELECT
         WHEN total_spend NOT RLIKE r'{EXPONENT_NUMBER}' THEN NULL
         WHEN abs(try_cast(total_spend AS DOUBLE)) < 1e-{AMOUNT.scale + 1} THEN '0'
         WHEN abs(try_cast(total_spend AS DOUBLE)) <= 1e{AMOUNT.precision} THEN total_spend
-    END AS {AMOUNT.simpleString()}) AS total_spend,
-    coalesce(array_max(concat(
-        array_intersect(plain, regexp_extract_all(address, r'{LINE_START}', 1)),
-        filter(patterned, name -> contains(address, name.literal_start) AND address RLIKE name.pattern).city
-    )), '{OTHER}') AS city
-FROM addresses
+    END AS {AMOUNT.simpleString()}) AS total_spend"""
+
+
+def staged_addresses(staged_cities: DataFrame) -> str:
+    """The SQL of the staged addresses, in the form that suits the city list as it is now.
+
+    The hashed form is chosen only while the list has room to double, since a view follows later loads.
+    """
+    (size,) = staged_cities.agg(F.expr(_LIST_BYTES)).first()
+    return hashed_addresses() if 2 * size <= MAX_LIST_BYTES else joined_addresses()
+
+
+def hashed_addresses() -> str:
+    """A view that builds a hash table of the list on each read, scans the addresses once and shuffles none.
+
+    A list beyond ``MAX_LIST_BYTES`` fails the read before it is gathered. The table's column is named only
+    once, as the argument of a lambda. Spark then inlines it, where it would otherwise copy it into every row.
+    """
+    return f"""
+WITH names AS (
+    SELECT DISTINCT city FROM (
+        SELECT /*+ REPARTITION(1) */ city
+        FROM {{stg_cities}}
+        WHERE assert_true(
+            (SELECT {_LIST_BYTES} FROM {{stg_cities}}) <= {MAX_LIST_BYTES},
+            'the city list has outgrown this view; publish it again') IS NULL
+    )
+), {_ENTRIES}, numbered AS (
+    SELECT *, pmod(hash(anchor), count(*) OVER ()) AS home, row_number() OVER (ORDER BY city) - 1L AS number
+    FROM entries
+), buckets AS (
+    -- Each entry also opens the bucket of its own number, so that the buckets have no gaps.
+    SELECT bucket, collect_list(entry) AS entries, bit_or(form) AS forms
+    FROM numbered
+    LATERAL VIEW stack(2, home, struct(anchor, city, pattern), number, NULL) AS bucket, entry
+    GROUP BY bucket
+), hash_table AS (
+    SELECT sort_array(collect_list(struct(bucket, entries))).entries AS buckets, bit_or(forms) AS forms
+    FROM buckets
+    HAVING count(*) > 0
+)
+SELECT {_COLUMNS},
+    nvl(transform(array(city_list), hashed ->
+        array_max(transform({_probes("hashed.forms")}, probe ->
+            array_max(filter(hashed.buckets[pmod(hash(probe), array_size(hashed.buckets))], entry ->
+                entry.anchor = probe AND (entry.pattern IS NULL OR raw.address RLIKE entry.pattern)
+            ).city)
+        ))
+    )[0], '{OTHER}') AS city
+FROM (
+    SELECT company_id, address, total_spend, (SELECT struct(buckets, forms) FROM hash_table) AS city_list
+    FROM {{raw_addresses}}
+) AS raw
+WHERE address IS NOT NULL
 """
+
+
+def joined_addresses() -> str:
+    """A view for a list of any length. It probes each distinct address once, and leaves frequent keys to AQE."""
+    return f"""
+WITH names AS (
+    SELECT DISTINCT city FROM {{stg_cities}}
+), {_ENTRIES}, probes AS (
+    SELECT address, explode({_probes("forms")}) AS anchor
+    FROM (SELECT DISTINCT address, (SELECT bit_or(form) FROM entries) AS forms FROM {{raw_addresses}}) AS raw
+), matches AS (
+    SELECT address, max(city) AS city
+    FROM probes JOIN entries USING (anchor)
+    WHERE pattern IS NULL OR address RLIKE pattern
+    GROUP BY address
+)
+SELECT {_COLUMNS}, nvl(city, '{OTHER}') AS city
+FROM {{raw_addresses}} LEFT JOIN matches USING (address)
+WHERE address IS NOT NULL
+"""
+
+
+def _probes(forms: str) -> str:
+    """The lines of ``raw.address`` up to their first comma, and its pieces of each form whose bit is set."""
+    pieces = (
+        f"if({forms} & {2**bit} > 0, regexp_extract_all(raw.address, r'(?s)(?=({form}))', 1), array())"
+        for bit, form in enumerate(ANCHOR_FORMS)
+    )
+    return f"array_distinct(concat(regexp_extract_all(raw.address, r'{LINE_START}', 0), {', '.join(pieces)}))"

@@ -11,7 +11,7 @@ from townsift.operators import extract, fetching, filters, lookup
 from townsift.operators.searches import valid_searches
 from townsift.operators.skew import salted_join
 from townsift.plans import details, spend
-from townsift.plans.project import SpendProject
+from townsift.plans.project import RAW_CITIES, SpendProject
 from townsift.plans.source_files import address_files
 from townsift.queries import inputs
 from townsift.queries.inputs import JOB_SITE
@@ -41,6 +41,13 @@ def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return SpendProject(spark, inputs.new_namespace(spark, data_dir, "raw_addresses", "raw_cities")).publish_addresses()
 
 
+def publish_locality_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same view over the list of localities, which grows with the data."""
+    project = SpendProject(spark, inputs.new_namespace(spark, data_dir, "raw_addresses"))
+    project.load_rows(RAW_CITIES, read_table(spark, data_dir, "raw_localities").toDF("city"))
+    return project.publish_addresses()
+
+
 def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per city, stored as a table of the catalog and read back."""
     totals = spend.spend_by_city(inputs.staged_addresses(spark, data_dir))

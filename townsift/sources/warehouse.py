@@ -59,8 +59,8 @@ def publish_view(spark: SparkSession, sql: str, namespace: str, name: str) -> Da
 
     In ``sql``, ``{other}`` stands for the table or view of that name in the same namespace.
     """
-    inputs = {other: _registered(spark, namespace, other) for other in set(re.findall(r"\{(\w+)\}", sql))}
-    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace, name)} AS {sql.format(**inputs)}")
+    resolved = re.sub(r"\{(\w*[A-Za-z_]\w*)\}", lambda other: _registered(spark, namespace, other[1]), sql)
+    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace, name)} AS {resolved}")
     return spark.table(_identifier(namespace, name))
 
 
