@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import corpus, odd_rows, own_columns
 from tests.support import assert_rows
-from townsift.llm.bpe import ByteBpe, decode, encode, merge_symbols, round_trip
+from townsift.llm.bpe import ByteBpe, CompiledBpe, decode, encode, merge_symbols, round_trip
 from townsift.llm.encoders import LibraryEncoder, tokenizer_file
 from townsift.llm.queries import bpe_round_trip, byte_bpe
 from townsift.sources.tables import local_table
@@ -35,7 +35,7 @@ def ids_of(text, name=BYTES):
 @cache
 def encoders():
     by_library = [(name, LibraryEncoder(tokenizer_file(name), word_by_word=name == WORDS)) for name in (BYTES, WORDS)]
-    return [(BYTES, byte_bpe()), *by_library]
+    return [(BYTES, byte_bpe()), (BYTES, byte_bpe(CompiledBpe)), *by_library]
 
 
 @settings(deadline=None, max_examples=200)
@@ -46,6 +46,14 @@ def test_any_batch_of_texts_gets_the_ids_of_the_library(texts):
         assert encoder.encode(batch).to_pylist() == [ids_of(text, name) for text in texts]
 
 
+def test_compiled_merging_agrees_on_every_token_and_every_character():
+    characters = (chr(code) for code in (*range(0x5000), *range(0x9F00, 0xAD00), *range(0xD700, 0xD800)))
+    texts = [f"a{own}s 1{own}2 .{own}'s  {own} " for own in characters]
+    texts += library(BYTES).decode_batch([[number] for number in range(50_256)])
+    expected = [encoded.ids for encoded in library(BYTES).encode_batch_fast(texts, add_special_tokens=False)]
+    assert byte_bpe(CompiledBpe).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():
     merges = {(2, 3): (0, 10), (1, 2): (1, 11), (1, 10): (2, 12), (1, 1): (3, 13)}
     assert merge_symbols([1, 2, 3, 1, 2], merges) == [12, 11]

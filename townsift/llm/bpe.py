@@ -11,6 +11,7 @@ from string import ascii_letters, punctuation, whitespace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
@@ -22,6 +23,10 @@ from townsift.llm.words import Words, bounds_of
 
 # In a vocabulary file these bytes stand for themselves. The others take the characters from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# How byte-level vocabularies cut a text into words.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul, which all recent versions of Unicode classify alike.
+_LONG_SETTLED = re.compile(r"[\x00-\u04ff\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]*")
 _GONE = -1
 
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -130,6 +135,25 @@ class ByteBpe(Encoder):
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
+class CompiledBpe(ByteBpe):
+    """The same ids for jobs that only need them fast: tiktoken does the merging wherever it cuts words alike."""
+
+    def __init__(self, path: str | Path):
+        super().__init__(path)
+        merged = [number for _, number in self.merges.values()]
+        if any(first >= second for first, second in pairwise(merged)):
+            raise ValueError("the ids of this vocabulary are not in the order of its merges; use ByteBpe")
+        strings = self.strings.to_pylist()
+        ranks = {strings[number]: number for number in (*self.byte_ids.values(), *merged)}
+        self.compiled = tiktoken.Encoding("own", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def _ids(self, chunk: bytes) -> list[int]:
+        text = chunk.decode(errors="replace")
+        if _LONG_SETTLED.fullmatch(text) and not self.special.search(text):
+            return self.compiled.encode_ordinary(text)
+        return super()._ids(chunk)
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

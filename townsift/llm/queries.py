@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from townsift.llm.bpe import ByteBpe, round_trip
+from townsift.llm.bpe import ByteBpe, CompiledBpe, round_trip
 from townsift.llm.decontamination import with_leaks
 from townsift.llm.encoders import LibraryEncoder, tokenizer_file
 from townsift.llm.filter_audit import audit_filters, with_failures
@@ -45,9 +45,9 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def byte_bpe() -> ByteBpe:
+def byte_bpe(kind: type[ByteBpe] = ByteBpe) -> ByteBpe:
     """The byte-level vocabulary of 50,257 tokens."""
-    return ByteBpe(tokenizer_file("byte_bpe_50k.json"))
+    return kind(tokenizer_file("byte_bpe_50k.json"))
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -144,7 +144,8 @@ def quality_loss_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2,048 tokens, and a checksum of its ids."""
-    cut = token_pieces(corpus_table(spark, data_dir, "documents"), byte_bpe(), end_id=0, max_tokens=SEQUENCE_TOKENS)
+    docs = corpus_table(spark, data_dir, "documents")
+    cut = token_pieces(docs, byte_bpe(CompiledBpe), end_id=0, max_tokens=SEQUENCE_TOKENS)
     return pack(cut.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), BestFit(SEQUENCE_TOKENS))
 
 
