@@ -70,7 +70,7 @@ def test_planning_on_counts_places_every_piece_where_it_would_go_by_itself(fit,
 def test_a_hot_length_is_shared_between_tasks_and_packed_the_same(spark, as_if_large, fit):
     rows = [*((1 + n % 45, "x") for n in range(300)), *[(17, "x")] * 300]
     pieces = corpus(spark, rows).withColumnsRenamed({"doc_id": "length", "text": "offset"})
-    packed = pack(pieces, fit, pieces_per_group=10)
+    packed = pack(pieces, fit)
     assert contents(own_columns(packed).to_pylist()) == brute_force([length for length, _ in rows], fit)
     assert largest_partition_share(packed.where("offset >= 0")) < 0.3
 

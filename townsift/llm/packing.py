@@ -9,7 +9,7 @@ although no task sees more than its share of it.
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from math import ceil
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +22,6 @@ from townsift.llm.rows import computed, shared, stored, unpacked
 from townsift.llm.words import bounds_of, ranges
 from townsift.sources.tables import local_table
 
-PIECES_PER_GROUP = 10_000
-
 _ID_BYTES = 4
 
 
@@ -96,7 +94,7 @@ def token_pieces(docs: DataFrame, encoder: Encoder, end_id: int, max_tokens: int
     return rows.select("doc_id", "piece", start.alias("start"), length.alias("length"), "token_ids")
 
 
-def pack(pieces: DataFrame, fit: BestFit = BestFit(), pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+def pack(pieces: DataFrame, fit: BestFit = BestFit()) -> DataFrame:
     """Add a ``sequence_id`` and the ``offset`` there, both gapless from 0, to rows that have a ``length``.
 
     The results replace columns of their names, and all other columns stay. Repeated rows are placed each by
@@ -108,10 +106,9 @@ def pack(pieces: DataFrame, fit: BestFit = BestFit(), pieces_per_group: int = PI
     rows = stored(pieces.select(F.struct("*").alias("row"), length.cast("long").alias("length"), number))
     counts = dict(rows.groupBy(F.when(length.between(1, fit.tokens), length).otherwise(0)).count().collect())
     runs = local_table(spark, plan(counts, fit), ", ".join(f"{name} bigint" for name in Run._fields))
-    groups = {size: ceil(count / pieces_per_group) for size, count in counts.items()}
 
     rank = F.col("rank")
-    placed = _ranked(rows, groups).join(F.broadcast(runs), "length")
+    placed = _ranked(rows, counts).join(F.broadcast(runs), "length")
     return unpacked(
         placed.where((rank >= F.col("first_rank")) & (rank < F.col("end_rank"))),
         sequence_id=F.col("first_sequence") + F.expr("(rank - first_rank) div each"),
@@ -158,9 +155,10 @@ def plan(counts: Mapping[int, int], fit: BestFit) -> Iterator[Run]:
         groups = groups[groups[:, 1:].all(axis=1)]
 
 
-def _ranked(rows: DataFrame, groups: Mapping[int, int]) -> DataFrame:
-    """Add a ``rank`` from 0 among the rows of each length. A length is dealt out to so many ``groups`` for that."""
-    shares = F.broadcast(local_table(rows.sparkSession, groups.items(), "length bigint, groups bigint"))
+def _ranked(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add a ``rank`` from 0 among the rows of each length. No window has much more than the square root of them."""
+    groups = ((length, isqrt(count)) for length, count in counts.items())
+    shares = F.broadcast(local_table(rows.sparkSession, groups, "length bigint, groups bigint"))
     dealt = rows.join(shares, "length").withColumn("group", F.pmod(F.xxhash64("number"), "groups"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")
     starts = dealt.groupBy("length", "group").count().select("length", "group", before.alias("before"))
