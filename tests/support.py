@@ -102,7 +102,7 @@ def final_plan(df: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the jobs of a block have ``read`` from files and ``shuffled``, once the block has ended."""
+    """Once a block has ended: its ``jobs``, the rows they ``read`` from files and ``shuffled``, and those ``bytes``."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
 
     def stages():
@@ -113,9 +113,11 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
             yield newest_first.next()
 
     before, work = next((stage.stageId() for stage in stages()), -1), Counter()
+    jobs_before = context.dagScheduler().numTotalJobs()
     yield work
     for stage in takewhile(lambda stage: stage.stageId() > before, stages()):
-        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    work["jobs"] = context.dagScheduler().numTotalJobs() - jobs_before
 
 
 def largest_partition_share(df: DataFrame) -> float:

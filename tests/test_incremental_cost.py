@@ -1,4 +1,4 @@
-"""What a small batch shuffles does not grow with what was stored before it."""
+"""What a batch shuffles does not grow with what was stored before it."""
 
 from pathlib import Path
 
@@ -12,6 +12,7 @@ from townsift.operators.narrowing import narrowed
 from townsift.plans import catalog
 from townsift.plans.incremental_mart import IncrementalMart
 from townsift.plans.spend import city_dictionary
+from townsift.queries import all_queries, inputs
 from townsift.sources.stored import KeyedTable, StoredTable
 from townsift.sources.tables import local_table
 from townsift.streaming import addresses, pages
@@ -46,8 +47,10 @@ def duplicate_ids(spark, folder, history):
     return lambda numbers: arrivals.deliver("landed_files", address_files(numbers)).run()
 
 
+@pytest.mark.parametrize("most_keys", [narrowing.MAX_BROADCAST_KEYS, 0], ids=["few keys", "too many keys"])
 @pytest.mark.parametrize("job", [posting_catalog, spend_mart, empty_search_alerts, duplicate_ids])
-def test_one_more_row_shuffles_as_little_after_a_long_history_as_after_a_short_one(spark, tmp_path, job):
+def test_a_batch_shuffles_no_more_after_a_long_history(spark, tmp_path, monkeypatch, job, most_keys):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", most_keys)
     shuffled = []
     for size in (10, 1_000):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -80,7 +83,30 @@ def test_narrowing_keeps_the_wanted_keys(spark, monkeypatch, wanted):
     rows, asked = (local_table(spark, zip(values), "key string") for values in (keys, wanted * 2))
     assert_rows(narrowed(rows, asked, "key"), zip(wanted))
     monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", 1)
-    assert_rows(narrowed(rows, asked, "key"), zip(keys if len(wanted) > 1 else wanted))
+    assert_rows(narrowed(rows, asked, "key"), zip(wanted))
+
+
+def test_more_keys_than_can_be_broadcast_still_spare_the_table_its_shuffle(spark, as_if_large):
+    count = narrowing.MAX_BROADCAST_KEYS + 50_000
+    with measured(spark) as work:
+        kept = narrowed(spark.range(20 * count), spark.range(0, 20 * count, 20), "id")
+        wanted, rows = kept.distinct().agg(F.count_if(F.col("id") % 20 == 0), F.count("*")).first()
+    assert wanted == count and rows - wanted < 0.002 * 19 * count and work["shuffled"] < 6 * count
+
+
+@pytest.mark.parametrize(("name", "jobs"), [("fetch_urls", 6), ("probe_searches", 12), ("collect_all_page_cards", 23)])
+def test_a_first_fetch_from_a_small_log_needs_few_jobs(spark, data_root, name, jobs):
+    with measured(spark) as work:
+        all_queries()[name](spark, str(data_root / "sf0.01")).write.format("noop").mode("append").save()
+    assert work["jobs"] <= jobs
+
+
+def test_a_few_urls_from_a_large_log_shuffle_no_other_answer(spark, as_if_large, data_root):
+    site = inputs.recorded_site(spark, str(data_root / "sf0.01"))
+    urls = local_table(spark, site.responses.select("url").distinct().take(3), "url string")
+    with measured(spark) as work:
+        assert len(site.fetch(urls).collect()) == 3
+    assert work["shuffled"] < 20
 
 
 def test_a_large_table_is_not_copied_for_a_few_small_upserts(spark, tmp_path):

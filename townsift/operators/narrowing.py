@@ -1,38 +1,62 @@
-"""Cutting a large table down to the keys of a small one before it is shuffled, grouped or parsed."""
+"""Cutting a large table down to the keys of a smaller one before it is shuffled, grouped or parsed."""
 
 from collections.abc import Sequence
+from math import ceil
 
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 MAX_BROADCAST_KEYS = 250_000
+MAX_FILTER_BYTES = 128 * 1024**2
 
 _MAX_LISTED_KEYS = 100
 _MAX_KEY_LENGTH = 200
+_WORDS_PER_BLOCK, _KEYS_PER_BLOCK = 8, 32
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """At least the rows of ``table`` whose key occurs in ``wanted``, found without a shuffle of ``table``.
 
-    Up to ``MAX_BROADCAST_KEYS`` distinct keys are broadcast as hashes, and the values of the first key
-    column let a Parquet scan skip row groups. With more keys the whole table comes back, so the caller's
-    own join must decide. Null is a key like any other.
+    Up to ``MAX_BROADCAST_KEYS`` distinct keys are broadcast as hashes. More go into a Bloom filter of at most
+    ``MAX_FILTER_BYTES``, which lets one other key in a thousand pass up to 67 million keys, and more beyond. So the
+    caller's own join must decide. The values of the first key column let a Parquet scan skip row groups.
+    Null is a key like any other.
     """
     keys = [on] if isinstance(on, str) else list(on)
     wanted = wanted.select(*(F.col(key).cast(table.schema[key].dataType) for key in keys))
-    leading = F.col(keys[0])
+    leading, own_hash = F.col(keys[0]), F.xxhash64(*keys)
     prunes = isinstance(table.schema[keys[0]].dataType, IntegralType | StringType)
     value = F.when(F.length(leading) <= _MAX_KEY_LENGTH, leading) if prunes else F.lit(None).cast("int")
-    found = wanted.select(F.xxhash64(*keys).alias("_hash"), value.alias("value")).distinct()
-    found = found.limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    hashed = wanted.select(own_hash.alias("_hash"), value.alias("value")).distinct()
+    found = hashed.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if found.num_rows > MAX_BROADCAST_KEYS:
-        return table
+        count, known, low, high = hashed.agg(F.count("*"), F.count("value"), F.min("value"), F.max("value")).first()
+        in_range = table.where(leading.between(low, high)) if known == count else table
+        return _through_bloom_filter(in_range, own_hash, hashed, count)
     values = pc.unique(found["value"])
     if not values.null_count and len(values) <= _MAX_LISTED_KEYS:
         table = table.where(leading.isin(values.to_pylist()))
     elif not values.null_count:
         table = table.where(leading.between(pc.min(values).as_py(), pc.max(values).as_py()))
     hashes = F.broadcast(table.sparkSession.createDataFrame(found.select(["_hash"])))
-    return table.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    return table.join(hashes, own_hash == F.col("_hash"), "left_semi")
+
+
+def _through_bloom_filter(table: DataFrame, own_hash: Column, hashed: DataFrame, count: int) -> DataFrame:
+    """A key sets one bit in each word of one block (Putze, Sanders and Singler, 2007), so a probe is a hash join."""
+    blocks = min(ceil(count / _KEYS_PER_BLOCK), MAX_FILTER_BYTES // (8 * _WORDS_PER_BLOCK))
+    names = [f"_word_{number}" for number in range(_WORDS_PER_BLOCK)]
+
+    def block(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(blocks))
+
+    def bits(value: Column) -> list[Column]:
+        places = (F.shiftright(value, 6 * number).bitwiseAND(63).cast("int") for number in range(_WORDS_PER_BLOCK))
+        return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+
+    words = (F.bit_or(bit).alias(name) for name, bit in zip(names, bits(F.col("_hash"))))
+    bloom = hashed.groupBy(block(F.col("_hash")).alias("_bloom_block")).agg(*words)
+    are_set = [F.col(name).bitwiseAND(bit) != 0 for name, bit in zip(names, bits(own_hash))]
+    return table.join(F.broadcast(bloom), [block(own_hash) == F.col("_bloom_block"), *are_set], "left_semi")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from math import isqrt
+from math import ceil, isqrt
 from operator import or_
 
 import pyarrow as pa
@@ -26,6 +26,7 @@ def salted_join(
     how: str = "inner",
     deal_by: Sequence[str] = (),
     counts: DataFrame | None = None,
+    row_cost: int = 1,
 ) -> DataFrame:
     """An inner or left equi-join in which frequent keys of ``left`` are dealt out to many tasks.
 
@@ -33,11 +34,12 @@ def salted_join(
     copied, once per share. Unless ``right`` is small enough for Spark to broadcast, those keys are
     looked for right away, so ``left`` should be a scan or a stored result, unless ``counts`` has the
     ``count`` of its rows per key. Rows are dealt out by a hash of the columns ``deal_by``, or of all columns.
+    A joined row that is as much work as ``row_cost`` ordinary ones makes the shares so many times smaller.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"cannot salt a {how} join")
     keys = [on] if isinstance(on, str) else list(on)
-    shares = None if _is_small(right) else _shares(left, keys, _rows_per_salt(left), counts)
+    shares = None if is_small(right) else _shares(left, keys, ceil(_rows_per_salt(left) / row_cost), counts)
     if shares is None:
         return left.join(right, keys, how)
     left, right = _salt(left, right, keys, shares, "_salt", deal_by)
@@ -82,7 +84,7 @@ def distinct_in_stream(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()
 
 
-def _is_small(df: DataFrame) -> bool:
+def is_small(df: DataFrame) -> bool:
     """Whether Spark's own size estimate is within its own limit for broadcasting."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

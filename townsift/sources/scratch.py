@@ -48,6 +48,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder under the shared one, which is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a result once, write it to the shared folder and read it back without its lineage.
 

@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from townsift.functions.urls import split_offset
 from townsift.operators.narrowing import narrowed
-from townsift.operators.skew import salted_join
+from townsift.operators.skew import is_small, salted_join
 from townsift.sources.markup import Selection, read_pages, select_markup
 from townsift.sources.scratch import hadoop_path, materialize, task_uri
 
@@ -122,14 +122,14 @@ class RecordedSite:
         return nullcontext(self)
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        answers = self._answers(narrowed(self.responses, urls, "url"))
+        answers = self._answers(self.responses, urls, "url")
         return urls.join(answers, "url", "left").select(*urls.columns, *self._outcome(), "body")
 
     def walk(self, starts: DataFrame, step: int, selection: Selection) -> DataFrame:
         """Find where each walk ends by a search for gaps, in place of one Spark job per page."""
         prefix, offset = split_offset(F.col("url"))
         recorded = (
-            self._answers(narrowed(self.responses.withColumn("prefix", prefix), starts, "prefix"))
+            self._answers(self.responses.withColumn("prefix", prefix), starts, "prefix")
             .select(prefix.alias("prefix"), offset.alias("start_offset"), *self._outcome(), "body")
             .where(F.col("start_offset") % step == 0)
             .drop("attempts", "status")
@@ -158,9 +158,14 @@ class RecordedSite:
     def _numbers(self) -> range:
         return range(self.first_attempt, self.first_attempt + self.policy.attempts)
 
-    def _answers(self, responses: DataFrame) -> DataFrame:
-        """Per URL, the status of each attempt and the first successful body. Other bodies are not shuffled."""
+    def _answers(self, responses: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+        """Per wanted URL, the status of each attempt and the first successful body. Other bodies are not shuffled.
+
+        A small log is grouped whole, because looking for the wanted keys first would cost more than it saves.
+        """
         attempt, status = F.col("attempt"), F.col("status")
+        if not is_small(responses):
+            responses = narrowed(responses, wanted, key)
         return (
             responses.where(attempt.isin(*self._numbers()))
             .groupBy("url")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BYTES_PER_BATCH = 256 * 1024**3
+# A batch of this size has few enough keys for the stored history to be cut down to them.
+BYTES_PER_BATCH = 16 * 1024**3
 
 SCHEMAS = {
     "raw_addresses": "company_id string, address string, total_spend string",
