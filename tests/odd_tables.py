@@ -193,7 +193,9 @@ class OddTables:
 
     def _advert(self, advert_id: int) -> tuple:
         pay = self._pick(["£30,000 a year", "£12.50-£14/HOUR", "€40k per year", "$1 or £1 a day", "good", ""])
-        html = f'<h2>{self._pick(["Senior ", ""])}Cook</h2><span class="pay">{pay}</span><p>Permanent'
+        html = f'<h2>{self._pick(["Senior ", ""])}Cook</h2><span class="pay">{pay}</span>'
+        terms = ["Permanent", "not a temporary, a fixed-term", "<li>PART time", "2 to 4 years in", "lead level"]
+        html += f'<div class="description"><p>{terms[advert_id % 5]} {advert_id}-month contract'
         return advert_id, self._pick(JOBS[1:20]), self._moment(), self._pick([None, "", *[html] * 6])
 
     def _feed_card(self, card_id: int) -> tuple:

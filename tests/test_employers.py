@@ -1,74 +1,69 @@
-"""Spellings and slips of employer names. Every name and slip here is made up."""
+"""Spellings and slips of employer names, against comparing every pair. Every name and slip here is made up."""
 
 import random
+from collections import Counter
 from string import ascii_lowercase
 
 from tests.support import assert_rows, table
-from townsift.models.employers import resolve_employers
-from townsift.plans.catalog import sightings
-from townsift.queries import learning
-from townsift.sources.tables import local_table, read_table
+from townsift.models.employers import listed_employers, resolve_employers
+from townsift.sources.tables import local_table
+
+
+def cards_of(spark, listed, typed):
+    """The site's cards and the typed ones, each delivered twice, from their ``(company, location)``."""
+    numbered = [(number, *card) for number, card in enumerate(typed)]
+    return local_table(spark, listed, "company string, location string"), table(spark, "feed_cards", numbered * 2)
 
 
 def employers_of(spark, listed, typed):
-    """The employer of each name, given ``(company, location)`` of the site's cards and of typed ones."""
-    listed, typed = ([(n, *card) for n, card in enumerate(cards)] for cards in (listed, typed))
-    postings = local_table(spark, listed, "job_id int, company string, location string")
-    cards = table(spark, "feed_cards", typed * 2)
-    return dict(resolve_employers(postings, cards).select("company", "employer").collect())
+    return dict(resolve_employers(*cards_of(spark, listed, typed)).drop("cards").collect())
+
+
+def slips_of(name, letters):
+    for place in range(len(name) + 1):
+        head, tail = name[:place], name[place:]
+        yield from (head + tail[1:], head + tail[1::-1] + tail[2:])
+        yield from (head + letter + tail[skipped:] for letter in letters for skipped in (0, 1))
 
 
 def test_spellings_resolve_to_the_most_used_one_and_near_names_stay_apart(spark):
-    spellings = ["Café Roy & Sons", "CAFE ROY AND SONS", "Café  Roy & Sons Ltd.", "The Café Roy & Sons, S.A."]
-    others = ["Café Ray & Sons", "Ltd", "Sa Foods", "Foods", "***"]
-    companies = [spellings[0], *spellings, *others, None, ""]
-    resolved = resolve_employers(local_table(spark, enumerate(companies), "job_id int, company string"))
-    expected = [(name, spellings[0], 4, 5) for name in spellings] + [(name, name, 1, 1) for name in others]
-    assert_rows(resolved.select("company", "employer", "employer_spellings", "employer_jobs"), expected)
+    spellings = ["Café Roy & Sons", "CAFÉ ROY AND SONS", "Café  Roy&Sons Ltd.", "café-roy & sons 🚀 Limited, Inc"]
+    others, wordless = ["Café Ray & Sons", "Ltd Foods", "Foods", "Zinc"], ["Ltd", "plc inc", "***", ""]
+    cards = cards_of(spark, [(name, "York") for name in [spellings[0], *spellings, *others, *wordless, None]], [])
+    expected = [(name, spellings[0], 1 + (name == spellings[0])) for name in spellings]
+    expected += [(name, name, 1) for name in others] + [(name, None, 1) for name in wordless]
+    assert_rows(resolve_employers(*cards), expected)
+    assert_rows(listed_employers(*cards), [row[:2] for row in expected])
 
 
 def test_slips_join_their_employer_and_look_alikes_do_not(spark, as_if_large):
-    listed = [("Marlow Foods", "York, North"), ("Harlow Foods", "Ely")]
-    firms = {"Marlow Foods": "York", "Marlow Goods": "York", "Quinby Care": "Hull", "JGVL": "Ely"}
-    slips = {
-        ("Marlow Fodos", None): "Marlow Foods",
-        ("Marlw Fodos Ltd", ""): "Marlow Foods",
-        ("arlow Foods", "Greater Ely Area"): "Harlow Foods",
-        ("Quinbyy Care", "Bath"): "Quinby Care",
-        ("J G V L", "Bath"): "JGVL",
-    }
-    apart = [("JGVX", "Bath"), ("?", "Ely"), ("!", "Ely")]
-    recurring, nameless = [("Marlow Fodos", "Bath")] * 2, [(None, "Ely"), ("", None)]
-    found = employers_of(spark, listed, [*list(firms.items()) * 9, *slips, *recurring, *apart, *nameless])
-    unchanged = {name: name for name, _ in [*listed, *firms.items(), *apart]}
-    assert found == unchanged | {name: meant for (name, _), meant in slips.items()}
-
-
-def test_a_firm_that_is_only_typed_gets_a_name_without_decoration(spark):
-    typed = [("Quinby Care 🚀", "Hull"), ('"Quinby Care"', "Hull")] * 2 + [("Quinby Care", "Hull")]
-    assert set(employers_of(spark, [], typed).values()) == {"Quinby Care"}
-
-
-def test_nearly_all_random_slips_are_traced_back(spark):
-    chance = random.Random(0)
+    listed = [("Marlow Foods", " York , North")] * 8 + [("Harlow Foods", "York")]
+    chain = [("Marlow Fodos", "YORK")] * 3 + [("Marlow Fodos", "Ely")] + [("Marlw Fodos Ltd", "Ely")] * 2
+    slips = [*chain, ("Marlw Fodoss", "Ely"), ("MarlowFoods", "York"), ("arlow Foods", "York")]
+    apart = [("Marlow Goods", "York")] * 5 + [("Marlow Food", "Bath"), ("Marlow Fods", None), ("Amrlow Fodos", "Hull")]
+    expected = {name: name for name, _ in [*listed, *apart]} | {name: "Marlow Foods" for name, _ in slips}
+    assert employers_of(spark, listed, [*slips, *apart, (None, "York")]) == expected
 
-    def slip(name):
-        at, letter = chance.randrange(len(name) - 1), chance.choice(ascii_lowercase)
-        first, second = name[at : at + 2]
-        mistyped = chance.choice([second, letter + first + second, letter + second, second + first])
-        return name[:at] + mistyped + name[at + 2 :]
 
-    firms = [(f"{''.join(chance.choices(ascii_lowercase, k=9))} works", f"Town {n % 7}") for n in range(300)]
-    typed = [(name, name if n < 4 else slip(name), town) for name, town in firms for n in range(6)]
-    found = employers_of(spark, firms[:150], [card[1:] for card in typed])
-    assert all(found[name] == name for name, _ in firms)
-    assert sum(found[written] != meant for meant, written, _ in typed) <= 0.01 * 2 * len(firms)
+def test_crowded_names_resolve_as_if_every_pair_were_compared(spark, as_if_large):
+    chance, letters = random.Random(1), "ab𝐚"
+    names = ["".join(chance.choices(letters, k=chance.randint(1, 5))) for _ in range(120)]
+    typed = [(name, chance.choice("xyz")) for name in chance.choices(names, [1 / n for n in range(1, 121)], k=500)]
+    listed = chance.sample(typed, 6)
+    counts, places = Counter(name for name, _ in typed + listed), set(typed)
+
+    def final(name):
+        near = {other for other in slips_of(name, letters) if counts[other] >= 2 * counts[name]}
+        near = [other for other in near if any({(name, town), (other, town)} <= places for town in "xyz")]
+        return final(min(near, key=lambda own: (-counts[own], own))) if near and name not in dict(listed) else name
+
+    assert employers_of(spark, listed, typed) == {name: final(name) for name in counts}
 
 
-def test_typed_cards_leave_the_names_on_the_site_alone(spark, data_root):
-    folder = str(data_root / "sf0.01")
-    resolved = learning.resolve_employer_names(spark, folder).collect()
-    alone = resolve_employers(sightings(read_table(spark, folder, "search_pages"), "company", once=False))
-    assert_rows(alone.select("company", "employer"), [(row.company, row.employer) for row in resolved if row.jobs])
-    traced = sum(row.typed_cards for row in resolved if row.employer_jobs)
-    assert traced > 0.6 * sum(row.typed_cards for row in resolved)
+def test_all_random_slips_are_traced_back(spark):
+    chance = random.Random(0)
+    firms = [(f"{''.join(chance.choices(ascii_lowercase, k=9))} works", f"Town {n % 7}") for n in range(300)]
+    slips = {name: list(slips_of(name, "xy")) for name, _ in firms}
+    typed = [(name, name if n < 4 else chance.choice(slips[name]), town) for name, town in firms for n in range(6)]
+    found = employers_of(spark, firms[:150], [card[1:] for card in typed])
+    assert all(found[written] == meant for meant, written, _ in typed)

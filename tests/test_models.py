@@ -13,7 +13,7 @@ from townsift.models.evaluation import load_model
 from townsift.models.forecast import forecast_offer_counts
 from townsift.models.titles import title_families
 from townsift.plans.catalog import latest_postings
-from townsift.plans.details import detail_fields
+from townsift.plans.details import detail_fields, posting_requirements
 from townsift.queries import learning
 from townsift.sources.stored import StoredTable
 from townsift.sources.tables import local_table, read_table
@@ -149,8 +149,8 @@ def test_detail_pages_become_typed_rows(spark):
     )
     pages = [("1", at(), "<h2>Old</h2>"), ("1", at(days=1), posting), ("1", at(days=2), None), ("3", at(), None)]
     pages += [("2", at(), "<p>This posting has been withdrawn.</p>")] * 2
-    analyst = ("Senior R&D Analyst (part time)", "Acme", "A fixed-term post.\nNo leading.", "senior", 3)
-    lists = (["part_time", "fixed_term"], ["SQL"], ["3+ years in a similar post", "Knows SQL"])
-    withdrawn = ("2", at(), True, None, None, "This posting has been withdrawn.", None, None, [], [], [], None, None)
-    expected = [("1", at(days=1), False, *analyst, *lists, "fixed_term", None), withdrawn]
-    assert_rows(detail_fields(table(spark, "detail_pages", pages)), expected)
+    pages = table(spark, "detail_pages", pages)
+    analyst = ("1", at(days=1), "Senior R&D Analyst (part time)", None, "senior", *[None] * 4)
+    assert_rows(detail_fields(pages), [analyst, ("2", at(), *[None] * 7)])
+    asked = ("1", at(days=1), False, "Acme", ["3+ years in a similar post", "Knows SQL"], ["SQL"])
+    assert_rows(posting_requirements(pages), [asked, ("2", at(), True, None, [], [])])

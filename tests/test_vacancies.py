@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, card, failing, page, table
-from townsift.plans.details import detail_fields
+from townsift.plans.details import TERMS, detail_fields, posting_requirements
 from townsift.plans.spend import city_dictionary
 from townsift.plans.stored_search import search_stored_postings
 from townsift.plans.vacancies import HIRING_MART, build_hiring_mart, pay_benchmarks, posting_survival, yearly_pay
@@ -19,39 +19,62 @@ def adverts(spark, *jobs_and_html):
     return table(spark, "advert_pages", [(n, job, at(), html) for n, (job, html) in enumerate(jobs_and_html)])
 
 
+def described(text, before="", after=""):
+    return f'{before}<div class="description"><p>{text}</p></div>{after}'
+
+
+def assert_terms(spark, cases):
+    """Each page states exactly the given terms."""
+    fields = detail_fields(adverts(spark, *zip(cases, cases)))
+    assert_rows(fields.select("job_id", *TERMS), [(html, *map(terms.get, TERMS)) for html, terms in cases.items()])
+
+
 def test_navigation_denials_and_remarks_are_no_terms(spark):
-    html = (
-        '<ul class="nav"><li>Part-time jobs</li><li>Internship finder</li></ul><h2>Cook</h2>'
-        "<p>The post is not temporary but Permanent. We have traded for 40 years. You will coach junior staff.</p>"
-        "<ul><li>Hours: full‑time</li><li>5–7 years&#39; experience</li><li>You join at senior\xa0level.</li></ul>"
+    html = described(
+        "The post is not temporary but Permanent. We have traded for 40 years. You will coach junior staff.</p>"
+        "<ul><li>Hours: full‑time</li><li>5–7 years&#39; experience</li><li>You join at senior\xa0level.</li></ul>",
+        before='<ul class="nav"><li>Part-time jobs</li><li>Internship finder</li></ul><h2>Cook</h2>',
     )
-    fields = detail_fields(adverts(spark, ("1", "<h2>Lead Cook</h2>"), ("1", html)))
-    terms = fields.select("seniority", "years_of_experience", "contract_type", "contract_terms")
-    assert_rows(terms, [("senior", 5, "permanent", ["full_time", "permanent"])])
+    assert_terms(spark, {html: dict(seniority="senior", contract_type="permanent", hours="full time", min_years=5)})
 
 
-def test_only_what_the_description_says_of_this_job_is_a_term(spark):
-    def described(text, teaser="", after=""):
-        return f'<div class="description-teaser">{teaser}</div><div class="description"><p>{text}</p></div>{after}'
+def test_only_what_the_first_description_says_is_a_term(spark):
+    teaser = '<div class="description-teaser"><p>Temporary staff wanted, part time.</p></div>'
+    cases = {
+        described("No freelance offers, please. This is a lead role."): {"seniority": "lead"},
+        described("Offered as fixed-term; permanent posts are listed apart."): {"contract_type": "fixed term"},
+        described("You will lead work.", before=teaser): {},
+        described("Terms: internship", after=described("A freelance senior role.")): {"contract_type": "internship"},
+        '<h2>Cook (part time)</h2><div class="summary"><li>Contract: Freelance</li></div>': {},
+        "<p>This permanent posting has been withdrawn.</p>": {},
+    }
+    assert_terms(spark, cases)
+
 
+def test_the_order_of_terms_and_the_edges_of_their_wording(spark):
     cases = {
-        described("No freelance offers, please. This is a lead role."): ("lead", None, []),
-        described("Offered as fixed-term; permanent posts are listed apart."): (None, "fixed_term", ["fixed_term"]),
-        described("You will lead work.", teaser="<p>Temporary staff wanted, part time.</p>"): (None, None, []),
-        described("Terms: internship", after=described("A freelance senior role.")): (None, "internship", []),
-        '<h2>Cook</h2><div class="summary"><li>Contract: Freelance</li></div>': (None, "freelance", []),
-        "<p>This permanent posting has been withdrawn.</p>": (None, None, []),
+        described("A senior role.", before="<h2>Not a junior: LEAD trainee</h2>"): {"seniority": "lead"},
+        described("</p><li>part time</li><p>full time"): {"hours": "part time"},
+        described("We say no</p><p>Freelance, full</p><p>time"): {"contract_type": "freelance"},
+        described("Casino temporary work, a 12month contract"): {"contract_type": "temporary", "contract_months": 12},
+        described("100 years of trade, not a 6 month contract, 02 to 10 year in"): {"min_years": 2},
+        described("Permanenté, impermanent, 3 years ago"): {},
     }
-    fields = detail_fields(adverts(spark, *zip(cases, cases)))
-    terms = fields.select("job_id", F.struct("seniority", "contract_type", "contract_terms"))
-    assert_rows(terms, cases.items())
+    assert_terms(spark, cases)
+
+
+def test_the_latest_page_that_is_not_empty_gives_the_fields(spark):
+    fetches = [("1", "<h2>Old</h2>"), ("1", described(" New ", "<h2></h2>")), ("1", ""), ("2", None), ("3", "<h2>C")]
+    plain = table(spark, "detail_pages", [("1", at(), "<h2>Plain</h2>"), ("3", at(days=1), "<h1>Please sign in</h1>")])
+    fields = detail_fields(adverts(spark, *fetches).unionByName(plain, allowMissingColumns=True))
+    assert_rows(fields.drop(*TERMS), [("1", at(), "", "New"), ("3", at(days=1), None, None)])
 
 
 def test_a_withdrawal_replaces_an_advert_but_a_failed_fetch_does_not(spark):
     later = {"1": "", "2": "<h1>Please sign in</h1>", "3": "<p>This job is no longer available.</p>"}
-    fields = detail_fields(adverts(spark, *((job, "<h2>Cook</h2>") for job in later), *later.items(), ("4", "")))
-    expected = [("1", "Cook", False), ("2", "Cook", False), ("3", None, True), ("4", None, False)]
-    assert_rows(fields.select("job_id", "title", "withdrawn"), expected)
+    pages = adverts(spark, *((job, "<h4>Acme</h4>") for job in later), *later.items(), ("4", ""))
+    expected = [("1", "Acme", False), ("2", "Acme", False), ("3", None, True), ("4", None, False)]
+    assert_rows(posting_requirements(pages).select("job_id", "employer", "withdrawn"), expected)
 
 
 def test_pay_is_read_only_if_amount_currency_and_period_are_clear(spark):
@@ -95,13 +118,14 @@ def test_the_mart_counts_a_repost_under_its_first_job_and_survives_a_failed_run(
     repost = page(card("2", "Cook", "Acme", "York"))
     pages = [(1, 1, 1, None, at(), at(), first), (2, 1, 2, None, at(days=9), at(), repost)]
     pages, cities = table(spark, "search_pages", pages * 2), city_dictionary(table(spark, "raw_cities", [("York",)]))
-    job_pages = adverts(spark, ("1", "<p>Permanent</p>"), ("2", "<p>Freelance</p>"), ("3", "<p>Permanent</p>"))
+    job_pages = adverts(spark, *zip("123", map(described, ["Permanent", "Freelance", "Permanent"])))
+    typed = table(spark, "feed_cards", [(1, "ACME Ltd", None), (2, "ACME Ltd", None)])
     monday = date(2025, 3, 3)
-    expected = [(monday, "Acme", "YORK", "permanent", 2, 3), (monday, "UNKNOWN", "OTHER", "UNKNOWN", 1, 1)]
+    expected = [(monday, "ACME Ltd", "YORK", "permanent", 2, 3), (monday, "UNKNOWN", "OTHER", "UNKNOWN", 1, 1)]
 
-    mart, checks = build_hiring_mart(pages, job_pages, cities, namespace)
+    mart, checks = build_hiring_mart(pages, job_pages, typed, cities, namespace)
     assert_rows(mart, expected)
     assert_rows(checks.report.where("not passed").select("column_name", "failures"), [("title", 1), ("company", 1)])
     with pytest.raises(Exception, match="on purpose"):
-        build_hiring_mart(failing(pages), job_pages, cities, namespace)
+        build_hiring_mart(failing(pages), job_pages, typed, cities, namespace)
     assert_rows(scan_table(spark, namespace, HIRING_MART), expected)

@@ -63,6 +63,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}0-9+#]+"), 0)
 
 
+def plain_words(text: Column) -> Column:
+    """The runs of letters and the runs of ASCII digits of a text, lower-cased and in order."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+|[0-9]+"), 0), lambda word: F.lower(word))
+
+
 def line_starts(text: Column) -> Column:
     """The text before the first comma of every line that has one, but for the first line."""
     return F.regexp_extract_all(text, F.lit(LINE_START), 1)

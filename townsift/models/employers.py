@@ -1,130 +1,119 @@
 """Finding the one employer behind many spellings of its name.
 
-Spellings that differ only in form share a key. A name that was typed by hand may also be a slip of
-another. Such names meet by dropping one letter each (Bocek, Hunt and Stiller, 2007), and each is compared
-only with the best-attested name that it meets, so the work is linear and no pairs are formed.
+Spellings with the same words share a form. A form that was only typed by hand may also be a slip of another.
+Two forms meet under a key only if they are one slip apart, so each key needs to offer just its strongest
+form: the work is linear, no pairs are formed, and no slip is missed.
 """
 
-import unicodedata
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townsift.functions.text import words
-from townsift.operators.components import component_labels
-from townsift.operators.skew import salted_join
+from townsift.operators.filters import drop_nulls
+from townsift.operators.skew import salted_join, spread
 from townsift.sources.scratch import materialize
 
 # Endings of a name that give its legal form.
-LEGAL_FORMS = ("ltd", "limited", "plc", "llp", "llc", "inc", "corp", "gmbh", "sa", "sarl", "bv")
+LEGAL_FORMS = ("ltd", "limited", "plc", "inc")
+# Even a slip that recurs is on this many times fewer cards than the name that was meant.
+RARER_BY = 2
 
-# Even a slip that recurs is typed this many times less often than the name that was meant.
-RARER_BY = 3
-FEW_CARDS = 2
-# In shorter names, such as initials, one letter often tells two firms apart.
-DISTINCTIVE_LETTERS = 8
+# Stands for any one character in a key. No form holds it.
+_ANY = "?"
 
-_DECORATED = r'["\p{So}]|\A\s|\s\z'
-_ACCENTED = "".join(letter for letter in map(chr, range(0xE0, 0x180)) if len(unicodedata.normalize("NFD", letter)) > 1)
-_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
+def resolve_employers(cards: DataFrame, typed: DataFrame) -> DataFrame:
+    """One row per spelling of ``company``, with the ``employer`` that it stands for and the number of its ``cards``.
 
-def resolve_employers(postings: DataFrame, typed: DataFrame | None = None) -> DataFrame:
-    """One row per spelling of ``company``, with its ``jobs``, its ``typed_cards`` and the ``employer`` it stands for.
+    ``cards`` are the site's own and ``typed`` were typed by hand. Both have a ``company`` and a ``location``,
+    and typed ones a ``card_id`` by which repeats count once.
 
-    Spellings are one employer if they differ only in case, accents, spacing, punctuation, the way of
-    writing "and", or a legal form. Names in ``postings`` are the site's own, so those that are a letter
-    apart stay apart. An employer is named by its spelling with the most jobs, or else the most typed plain one.
-
-    ``typed`` has the ``card_id``, ``company`` and ``location`` of cards that were typed by hand. A name that
-    only they have joins the employer of which it is a likely slip, also by way of other slips. For that,
-    ``postings`` needs a ``location`` too. Typed cards never change the employer of a name on the site.
+    A form that the site never shows is a slip of any form with at least twice its cards that shares a town
+    with it and is one inserted, dropped or replaced character or one swap away. It joins the one with the most
+    cards, also by way of other slips. An employer is named by the commonest spelling of the form that was meant.
+    Ties go to the least text, and a name without words has no employer.
     """
-    company = F.col("company")
-    cards = materialize(_distinct_cards(postings, typed))
-    spellings = cards.groupBy("company").agg(
-        F.count_distinct("job_id").alias("jobs"), F.count_distinct("card_id").alias("typed_cards")
-    )
-    spellings = materialize(spellings.withColumn("key", employer_key(company)))
-    if typed is None:
-        spellings = spellings.withColumns({"group": F.col("key"), "is_slip": F.lit(False)})
-    else:
-        spellings = materialize(salted_join(spellings, _groups(spellings, cards), "key"))
-
-    if_only_typed = F.when(F.col("jobs") == 0, F.struct(~F.col("is_slip"), ~company.rlike(_DECORATED), "typed_cards"))
-    employers = spellings.groupBy("group").agg(
-        F.max(F.struct("jobs", if_only_typed, -F.length(company), "company", "key")).alias("best"),
-        F.count("*").alias("employer_spellings"),
-        F.sum("jobs").alias("employer_jobs"),
-    )
-    named = F.col("best.company").alias("employer"), F.col("best.key").alias("employer_key")
-    return salted_join(spellings, employers, "group").select(
-        "company", "jobs", "typed_cards", *named, "employer_spellings", "employer_jobs"
-    )
-
-
-def employer_key(company: Column) -> Column:
-    """What the spellings of a name have in common if they differ only in form."""
-    plain = F.translate(F.regexp_replace(F.lower(company), r"[.'’\p{Mn}]", ""), _ACCENTED, _UNACCENTED)
-    spaced = F.array_join(words(F.replace(plain, F.lit("&"), F.lit(" and "))), " ")
-    bare = F.regexp_replace(spaced, rf"\Athe |(?: (?:{'|'.join(LEGAL_FORMS)}))+\z", "")
-    return F.coalesce(F.nullif(bare, F.lit("")), company)
-
-
-def _distinct_cards(postings: DataFrame, typed: DataFrame | None) -> DataFrame:
-    if typed is None:
-        cards = postings.select("company", "job_id", F.lit(None).cast("bigint").alias("card_id"))
-    else:
-        own, others = postings.select("company", "location", "job_id"), typed.select("company", "location", "card_id")
-        cards = own.unionByName(others, allowMissingColumns=True)
-    return cards.where(F.col("company") != "").distinct()
-
-
-def _groups(spellings: DataFrame, cards: DataFrame) -> DataFrame:
-    """The ``group`` of each key. A slip points to one stronger name, so a group has one key that is no slip."""
-    strength = (F.max("jobs") > 0).alias("listed"), F.sum("typed_cards").alias("cards")
-    names = spellings.groupBy("key").agg(F.struct(*strength, "key").alias("name"))
-    places = cards.select("company", "location").distinct()
-    towns = places.select(employer_key(F.col("company")).alias("key"), _town(F.col("location")).alias("town"))
-    slips = materialize(_slips(names, materialize(towns.where(F.col("town") != "").distinct())))
-    members = slips.select(F.explode(F.array("key", "meant")).alias("node"), F.col("key").alias("link"))
-    labels = component_labels(members).withColumnRenamed("node", "key")
-    return (
-        names.join(slips, "key", "left")
-        .join(labels, "key", "left")
-        .select("key", F.coalesce("to", "key").alias("group"), F.col("meant").isNotNull().alias("is_slip"))
-    )
-
-
-def _town(location: Column) -> Column:
-    """The place that a location begins with, so that "York, North" and "Greater York Area" agree."""
-    return F.regexp_replace(F.array_join(words(F.substring_index(location, ",", 1)), " "), r"\Agreater | area\z", "")
-
-
-def _slips(names: DataFrame, towns: DataFrame) -> DataFrame:
-    """For each key that is likely a slip, the one that was ``meant``. One from the same town goes first."""
-    placed = salted_join(towns, names, "key").unionByName(names.withColumn("town", F.lit("")))
-    placed = placed.withColumn("letters", _letters(F.col("key"))).where(F.col("letters").rlike(r"\p{L}{3}"))
-
-    def without(place: Column) -> Column:
-        return F.xxhash64("town", F.overlay("letters", F.lit(""), place, F.lit(1)))
-
-    # Dropping the letter after the last leaves the name whole.
-    meetings = F.explode(F.transform(F.sequence(F.lit(1), F.length("letters") + 1), without))
-    met = materialize(placed.select("name", (F.col("town") != "").alias("same_town"), meetings.alias("meeting")))
-    strongest = met.groupBy("meeting").agg(F.max("name").alias("other"), F.min("name").alias("weakest"))
-    compared = met.join(strongest.where(F.col("other") != F.col("weakest")), "meeting")
-    likely = compared.where(_is_slip(F.col("name"), F.col("other"), F.col("same_town")))
-    return likely.groupBy("name.key").agg(F.max(F.struct("same_town", "other"))["other"]["key"].alias("meant"))
-
-
-def _is_slip(name: Column, other: Column, same_town: Column) -> Column:
-    """Whether a name is more likely a slip of a stronger, nearly equal one than a firm of its own."""
-    rarer, letters = name["cards"] * RARER_BY <= other["cards"], _letters(name["key"])
-    unattested = (name["cards"] <= FEW_CARDS) & (same_town | other["listed"])
-    likely = F.when(F.length(letters) >= DISTINCTIVE_LETTERS, rarer | unattested).otherwise(rarer & same_town)
-    return ~name["listed"] & (name != other) & (likely | (letters == _letters(other["key"])))
-
-
-def _letters(key: Column) -> Column:
-    return F.replace(key, F.lit(" "))
+    counts = materialize(_card_counts(cards, typed, "company", "town"))
+    spellings = _spellings(counts)
+    forms = materialize(_forms(spellings))
+    meant = _followed(materialize(_slips(forms, counts.where(F.col("town") != ""))))
+    final = salted_join(spellings, meant, "form", "left").withColumn("form", F.coalesce("meant", "form"))
+    named = salted_join(final, forms.select("form", "employer"), "form", "left")
+    return named.select("company", "employer", "cards")
+
+
+def listed_employers(cards: DataFrame, typed: DataFrame) -> DataFrame:
+    """The same ``employer`` for each ``company`` on the site's own cards. Those are no slips, so none is traced."""
+    spellings = _spellings(_card_counts(cards, typed, "company"))
+    employers = _forms(spellings).select("form", "employer")
+    return salted_join(spellings.where("listed"), employers, "form", "left").select("company", "employer")
+
+
+def name_form(company: Column) -> Column:
+    """A name's lower-cased words without its legal endings, with "&" spelled out. Null if none is left."""
+    words = F.regexp_extract_all(F.replace(F.lower(company), F.lit("&"), F.lit(" and ")), F.lit(r"[\p{L}0-9]+"), 0)
+    endings = rf"(?:(?:\A| )(?:{'|'.join(LEGAL_FORMS)}))++\z"
+    return F.nullif(F.regexp_replace(F.array_join(words, " "), endings, ""), F.lit(""))
+
+
+def _card_counts(cards: DataFrame, typed: DataFrame, *keys: str) -> DataFrame:
+    town = F.trim(F.lower(F.substring_index("location", ",", 1))).alias("town")
+    once = typed.select("card_id", "company", "location").distinct()
+    own, others = (rows.select("company", town, F.lit(rows is cards).alias("listed")) for rows in (cards, once))
+    named = drop_nulls(own.union(others), "company")
+    return named.groupBy(*keys).agg(F.count("*").alias("cards"), F.max("listed").alias("listed"))
+
+
+def _totals() -> list[Column]:
+    return [F.sum("cards").alias("cards"), F.max("listed").alias("listed")]
+
+
+def _strongest(name: str) -> Column:
+    return F.min_by(name, F.struct(-F.col("cards"), name))
+
+
+def _spellings(counts: DataFrame) -> DataFrame:
+    return materialize(counts.groupBy("company").agg(*_totals()).withColumn("form", name_form(F.col("company"))))
+
+
+def _forms(spellings: DataFrame) -> DataFrame:
+    return drop_nulls(spellings, "form").groupBy("form").agg(_strongest("company").alias("employer"), *_totals())
+
+
+def _slips(forms: DataFrame, places: DataFrame) -> DataFrame:
+    """For each form that is a slip, the one that was ``meant``."""
+    form, size = F.col("form"), F.length("form")
+    towns = materialize(places.select(name_form(F.col("company")).alias("form"), "town").distinct())
+    placed = spread(salted_join(towns, forms.drop("employer"), "form"), "form", "town")
+
+    def keys(variants: Callable[[Column], list[Column]]) -> Column:
+        def at(place: Column) -> Column:
+            return F.array(*(F.xxhash64("town", variant) for variant in variants(place)))
+
+        return F.explode(F.flatten(F.transform(F.sequence(F.lit(1), size + 1), at))).alias("key")
+
+    def with_gap(place: Column) -> list[Column]:
+        """The form with any character at this place, or as it is for the place after its end."""
+        return [F.when(place <= size, F.overlay(form, F.lit(_ANY), place, 1)).otherwise(form)]
+
+    def undone(place: Column) -> list[Column]:
+        """What was meant if a character was replaced, dropped, inserted or swapped here."""
+        changes = [(F.lit(_ANY), 1), (F.lit(_ANY), 0), (F.lit(""), 1), (F.reverse(F.substr(form, place, F.lit(2))), 2)]
+        return [F.overlay(form, new, place, length) for new, length in changes]
+
+    offered = placed.where(F.col("cards") >= RARER_BY).select("form", "cards", keys(with_gap))
+    offered = offered.groupBy("key").agg(_strongest("form").alias("meant"), F.max("cards").alias("cards"))
+    asked = placed.where(~F.col("listed")).select("form", F.col("cards").alias("own_cards"), keys(undone))
+    # Measuring the distance rules out keys that only hash alike.
+    likely = (F.col("cards") >= RARER_BY * F.col("own_cards")) & (F.levenshtein("form", "meant", 2) >= 0)
+    return asked.join(offered, "key").where(likely).groupBy("form").agg(_strongest("meant").alias("meant"))
+
+
+def _followed(slips: DataFrame) -> DataFrame:
+    """Follow slips of slips to their end. Cards double along a chain, and every pass halves what is left of it."""
+    while True:
+        onward = materialize(salted_join(slips, slips.toDF("meant", "further"), "meant", "left"))
+        if drop_nulls(onward, "further").isEmpty():
+            return slips
+        slips = onward.select("form", F.coalesce("further", "meant").alias("meant"))

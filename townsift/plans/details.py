@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townsift.functions.text import strip_text
+from townsift.functions.text import plain_words, strip_text
 from townsift.functions.urls import detail_url
 from townsift.operators.fetching import fetch_urls, pending_urls
 from townsift.operators.filters import drop_nulls
@@ -21,37 +21,24 @@ PAGE_PARTS = {
     "employer": Selection("h4", _TEXT, first=1),
     "paragraphs": Selection("p", _TEXT),
     "requirements": Selection("li", _TEXT),
-    "own_paragraphs": Selection("p", _TEXT, container="div.description"),
-    "own_requirements": Selection("li", _TEXT, container="div.description"),
+    "description": Selection("div.description", _TEXT, first=1),
+    "statements": Selection("p|li", _TEXT, container="div.description"),
     "navigation": Selection("li", _TEXT, container="ul.nav"),
     "pay": Selection("span.pay", _TEXT, first=1),
     "skills": Selection("li", {"text": Field("b")}),
 }
 
-# How postings word their level and their terms, with a space for any hyphen.
-# The first level that a title names is taken.
-SENIORITY_WORDS = {
-    "trainee": "trainee|apprentice|intern|graduate",
-    "junior": "junior|jr",
-    "principal": "principal|chief|head of",
-    "lead": "lead",
-    "senior": "senior|sr",
+# How adverts word their terms, as patterns over plain words with one space between them. Group 1 is the value.
+LEVELS = "(trainee|junior|senior|lead|principal)"
+TERMS = {
+    "seniority": f"{LEVELS} (?:role|level)",
+    "contract_type": "(permanent|fixed term|temporary|freelance|internship)",
+    "hours": "(full time|part time)",
+    "min_years": "([0-9]{1,2})(?: (?:to )?[0-9]{1,2})? years? (?:experience|in|of)",
+    "contract_months": "([0-9]{1,2}) month contract",
 }
-CONTRACT_WORDS = {
-    "part_time": "part time",
-    "full_time": "full time",
-    "fixed_term": "fixed term|temporary",
-    "permanent": "permanent",
-    "night_shift": "night shifts?",
-    "remote": "remote",
-    "hybrid": "hybrid",
-}
-CONTRACT_TYPES = "permanent|fixed term|temporary|freelance|internship"
-_TERM = r"(?:(?:part|full|fixed|night) )?\w++"
-_NOT_OF_THIS_JOB = rf"\b(?:not?|never) (?:an? )?{_TERM}|\b{_TERM} (?:posts|roles|jobs|positions|openings)\b"
-_AS_A_LEVEL = " (?:level|role|post|position|opening)"
-_WITHDRAWN_WORDS = "has been withdrawn|no longer available|no longer accepting"
-_YEARS = r"\b([0-9]{1,2})(?: (?:to )?[0-9]{1,2})? ?\+? ?years?['’]? (?:in|(?:of )?(?:experience|practice|work))\b"
+DENIALS = ("no", "not", "not a")
+WITHDRAWAL = "(has been withdrawn|no longer available|no longer accepting)"
 
 
 def fetch_details(cards: DataFrame, detail_base: str, site: Site, store: KeyedTable) -> DataFrame:
@@ -94,53 +81,43 @@ def latest_parts(detail_pages: DataFrame, *parts: str) -> DataFrame:
     return _latest(_parts(detail_pages, *parts))
 
 
-def detail_fields(detail_pages: DataFrame) -> DataFrame:
-    """A typed row for each job's most recent page: its text, level, experience, contract and pay wording.
+def detail_fields(job_pages: DataFrame, with_pay: bool = False) -> DataFrame:
+    """The ``title``, the ``description`` and the :data:`TERMS` on each job's most recent page that is not empty.
 
-    An empty or sign-in page counts only if the job has no other. The text is the page's first description,
-    or without one all but its navigation. Terms that are denied ("no freelance offers") or said of other
-    jobs ("temporary posts are listed apart") are ignored, and a bare notice of withdrawal states none.
-    The level is that of the title, or else one that the text gives to the role. Of several contract types,
-    the first that is named counts.
+    A term is taken from the first paragraph or list item of the description that states it and does not deny
+    it ("no freelance offers"). A level in the title goes before one in the description. Navigation, teasers
+    and scripts state nothing. ``with_pay`` adds the wording of the ``pay``.
     """
-    title, description = F.get("title", 0), F.nullif(F.array_join("paragraphs", "\n"), F.lit(""))
-    described = F.size(F.concat("own_paragraphs", "own_requirements")) > 0
-    unlinked = F.filter("requirements", lambda item: ~F.array_contains("navigation", item))
-    parts = _parts(detail_pages, *PAGE_PARTS).withColumns(
-        {
-            "paragraphs": F.when(described, F.col("own_paragraphs")).otherwise(F.col("paragraphs")),
-            "requirements": F.when(described, F.col("own_requirements")).otherwise(unlinked),
-            "is_advert": described | title.isNotNull(),
-        }
-    )
-    text, is_advert = _plain(F.concat_ws(". ", "title", "paragraphs", "requirements")), F.col("is_advert")
-    parts = parts.drop("own_paragraphs", "own_requirements", "navigation")
-    parts = _latest(parts.withColumn("withdrawn", _mentions(text, _WITHDRAWN_WORDS)), is_advert | F.col("withdrawn"))
-    stated = F.when(is_advert | ~F.col("withdrawn"), F.regexp_replace(text, _NOT_OF_THIS_JOB, "")).otherwise("")
-    everything = F.col("everything")
-    years = F.regexp_extract_all(everything, F.lit(_YEARS), 1).cast("array<int>")
-    levels = [
-        F.when(_mentions(source, f"(?:{words}){ending}"), level)
-        for source, ending in ((_plain(title), ""), (everything, _AS_A_LEVEL))
-        for level, words in SENIORITY_WORDS.items()
-    ]
-    contract_type = F.regexp_substr(everything, F.lit(rf"\b(?:{CONTRACT_TYPES})\b"))
-    terms = (F.when(_mentions(everything, words), term) for term, words in CONTRACT_WORDS.items())
-    return parts.withColumn("everything", stated).select(
-        "job_id",
-        "fetched_at",
-        "withdrawn",
-        title.alias("title"),
-        F.get("employer", 0).alias("employer"),
-        description.alias("description"),
-        F.coalesce(*levels).alias("seniority"),
-        F.array_max(years).alias("years_of_experience"),
-        F.array_compact(F.array(*terms)).alias("contract_terms"),
-        F.array_distinct("skills").alias("skills"),
-        "requirements",
-        F.translate(contract_type, " ", "_").alias("contract_type"),
-        F.get("pay", 0).alias("pay"),
+    single = ["title", "description", *["pay"] * with_pay]
+    parts = {name: PAGE_PARTS[name] for name in (*single, "statements")}
+    pages = select_markup(job_pages.where(F.col("html") != ""), "html", **parts).withColumns(
+        {name: strip_text(F.get(f"{name}.text", 0)) for name in single}
+        | {"statements": _wording(F.col("statements.text")), "heading": _wording(F.col("title.text"))}
     )
+    terms = {name: _stated(F.col("statements"), pattern) for name, pattern in TERMS.items()}
+    terms["seniority"] = F.coalesce(_stated(F.col("heading"), LEVELS), terms["seniority"])
+    terms |= {name: terms[name].cast("int") for name in ("min_years", "contract_months")}
+    latest = _latest(pages.withColumns(terms).drop("statements", "heading"))
+    return latest.select("job_id", "fetched_at", *single[:2], *TERMS, *single[2:])
+
+
+def posting_requirements(job_pages: DataFrame) -> DataFrame:
+    """Each job's ``employer``, the ``requirements`` and ``skills`` that it lists, and whether it is ``withdrawn``.
+
+    They come from its most recent advert or notice of withdrawal. An empty or sign-in page counts only if
+    the job has no other.
+    """
+    parts = _parts(job_pages, "title", "employer", "paragraphs", "requirements", "navigation", "skills")
+    withdrawn = _stated(_wording(F.col("paragraphs")), WITHDRAWAL).isNotNull()
+    facts = {
+        "withdrawn": withdrawn,
+        "employer": F.get("employer", 0),
+        "requirements": F.array_except("requirements", "navigation"),
+        "skills": F.array_distinct("skills"),
+    }
+    pages = parts.withColumns(facts | {"telling": withdrawn | (F.size(F.concat("title", "employer")) > 0)})
+    latest = _latest(pages.drop("title", "paragraphs", "navigation"), F.col("telling"))
+    return latest.select("job_id", "fetched_at", *facts)
 
 
 def requirements_by_category(detail_pages: DataFrame, labels: DataFrame, count: int = 10) -> DataFrame:
@@ -164,10 +141,12 @@ def _latest(pages: DataFrame, *preferred: Column) -> DataFrame:
     return pages.groupBy("job_id").agg(F.max_by(F.struct("*"), order).alias("page")).select("page.*")
 
 
-def _plain(text: Column) -> Column:
-    """Lower case, with one space for each run of white space and dashes."""
-    return F.regexp_replace(F.lower(text), r"[\s\p{Z}\p{Pd}]+", " ")
+def _wording(texts: Column) -> Column:
+    """The plain words of some texts, each between spaces, with a mark between two texts that no term crosses."""
+    return F.format_string(" %s ", F.array_join(F.transform(texts, lambda t: F.array_join(plain_words(t), " ")), " . "))
 
 
-def _mentions(text: Column, words: str) -> Column:
-    return text.rlike(rf"(?i)\b(?:{words})\b")
+def _stated(wording: Column, pattern: str) -> Column:
+    """The value of the first match that no denial goes before."""
+    denied = "|".join(f" {denial}" for denial in DENIALS)
+    return F.nullif(F.regexp_extract(wording, f"(?<!{denied}) {pattern} ", 1), F.lit(""))

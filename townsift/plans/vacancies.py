@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from townsift.functions.text import words
+from townsift.functions.text import plain_words
 from townsift.functions.times import utc_day, utc_week
-from townsift.models.employers import resolve_employers
+from townsift.models.employers import listed_employers
+from townsift.operators.extract import JOB_CARDS, job_cards
 from townsift.operators.filters import drop_nulls
 from townsift.operators.lookup import Dictionary
 from townsift.operators.ordering import Sequences, running_sum
@@ -64,17 +65,22 @@ def yearly_pay(wording: Column) -> Column:
     numbers = F.regexp_extract_all(text, F.lit(r"[0-9]+(?:\.[0-9]+)?k?"), 0)
     amounts = F.transform(numbers, lambda number: F.replace(number, F.lit("k"), F.lit("e3")).cast("double"))
     signs = F.array_distinct(F.regexp_extract_all(text, F.lit("[£€$]"), 0))
-    named = (F.when(F.array_contains(words(text), period), count) for period, count in PERIODS_PER_YEAR.items())
+    named = (F.when(F.array_contains(plain_words(text), period), count) for period, count in PERIODS_PER_YEAR.items())
     factors = F.array_compact(F.array(*named))
     middle = (F.array_min(amounts) + F.array_max(amounts)) / 2
     clear = F.size(amounts).isin(1, 2) & (F.size(signs) == 1) & (F.size(factors) == 1)
     return F.when(clear, F.struct(F.get(signs, 0).alias("currency"), (middle * F.get(factors, 0)).alias("amount")))
 
 
+def fields_with_pay(job_pages: DataFrame) -> DataFrame:
+    """The detail fields of each job, with its :func:`yearly_pay` as ``pay``."""
+    return detail_fields(job_pages, with_pay=True).withColumn("pay", yearly_pay(F.col("pay")))
+
+
 def pay_benchmarks(job_pages: DataFrame, labels: DataFrame) -> DataFrame:
     """The exact quartiles of advertised yearly pay by category, seniority and currency."""
     level = F.coalesce("seniority", F.lit(UNSTATED)).alias("seniority")
-    jobs = materialize(detail_fields(job_pages).select("job_id", level, yearly_pay(F.col("pay")).alias("pay")))
+    jobs = materialize(fields_with_pay(job_pages).select("job_id", level, "pay"))
     jobs = drop_nulls(jobs, "pay").join(labels, "job_id", "left").fillna(UNLABELLED, "category")
     amounts = jobs.groupBy(F.struct("category", "seniority", "pay.currency").alias("group"), "pay.amount").count()
     ordered = Sequences.sort(amounts, "group", ["amount"])
@@ -91,18 +97,21 @@ def pay_benchmarks(job_pages: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def build_hiring_mart(
-    pages: DataFrame, job_pages: DataFrame, cities: Dictionary, namespace: str
+    pages: DataFrame, job_pages: DataFrame, typed_cards: DataFrame, cities: Dictionary, namespace: str
 ) -> tuple[DataFrame, CheckResults]:
     """Publish one cleaned row per job, the mart of new vacancies that follows from it, and a report of checks.
 
     A vacancy is a family of reposts, and counts under the week, employer, city and contract type of its
-    first job. Each table is replaced in full or not at all. Failed checks do not hold back the mart.
+    first job. Hand-typed cards have a say in which spelling names an employer. Each table is replaced in
+    full or not at all. Failed checks do not hold back the mart.
     """
-    cards = materialize(sightings(pages, *DESCRIPTION, once=False))
+    layout = JOB_CARDS.only("id", *DESCRIPTION)
+    all_cards = materialize(job_cards(pages.select("page_id", "fetched_at", "html"), layout=layout, key="page_id"))
+    cards = drop_nulls(all_cards, "id").withColumnRenamed("id", "job_id")
     jobs = with_city(latest_of(cards, *DESCRIPTION), cities)
     jobs = materialize(jobs.join(families_of(cards).select("job_id", F.col("family_id").alias("vacancy_id")), "job_id"))
-    jobs = salted_join(jobs, resolve_employers(cards).select("company", "employer"), "company", "left")
-    terms = detail_fields(job_pages).drop("fetched_at", "title", "employer")
+    jobs = salted_join(jobs, listed_employers(all_cards, typed_cards), "company", "left")
+    terms = detail_fields(job_pages).drop("fetched_at", "title")
     postings = warehouse.publish_table(jobs.join(terms, "job_id", "left"), namespace, POSTINGS)
 
     described = ("employer", "city", "contract_type")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from townsift.functions.urls import Endpoints
 from townsift.operators.lookup import Dictionary
+from townsift.plans.catalog import PostingCatalog
 from townsift.plans.crawl import Crawl
 from townsift.plans.spend import city_dictionary, stage_addresses
 from townsift.sources import warehouse
@@ -35,6 +36,13 @@ def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_pages")
 
 
+def stored_catalog(spark: SparkSession, data_dir: str) -> PostingCatalog:
+    """A new catalog of the jobs on all stored result pages."""
+    catalog = PostingCatalog(spark, new_folder(spark, "catalog"))
+    catalog.merge(search_pages(spark, data_dir))
+    return catalog
+
+
 def job_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored detail pages of both layouts."""
     plain, full = (read_table(spark, data_dir, name) for name in ("detail_pages", "advert_pages"))

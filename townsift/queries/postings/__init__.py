@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from townsift.operators import extract
 from townsift.plans import catalog, crawl_health, details, market, stored_search, vacancies
 from townsift.queries import inputs
-from townsift.sources.scratch import new_folder
 from townsift.sources.tables import read_table
 
 PREVIEW_ITEMS = 4
@@ -72,9 +71,7 @@ def offer_count_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all stored pages into a catalog with one current row per job."""
-    postings = catalog.PostingCatalog(spark, new_folder(spark, "catalog"))
-    postings.merge(inputs.search_pages(spark, data_dir))
-    return postings.read()
+    return inputs.stored_catalog(spark, data_dir).read()
 
 
 def posting_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +94,11 @@ def extract_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.detail_fields(inputs.job_pages(spark, data_dir))
 
 
+def posting_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employer, requirements and skills of each job, and whether it has been withdrawn."""
+    return details.posting_requirements(inputs.job_pages(spark, data_dir))
+
+
 def requirements_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common requirements of each job category."""
     return details.requirements_by_category(
@@ -159,6 +161,11 @@ def advertised_pay_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_hiring_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """From stored pages to a stored and tested mart of new vacancies by week, employer, city and contract type."""
-    pages = inputs.search_pages(spark, data_dir), inputs.job_pages(spark, data_dir)
-    mart, _ = vacancies.build_hiring_mart(*pages, inputs.cities(spark, data_dir), inputs.new_namespace(spark, data_dir))
+    mart, _ = vacancies.build_hiring_mart(
+        inputs.search_pages(spark, data_dir),
+        inputs.job_pages(spark, data_dir),
+        read_table(spark, data_dir, "feed_cards"),
+        inputs.cities(spark, data_dir),
+        inputs.new_namespace(spark, data_dir),
+    )
     return mart

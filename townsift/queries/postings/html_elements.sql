@@ -13,7 +13,8 @@ WITH split AS (
            CASE WHEN token LIKE '<_%' THEN ''
                 WHEN regexp_full_match(token, '&#([0-9]+|x[0-9A-Fa-f]+);') THEN chr(('0' || token[3:-2])::INT)
                 WHEN token LIKE '&%' THEN coalesce(MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"',
-                    '&nbsp;': chr(160), '&copy;': '©', '&middot;': '·', '&eacute;': 'é'}[token], token)
+                    '&nbsp;': chr(160), '&copy;': '©', '&middot;': '·', '&eacute;': 'é', '&pound;': '£',
+                    '&euro;': '€', '&ndash;': '–', '&rsquo;': '’'}[token], token)
                 ELSE token END AS text
     FROM (SELECT doc, generate_subscripts(tokens, 1) AS place, unnest(tokens) AS token FROM split)
 ), walked AS (
@@ -34,7 +35,7 @@ WITH split AS (
            coalesce(place + list_position([d <= depths_before[place] FOR d IN depths_before[place + 1:]], true),
                     len(texts) + 1) AS beyond
     FROM tokens JOIN walked USING (doc)
-    WHERE tag IN ('ul', 'li', 'div', 'a', 'h3', 'h4', 'span')
+    WHERE tag IN ('ul', 'li', 'div', 'a', 'h2', 'h3', 'h4', 'p', 'span')
 )
 SELECT doc, place, beyond, tag, token,
        regexp_extract_all(regexp_extract(token, '(?i)\sclass\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)', 1), '[^\s"'']+')

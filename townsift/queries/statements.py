@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 _NEEDS = re.compile(r"^-- needs: (.+)$", re.MULTILINE)
+_APART = re.compile(r"^-- apart: (.+)$", re.MULTILINE)
 
 # Queries that return the rows of a statement with another name.
 _SAME_ROWS = {
@@ -29,7 +30,8 @@ def statement(name: str) -> str:
     """One self-contained statement over the input tables.
 
     A line ``-- needs: a, b as c`` puts the statements ``a`` and ``b`` in a WITH clause, the second
-    under the name ``c``, after whatever they need themselves.
+    under the name ``c``, after whatever they need themselves. Those on a line ``-- apart: d`` keep what
+    they need to themselves, so they may give a name another meaning.
     """
     files, parts = _files(), {}
 
@@ -38,6 +40,7 @@ def statement(name: str) -> str:
         for need in (need for line in _NEEDS.findall(sql) for need in line.split(", ")):
             needed, _, alias = need.partition(" as ")
             parts.setdefault(alias or needed, gather(needed))
+        parts.update({other: statement(other) for line in _APART.findall(sql) for other in line.split(", ")})
         return sql
 
     sql = gather(name)

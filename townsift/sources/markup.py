@@ -47,7 +47,7 @@ _SOUND_DEPTH = 12
 class Field:
     """The text or an attribute of an item's first descendant that matches ``selector``.
 
-    Without a selector it is the item's own. A selector is ``tag`` or ``tag.class``.
+    Without a selector it is the item's own. A selector is ``tag``, ``tag|other`` or ``tag.class``.
     """
 
     selector: str | None = None
@@ -65,7 +65,7 @@ class Selection:
 
     def __post_init__(self):
         for selector in self.selectors:
-            if not re.fullmatch(r"[A-Za-z][\w-]*(\.[^\s.]+)?", selector):
+            if not re.fullmatch(r"[A-Za-z][\w|-]*(\.[^\s.]+)?", selector):
                 raise ValueError(f"a selector is 'tag' or 'tag.class': {selector!r}")
 
     @property
@@ -166,7 +166,7 @@ class _Pages:
         name, _, token = selector.partition(".")
         spellings = self._tags.spellings
         matches, values = np.zeros(len(spellings), bool), [None] * len(spellings)
-        for index in pc.indices_nonzero(pc.equal(self._names, name.lower())).to_pylist():
+        for index in pc.indices_nonzero(pc.is_in(self._names, pa.array(name.lower().split("|")))).to_pylist():
             kind, _, text = spellings[index]
             if kind != _END and (token in text or "&" in text):
                 given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(text)}
