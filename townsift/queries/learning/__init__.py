@@ -1,8 +1,9 @@
-"""The jobs that learn from the data. No SQL states their results; held-out rows measure them."""
+"""The jobs that learn from the data. Where no SQL states a result, held-out rows measure it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from townsift.models import categories, employers, empty_searches, forecast, missing_city, titles
+from townsift.models import categories, employers, empty_searches, forecast, missing_city, pay, titles
+from townsift.operators.extract import JOB_CARDS, job_cards
 from townsift.plans.catalog import latest_postings, sightings
 from townsift.plans.crawl_health import daily_offers
 from townsift.queries import inputs
@@ -32,6 +33,11 @@ def predict_empty_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return empty_searches.predict_empty_searches(probed, new_folder(spark, "empty_searches"))
 
 
+def estimate_missing_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A yearly pay in pounds and its likely range for every job with a page, learned from those that state it."""
+    return pay.estimate_pay(inputs.job_pages(spark, data_dir), new_folder(spark, "pay"))
+
+
 def forecast_offer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each watched search's latest count beside the forecast made without it."""
     return forecast.forecast_offer_counts(daily_offers(inputs.search_pages(spark, data_dir)))
@@ -44,5 +50,6 @@ def cluster_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_employer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one employer behind each spelling of a company name, on the site's cards and on hand-typed ones."""
-    cards = sightings(inputs.search_pages(spark, data_dir), "company", "location", once=False)
+    pages = inputs.search_pages(spark, data_dir).select("page_id", "html")
+    cards = job_cards(pages, layout=JOB_CARDS.only("company", "location"), key="page_id")
     return employers.resolve_employers(cards, read_table(spark, data_dir, "feed_cards"))
