@@ -62,3 +62,12 @@ def test_listing_and_running_queries(spark, odd_dir, tmp_path, capsys):
     assert main(["list"]) == 0 and "spend_by_city " in capsys.readouterr().out
     assert main(["query", "spend_by_city", "--data", str(odd_dir), "--output", f"{tmp_path}/result"]) == 0
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), odd_dir, "spend_by_city")
+
+
+def test_refreshing_postings_from_a_recorded_site(spark, odd_dir, tmp_path, capsys):
+    tables = {"searches": "searches", "recorded": "responses", "pages": "search_pages"}
+    options = [f"--{option}={odd_dir}/{name}.parquet" for option, name in tables.items()]
+    options += [f"--{name}-url={url}" for name, url in vars(JOB_SITE).items()]
+    assert main(["refresh", *options, f"--catalog={tmp_path}/known", f"--output={tmp_path}", "--run-id=monday"]) == 1
+    assert "Incomplete searches" in capsys.readouterr().out
+    assert_matches_sql(KeyedTable(spark, f"{tmp_path}/postings", ["job_id"]).read(), odd_dir, "refresh_postings")

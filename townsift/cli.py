@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from townsift.functions.urls import Endpoints
 from townsift.plans import source_files
+from townsift.plans.catalog import PostingCatalog
 from townsift.plans.crawl import Crawl
 from townsift.plans.project import CheckResults, SpendProject
+from townsift.plans.refresh import PostingRefresh
 from townsift.plans.spend import city_dictionary
 from townsift.queries import all_queries
 from townsift.session import build_session
 from townsift.sources.landing import LandingFolder, stream_files
 from townsift.sources.sites import LiveSite, RecordedSite, RetryPolicy, Site
-from townsift.sources.tables import local_table, read_table, stream_table
+from townsift.sources.tables import SCHEMAS, local_table, read_table, stream_table
 from townsift.streaming import addresses, fetcher, pages
 
 CRAWL_STEPS = {
@@ -82,14 +84,23 @@ def agents(spark: SparkSession, args: Namespace) -> bool:
 
 def crawl(spark: SparkSession, args: Namespace) -> bool:
     """Run a table of searches against a job site."""
-    endpoints = Endpoints(args.search_url, args.paged_url, args.detail_url)
-    searches, site = spark.read.parquet(args.searches), _site(spark, args)
+    searches, site, endpoints = spark.read.parquet(args.searches), _site(spark, args), _endpoints(args)
     job = Crawl(searches, site, endpoints, args.output, retry_failed=args.retry_failed, slices=args.slices)
     stored_details = [spark.read.parquet(args.detail_pages)] if args.detail_pages and args.step == "postings" else []
     CRAWL_STEPS[args.step](job, *stored_details).show()
     return True
 
 
+def refresh(spark: SparkSession, args: Namespace) -> bool:
+    """Crawl all searches again and record which jobs are new, changed or closed."""
+    catalog = PostingCatalog(spark, args.catalog)
+    catalog.merge(spark.read.parquet(args.pages) if args.pages else local_table(spark, [], SCHEMAS["search_pages"]))
+    job = PostingRefresh(spark, catalog, args.output)
+    postings = job.run(args.run_id, spark.read.parquet(args.searches), _site(spark, args), _endpoints(args))
+    postings.groupBy("status").count().show()
+    return _none(job.incomplete_searches(args.run_id), "Incomplete searches")
+
+
 def watch(spark: SparkSession, args: Namespace) -> bool:
     """Keep a stored table current while data arrives."""
 
@@ -154,16 +165,19 @@ def _parser() -> ArgumentParser:
     options.add_argument("--landing", required=True, help="folder with agents*.txt")
     options.add_argument("--expect", action="append", default=[], help="name of a list that must be there")
 
-    options = add(crawl, _site_options)
+    options = add(crawl, _search_options, _site_options)
     options.add_argument("step", choices=CRAWL_STEPS)
-    options.add_argument("--searches", required=True, help="Parquet table of searches")
     options.add_argument("--output", required=True, help="folder of the crawl; give it again to resume")
-    for endpoint in ("search", "paged", "detail"):
-        options.add_argument(f"--{endpoint}-url", required=True, help=f"the site's {endpoint} endpoint")
     options.add_argument("--detail-pages", help="Parquet table of detail pages that need no fetch")
     options.add_argument("--retry-failed", action="store_true", help="ask again for URLs that failed before")
     options.add_argument("--slices", type=int, default=1, help="store each fetch in this many parts")
 
+    options = add(refresh, _search_options, _site_options)
+    options.add_argument("--catalog", required=True, help="folder of the catalog of known jobs")
+    options.add_argument("--pages", help="Parquet table of stored result pages to merge into the catalog first")
+    options.add_argument("--output", required=True, help="folder of the postings and their changes")
+    options.add_argument("--run-id", required=True, help="name of this run; give it again to resume")
+
     options = add(watch)
     options.add_argument("job", choices=WATCHES)
     options.add_argument("--data", required=True, help="folder of input tables")
@@ -196,6 +210,12 @@ def _result_options(options: ArgumentParser) -> None:
     options.add_argument("--output", help="write the result as Parquet to this new folder, and do not show it")
 
 
+def _search_options(options: ArgumentParser) -> None:
+    options.add_argument("--searches", required=True, help="Parquet table of searches")
+    for endpoint in ("search", "paged", "detail"):
+        options.add_argument(f"--{endpoint}-url", required=True, help=f"the site's {endpoint} endpoint")
+
+
 def _site_options(options: ArgumentParser) -> None:
     live, policy = LiveSite(), RetryPolicy()
     options.add_argument("--recorded", help="answer from this Parquet table of responses, and send nothing")
@@ -215,6 +235,10 @@ def _site(spark: SparkSession, args: Namespace) -> Site:
     return LiveSite(headers, policy, args.connections, args.pause)
 
 
+def _endpoints(args: Namespace) -> Endpoints:
+    return Endpoints(args.search_url, args.paged_url, args.detail_url)
+
+
 def _project(spark: SparkSession, args: Namespace) -> SpendProject:
     return SpendProject(spark, args.namespace, args.location)
 

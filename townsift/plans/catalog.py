@@ -9,7 +9,7 @@ from townsift.operators.components import connected_groups
 from townsift.operators.extract import JOB_CARDS, job_cards
 from townsift.operators.filters import drop_nulls
 from townsift.operators.history import versions
-from townsift.operators.incremental import merge_once
+from townsift.operators.incremental import merge_once, merged_rows
 from townsift.operators.narrowing import narrowed
 from townsift.operators.searches import valid_searches
 from townsift.operators.skew import salted_join
@@ -73,6 +73,10 @@ class PostingCatalog:
         """Each job's latest values, when it was first and last seen, how often, and by how many searches."""
         return self._catalog.read().withColumns({name: F.col(name)["value"] for name in CATALOG_FIELDS})
 
+    def search_jobs(self) -> DataFrame:
+        """Which search showed which job on the merged pages, with repeats."""
+        return drop_nulls(merged_rows(self._journal, self._catalog), "job_id").select("search_id", "job_id")
+
     def _changes(self, new: DataFrame, earlier: DataFrame | None) -> DataFrame:
         new, pair = drop_nulls(new, "job_id"), ["job_id", "search_id"]
         seen = {"first_seen": F.col("fetched_at"), "last_seen": F.col("fetched_at"), "sightings": F.lit(1)}

@@ -71,6 +71,14 @@ class Crawl:
         probed = self._probed_searches.select("search_id", "url", "outcome", "attempts", "error", "offers")
         return probed.unionByName(invalid, allowMissingColumns=True)
 
+    def valid_searches(self) -> DataFrame:
+        """The valid searches with their five fields, their first-page ``url`` and the ``prefix`` of their cards."""
+        return self._targets
+
+    def advertised(self) -> DataFrame:
+        """The ``offers`` that the site advertises for each distinct ``prefix``, if they could be read."""
+        return self._targets.select("url", "prefix").distinct().join(self._probes, "url").select("prefix", "offers")
+
     def probed_urls(self) -> DataFrame:
         """One row per distinct first-page URL, with the five search fields behind it and its ``outcome``."""
         return self._targets.select("url", *FIELDS).distinct().join(self._probes.select("url", "outcome"), "url")
@@ -167,8 +175,8 @@ class Crawl:
 
     @cached_property
     def _paged_cards(self) -> DataFrame:
-        found = self._targets.select("url", "prefix").distinct().join(self._probes, "url").select("prefix", "offers")
-        urls = page_offsets(found, "offers").select(with_offset(F.col("prefix"), F.col("start_offset")).alias("url"))
+        offsets = page_offsets(self.advertised(), "offers")
+        urls = offsets.select(with_offset(F.col("prefix"), F.col("start_offset")).alias("url"))
         prefix, offset = split_offset(F.col("url"))
         pages = self._fetch("result_pages", urls, self._endpoints.paged)
         placed = pages.select(prefix.alias("prefix"), offset.alias("start_offset"), "body")

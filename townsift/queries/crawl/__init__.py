@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from townsift.operators import fetching
 from townsift.plans.catalog import search_jobs
 from townsift.plans.details import complete_details
+from townsift.plans.refresh import PostingRefresh
 from townsift.queries import inputs
 from townsift.sources.scratch import new_folder
 from townsift.sources.tables import read_table
@@ -59,6 +60,13 @@ def crawl_searches_to_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.recorded_crawl(spark, data_dir).postings(read_table(spark, data_dir, "detail_pages"))
 
 
+def refresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crawl all searches again, and tell which jobs are new, changed, still open or closed since the stored pages."""
+    refresh = PostingRefresh(spark, inputs.stored_catalog(spark, data_dir), new_folder(spark, "refresh"))
+    searches, site = read_table(spark, data_dir, "searches"), inputs.recorded_site(spark, data_dir)
+    return refresh.run("first", searches, site, inputs.JOB_SITE)
+
+
 def fetch_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the detail page of every job on the stored result pages that has none yet."""
     return complete_details(
