@@ -1,16 +1,18 @@
 """Leaks against a full table of edit distances, and the recall of the walks."""
 
 import random
+import re
+from collections import defaultdict
+from itertools import product
 
-import pyarrow as pa
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import corpus, odd_rows, own_columns, prose, text_of
-from tests.support import assert_rows
-from townsift.llm.decontamination import _Index, best_match, with_leaks
+from tests.support import assert_rows, measured
+from townsift.llm.decontamination import best_match, with_leaks
 from townsift.llm.queries import benchmark_leaks, corpus_table
-from townsift.llm.words import Words
 from townsift.sources.tables import local_table
 
 
@@ -25,6 +27,32 @@ def by_table(pattern, text):
     return best
 
 
+def all_leaks(texts, items):
+    """The ``(text, item, edits)`` of every leak, from the distance table of every item with every text."""
+    codes, lengths = defaultdict(lambda: len(codes)), [len(text) + 1 for text in texts]
+    words = np.array([codes[word] for text in texts for word in (None, *text)])
+    firsts = np.cumsum([0, *lengths[:-1]])
+    # A step into the next text costs more than any match does.
+    places = np.arange(len(words)) + 10**6 * np.repeat(np.arange(len(texts)), lengths)
+    for number, item in enumerate(items):
+        row = np.zeros(len(words), int)
+        for done, word in enumerate(item, 1):
+            row[1:] = np.minimum(row[1:] + 1, row[:-1] + (words[1:] != codes[word]))
+            row[firsts] = done
+            row = np.minimum.accumulate(row - places) + places
+        edits = np.minimum.reduceat(row, firsts)
+        yield from ((text, number, edits[text]) for text in np.flatnonzero(edits <= len(item) // 5))
+
+
+def leaks_in(rows):
+    return {(row.doc_id, leak.item_id, leak.edits) for row in rows.collect() for leak in row.leaks}
+
+
+def found_in(spark, texts, items):
+    docs, benchmark = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    return leaks_in(with_leaks(corpus(spark, docs), items_of(spark, benchmark)))
+
+
 def edited(words, edits, chance):
     words = list(words)
     for _ in range(edits):
@@ -43,32 +71,66 @@ def test_the_bit_parallel_alignment_equals_the_table(pattern, text):
     assert best_match(list(pattern), list(text)) == by_table(pattern, text)
 
 
-def test_the_target_recall_is_reached_at_the_edit_limit_and_no_leak_is_false():
+def test_the_target_recall_is_reached_at_the_edit_limit_and_no_leak_is_false(spark):
     chance = random.Random(4)
     items = [prose(f"item {n}", 5 + n) for n in range(60)]
     planted = [(n, edited(items[n], len(items[n]) // 5 + extra, chance)) for n in range(60) for extra in [0] * 10 + [4]]
     texts = [prose(chance.random(), n % 9) + words + prose(chance.random(), n % 4) for n, words in planted]
-    index = _Index(pa.table({"item_id": range(60), "text": list(map(" ".join, items))}), 0.2, 0.99)
-    owners, leaks = index.search(Words.normalized(pa.array(map(" ".join, texts))))
-    found = set(zip(owners, leaks["item_id"].to_pylist(), leaks["edits"]))
-    assert all(by_table(items[n], texts[owner])[0] == edits <= len(items[n]) // 5 for owner, n, edits in found)
-    distances = [(owner, n, by_table(items[n], texts[owner])[0]) for owner, (n, _) in enumerate(planted)]
-    true = {(owner, n, edits) for owner, n, edits in distances if edits <= len(items[n]) // 5}
-    assert len(true) < len(planted) and len(found & true) >= 0.99 * len(true)
-
-
-def test_odd_rows_long_items_and_a_benchmark_in_several_blocks(spark, as_if_large):
+    found, true = found_in(spark, texts, items), set(all_leaks(texts, items))
+    assert all(by_table(items[n], texts[owner])[0] == edits for owner, n, edits in found)
+    assert found <= true and 600 <= len(true) < len(planted) and len(found) >= 0.99 * len(true)
+
+
+def test_bursts_of_edits_are_found_in_any_part_of_an_item_and_of_a_text(spark):
+    items, texts, cases = [prose(f"item {n}", 10 + 2 * n) for n in range(60)], [], []
+    for case in product([0, 0.2, 0.5, 1], ["dropped", "replaced", "added"], [(0, 20), (20, 0), (0, 0)]):
+        share, change, (before, after) = case
+        for item in items:
+            edits, seed = len(item) // 5, len(texts)
+            place = int(share * (len(item) - edits))
+            new = [f"x{seed}y{n}" for n in range(edits * (change != "dropped"))]
+            copy = item[:place] + new + item[place + edits * (change != "added") :]
+            texts.append(prose(seed, before) + copy + prose(-seed - 1, after))
+        cases.append(case)
+    texts += [item[len(item) // 10 : -(len(item) // 10)] for item in items]
+    found = [text // 60 for text, item, _ in found_in(spark, texts, items) if text % 60 == item]
+    recalls = {case: found.count(number) / 60 for number, case in enumerate([*cases, "both ends dropped"])}
+    assert not {case: recall for case, recall in recalls.items() if recall < 0.95}
+
+
+def test_items_of_every_length_follow_one_rule(spark):
+    items = [[f"w{length}x{n}" for n in range(length)] for length in (63, 64, 65, 128, 129, 1_000)]
+    least = [len(item) - len(item) // 5 for item in items]
+    texts = [part for item, n in zip(items, least) for part in (item[:n], item[-n:], item[: n - 1], item[-n // 2 :])]
+    expected = {(4 * n + end, n, len(item) // 5) for n, item in enumerate(items) for end in (0, 1)}
+    assert found_in(spark, texts, items) == expected
+
+
+def test_a_large_benchmark_costs_no_more_scans_of_the_corpus(spark, as_if_large, tmp_path):
+    texts = spark.range(500_000).selectExpr("id AS doc_id", "if(id = 7, 'an item 42', '') AS text")
+    texts.write.parquet(f"{tmp_path}/docs")
+    read = []
+    for count in (100, 20_000):
+        benchmark = items_of(spark, [(n, f"an item {n}".ljust(500)) for n in range(count)])
+        with measured(spark) as work:
+            found = with_leaks(spark.read.parquet(f"{tmp_path}/docs"), benchmark)
+        assert leaks_in(found.where("size(leaks) > 0")) == {(7, 42, 0)}
+        read.append(work["read"])
+    assert read[1] - read[0] < 500_000
+
+
+def test_odd_rows_odd_items_and_a_column_with_the_results_name(spark, as_if_large):
     item, long_item = text_of("item", 20), prose("long item", 150)
     items = [(1, item), (1, item), (2, " ".join(long_item)), (None, "天地玄黄宇宙洪荒"), (3, None), (4, ""), (5, "?!")]
     leaky = {
-        (1, f"{text_of(1, 25_000)} {item}"): [(1, 0, 20, 0, 25_020)],
-        (2, item.upper().replace(" ", "!!\n")): [(1, 0, 20, 0, 20)],
-        (None, " ".join(long_item[50:70] + long_item[72:100])): [(2, 1, 50, 2, 48)],
-        (3, "曰:天地玄黄,宇宙洪荒。"): [(None, 0, 8, 0, 9)],
+        (1, f"{text_of(1, 25_000)} {item}"): [(1, 20, 0, 25_020)],
+        (2, item.upper().replace(" ", "!!\n")): [(1, 20, 0, 20)],
+        (None, " ".join(long_item[:70] + long_item[72:])): [(2, 150, 2, 148)],
+        (3, "曰:天地玄黄,宇宙洪荒。"): [(None, 8, 0, 9)],
     }
     halves = [(4, " ".join(item.split()[:10])), (5, " ".join(item.split()[10:]))]
     rows = [*leaky, *leaky, *halves, *odd_rows()]
-    found = with_leaks(corpus(spark, rows), items_of(spark, items), block_bytes=500)
+    found = with_leaks(corpus(spark, rows).selectExpr("*", "1 AS leaks"), items_of(spark, items))
     assert_rows(own_columns(found), [(*row, leaky.get(row, [])) for row in rows])
 
 
@@ -78,10 +140,9 @@ def test_empty_tables_and_texts_without_words(spark):
     assert_rows(with_leaks(corpus(spark, [(1, None)]), items_of(spark, [(1, "a")])).select("leaks"), [([],)])
 
 
-def test_the_query_finds_every_verbatim_item_and_little_else(spark, data_root):
+def test_the_query_finds_what_comparing_every_document_with_every_item_does(spark, data_root):
     folder = str(data_root / "sf0.01")
-    items = [row.text for row in corpus_table(spark, folder, "benchmark").collect()]
-    docs = corpus_table(spark, folder, "documents").collect()
-    verbatim = {doc.doc_id for doc in docs if any(item in doc.text for item in items)}
-    found = {row.doc_id for row in benchmark_leaks(spark, folder).collect() if row.contaminated}
-    assert verbatim and verbatim <= found and len(found) <= 1.2 * len(verbatim)
+    docs, items = (corpus_table(spark, folder, name).collect() for name in ("documents", "benchmark"))
+    words = ([re.findall(r"[^\W_]+", row.text.casefold()) for row in rows] for rows in (docs, items))
+    expected = {(docs[text].doc_id, items[item].item_id, edits) for text, item, edits in all_leaks(*words)}
+    assert leaks_in(benchmark_leaks(spark, folder)) == expected and len(expected) > 10

@@ -1,14 +1,14 @@
 """Finding benchmark items in a corpus, also where some of their words were changed, added or dropped.
 
-A random walk over a window of words turns edit distance into Hamming distance (Chakraborty, Goldenberg
-and Koucký, 2016), and a few sampled steps of the walk make a hash key (Zhang and Zhang, 2017). Walks
-are repeated until the target recall is reached. Whatever shares a key with an item is aligned exactly.
+Items and item-sized windows of the corpus are hashed by repeated random walks (:mod:`townsift.llm.walks`).
+One scan of the corpus keeps an excerpt wherever a window has a key that an item may have. Those keys are
+joined with the items' keys, and each item is aligned exactly with the excerpts that it meets.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
-from math import ceil
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from math import floor
 from typing import Self
 
 import numpy as np
@@ -16,200 +16,196 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from townsift.llm.rows import KEY, document_key, pieces, shared, stored, unpacked, with_findings
-from townsift.llm.words import Words, fingerprints, ranges
+from townsift.llm.hash_filter import HashFilter
+from townsift.llm.rows import KEY, computed, document_key, pieces, shared, stored, unpacked, with_findings
+from townsift.llm.walks import Walks, walks_reaching
+from townsift.llm.words import Words, bounds_of, fingerprints, ranges
+from townsift.operators.skew import salted_join
+from townsift.sources.scratch import scratch_scope
 
-BLOCK_BYTES = 4 * 1024**2
+# Walks drift apart over many edits, so a longer item is hashed as equal passages of at most this many words.
+# Wherever the whole item is within its share of edits, so is one of its passages.
 PASSAGE_WORDS = 64
-SAMPLED_STEPS = 3
 
 # Passages of nearly the same length share their walks: each takes the largest of these sizes that it fills.
-_WINDOW_SIZES = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 17, 20, 24, 28, 33, 39, 46, 54])
-_WALKS_PER_TRIAL = 16
-_WALKS_AT_ONCE = 2**16
-_LEAK_FIELDS = ("item_id", "passage", "n_words", "edits", "end_word")
+_WINDOW_SIZES = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 17, 20, 24, 28, 33, 39, 46, 54, PASSAGE_WORDS + 1])
+_SLOTS_PER_WORD = 32
+_ALIGNMENT_COST = 100
 
 
-def with_leaks(
-    docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.2, recall: float = 0.99, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+def with_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.2, recall: float = 0.99) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark`` (``item_id``, ``text``) that each document holds.
 
-    A document holds an item if some run of its words is within ``edit_rate`` word edits per word of the
-    item. Case and punctuation are ignored. An item of over 64 words is searched as equal passages, and
-    each counts by itself. A leak has ``item_id``, ``passage``, its ``n_words``, the ``edits`` of its best
-    match and the ``end_word`` of that match. No leak is false. Unedited ones are always found, and those
-    with as many random edits as allowed with the probability ``recall``.
+    A document holds an item, of whatever length, if some run of its words is within ``edit_rate`` word edits
+    per word of the whole item. Case and punctuation are ignored. A leak has ``item_id``, its ``n_words``, the
+    ``edits`` of its best match and the ``end_word`` of that match. No leak is false. Unedited ones are always
+    found, and those with as many edits as allowed, scattered or in a burst, with the probability ``recall``.
 
-    Texts and items without words match nothing. Null ids are kept, a repeated item counts once, repeated
-    documents get the same result, and an empty benchmark leaves all documents clean.
+    Texts and items without words match nothing, and a very long one is held whole by one task. Null ids are
+    kept, a repeated item counts once, repeated documents get the same result, and an empty benchmark leaves
+    all documents clean. The result replaces a column of its name.
 
-    The benchmark is broadcast in blocks of about ``block_bytes`` of text, with one scan of the corpus each.
+    The corpus is searched in one scan, however large the benchmark. Only two filters of bounded size are broadcast.
     """
     if not (0 <= edit_rate <= 0.3 and 0 < recall < 1):
         raise ValueError("edit_rate must be from 0 to 0.3, and recall between 0 and 1")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text") != "").distinct()
-    blocks = ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / block_bytes)
-    found = []
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        found.append(stored(_matches(docs, _Index(some, edit_rate, recall))))
-    leaks = F.sort_array(F.collect_set(F.struct(*_LEAK_FIELDS))).alias("leaks")
-    findings = stored(reduce(DataFrame.unionByName, found).groupBy(*KEY).agg(leaks))
+    with scratch_scope(keep_last=True):
+        items = stored(_hashed_items(benchmark))
+        sizes = items.select(F.explode("sizes").alias("size"), "n_words").groupBy("size")
+        sizes = sizes.agg(F.max("n_words").alias("longest"), F.sum("n_words").alias("words")).collect()
+        shapes = [_Shape.of(row.size, row.longest, edit_rate, recall) for row in sizes]
+        slots = _SLOTS_PER_WORD * sum(row.words for row in sizes)
+        entries = stored(_item_entries(items, shapes))
+        keys, pairs = entries.where("flag = 0").drop("flag"), entries.where("flag > 0")
+        filters = HashFilter.of(pairs, F.col("key"), slots, F.col("flag")), HashFilter.of(keys, F.col("key"), slots)
+
+        excerpts = stored(_excerpts(docs, _Scanner(shapes, *filters)))
+        met = salted_join(excerpts.select("excerpt", F.explode("keys").alias("key")), keys, "key")
+        met = stored(met.select("excerpt", "item").distinct())
+        candidates, counts = met.join(excerpts.drop("keys"), "excerpt"), met.groupBy("item").count()
+        candidates = salted_join(candidates, items, "item", counts=counts, row_cost=_ALIGNMENT_COST)
+        findings = stored(_verified(candidates, edit_rate))
     return unpacked(with_findings(docs, findings), leaks=F.coalesce("leaks", F.array()))
 
 
-def _matches(docs: DataFrame, index: "_Index") -> DataFrame:
-    everywhere = shared(docs.sparkSession, index)
+def _budget(words: int, edit_rate: float) -> int:
+    return floor(round(words * edit_rate, 9))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch["text"]):
-                owners, leaks = everywhere.value.search(Words.normalized(batch["text"][piece]))
-                yield pa.record_batch({name: batch[name][piece].take(owners) for name in KEY} | leaks)
 
-    schema = ", ".join(f"{name} bigint" for name in (*KEY, *_LEAK_FIELDS))
-    return docs.select(*document_key(), "text").mapInArrow(scan, schema)
+@dataclass(frozen=True)
+class _Shape:
+    """The walks for one size of window, the ``edits`` that they allow for, and how far a match can ``reach``."""
+
+    walks: Walks
+    edits: int
+    reach: int
 
+    @classmethod
+    def of(cls, size: int, longest_item: int, edit_rate: float, recall: float) -> Self:
+        edits = _budget(int(_WINDOW_SIZES[_WINDOW_SIZES > size][0]) - 1, edit_rate)
+        return cls(walks_reaching(recall, size, edits), edits, longest_item + 2 * _budget(longest_item, edit_rate))
 
-class Walks:
-    """Random walks over windows of one size, and the steps that each of them samples for its key."""
 
-    def __init__(self, size: int, numbers: range):
-        # A walk moves on at every second step on average, so later steps would mostly see padding.
-        steps = 2 * size
-        generators = [np.random.default_rng([size, number]) for number in numbers]
-        self.size = size
-        self.coins = np.array([rng.integers(2**32, size=steps, dtype=np.uint32) | 1 for rng in generators]).T
-        self.sampled = np.array([rng.permutation(steps) < SAMPLED_STEPS for rng in generators]).T
+def _passages(counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The item, start, end and window size of each passage of consecutive items with so many words."""
+    parts = -(-counts // PASSAGE_WORDS)
+    owners, numbers = np.repeat(np.arange(len(parts)), parts), ranges(np.zeros_like(parts), parts)
+    starts, ends = (bounds_of(counts)[owners] + counts[owners] * n // parts[owners] for n in (numbers, numbers + 1))
+    return owners, starts, ends, _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES, ends - starts, "right") - 1]
 
-    @classmethod
-    def reaching(cls, recall: float, size: int, edits: int) -> Self:
-        """As many walks as leave half the allowed misses among simulated windows with so many random edits."""
-        if not edits:
-            return cls(size, range(1))
-        rng, trials = np.random.default_rng(size), ceil(10 / (1 - recall))
-        sources = rng.integers(1, 2**32, (trials, size + edits), dtype=np.uint32)
-        edited = np.array([_with_edits(source.tolist(), size, edits, rng)[:size] for source in sources], np.uint32)
-        missed, count = np.arange(trials), 0
-        while len(missed) > trials * (1 - recall) / 2:
-            more = cls(size, range(count, count + _WALKS_PER_TRIAL))
-            missed = missed[~(more.keys(sources[missed, :size]) == more.keys(edited[missed])).any(axis=0)]
-            count += _WALKS_PER_TRIAL
-        return cls(size, range(count))
-
-    def __len__(self) -> int:
-        return self.coins.shape[1]
-
-    def keys(self, windows: np.ndarray) -> np.ndarray:
-        """One key per walk and window. At each step a walk reads a word, and a hash of both says if it moves on."""
-        # The padding is 0, whose hash never moves a walk on.
-        words = np.pad(windows, [(0, 0), (0, 1)]).ravel()
-        places = np.tile(np.arange(len(windows)) * (self.size + 1), (len(self), 1))
-        keys = np.repeat(self.coins[0].astype(np.uint64)[:, None], len(windows), axis=1)
-        for coins, sampled in zip(self.coins, self.sampled):
-            read = words.take(places)
-            keys[sampled] = keys[sampled] * np.uint64(0x9E3779B97F4A7C15) + read[sampled]
-            places += (read * coins[:, None]) >> 31
-        return keys
-
-    def keys_at(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
-        """The keys of windows that must not pass their ``ends``, with the index of each one's start, in portions."""
-        step = max(1, _WALKS_AT_ONCE // len(self))
-        for first in range(0, len(starts), step):
-            some = np.arange(first, min(first + step, len(starts)))
-            places = starts[some, None] + np.arange(self.size)
-            words = hashes.take(places, mode="clip").astype(np.uint32) | 1
-            yield self.keys(words * (places < ends[some, None])).ravel(), np.tile(some, len(self))
-
-
-def _with_edits(words: list[int], size: int, edits: int, rng: np.random.Generator) -> list[int]:
-    """Replace, insert or delete at distinct random places among the first ``size``."""
-    for place in sorted(rng.permutation(size)[:edits], reverse=True):
-        other = int(rng.integers(1, 2**32))
-        words[place : place + 1] = ([other], [other, words[place]], [])[other % 3]
-    return words
-
-
-class _Index:
-    """The passages of some items, hashed once per walk."""
-
-    def __init__(self, items: pa.Table, edit_rate: float, recall: float):
-        words = Words.normalized(items["text"].combine_chunks())
-        parts = -(-words.counts // PASSAGE_WORDS)
-        owners = np.repeat(np.arange(len(parts)), parts)
-        self.item_ids = items["item_id"].combine_chunks().take(owners)
-        self.numbers = ranges(np.zeros_like(parts), parts)
-        self.starts, self.ends = (
-            words.bounds[owners] + words.counts[owners] * number // parts[owners]
-            for number in (self.numbers, self.numbers + 1)
-        )
-        self.hashes, self.lengths = words.hashes(), self.ends - self.starts
-        self.budgets = np.floor(np.round(self.lengths * edit_rate, 9)).astype(int)
-        # For each hashed pair of neighbouring words, one bit per table with a passage that has the pair.
-        self.pair_bits = min(23, (32 * len(self.hashes) + 1).bit_length())
-        self.tables_of_pair = np.zeros(2**self.pair_bits, np.uint32)
-        sizes = _WINDOW_SIZES[np.searchsorted(_WINDOW_SIZES, self.lengths, "right") - 1]
-        self.tables = []
-        for size in np.unique(sizes).tolist():
-            self._add_table(size, np.flatnonzero(sizes == size), recall)
-
-    def _add_table(self, size: int, passages: np.ndarray, recall: float) -> None:
-        starts, edits = self.starts[passages], int(self.budgets[passages].max())
-        pairs = self._pair_slots(self.hashes, ranges(starts, self.lengths[passages] - 1))
-        self.tables_of_pair[pairs] |= 1 << len(self.tables)
-        walks = Walks.reaching(recall, size, edits)
-        keys, owners = map(np.concatenate, zip(*walks.keys_at(self.hashes, starts, self.ends[passages])))
-        order = np.argsort(keys)
-        self.tables.append((walks, edits, keys[order], passages[owners[order]].astype(np.int32)))
-
-    def _pair_slots(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        return (fingerprints(hashes, starts, 2) >> np.uint64(64 - self.pair_bits)).view(np.int64)
-
-    def _candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The ``(passage, start)`` of windows that share a key with a passage.
+
+def _hashed_items(benchmark: DataFrame) -> DataFrame:
+    """Each distinct ``item`` as a ``pattern`` of word hashes, with the window ``sizes`` of its passages."""
+
+    def hashed(texts: pa.Array) -> pa.Array:
+        words = Words.normalized(texts)
+        owners, _, _, sizes = _passages(words.counts)
+        patterns = pa.array([own.tobytes() for own in np.split(words.hashes(), words.bounds[1:-1])])
+        sizes = pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=len(texts))), sizes)
+        return pa.StructArray.from_arrays([patterns, words.counts, sizes], ["pattern", "n_words", "sizes"])
+
+    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    items = items.withColumn("own", computed(hashed, "pattern binary, n_words bigint, sizes array<bigint>", "text"))
+    items = items.select(F.monotonically_increasing_id().alias("item"), "item_id", "own.*")
+    return items.withColumn("sizes", F.array_distinct("sizes"))
+
+
+def _item_entries(items: DataFrame, shapes: Sequence[_Shape]) -> DataFrame:
+    """For every passage, the ``key`` of each walk, and that of each pair of neighbours with its shape's ``flag``."""
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["pattern"])):
+            hashes = np.frombuffer(b"".join(rows["pattern"].to_pylist()), np.uint64)
+            *passages, sizes = _passages(rows["n_words"].to_numpy())
+            for bit, shape in enumerate(shapes):
+                owners, starts, ends = (part[sizes == shape.walks.size] for part in passages)
+                pairs = fingerprints(hashes, ranges(starts, ends - starts - 1), 2)
+                yield _entry_rows(rows["item"].take(np.repeat(owners, ends - starts - 1)), pairs, 1 << bit)
+                for keys, windows in shape.walks.keys_at(hashes, starts, ends):
+                    yield _entry_rows(rows["item"].take(owners[windows]), keys, 0)
+
+    return items.select("item", "pattern", "n_words").mapInArrow(entries, "item bigint, key bigint, flag bigint")
+
+
+def _entry_rows(items: pa.Array, keys: np.ndarray, flag: int) -> pa.RecordBatch:
+    return pa.record_batch({"item": items, "key": keys.view(np.int64), "flag": np.full(len(keys), flag)})
+
+
+@dataclass(frozen=True)
+class _Scanner:
+    """What a task knows of the benchmark: the shapes of its windows, and filters of its word pairs and its keys."""
+
+    shapes: Sequence[_Shape]
+    pairs: HashFilter
+    keys: HashFilter
+
+    def excerpts(self, words: Words) -> Iterator[tuple[np.ndarray, dict]]:
+        """Some texts that may hold an item, each with the ``words`` from a ``first`` one on and their ``keys``."""
+        hashes = words.hashes()
+        # An item that has lost its first words needs a window that begins before them, even at the start of a text.
+        gap = max((shape.edits for shape in self.shapes), default=0)
+        padded = np.insert(hashes, np.repeat(words.bounds[:-1], gap), 0)
+        ends = words.bounds[1:] + gap * np.arange(1, len(words.bounds))
+        known = self.pairs.flags(fingerprints(padded, np.arange(len(padded) - 1), 2)).astype(np.uint32)
+        for bit, shape in enumerate(self.shapes):
+            if hits := list(self._hits(shape, padded, ends, known >> bit & 1)):
+                spans = pa.concat_tables(hits).group_by(["owner", "span"], use_threads=False)
+                spans = spans.aggregate([("start_min", "min"), ("start_max", "max"), ("key", "distinct")])
+                owners = spans["owner"].to_numpy()
+                low = np.maximum(spans["start_min_min"].to_numpy() + words.counts[owners] - shape.reach, 0)
+                high = np.minimum(spans["start_max_max"].to_numpy() + shape.reach, 0) + words.bounds[owners + 1]
+                cut = pa.array((hashes[a:b].tobytes() for a, b in zip(words.bounds[owners] + low, high)), pa.binary())
+                yield owners, {"first": low, "words": cut, "keys": spans["key_distinct"].combine_chunks()}
+
+    def _hits(self, shape: _Shape, padded: np.ndarray, ends: np.ndarray, known: np.ndarray) -> Iterator[pa.Table]:
+        """The windows' keys that pass the filter, and where those windows start, counted back from their text's end.
 
         An edit spoils at most two pairs of neighbouring words. A window with too few known pairs cannot
         begin a match, so it is spared the walks.
         """
-        known = self.tables_of_pair[self._pair_slots(hashes, np.arange(len(hashes) - 1))]
-        for bit, (walks, edits, keys, passages) in enumerate(self.tables):
-            so_far = np.cumsum(np.pad(known >> bit & 1, (1, walks.size)), dtype=np.int32)
-            pairs = so_far[walks.size - 1 :][: len(hashes)] - so_far[: len(hashes)]
-            starts = np.flatnonzero(pairs >= walks.size - 1 - 2 * edits)
-            for probes, windows in walks.keys_at(hashes, starts, words.bounds[words.owners(starts) + 1]):
-                firsts = np.searchsorted(keys, probes)
-                hits = np.flatnonzero(keys.take(firsts, mode="clip") == probes)
-                counts = np.searchsorted(keys, probes[hits], "right") - firsts[hits]
-                met = passages[ranges(firsts[hits], counts)]
-                yield from set(zip(met.tolist(), np.repeat(starts[windows[hits]], counts).tolist()))
-
-    def search(self, words: Words) -> tuple[np.ndarray, dict]:
-        """The texts that hold a passage, and the fields of each one's best match with it."""
-        hashes = words.hashes()
-        starts = defaultdict(list)
-        for passage, start in self._candidates(words, hashes):
-            starts[int(words.owners(start)), passage].append(start)
-        found = []
-        for (owner, passage), own in starts.items():
-            first, end = words.bounds[owner : owner + 2]
-            edits, end_word = self._align(passage, hashes[first:end], np.sort(own) - first)
-            if edits <= self.budgets[passage]:
-                found.append((owner, passage, edits, end_word))
-        owners, passages, edits, end_words = np.array(found, np.int64).reshape(-1, 4).T
-        fields = self.item_ids.take(passages), self.numbers[passages], self.lengths[passages], edits, end_words
-        return owners, dict(zip(_LEAK_FIELDS, fields))
-
-    def _align(self, passage: int, text: np.ndarray, starts: np.ndarray) -> tuple[int, int]:
-        """The edits and the end of the passage's best match around these sorted starts."""
-        pattern = self.hashes[self.starts[passage] : self.ends[passage]].tolist()
-        reach = len(pattern) + self.budgets[passage]
+        size = shape.walks.size
+        so_far = np.cumsum(np.pad(known, (1, size)), dtype=np.int32)
+        starts = np.flatnonzero(so_far[size - 1 :][: len(padded)] - so_far[: len(padded)] >= size - 1 - 2 * shape.edits)
+        owners = np.searchsorted(ends, starts, "right")
+        for keys, windows in shape.walks.keys_at(padded, starts, ends[owners]):
+            passing = np.flatnonzero(self.keys.may_hold(keys))
+            if len(passing):
+                own = owners[windows[passing]]
+                start, key = starts[windows[passing]] - ends[own], keys[passing].view(np.int64)
+                hits = pa.table({"owner": own, "span": start // shape.reach, "key": key, "start": start})
+                alike = hits.group_by(["owner", "span", "key"], use_threads=False)
+                yield alike.aggregate([("start", "min"), ("start", "max")])
+
+
+def _excerpts(docs: DataFrame, scanner: _Scanner) -> DataFrame:
+    everywhere = shared(docs.sparkSession, scanner)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+            for owners, found in everywhere.value.excerpts(Words.normalized(rows["text"])):
+                yield pa.record_batch({name: rows[name].take(owners) for name in KEY} | found)
+
+    schema = "id bigint, digest bigint, first bigint, words binary, keys array<bigint>"
+    excerpts = docs.select(*document_key(), "text").mapInArrow(scan, schema)
+    return excerpts.withColumn("excerpt", F.monotonically_increasing_id())
+
+
+def _verified(candidates: DataFrame, edit_rate: float) -> DataFrame:
+    """Per document, the ``leaks`` of those items whose whole ``pattern`` is close enough to an excerpt's ``words``."""
+
+    def align(excerpts: pa.Array, patterns: pa.Array) -> pa.Array:
         matches = []
-        for near in np.split(starts, np.flatnonzero(np.diff(starts) > reach) + 1):
-            first = max(0, near[0] - reach)
-            edits, end = best_match(pattern, text[first : near[-1] + reach + self.budgets[passage]].tolist())
-            matches.append((edits, first + end))
-        return min(matches)
+        for pair in zip(patterns.to_pylist(), excerpts.to_pylist()):
+            pattern, text = (np.frombuffer(hashes, np.uint64).tolist() for hashes in pair)
+            match = best_match(pattern, text)
+            matches.append(match if match[0] <= _budget(len(pattern), edit_rate) else None)
+        return pa.array(matches, pa.list_(pa.int64()))
+
+    aligned, match = computed(align, "array<bigint>", "words", "pattern"), F.col("match")
+    close = candidates.withColumn("match", aligned).where(match.isNotNull())
+    best = F.min(F.struct(match[0].alias("edits"), (F.col("first") + match[1]).alias("end_word"))).alias("best")
+    leaks = F.sort_array(F.collect_set(F.struct("item_id", "n_words", "best.edits", "best.end_word"))).alias("leaks")
+    return close.groupBy(*KEY, "item", "item_id", "n_words").agg(best).groupBy(*KEY).agg(leaks)
 
 
 def best_match(pattern: list, text: list) -> tuple[int, int]:

@@ -7,19 +7,20 @@ waves, and every wave starts from the k-th scores of those before it, so a large
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, repeat
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from townsift.llm.dual_tree import Search, SparseRows
+from townsift.llm.hash_filter import HashFilter
 from townsift.llm.rows import MISSING_ID, in_tiles, pieces, shared, slices, stored
 from townsift.llm.words import Words, bounds_of
 from townsift.operators.skew import salted_join
@@ -32,7 +33,8 @@ TILE_POSTINGS = 500_000
 # A term is a run of ASCII letters and digits and of anything beyond ASCII. The table says the same of bytes.
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TERM_BYTES = bytes(code if code > 0x7F or chr(code).isalnum() else ord(" ") for code in range(256)).lower()
-_FILTER_BITS = 2**24
+_FILTER_SLOTS = 250_000
+_SPARK_HASH_SEED = 42
 _WAVE_GROWTH = 16
 _HITS = "item bigint, id bigint, score bigint"
 _BLOCKS = (
@@ -86,7 +88,7 @@ def best_documents(
     with scratch_scope(keep_last=True):
         items = stored(items.select("item_id", "text").distinct().withColumn("item", F.monotonically_increasing_id()))
         asked = stored(_item_terms(items))
-        blocks = stored(_blocks(docs, _term_filter(asked)))
+        blocks = stored(_blocks(docs, HashFilter.of(asked, F.xxhash64("term"), _FILTER_SLOTS)))
         documents, length, last_part = blocks.agg(F.sum("documents"), F.sum("length"), F.max("part")).first()
         vectors = stored(_item_vectors(asked, blocks, documents or 0))
         groups = ceil((vectors.agg(F.sum("bytes")).first()[0] or 0) / tile_item_bytes)
@@ -134,24 +136,15 @@ def _item_terms(items: DataFrame) -> DataFrame:
     return items.select("item", F.explode(terms.cast("array<binary>")).alias("term")).groupBy("item", "term").count()
 
 
-def _term_filter(asked: DataFrame) -> np.ndarray:
-    """A bit set of fixed size with the hashes of all terms of items. Other terms that it lets pass do no harm."""
-    slots = asked.select((F.crc32("term") % _FILTER_BITS).cast("int").alias("slot"))
-    filled = slots.groupBy(F.expr("slot div 64")).agg(F.expr("bit_or(shiftleft(1L, slot % 64))")).toArrow()
-    bits = np.zeros(_FILTER_BITS // 64, np.int64)
-    bits[filled[0].to_numpy()] = filled[1].to_numpy()
-    return bits
-
-
-def _blocks(docs: DataFrame, term_filter: np.ndarray) -> DataFrame:
+def _blocks(docs: DataFrame, term_filter: HashFilter) -> DataFrame:
     """One row for some neighbouring documents, with the ``terms`` that pass the filter and who has each how often."""
     everywhere = shared(docs.sparkSession, term_filter)
 
     def block(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
         spaced = [text.translate(_TERM_BYTES) for text in texts.fill_null("").cast(pa.binary()).to_pylist()]
         words = Words.split(pa.array(spaced, pa.binary()).view(pa.string()))
-        slots = np.fromiter(map(crc32, words.vocabulary.to_numpy(zero_copy_only=False)), np.int64) % _FILTER_BITS
-        passing = (everywhere.value[slots // 64] >> slots % 64 & 1).astype(bool)
+        hashes = map(xxhash.xxh64_intdigest, words.vocabulary.to_numpy(zero_copy_only=False), repeat(_SPARK_HASH_SEED))
+        passing = everywhere.value.may_hold(np.fromiter(hashes, np.uint64))
         places, width = np.flatnonzero(passing[words.ids]), max(passing.sum(), 1)
         cells = np.repeat(np.arange(len(ids)), words.counts)[places] * width + bounds_of(passing)[words.ids[places]]
         cells, counts = np.unique(cells, return_counts=True)
