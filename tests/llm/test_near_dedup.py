@@ -8,7 +8,9 @@ import pytest
 
 from tests.llm.corpus import assert_query_matches_sql, corpus, odd_rows, own_columns, prose, text_of
 from tests.support import assert_rows, measured
-from townsift.llm.near_dedup import Likeness, drop_near_duplicates, with_duplicate_groups
+from townsift.llm import near_dedup
+from townsift.llm.minhash import Likeness
+from townsift.llm.near_dedup import drop_near_duplicates, with_duplicate_groups
 
 
 def shingles_of(text):
@@ -67,6 +69,38 @@ def test_neither_a_large_family_nor_a_common_template_is_expanded_into_pairs(spa
     assert work["shuffled"] < 300 * 3_000
 
 
+def stock_pages(count, template_words):
+    chance = random.Random(count)
+    for number in range(count):
+        paragraphs = (text_of(f"stock {n}", 30) for n in chance.sample(range(60), 4))
+        yield number, " ".join([text_of("template", template_words), *paragraphs])
+
+
+@pytest.mark.parametrize("template_words", [60, 200])
+def test_pages_of_a_template_and_stock_paragraphs_fetch_few_sets(spark, monkeypatch, template_words):
+    confirmed, fetched, shuffled = near_dedup._confirmed, [], []
+
+    def counting(pairs, *rest):
+        fetched.append(pairs.select("node", "other").distinct().count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    for count in (300, 600):
+        rows = list(stock_pages(count, template_words))
+        with measured(spark) as work:
+            assert_rows(own_columns(with_duplicate_groups(corpus(spark, rows))), brute_force(rows))
+        shuffled.append(work["bytes"])
+    assert shuffled[1] <= 2.5 * shuffled[0] and sum(fetched) < 900
+
+
+def test_partners_that_were_left_out_are_searched_for_again(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PARTNERS", 2)
+    monkeypatch.setattr(near_dedup, "_with_leaders", lambda prefix: prefix.selectExpr("list", "node", "-1L AS leader"))
+    base = prose("base", 100)
+    rows = list(enumerate(" ".join(base + [f"{n // 8}.{k}" for k in range(14)] + [str(n)]) for n in range(24)))
+    assert_rows(own_columns(with_duplicate_groups(corpus(spark, rows))), brute_force(rows))
+
+
 def test_collisions_are_binomial_so_the_match_threshold_holds():
     likeness = Likeness()
     texts = [" ".join(f"{n}.{word}" for word in range(length)) for n in range(400) for length in (34, 44)]

@@ -3,18 +3,14 @@
 Each distinct text is posted under every coordinate-value pair of its signature. Similar texts collide in
 at least ``matches`` of these lists, so they still meet when each skips its ``matches - 1`` longest ones.
 Only that prefix is merged, and the skipped lists are merely looked up for the texts met there (Sarawagi
-and Kirpal, 2004). Pairs with enough collisions are confirmed on their full sets of shingles.
+and Kirpal, 2004). Collisions are counted on stored signatures, and full sets are fetched only to confirm
+the pairs that have enough.
 
-No list is expanded into pairs. Lists with the same leading text form a neighbourhood, a neighbourhood is
-cut into tiles of bounded size, and a tile hands on only which of its texts belong together.
+No list is expanded into pairs. Its members first meet only its leader, which connects a family of any size in
+linear work. Lists that still hold several groups are then searched in tiles of bounded size.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
-from itertools import accumulate, pairwise
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,69 +18,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from townsift.llm.minhash import Likeness, Sketches, parities
 from townsift.llm.rows import KEY, MISSING_ID, computed, document_key, packed, pieces, stored, unpacked
-from townsift.llm.words import Words, bounds_of, distinct, fingerprints, odd_numbers, ranges
+from townsift.llm.words import bounds_of
 from townsift.operators.components import component_labels
+from townsift.operators.narrowing import narrowed
 from townsift.operators.skew import salted_join, spread
 from townsift.sources.scratch import scratch_scope
 
 TILE_SHINGLES = 250_000
+# A probe hands on so many of its nearest partners in a tile. If that leaves any out, the search is repeated with
+# so many times more, among the groups that are still apart.
+PARTNERS = 16
 
-_SHINGLES_AT_ONCE = 512
-_MAX_LEVELS = 256
+_MEMBERS_PER_STAR = 32
 _HOLDERS_PER_PIECE = 32
-_MEMBER_BLOCK, _STRAY_BLOCK = ("level", "block"), ("stray_level", "stray_block")
-
-
-@dataclass(frozen=True)
-class Likeness:
-    """Two texts are linked if the Jaccard similarity of their sets of shingles is at least ``similarity``.
-
-    Words are what stands between ASCII white space, with A to Z in lower case. A text with fewer than
-    ``shingle_words`` words has them all as its one shingle. A pair at the very threshold has too few
-    collisions with a probability of at most ``miss_rate``, and more similar pairs far less often.
-    """
-
-    similarity: float = 0.75
-    shingle_words: int = 5
-    coordinates: int = 128
-    miss_rate: float = 1e-6
-
-    def __post_init__(self):
-        if not (0 < self.similarity <= 1 and self.shingle_words > 0 and self.matches > 0):
-            raise ValueError("so few coordinates cannot find this similarity, or a setting is out of range")
-
-    @cached_property
-    def matches(self) -> int:
-        """The most collisions that can be demanded without missing more than ``miss_rate``."""
-        n, p = self.coordinates, self.similarity
-        at_most = accumulate(comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n))
-        return sum(chance <= self.miss_rate for chance in at_most)
-
-    @cached_property
-    def _permutations(self) -> np.ndarray:
-        return odd_numbers(self.coordinates, "coordinate")[:, None]
-
-    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        """The distinct 64-bit hashes of each text's shingles."""
-        words = Words.split(pc.ascii_lower(texts))
-        hashes, size = words.hashes(), self.shingle_words
-        shingles = fingerprints(hashes, np.arange(len(hashes) - size + 1), size)
-        return [
-            distinct(shingles[start : end - size + 1])
-            if end - start >= size
-            else fingerprints(hashes, np.arange(start, end)[:1], end - start)
-            for start, end in pairwise(words.bounds.tolist())
-        ]
-
-    def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """For each set, its least member under the permutation of each coordinate."""
-        least = np.full((len(sets), self.coordinates), np.iinfo(np.int64).max)
-        for signature, shingles in zip(least, sets):
-            for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                permuted = self._permutations * shingles[first : first + _SHINGLES_AT_ONCE]
-                np.minimum(signature, permuted.view(np.int64).min(axis=1), out=signature)
-        return least
+_CONFIRMATION_COST = 1_000
 
 
 def with_duplicate_groups(
@@ -94,7 +43,8 @@ def with_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. Rows without an id take part and count as
     the last; a group of only such rows has a null ``component_id``. Repeated rows get the same result,
-    and an empty table gives an empty one.
+    and an empty table gives an empty one. A very long text is held whole by one task. The results replace
+    columns of their names.
     """
     rows = salted_join(packed(docs, _content()), _groups(docs, likeness, tile_shingles), "content", deal_by=KEY)
     least_id = F.when(F.col("n_shingles") > 0, F.col("first.id")).otherwise(F.col("id"))
@@ -124,29 +74,33 @@ def _groups(docs: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFram
     """For each distinct ``content``, its ``n_shingles`` and the key of the ``first`` document of its group."""
     with scratch_scope(keep_last=True):
         nodes = stored(_distinct_texts(docs, likeness))
-        members = stored(_neighbourhoods(nodes, likeness, tile_shingles))
-        wanted = members.select("node", "first.*").dropDuplicates(KEY)
-        texts = stored(docs.select(*document_key(), "text").dropDuplicates(KEY).join(wanted, KEY).drop(*KEY))
-
-        def linked(tiles: DataFrame, *tile: str) -> DataFrame:
-            tiles = spread(tiles.join(texts, "node"), "leader", *tile).groupBy("leader", *tile)
-            return stored(tiles.applyInArrow(lambda rows: _link_tile(rows, likeness), "node bigint, link bigint"))
-
-        links = linked(_blocks_with_leader(members), "block")
-        labels = stored(component_labels(links))
-        split = members.where(F.col("blocks") > 1)
-        if not split.isEmpty():
-            hopeful = stored(_with_levels(split, labels, texts, likeness))
-            more = linked(_tiles_for_strays(hopeful, tile_shingles), *_MEMBER_BLOCK, *_STRAY_BLOCK)
-            labels = labels if more.isEmpty() else stored(component_labels(links.unionByName(more)))
-
-        grouped = stored(nodes.drop("signature").join(labels, "node", "left"))
-        firsts = grouped.where(F.col("to").isNotNull()).groupBy("to").agg(F.min("first").alias("least"))
+        with scratch_scope(keep_last=True):
+            postings = stored(_with_leaders(stored(_prefix_postings(nodes, likeness))))
+            labels = _labels(postings, stored(_sets(docs, nodes, postings, likeness)), likeness, tile_shingles)
+            grouped = stored(nodes.drop("signature").join(labels, "node", "left"))
+        firsts = stored(grouped.where(F.col("to").isNotNull()).groupBy("to").agg(F.min("first").alias("least")))
         first = F.coalesce("least", "first").alias("first")
         grouped = grouped.withColumn("to", F.coalesce("to", "node"))
         return stored(salted_join(grouped, firsts, "to", "left").select("content", "n_shingles", first))
 
 
+def _labels(postings: DataFrame, sets: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFrame:
+    """Map each ``node`` that is linked with another ``to`` one node of its group."""
+    links = _confirmed(_likely_pairs(_stars(postings), sets, likeness, None), sets, likeness)
+    labels = stored(component_labels(links))
+    followers, partners = postings.where(F.col("node") != F.col("leader")), PARTNERS
+    while True:
+        members = _open_members(followers, labels, sets, likeness, tile_shingles)
+        pairs = _likely_pairs(_units(members, tile_shingles), sets, likeness, partners)
+        (left_out,) = pairs.agg(F.max("more")).first()
+        if left_out is not None:
+            links = links.unionByName(_confirmed(pairs, sets, likeness))
+            labels = stored(component_labels(links))
+        if not left_out:
+            return labels
+        partners *= PARTNERS
+
+
 def _distinct_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """One numbered ``node`` for all copies of a text, with its signature and the key of its ``first`` copy."""
 
@@ -177,148 +131,156 @@ def _prefix_postings(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     return ranked.where(F.col("place") >= likeness.matches).select("list", "node", "collisions")
 
 
-def _neighbourhoods(nodes: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFrame:
-    """The members of all lists that a ``leader`` heads, each once, dealt out to ``blocks`` of bounded ``load``.
-
-    A list's leader is its member with the most collisions, so the lists of one family of copies coincide.
-    """
-    prefix = stored(_prefix_postings(nodes, likeness))
+def _with_leaders(prefix: DataFrame) -> DataFrame:
+    """A list's ``leader`` is its member with the most collisions, so the lists of one family mostly share theirs."""
     lists = prefix.groupBy("list").agg(F.max(F.struct("collisions", "node")).alias("top"), F.count("*").alias("n"))
     leaders = lists.where(F.col("n") > 1).select("list", F.col("top.node").alias("leader"))
-    members = salted_join(prefix, stored(leaders), "list").select("leader", "node").distinct()
-    load = (F.col("n_shingles") + likeness.coordinates).alias("load")
-    members = stored(members.join(nodes.select("node", "first", "n_shingles", load), "node"))
-    return salted_join(members, stored(_block_counts(members, tile_shingles, "leader")), "leader")
-
+    return salted_join(prefix.drop("collisions"), stored(leaders), "list")
 
-def _block_counts(members: DataFrame, tile_shingles: int, *keys: str) -> DataFrame:
-    return members.groupBy(*keys).agg(F.ceil(F.sum("load") / tile_shingles).alias("blocks"))
 
+def _sets(docs: DataFrame, nodes: DataFrame, postings: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``shingles`` and ``parities`` of the nodes in any list. No other text is shuffled, and these only once."""
 
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), count)
-
+    def described(texts: pa.Array) -> pa.Array:
+        sets = likeness.shingle_sets(texts)
+        shingles = pa.ListArray.from_arrays(bounds_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+        return pa.StructArray.from_arrays([shingles, pa.array(map(parities, sets))], ["shingles", "parities"])
 
-def _each_of(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
+    # Two bytes of each value are enough for counting, since a chance collision can only add to a count.
+    signature = F.transform("signature", lambda value: (value % 2**15).cast("short")).alias("signature")
+    wanted = nodes.join(stored(postings.select("node").distinct()), "node")
+    wanted = stored(wanted.select("node", "first.*", "n_shingles", signature))
+    texts = narrowed(docs.select(*document_key(), "text"), wanted, KEY).dropDuplicates(KEY).join(wanted, KEY)
+    texts = texts.withColumn("own", computed(described, "shingles array<bigint>, parities binary", "text"))
+    return texts.select("node", "n_shingles", "signature", "own.*")
 
 
-def _blocks_with_leader(members: DataFrame) -> DataFrame:
-    """One tile per block. The leader joins them all, which connects a family of any size in linear work."""
-    blocks = F.when(F.col("node") == F.col("leader"), _each_of("blocks")).otherwise(F.array(_one_of("blocks")))
-    roles = F.col("node").alias("group"), F.lit(True).alias("probe")
-    return members.select("leader", "node", *roles, F.explode(blocks).alias("block"))
+def _stars(postings: DataFrame) -> DataFrame:
+    """One ``unit`` for all lists of a leader, in which it is the only ``probe``."""
+    members = stored(postings.select(F.col("leader").alias("unit"), "node").distinct())
+    blocks = stored(members.groupBy("unit").agg(F.ceil(F.count("*") / _MEMBERS_PER_STAR).alias("blocks")))
+    roles = {"group": F.col("node"), "probe": F.col("node") == F.col("unit"), "probe_blocks": F.lit(1).cast("long")}
+    return salted_join(members, blocks, "unit").withColumns(roles)
 
 
-def _with_levels(members: DataFrame, labels: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members that may still be linked to another ``group``. A ``stray`` is outside its leader's group.
+def _open_members(
+    followers: DataFrame, labels: DataFrame, sets: DataFrame, likeness: Likeness, tile_shingles: int
+) -> DataFrame:
+    """The members of lists who may still be linked to another ``group``. One of each such pair is a ``probe``.
 
-    Let u be the ratio of a text's shingles that no other group has to the rest. Texts of two groups have
-    a similarity of at most 1 / (1 + u + u'), so they can be linked only if their ``level`` values, which
-    measure u, add up to at most ``levels``. That spares pages with nothing in common but their template.
+    Every such pair has a member outside the list's largest group, and one with a ``distance`` of at most a
+    half. The probes are whichever of the two kinds is rarer.
     """
-    members = members.join(labels, "node", "left").withColumn("group", F.coalesce("to", "node")).drop("to")
-    members = stored(members.withColumn("levels", F.least("blocks", F.lit(_MAX_LEVELS))))
-    counts = _exclusive_counts(members.dropDuplicates(["node"]).select("node", "group").join(texts, "node"), likeness)
-    exclusive, similarity = F.coalesce("exclusive", F.lit(0)), likeness.similarity * (1 - 1e-9)
-    share = F.try_divide(exclusive * similarity, (F.col("n_shingles") - exclusive) * (1 - similarity))
-    stray = F.col("group") != F.coalesce("to", "leader")
-    members = salted_join(members, labels.withColumnRenamed("node", "leader"), "leader", "left")
-    hopeful = members.join(counts, "node", "left").where(share <= 1)
-    return hopeful.withColumns({"level": F.floor(share * F.col("levels")), "stray": stray})
+    facts = sets.select("node", (F.col("n_shingles") + likeness.coordinates).alias("load")).join(labels, "node", "left")
+    rows = stored(followers.join(facts.select("node", "load", F.coalesce("to", "node").alias("group")), "node"))
+    crowded = (F.sum("load") > tile_shingles) & (F.min("group") < F.max("group"))
+    crowded = stored(rows.groupBy("list").agg(crowded.alias("crowded")).where("crowded"))
+    distance = F.col("distance")
+    if crowded.isEmpty():
+        rows = rows.withColumn("distance", F.lit(0.0))
+    else:
+        measured = stored(salted_join(rows, crowded, "list", "left_semi").select("node", "group").distinct())
+        # A node that was not measured may share any shingle of the others, so it must make up for any distance.
+        rows = stored(rows.join(_distances(measured, sets, likeness), "node", "left").fillna(-1.0, "distance"))
+
+    near = F.count_if(distance <= 0.5).alias("near")
+    groups = rows.groupBy("list", "group").agg(F.count("*").alias("n"), near, F.min(distance).alias("least"))
+    lists = groups.groupBy("list").agg(
+        F.max(F.struct("n", "group"))["group"].alias("largest"),
+        (F.sum("n") - F.max("n")).alias("strays"),
+        F.sum("near").alias("near"),
+        F.min("least").alias("least"),
+    )
+    members = salted_join(rows, stored(lists.where("strays > 0 AND near > 0")), "list")
+    probe = F.when(F.col("strays") <= F.col("near"), F.col("group") != F.col("largest")).otherwise(distance <= 0.5)
+    return members.where(distance + F.col("least") <= 1).withColumn("probe", probe)
 
 
-def _exclusive_counts(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each node, a lower bound on the number of its shingles that only its own group has.
+def _distances(nodes: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each node's ``distance``, from 0 to 2. Nodes of two groups are not linked if theirs add up to more than 1.
 
+    Let u be the ratio of a text's shingles that no other group has to the rest. Texts of two groups have a
+    similarity of at most 1 / (1 + u + u'). That spares pages with nothing in common but their template.
     A shingle that several groups or many texts of one piece have is sent as one row, which counts as shared.
     """
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
-            sets = likeness.shingle_sets(rows["text"])
-            owners = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-            nodes, groups = (rows[name].to_numpy()[owners] for name in ("node", "group"))
-            shingles = np.concatenate(sets).view(np.int64)
-            firsts = pc.index_in(shingles, pa.array(shingles)).to_numpy()
+        for rows in (batch[piece] for batch in batches for piece in pieces(batch["shingles"], TILE_SHINGLES)):
+            owners, shingles = pc.list_parent_indices(rows["shingles"]).to_numpy(), rows["shingles"].flatten()
+            held, groups = (rows[name].to_numpy()[owners] for name in ("node", "group"))
+            firsts = pc.index_in(shingles, shingles).to_numpy()
             shared = (np.bincount(firsts, groups != groups[firsts]) > 0) | (np.bincount(firsts) > _HOLDERS_PER_PIECE)
-            held = pa.record_batch({"shingle": shingles, "node": nodes, "group": groups, "shared": shared[firsts]})
-            yield held.filter(~shared[firsts] | (firsts == np.arange(len(firsts))))
+            sent = pa.record_batch({"shingle": shingles, "node": held, "group": groups, "shared": shared[firsts]})
+            yield sent.filter(~shared[firsts] | (firsts == np.arange(len(firsts))))
 
-    alike = Window.partitionBy("shingle")
-    exclusive = (F.min("group").over(alike) == F.max("group").over(alike)) & ~F.max("shared").over(alike)
-    held = texts.sortWithinPartitions("node")
+    own = narrowed(sets, nodes, "node").join(nodes, "node")
+    held = own.select("node", "group", "shingles")
     held = held.mapInArrow(holders, "shingle bigint, node bigint, group bigint, shared boolean")
-    return held.withColumn("exclusive", exclusive).groupBy("node").agg(F.count_if("exclusive").alias("exclusive"))
-
-
-def _tiles_for_strays(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """A tile for each block of strays and each block of members whose levels allow a link."""
-    strays = members.where("stray").withColumnRenamed("level", "stray_level")
-    stray_counts = _block_counts(strays, tile_shingles, "leader", "stray_level", "levels")
-    counts = _block_counts(members, tile_shingles, "leader", "level")
-    grids = counts.join(stray_counts.withColumnRenamed("blocks", "stray_blocks"), "leader")
-    grids = stored(grids.where(F.col("level") + F.col("stray_level") <= F.col("levels")))
-
-    def side(rows: DataFrame, own: tuple[str, str], other_block: str, probe: bool) -> DataFrame:
-        level, block = own
-        placed = salted_join(rows.select("leader", level, "node", "group"), grids, ["leader", level])
-        placed = placed.withColumns({block: _one_of(f"{block}s"), "probe": F.lit(probe)})
-        return placed.withColumn(other_block, F.explode(_each_of(f"{other_block}s")))
-
-    return side(strays, _STRAY_BLOCK, "block", True).unionByName(side(members, _MEMBER_BLOCK, "stray_block", False))
-
-
-def _link_tile(rows: pa.Table, likeness: Likeness) -> pa.Table:
-    """Merge the groups of a tile's rows. Those that have merged come back as nodes with a common ``link``."""
-    tile = _Tile(rows["text"].combine_chunks(), likeness)
-    before = rows["group"].to_numpy()
-    groups, unprobed = before.copy(), np.ones(len(before), bool)
-    for probe in np.flatnonzero(rows["probe"].to_numpy()):
-        unprobed[probe] = False
-        apart = unprobed & (groups != groups[probe])
-        if apart.any() and len(partners := tile.confirmed(probe, tile.colliding(probe, apart))):
-            groups[np.isin(groups, groups[partners])] = groups[probe]
-    nodes, places = np.unique(before, return_index=True)
-    merged = np.isin(groups[places], groups[groups != before])
-    return pa.table({"node": nodes[merged], "link": groups[places][merged]})
-
-
-class _Tile:
-    """The inverted lists and the sets of some texts. Shingles that only one of them has are just counted."""
-
-    def __init__(self, texts: pa.Array, likeness: Likeness):
-        self.matches, self.similarity = likeness.matches, Fraction(likeness.similarity).limit_denominator(10**6)
-        sets = likeness.shingle_sets(texts)
-        postings = likeness.signatures(sets) ^ np.arange(likeness.coordinates)
-        _, lists, self.list_sizes = np.unique(postings.ravel(), return_inverse=True, return_counts=True)
-        self.lists, self.list_starts = lists.reshape(postings.shape), bounds_of(self.list_sizes)
-        self.posted = np.argsort(lists) // likeness.coordinates
-
-        self.sizes = np.array([len(shingles) for shingles in sets])
-        _, shingles, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        common = holders[shingles] > 1
-        self.shingles, self.starts = shingles[common], bounds_of(common)[bounds_of(self.sizes)]
-        self.common_sizes, self.shingle_count = np.diff(self.starts), len(holders)
-
-    def colliding(self, probe: int, among: np.ndarray) -> np.ndarray:
-        """The texts with enough collisions: the probe's short lists are merged, and its long ones looked up."""
-        own = self.lists[probe]
-        short, long = np.split(np.argsort(self.list_sizes[own]), [len(own) - self.matches + 1])
-        met = self.posted[ranges(self.list_starts[own[short]], self.list_sizes[own[short]])]
-        collisions = np.bincount(met, minlength=len(among))
-        others = np.flatnonzero(among & (collisions > 0))
-        skipped = (self.lists[others][:, long] == own[long]).sum(axis=1)
-        return others[collisions[others] + skipped >= self.matches]
-
-    def confirmed(self, probe: int, others: np.ndarray) -> np.ndarray:
-        """Those of the others whose full sets are similar enough to the probe's."""
-        others = others[self._enough(probe, others, np.minimum(self.common_sizes[probe], self.common_sizes[others]))]
-        held = np.zeros(self.shingle_count, bool)
-        held[self.shingles[self.starts[probe] : self.starts[probe + 1]]] = True
-        hits = held[self.shingles[ranges(self.starts[others], self.common_sizes[others])]]
-        return others[self._enough(probe, others, np.diff(bounds_of(hits)[bounds_of(self.common_sizes[others])]))]
-
-    def _enough(self, probe: int, others: np.ndarray, intersections: np.ndarray) -> np.ndarray:
-        unions = self.sizes[probe] + self.sizes[others] - intersections
-        return intersections * self.similarity.denominator >= unions * self.similarity.numerator
+    alike = Window.partitionBy("shingle")
+    is_exclusive = (F.min("group").over(alike) == F.max("group").over(alike)) & ~F.max("shared").over(alike)
+    counts = held.withColumn("exclusive", is_exclusive).groupBy("node").agg(F.count_if("exclusive").alias("exclusive"))
+    exclusive, similarity = F.coalesce("exclusive", F.lit(0)), likeness.similarity * (1 - 1e-9)
+    distance = F.try_divide(exclusive * similarity, (F.col("n_shingles") - exclusive) * (1 - similarity))
+    return own.join(counts, "node", "left").select("node", F.least(distance, F.lit(2.0)).alias("distance"))
+
+
+def _units(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """Make each list a ``unit``, or all lists of a leader together where that means fewer comparisons."""
+    ways = (F.struct(F.col(name).alias("unit"), F.lit(name == "leader").alias("merged")) for name in ("list", "leader"))
+    unit, load = ["leader", "unit", "merged"], F.col("load")
+    members = members.select("*", F.inline(F.array(*ways))).groupBy(*unit, "node", "group", "load", "distance")
+    members = stored(members.agg(F.max("probe").alias("probe")))
+    units = members.groupBy(*unit).agg(
+        (F.count_if("probe") * (F.count("*") - 1)).alias("cost"),
+        F.ceil(F.sum(load) / tile_shingles).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("probe"), load)) / tile_shingles).alias("probe_blocks"),
+        F.min(F.when(F.col("probe"), F.col("distance"))).alias("least"),
+    )
+    # A leader heads no more lists than a prefix has, so this window is small.
+    saving = F.sum(F.when(F.col("merged"), -F.col("cost")).otherwise(F.col("cost"))).over(Window.partitionBy("leader"))
+    chosen = stored(units.withColumn("saving", saving).where("cost > 0 AND merged = (saving >= 0)"))
+    return salted_join(members, chosen, unit).where("probe OR distance + least <= 1")
+
+
+def _likely_pairs(members: DataFrame, sets: DataFrame, likeness: Likeness, partners: int | None) -> DataFrame:
+    """Let each block of a unit's probes meet each block of its members. ``more`` says that partners were left out."""
+
+    def search(rows: pa.Table) -> pa.Table:
+        nodes, groups, probes, asking, offered = (
+            rows[name].to_numpy() for name in ("node", "group", "probe", "asking", "offered")
+        )
+        sketches, found = Sketches(rows, likeness), []
+        for probe in np.flatnonzero(asking):
+            among = offered & (groups != groups[probe]) & (~probes | (nodes > nodes[probe]))
+            if among.any():
+                close = nodes[sketches.close(probe, sketches.colliding(probe, among))]
+                taken = close[:partners]
+                found += [(nodes[probe], other, rows["block"][0].as_py(), len(close) - len(taken)) for other in taken]
+        return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["node", "other", "block", "more"])
+
+    def tile(probe_block: Column, block: Column) -> Column:
+        return F.struct(probe_block.alias("probe_block"), block.alias("block"))
+
+    as_probe, as_member = (F.pmod(F.xxhash64("node"), count) for count in ("probe_blocks", "blocks"))
+    column = F.transform(F.sequence(F.lit(0), F.col("probe_blocks") - 1), lambda other: tile(other, as_member))
+    others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), as_member)
+    row = F.when(F.col("probe"), F.transform(others, lambda other: tile(as_probe, other))).otherwise(F.array())
+    members = stored(members.select("unit", "node", "group", "probe", "blocks", "probe_blocks"))
+    tiles = members.join(sets.drop("shingles"), "node").select("*", F.inline(F.concat(column, row)))
+    roles = {"asking": F.col("probe") & (as_probe == F.col("probe_block")), "offered": as_member == F.col("block")}
+    tiles = spread(tiles.withColumns(roles), "unit", "probe_block", "block").groupBy("unit", "probe_block", "block")
+    return stored(tiles.applyInArrow(search, "node bigint, other bigint, block bigint, more bigint"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs whose full sets are similar enough, as nodes with a common ``link`` for each probe and block."""
+    both = pairs.groupBy("node", "other").agg(F.min("block").alias("block"))
+    for side in ("other", "node"):
+        own = narrowed(sets.select("node", "shingles").toDF(side, f"{side}_set"), pairs, side)
+        counts = pairs.groupBy(side).count()
+        both = salted_join(both, own, side, deal_by=["node", "other"], counts=counts, row_cost=_CONFIRMATION_COST)
+    (part, whole), sizes = likeness.ratio, F.size("node_set").cast("long") + F.size("other_set")
+    common = F.size(F.array_intersect("node_set", "other_set")).cast("long")
+    linked = both.where(common * (whole + part) >= sizes * part)
+    link = F.concat_ws("/", "node", "block").alias("link")
+    return stored(linked.select(link, F.explode(F.array("node", "other")).alias("node")).distinct())
