@@ -3,12 +3,12 @@
 from itertools import zip_longest
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_query_matches_sql
-from tests.support import assert_rows
-from townsift.llm.vector_search import _Stripe, approximation_file, top_k
+from tests.support import assert_rows, measured
+from townsift.llm import vector_search
+from townsift.llm.vector_search import approximation_file, top_k
 from townsift.sources.tables import local_table
 
 
@@ -47,18 +47,34 @@ def test_an_empty_side_gives_no_rows(spark):
     assert_rows(top_k(approximation_file(one), none, 3), [])
 
 
-def test_the_bounds_spare_nearly_all_exact_reads(spark):
-    matrix = np.random.default_rng(2).integers(-30, 30, (2_000, 32))
-    stripe, read = _Stripe(approximation_file(vectors_of(spark, enumerate(matrix.tolist()))).toArrow()), []
+def test_the_bounds_spare_nearly_all_exact_reads_and_no_other_vector_is_shuffled(spark, as_if_large, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(2).integers(-(10**8), 10**8, (20_000, 32)).tolist()))
+    file, exact_scores, read = approximation_file(vectors_of(spark, rows)), vector_search._exact_scores, []
 
-    class Counted(np.ndarray):
-        def __getitem__(self, rows):
-            read.append(len(rows))
-            return np.asarray(self)[rows]
+    def counting(pairs, *rest):
+        read.append(pairs.count())
+        return exact_scores(pairs, *rest)
 
-    stripe.exact = stripe.exact.view(Counted)
-    ((_, scores),) = stripe.search(pa.table({"vec_id": [0], "embedding": [matrix[0]]}), 10, True)
-    assert scores.tolist() == sorted(matrix[1:] @ matrix[0], reverse=True)[:10] and sum(read) <= 80
+    monkeypatch.setattr(vector_search, "_exact_scores", counting)
+    with measured(spark) as work:
+        assert_rows(top_k(file, vectors_of(spark, rows[:1]), 10), brute_force(rows, rows[:1], 10))
+    assert read[0] == 10 and sum(read) <= 80 and work["bytes"] < 2 * 32 * len(rows)
+
+
+def test_a_very_long_vector_pads_no_others(spark):
+    rows = [*((n, [n % 7, -n]) for n in range(2_000)), (2_000, [1] * 200_000)]
+    file, queries = approximation_file(vectors_of(spark, rows)), rows[::100]
+    assert file.cells.toArrow().nbytes < 20 * 200_000
+    expected = brute_force([(n, vector[:2]) for n, vector in rows], [(n, vector[:2]) for n, vector in queries], 3)
+    assert_rows(top_k(file, vectors_of(spark, queries), 3), expected)
+
+
+def test_huge_integers_are_exact_and_scores_beyond_64_bits_count_as_the_limit(spark):
+    rows = [(1, [2**62, 2**62, 1]), (2, [2**62, -(2**62), 5]), (3, [4, 0, 0]), (4, [9, 0, 0]), (5, [-4, 0, 0])]
+    rows += [(6, [1, 0, 0]), (7, [1, 0, 1])]
+    found = top_k(approximation_file(vectors_of(spark, rows)), vectors_of(spark, rows[:1]), 6)
+    best = [(3, 2**63 - 1), (4, 2**63 - 1), (7, 2**62 + 1), (6, 2**62), (2, 5), (5, -(2**63))]
+    assert_rows(found, [(1, rank, *hit) for rank, hit in enumerate(best, 1)])
 
 
 def test_the_query_matches_its_sql(spark, data_root):

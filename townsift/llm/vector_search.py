@@ -6,7 +6,9 @@ one can reach the k-th result (Weber, Schek and Blott, 1998).
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +17,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from townsift.llm.rows import pieces, stored
-from townsift.operators.skew import spread
+from townsift.llm.rows import computed, in_tiles, stored
+from townsift.llm.words import bounds_of, ranges
+from townsift.operators.narrowing import narrowed
+from townsift.operators.skew import salted_join
+from townsift.sources.scratch import scratch_scope
 
 BLOCK_COMPONENTS = 2**17
-TILE_COMPONENTS = 2**21
+TILE_COMPONENTS = 2**22
 TILE_QUERIES = 1024
 
-_BOUNDS_AT_ONCE = 2**20
+_BLOCK_VECTORS, _QUERIES_AT_ONCE = 2048, 256
 # Bounds are widened by this share of the largest possible score, which exceeds all rounding errors.
 _SLACK = 1e-10
+# A query reads so many times k vectors in its first passes, and all that are still in doubt in the last.
+_READS_PER_PASS = (1, 4, 16, None)
+_LEAST, _GREATEST = -(2**63), 2**63 - 1
+_PAIR = ["query", "address"]
 
 
 def is_usable(vector: Column) -> Column:
@@ -32,37 +41,44 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")), F.lit(False))
 
 
-def approximation_file(vectors: DataFrame, bits: int = 6) -> DataFrame:
-    """Index ``(vec_id, embedding)`` rows in blocks. The result can be saved and searched many times.
+@dataclass(frozen=True)
+class ApproximationFile:
+    """Three tables that can be saved and searched many times. Equal vectors share one ``address`` in them."""
+
+    cells: DataFrame
+    vectors: DataFrame
+    ids: DataFrame
+
+
+def approximation_file(vectors: DataFrame, bits: int = 6) -> ApproximationFile:
+    """Index ``(vec_id, embedding)`` rows in blocks of vectors of about one length, so a long one pads no others.
 
     Each block has its own cell borders, which give the ``2 ** bits`` cells of a dimension equal shares.
     Rows without an id or without a usable vector are left out. Repeated rows stay, and other columns go.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must be from 1 to 8")
-    rows, number = _usable_rows(vectors)
+    content = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
+    rows = _usable_rows(vectors).withColumn("content", content)
+    first, embedding = F.min("vec_id").alias("first"), F.any_value("embedding").alias("embedding")
+    distinct = rows.groupBy("content").agg(first, embedding, F.count("*").alias("count"))
+    distinct = stored(distinct.withColumn("address", F.monotonically_increasing_id()))
+    ids = rows.groupBy("content", "vec_id").agg(F.count("*").alias("copies"))
+    ids = salted_join(ids, distinct.select("content", "address"), "content", counts=distinct).drop("content")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch["embedding"], BLOCK_COMPONENTS):
-                exact = _matrix(batch["embedding"][piece])
-                borders, cells = _quantize(exact, bits)
-                yield pa.record_batch(
-                    {
-                        "ids": [batch["vec_id"][piece].to_numpy()],
-                        "width": [exact.shape[1]],
-                        "borders": [borders.ravel()],
-                        "cells": [cells.tobytes()],
-                        "exact": [exact.ravel()],
-                    }
-                )
-
-    schema = f"ids array<bigint>, width bigint, borders array<double>, cells binary, exact array<{number}>"
-    return stored(rows.mapInArrow(index, schema))
+        for block in (block for batch in batches for block in _of_like_length(batch, _BLOCK_VECTORS)):
+            borders, cells = _quantize(_matrix(block["embedding"]), bits)
+            lists = {name: [block[name].to_numpy()] for name in ("address", "first")}
+            yield pa.record_batch(lists | {"borders": [borders.tobytes()], "cells": [cells.tobytes()]})
+
+    schema = "address array<bigint>, first array<bigint>, borders binary, cells binary"
+    cells = distinct.select("address", "first", "embedding").mapInArrow(index, schema)
+    return ApproximationFile(stored(cells), distinct.select("address", "embedding"), stored(ids))
 
 
 def top_k(
-    file: DataFrame,
+    file: ApproximationFile,
     queries: DataFrame,
     k: int,
     skip_own_id: bool = True,
@@ -71,118 +87,175 @@ def top_k(
 ) -> DataFrame:
     """The ``k`` highest inner products of each query as ``(query_id, rank, vec_id, score)``.
 
-    Ties go to the smaller id. Scores are exact integers if both sides hold integers, and must then fit
-    into 64 bits. A shorter vector counts as padded with zeros. Queries without an id or a usable vector
-    get no rows, a repeated query counts once, and an empty side gives an empty result.
+    Ties go to the smaller id. Scores are exact integers if both sides hold integers, and one beyond 64 bits
+    counts as the nearest that fits. A shorter vector counts as padded with zeros. Queries without an id or a
+    usable vector get no rows, a repeated query counts once, and an empty side gives an empty result.
 
-    A task searches about ``tile_queries`` queries in a stripe of about ``tile_components`` components
-    and hands on ``k`` rows per query. Neither side is broadcast.
+    A task bounds the scores of about ``tile_queries`` queries in a stripe of about ``tile_components`` cells.
+    Exact vectors never go there. They are fetched afterwards, for the pairs that the bounds leave in doubt.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, number = _usable_rows(queries)
-    number = number if isinstance(file.schema["exact"].dataType.elementType, IntegralType) else "double"
-    queries = stored(queries.distinct().withColumn("query", F.xxhash64("embedding")))
-    components = file.agg(F.sum(F.size("ids") * (F.col("width") + 1))).first()[0] or 1
-    groups, stripes = max(1, ceil(queries.count() / tile_queries)), ceil(components / tile_components)
-
-    def one_of(count: int, *columns) -> Column:
-        return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    def search(asked: pa.Table, blocks: pa.Table) -> pa.Table:
-        found = list(_Stripe(blocks).search(asked, k, skip_own_id)) if blocks.num_rows and asked.num_rows else []
-        ids, scores = ([hit[column] for hit in found] for column in (0, 1))
-        owners = np.repeat(np.arange(len(found)), [len(hits) for hits in ids])
-        return pa.table(
-            {
-                "query_id": asked["vec_id"].take(owners),
-                "query": asked["query"].take(owners),
-                "vec_id": np.concatenate([np.empty(0, np.int64), *ids]),
-                "score": np.concatenate([np.empty(0, np.int64 if number == "bigint" else float), *scores]),
-            }
-        )
-
-    asked = queries.withColumn("group", one_of(groups, "vec_id", "query")).withColumn("stripe", each_of(stripes))
-    blocks = file.withColumn("stripe", one_of(stripes, "ids", F.spark_partition_id()))
-    asked, blocks = (
-        spread(side, "group", "stripe").groupBy("group", "stripe")
-        for side in (asked, blocks.withColumn("group", each_of(groups)))
-    )
-    hits = asked.cogroup(blocks).applyInArrow(search, f"query_id bigint, query bigint, vec_id bigint, score {number}")
-    rank = F.row_number().over(Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _usable_rows(vectors: DataFrame) -> tuple[DataFrame, str]:
-    """The rows that take part, and the type in which their components are held."""
-    number = "bigint" if isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType) else "double"
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(f"array<{number}>"))
-    return rows.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding"))), number
+    number = "bigint" if _is_integral(file.vectors) and _is_integral(queries) else "double"
 
+    def scan(asked: pa.Table, blocks: pa.Table) -> pa.Table:
+        found = [_bounds(some, blocks, k, skip_own_id, number) for some in _of_like_length(asked, _QUERIES_AT_ONCE)]
+        return pa.Table.from_batches([batch for batches in found for batch in batches], _bounds_schema(number))
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), values.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    return matrix
+    with scratch_scope(keep_last=True):
+        queries = stored(_usable_rows(queries).distinct().withColumn("query", F.monotonically_increasing_id()))
+        components = file.cells.agg(F.sum(F.length("cells") + F.size("address"))).first()[0] or 1
+        groups, stripes = max(1, ceil(queries.count() / tile_queries)), ceil(components / tile_components)
+        schema = f"query bigint, address bigint, first bigint, counts boolean, lower {number}, upper {number}"
+        tiles = in_tiles(queries, groups, ["query"], file.cells, stripes, ["address"])
+        pairs = stored(tiles.applyInArrow(scan, schema))
+        for reads in _READS_PER_PASS:
+            pairs = stored(_within_reach(pairs, k))
+            doubtful = pairs.where(F.col("lower") < F.col("upper"))
+            if doubtful.isEmpty():
+                break
+            wanted = doubtful if reads is None else _best(doubtful, "upper", "first", reads * k)
+            scores = stored(_exact_scores(stored(wanted.select(*_PAIR)), file.vectors, queries, number))
+            known = {name: F.coalesce("score", name) for name in ("lower", "upper")}
+            pairs = pairs.join(scores, _PAIR, "left").withColumns(known).drop("score")
+        return stored(_ranked(pairs, file.ids, queries, k, skip_own_id))
+
+
+def _best(rows: DataFrame, score: str, vec_id: str, count: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc(score), vec_id))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _within_reach(pairs: DataFrame, k: int) -> DataFrame:
+    """The pairs that could still come before the k-th of those that are certain."""
+
+    def standing(bound: str) -> Column:
+        return F.struct(F.col(bound).alias("score"), F.bitwise_not("first").alias("earlier"))
+
+    bars = _best(pairs.where("counts"), "lower", "first", k).where(F.col("rank") == k)
+    compared = salted_join(pairs, bars.select("query", standing("lower").alias("bar")), "query", "left")
+    return compared.where(F.col("bar").isNull() | (standing("upper") >= F.col("bar"))).drop("bar")
 
 
-def _with_width(matrix: np.ndarray, width: int) -> np.ndarray:
-    return np.pad(matrix[:, :width], [(0, 0), (0, max(0, width - matrix.shape[1]))])
+def _exact_scores(pairs: DataFrame, vectors: DataFrame, queries: DataFrame, number: str) -> DataFrame:
+    read = salted_join(pairs, narrowed(vectors, pairs, "address"), "address")
+    asked = queries.select("query", F.col("embedding").alias("asked"))
+    both = salted_join(read, asked, "query", deal_by=_PAIR, counts=pairs.groupBy("query").count())
+    return both.select(*_PAIR, computed(_inner_products, number, "embedding", "asked").alias("score"))
+
+
+def _ranked(pairs: DataFrame, ids: DataFrame, queries: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
+    """Put ids in place of addresses. However many copies a vector has, only its first k + 1 ids can be results."""
+    place = F.row_number().over(Window.partitionBy("address").orderBy("vec_id"))
+    ids = narrowed(ids, pairs, "address").withColumn("place", place).where(F.col("place") <= k + 1)
+    repeated = F.array_repeat("vec_id", F.least("copies", F.lit(k)).cast("int"))
+    ids = ids.select("address", F.explode(repeated).alias("id"))
+    hits = salted_join(pairs, ids, "address").join(queries.select("query", "vec_id"), "query")
+    best = _best(hits.where(F.col("id") != F.col("vec_id")) if skip_own_id else hits, "lower", "id", k)
+    return best.select("vec_id", "rank", "id", "lower").toDF("query_id", "rank", "vec_id", "score")
+
+
+def _is_integral(vectors: DataFrame) -> bool:
+    return isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
+
+
+def _usable_rows(vectors: DataFrame) -> DataFrame:
+    embedding = F.col("embedding").cast("array<bigint>" if _is_integral(vectors) else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), embedding)
+    return rows.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding")))
+
+
+def _of_like_length(rows: pa.Table | pa.RecordBatch, most: int) -> Iterator[pa.Table | pa.RecordBatch]:
+    """Bounded groups of rows in which no vector is twice as long as another."""
+    digits = np.frexp(pc.list_value_length(rows["embedding"]).to_numpy())[1]
+    for own in np.unique(digits).tolist():
+        alike, step = rows.filter(digits == own), min(most, max(1, 2 * BLOCK_COMPONENTS >> own))
+        yield from (alike[first : first + step] for first in range(0, alike.num_rows, step))
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    lengths = pc.list_value_length(vectors).to_numpy()
+    matrix = np.zeros((len(lengths), max(1, lengths.max())))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return matrix
 
 
 def _quantize(exact: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The cell borders of each dimension, and the cell of each component."""
-    ranks = np.linspace(0, len(exact) - 1, 2**bits + 1).round().astype(int)
-    borders = np.sort(exact, axis=0)[ranks]
-    cells = np.empty(exact.shape, np.uint8)
-    for dimension in range(exact.shape[1]):
-        cells[:, dimension] = np.searchsorted(borders[1:-1, dimension], exact[:, dimension])
-    return borders.astype(float), cells
-
-
-class _Stripe:
-    """Some blocks of the file. The cell of each vector is held as its middle and its half width."""
-
-    def __init__(self, blocks: pa.Table):
-        self.ids = pc.list_flatten(blocks["ids"]).to_numpy()
-        self.width = pc.max(blocks["width"]).as_py()
-        opened = (self._open(*block) for block in zip(*blocks.select(["ids", "width", "borders", "cells", "exact"])))
-        self.middle, self.radius, self.exact = map(np.concatenate, zip(*opened))
-
-    def _open(self, ids, width, borders, cells, exact) -> list[np.ndarray]:
-        shape = (len(ids), width.as_py())
-        places = np.frombuffer(cells.as_py(), np.uint8).astype(int).reshape(shape) * shape[1] + np.arange(shape[1])
-        low, high = (borders.values.to_numpy()[places + above * shape[1]] for above in (0, 1))
-        parts = (high + low) / 2, (high - low) / 2, exact.values.to_numpy().reshape(shape)
-        return [_with_width(part, self.width) for part in parts]
-
-    def search(self, queries: pa.Table, k: int, skip_own_id: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids and scores of each query's best vectors."""
-        ids, vectors = queries["vec_id"].to_numpy(), _with_width(_matrix(queries["embedding"]), self.width)
-        largest = np.abs(vectors.astype(float)) @ (np.abs(self.middle) + self.radius).max(axis=0)
-        if np.result_type(vectors, self.exact).kind == "i" and largest.max() >= 2.0**63:
-            raise OverflowError("these integer vectors can have scores beyond 64 bits; pass them as doubles")
-        step = max(1, _BOUNDS_AT_ONCE // len(self.ids))
-        for first in range(0, len(ids), step):
-            some = vectors[first : first + step].astype(float)
-            for query, (guess, doubt) in enumerate(zip(some @ self.middle.T, np.abs(some) @ self.radius.T), first):
-                doubt += _SLACK * largest[query]
-                lower, upper = guess - doubt, guess + doubt
-                barred = (self.ids == ids[query]) & skip_own_id
-                lower[barred] = -np.inf
-                certain = np.partition(lower, -k)[-k] if len(lower) >= k else -np.inf
-                candidates = np.flatnonzero((upper >= certain) & ~barred)
-                yield self._refine(vectors[query], candidates[np.argsort(-upper[candidates])], upper, k)
-
-    def _refine(self, query: np.ndarray, order: np.ndarray, upper: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Read exact vectors in the given order, in doubling steps, until the next cannot reach or tie the k-th."""
-        scores = (self.exact[order[:k]] * query).sum(axis=1)
-        while (read := len(scores)) < len(order) and upper[order[read]] >= np.partition(scores, -k)[-k]:
-            scores = np.concatenate([scores, (self.exact[order[read : 2 * read]] * query).sum(axis=1)])
-        ids = self.ids[order[: len(scores)]]
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best]
+    count = min(2**bits, len(exact))
+    borders = np.sort(exact, axis=0)[np.linspace(0, len(exact) - 1, count + 1).round().astype(int)]
+    return borders, sum((exact > border for border in borders[1:-1]), np.zeros(exact.shape, np.uint8))
+
+
+def _bounds_schema(number: str) -> pa.Schema:
+    bound = pa.int64() if number == "bigint" else pa.float64()
+    keys = dict.fromkeys([*_PAIR, "first"], pa.int64())
+    return pa.schema(keys | {"counts": pa.bool_(), "lower": bound, "upper": bound})
+
+
+def _bounds(asked: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool, number: str) -> Iterator[pa.RecordBatch]:
+    """The bounds of the pairs that this stripe cannot rule out. Only a pair that ``counts`` may rule out others."""
+    queries, own_ids = _matrix(asked["embedding"]), asked["vec_id"].to_numpy()
+    certain, found = np.full((len(queries), k), -np.inf), []
+    for block in blocks.to_batches(1):
+        addresses, firsts = (block[name].flatten().to_numpy() for name in ("address", "first"))
+        cells = np.frombuffer(block["cells"][0].as_py(), np.uint8).reshape(len(firsts), -1)
+        borders = np.frombuffer(block["borders"][0].as_py()).reshape(-1, cells.shape[1])
+        lower, upper = _score_range(queries, borders, cells)
+        if number == "bigint":
+            lower, upper = np.ceil(lower).clip(_LEAST, _GREATEST), np.floor(upper).clip(_LEAST, _GREATEST)
+        counts = (firsts != own_ids[:, None]) | (not skip_own_id)
+        certain = np.partition(np.hstack([certain, np.where(counts, lower, -np.inf)]), -k)[:, -k:]
+        rows, columns = np.nonzero((upper >= certain[:, :1]) & ~_spare_ties(lower, upper, firsts, counts, certain))
+        pairs = addresses[columns], firsts[columns], *(side[rows, columns] for side in (counts, lower, upper))
+        found.append((rows, *pairs))
+    for rows, *facts, lower, upper in found:
+        bounds = [_whole(side) if number == "bigint" else side for side in (lower, upper)]
+        pairs = pa.record_batch([asked["query"].to_numpy()[rows], *facts, *bounds], _bounds_schema(number))
+        yield pairs.filter(upper >= certain[rows, 0])
+
+
+def _spare_ties(
+    lower: np.ndarray, upper: np.ndarray, firsts: np.ndarray, counts: np.ndarray, certain: np.ndarray
+) -> np.ndarray:
+    """The pairs that score exactly the k-th certain score, like k others with smaller ids. A zero query has many."""
+    order = np.argsort(firsts)
+    tied = (counts & (lower == upper) & (lower == certain[:, :1]))[:, order]
+    return (tied & (tied.cumsum(axis=1) > certain.shape[1]))[:, np.argsort(order)] if tied.any() else tied
+
+
+def _score_range(queries: np.ndarray, borders: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest score that each query can have with a vector in each row of cells."""
+    width = min(queries.shape[1], cells.shape[1])
+    low, high = (borders[above:][cells[:, :width], np.arange(width)] / 2 for above in (0, 1))
+    with np.errstate(over="ignore", invalid="ignore"):
+        guess = queries[:, :width] @ (high + low).T
+        doubt = np.abs(queries[:, :width]) @ (high - low + _SLACK * (np.abs(high) + np.abs(low))).T
+        unknown = ~np.isfinite(guess + doubt)
+    guess[unknown], doubt[unknown] = 0, np.inf
+    return guess - doubt, guess + doubt
+
+
+def _whole(bounds: np.ndarray) -> np.ndarray:
+    at_limit = bounds >= float(_GREATEST)
+    return np.where(at_limit, _GREATEST, np.where(at_limit, 0, bounds).astype(np.int64))
+
+
+def _inner_products(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Row by row. Integers that could overflow are multiplied by Python, and an undefined double is the lowest."""
+    lengths = [pc.list_value_length(side).to_numpy() for side in (left, right)]
+    common = np.minimum(*lengths)
+    bounds, places = bounds_of(common), (ranges(bounds_of(own)[:-1], common) for own in lengths)
+    one, other = (side.flatten().to_numpy()[own] for side, own in zip((left, right), places))
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.where(common > 0, np.add.reduceat(np.append(values, 0), bounds[:-1]), 0)
+
+    with np.errstate(over="ignore", invalid="ignore"):
+        scores = sums(one * other)
+    if scores.dtype.kind == "f":
+        return pa.array(np.fmax(scores, -np.inf))
+    for row in np.flatnonzero(sums(np.abs(one.astype(float) * other)) > 2.0**62):
+        exact = sum(map(mul, *(side[bounds[row] : bounds[row + 1]].tolist() for side in (one, other))))
+        scores[row] = min(max(exact, _LEAST), _GREATEST)
+    return pa.array(scores)
