@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from math import log2
 from statistics import mean
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -10,10 +11,14 @@ import pytest
 from tests.llm.corpus import corpus, odd_rows, text_of
 from tests.llm.test_bpe import ids_of
 from tests.support import assert_rows
-from townsift.llm.lm_scoring import DISCOUNT, cross_entropy_difference
+from townsift.llm.lm_scoring import DISCOUNT, FOLDS, cross_entropy_difference
 from townsift.llm.queries import byte_bpe, corpus_table, quality_loss_differences
 
 
+def fold_of(text):
+    return crc32((text or "").encode()) % FOLDS
+
+
 def brute_force(rows, target, order):
     known = {token for token, count in Counter(t for text in target for t in ids_of(text)).items() if count >= 2}
 
@@ -21,9 +26,9 @@ def brute_force(rows, target, order):
         symbols = ["beginning"] * (order - 1) + [token if token in known else "unknown" for token in ids_of(text)]
         return list(zip(*(symbols[shift:] for shift in range(order))))
 
-    def losses(texts):
+    def losses(texts, fold):
         followers = defaultdict(Counter)
-        for gram in (gram for text in texts for gram in grams(text)):
+        for gram in (gram for text in texts if fold_of(text) != fold for gram in grams(text)):
             for start in range(order):
                 followers[gram[start:-1]][gram[-1]] += 1
 
@@ -34,9 +39,11 @@ def brute_force(rows, target, order):
             share = max(seen[gram[-1]] - DISCOUNT, 0) + DISCOUNT * len(seen) * shorter
             return share / seen.total() if seen else shorter
 
-        return [mean(-log2(chance(gram)) for gram in grams(text)) if text else None for _, text in rows]
+        return lambda text: mean(-log2(chance(gram)) for gram in grams(text)) if text else None
 
-    for (doc_id, text), a, b in zip(rows, losses(target), losses([text for _, text in rows])):
+    models = [[losses(texts, fold) for texts in (target, [text for _, text in rows])] for fold in range(FOLDS)]
+    for doc_id, text in rows:
+        a, b = (loss(text) for loss in models[fold_of(text)])
         yield doc_id, len(ids_of(text)), a, b, a - b if text else None
 
 
@@ -74,10 +81,11 @@ def test_the_query_ranks_poor_documents_behind_good_ones(spark, data_root):
     assert mean(a < b for a in good for b in poor) > 0.9
 
 
-def test_good_documents_that_the_target_lacks_rank_first_too(spark, data_root):
+def test_good_documents_rank_first_whether_or_not_the_target_has_them(spark, data_root):
     docs, labels = (corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     target = labels.where("quality = 1 and doc_id % 2 = 0").select("doc_id")
-    unseen = docs.join(docs.join(target, "doc_id").select("text"), "text", "left_anti").select("doc_id")
-    rows = cross_entropy_difference(docs, target, byte_bpe()).join(labels, "doc_id").join(unseen, "doc_id").collect()
-    good, poor = ([row.score for row in rows if row.quality == label and row.n_tokens] for label in (1, 0))
-    assert np.less.outer(good, poor).mean() > 0.8
+    scored = cross_entropy_difference(docs, target, byte_bpe()).join(labels, "doc_id").where("n_tokens > 0").toPandas()
+    good, poor = (scored[scored.quality == label] for label in (1, 0))
+    inside, outside = (good.score[good.doc_id % 2 == rest].to_numpy() for rest in (0, 1))
+    assert np.less.outer(outside, poor.score.to_numpy()).mean() > 0.8
+    assert 0.45 <= np.less.outer(inside, outside).mean() <= 0.55

@@ -1,8 +1,9 @@
 """Scoring documents by how much better a model of wanted text predicts them than a model of the corpus.
 
 This is the cross-entropy difference of Moore and Lewis (2010). Both n-gram models have the same order,
-smoothing and vocabulary, and count every token of their texts. They are tables and are never broadcast:
-each block of documents is joined with just the n-grams that it holds.
+smoothing and vocabulary, and count every token of their texts. A model predicts its own texts too well, so
+texts are dealt out to folds, and each fold is scored by the counts of all the others. The models are tables that
+no task needs whole: each block of documents is joined with just the n-grams that it holds.
 """
 
 from collections.abc import Iterator
@@ -25,9 +26,11 @@ from townsift.sources.scratch import scratch_scope
 
 BLOCK_TOKENS = 4_000_000
 DISCOUNT = 0.75
+FOLDS = 4
 MODELS = ("target", "background")
 
 _BEGINNING, _UNKNOWN = 0, 1
+_GRAM = ["fold", "gram"]
 # What a row weighs in its block besides its tokens, so that a block of empty texts is bounded too.
 _ROW_TOKENS = 16
 
@@ -47,19 +50,23 @@ def cross_entropy_difference(
     tokens that the target has at least ``min_count`` times, and one symbol for all others. A ``target``
     without a ``text`` column names documents of ``docs`` by their ``doc_id``.
 
-    A null or empty text has no tokens, and null for its losses and score. Null ids are kept, and repeated
-    rows count each time. Other columns are ignored. With an empty target all scores are 0.
+    The checksum of a text decides its fold, so neither model has counted the text that it scores or a copy of it.
+    A document therefore gains nothing from being part of the target.
+
+    A null or empty text has no tokens, and null for its losses and score. A very long one is held whole by one
+    task. Null ids are kept, and repeated rows count each time. Other columns are ignored. An empty corpus gives
+    no rows, and with an empty target all scores are 0.
     """
     with scratch_scope(keep_last=True):
         corpus = stored(_encoded(docs, encoder, block_tokens))
         with scratch_scope(keep_last=True):
             wanted = stored(_encoded_target(target, corpus, encoder, block_tokens))
             vocabulary = _shared_vocabulary(wanted, encoder.size, order, min_count)
-            target_grams = stored(_block_counts(wanted, vocabulary).groupBy("gram").agg(F.sum("n").alias("n")))
+            target_grams = stored(_block_counts(wanted, vocabulary).groupBy(*_GRAM).agg(F.sum("n").alias("n")))
         corpus_grams = stored(_block_counts(corpus, vocabulary))
-        counts = target_grams.select("gram", "n", F.lit(0)).union(corpus_grams.select("gram", F.lit(0), "n"))
-        model = stored(_probabilities(counts.toDF("gram", *MODELS), vocabulary.size, order))
-        needed = salted_join(corpus_grams.drop("n"), model, "gram")
+        counts = target_grams.select(*_GRAM, "n", F.lit(0)).union(corpus_grams.select(*_GRAM, F.lit(0), "n"))
+        model = stored(_probabilities(_of_other_folds(counts.toDF(*_GRAM, *MODELS)), vocabulary.size, order))
+        needed = salted_join(corpus_grams.drop("n"), model, _GRAM).drop("fold")
 
         def score(rows: pa.Table, grams: pa.Table) -> pa.Table:
             places = pc.index_in(vocabulary.grams(rows), grams["gram"]).to_numpy()
@@ -100,27 +107,29 @@ class _Vocabulary:
 
 
 def _encoded(docs: DataFrame, encoder: Encoder, block_tokens: int) -> DataFrame:
-    """The compressed ``tokens`` of each row. Neighbouring rows form a ``block`` of about so many tokens."""
+    """The compressed ``tokens`` of each row. Neighbours of one fold form a ``block`` of about so many tokens."""
     everywhere, id_type = shared(docs.sparkSession, encoder), np.min_scalar_type(encoder.size)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack, so_far = zstandard.ZstdCompressor(level=1).compress, 0
+        pack, so_far = zstandard.ZstdCompressor(level=1).compress, np.zeros(FOLDS, np.int64)
         for batch in batches:
             for piece in pieces(batch["text"]):
                 tokens = [ids.values.to_numpy() for ids in everywhere.value.encode(batch["text"][piece])]
                 lengths = np.array([len(ids) for ids in tokens])
-                weights = so_far + bounds_of(lengths + _ROW_TOKENS)
-                so_far = weights[-1]
+                folds = batch["fold"][piece].to_numpy()
+                totals = so_far + np.cumsum((folds == np.arange(FOLDS)[:, None]) * (lengths + _ROW_TOKENS), axis=1).T
+                so_far, numbers = totals[-1], totals[np.arange(len(folds)), folds] // block_tokens
                 yield pa.record_batch(
                     {
-                        "block": (TaskContext.get().partitionId() << 32) + weights[:-1] // block_tokens,
+                        "block": ((TaskContext.get().partitionId() << 32) + numbers) * FOLDS + folds,
                         "doc_id": batch["doc_id"][piece],
                         "n_tokens": lengths,
                         "tokens": [pack(ids.astype(id_type).tobytes()) for ids in tokens],
                     }
                 )
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    fold = F.crc32(F.coalesce("text", F.lit(""))) % FOLDS
+    rows = docs.select(F.col("doc_id").cast("long"), fold.alias("fold"), "text")
     return rows.mapInArrow(encode, "block bigint, doc_id bigint, n_tokens bigint, tokens binary")
 
 
@@ -144,7 +153,7 @@ def _block_counts(encoded: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
                 grams, counts = pc.value_counts(vocabulary.grams(rows)).flatten()
                 yield pa.record_batch({"block": pa.repeat(block, len(grams)), "gram": grams, "n": counts})
 
-    return encoded.mapInArrow(count, "block bigint, gram bigint, n bigint")
+    return encoded.mapInArrow(count, "block bigint, gram bigint, n bigint").withColumn("fold", F.col("block") % FOLDS)
 
 
 def _shared_vocabulary(target: DataFrame, token_ids: int, order: int, min_count: int) -> _Vocabulary:
@@ -160,26 +169,38 @@ def _shared_vocabulary(target: DataFrame, token_ids: int, order: int, min_count:
     return _Vocabulary(symbols, size, order)
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_GRAM).agg(*(F.sum(name).alias(name) for name in MODELS))
+
+
+def _of_other_folds(counts: DataFrame) -> DataFrame:
+    """Give each fold the counts of the others. Its own n-grams stay with a count of 0, since it has to score them."""
+    copies = _summed(counts).withColumn("scored", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1))))
+    others = (F.when(F.col("fold") != F.col("scored"), F.col(name)).otherwise(0).alias(name) for name in MODELS)
+    return copies.select(F.col("scored").cast("long").alias("fold"), "gram", *others)
+
+
 def _probabilities(counts: DataFrame, size: int, order: int) -> DataFrame:
-    """Each counted n-gram's probability under both models, by interpolated absolute discounting.
+    """Each n-gram's probability under both models of each fold, by interpolated absolute discounting.
 
     A history, like a shorter n-gram, belongs to at most one n-gram per symbol, so neither join is skewed.
     """
-    counts = stored(counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in MODELS)))
+    counts = stored(_summed(counts))
     grams = counts.withColumns({"history": F.expr(f"gram div {size}"), "shorter": F.col("gram") % size ** (order - 1)})
-    histories = grams.groupBy("history").agg(
+    histories = grams.groupBy("fold", "history").agg(
         *(F.sum(name).alias(f"{name}_total") for name in MODELS),
         *(F.count_if(F.col(name) > 0).alias(f"{name}_kinds") for name in MODELS),
     )
     if order == 1:
         grams = grams.withColumns({f"{name}_shorter": F.lit(1 / (size - 1)) for name in MODELS})
     else:
-        shorter = _probabilities(grams.select(F.col("shorter").alias("gram"), *MODELS), size, order - 1)
-        grams = grams.join(shorter.toDF("shorter", *(f"{name}_shorter" for name in MODELS)), "shorter")
+        shorter = _probabilities(grams.select("fold", F.col("shorter").alias("gram"), *MODELS), size, order - 1)
+        shorter = shorter.toDF("fold", "shorter", *(f"{name}_shorter" for name in MODELS))
+        grams = grams.join(shorter, ["fold", "shorter"])
 
     def probability(name: str) -> Column:
         total, kinds, fallback = (F.col(f"{name}_{part}") for part in ("total", "kinds", "shorter"))
         share = F.greatest(F.col(name) - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * fallback
         return F.when(total > 0, share / total).otherwise(fallback).alias(name)
 
-    return grams.join(histories, "history").select("gram", *map(probability, MODELS))
+    return grams.join(histories, ["fold", "history"]).select(*_GRAM, *map(probability, MODELS))

@@ -137,9 +137,9 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_loss_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's loss under a model of the documents labelled as good, minus that under a model of all."""
+    """Each document's loss under a model of other documents labelled as good, minus that under one of any others."""
     good = corpus_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    return cross_entropy_difference(corpus_table(spark, data_dir, "documents"), good, byte_bpe())
+    return cross_entropy_difference(corpus_table(spark, data_dir, "documents"), good, byte_bpe(CompiledBpe))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
