@@ -11,7 +11,8 @@ from tests.llm.corpus import corpus, odd_rows, own_columns, prose, text_of
 from tests.support import assert_rows
 from townsift.llm.attention_gru import Pass, initial_weights
 from townsift.llm.queries import corpus_table, toxicity_scores
-from townsift.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
+from townsift.llm.toxicity import STRIDE, WINDOW, ToxicityModel, fit_toxicity, with_toxicity
+from townsift.llm.words import Words
 from townsift.sources.tables import local_table
 
 # Made-up stand-ins for insults.
@@ -25,6 +26,32 @@ def toxic_text(seed, insults=INSULTS):
     return " ".join(words)
 
 
+def step_by_step(model, words):
+    """The score of a text from a network that takes one word of one window at a time."""
+    normalized = Words.normalized(pa.array(words))
+    weights, inputs = model.weights, model.inputs(normalized.vocabulary)[normalized.ids].astype(float)
+
+    def logistic(x):
+        return 1 / (1 + np.exp(-x))
+
+    def states(window, direction):
+        state = np.zeros(weights["recurrent"].shape[2])
+        for word in window:
+            fed = np.split(weights["input"][direction] @ word + weights["bias"][direction, :, 0], 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            update, reset = logistic(fed[0] + recalled[0]), logistic(fed[1] + recalled[1])
+            state = (1 - update) * state + update * np.tanh(fed[2] + reset * recalled[2])
+            yield state
+
+    def score(window):
+        both = np.hstack([list(states(window, 0)), list(states(window[::-1], 1))[::-1]])
+        attention = np.exp(both @ weights["attention"])
+        return logistic(attention / attention.sum() @ both @ weights["output"] + weights["offset"][0])
+
+    last = max(len(words) - WINDOW, 0)
+    return max(score(inputs[start : start + WINDOW]) for start in (*range(0, last, STRIDE), last))
+
+
 def labels_of(spark, rows):
     return local_table(spark, rows, "doc_id bigint, toxic int")
 
@@ -61,9 +88,39 @@ def test_unseen_texts_unseen_spellings_and_a_passage_anywhere_in_a_long_text(mod
     assert model.score(pa.array([long, *(text_of(f"clean {n}", n) for n in range(100))])).max() < 0.3
 
 
+def test_scores_equal_those_of_a_plain_network_over_all_windows(model):
+    texts = [prose(n, n) for n in (1, 2, 255, 256, 257, 448, 449)]
+    texts += [prose(n, n) + ["grumphog"] + prose(-n, 600 - n) for n in (0, 255, 400, 600)]
+    expected = [step_by_step(model, words) for words in texts]
+    assert model.score(pa.array(map(" ".join, texts))) == pytest.approx(expected, rel=1e-3)
+
+
+def test_every_word_has_an_input_of_its_own(model):
+    inputs = model.inputs(pa.array(f"unseen{n}".encode() for n in range(50_000)))
+    assert all(len(np.unique(half, axis=0)) == 50_000 for half in np.hsplit(inputs, 2))
+
+
+def test_the_order_of_words_matters():
+    def text(seed, denied):
+        words = prose(seed, 30)
+        for phrase in ["not grumphog"] if denied else ["grumphog", "not so"]:
+            words.insert(random.Random(f"{seed}{phrase}").randrange(30), phrase)
+        return " ".join(words)
+
+    model = ToxicityModel.train(pa.array(text(n, n % 2) for n in range(600)), np.arange(600) % 2 == 0)
+    assert model.score(pa.array(text(f"new {n}", False) for n in range(50))).min() >= 0.7
+    assert model.score(pa.array(text(f"new {n}", True) for n in range(50))).max() < 0.3
+
+
+def test_training_reaches_the_last_window_of_a_long_text():
+    texts = [f"{text_of(n, 1_000)} {toxic_text(n) if n % 2 else ''}" for n in range(40)]
+    model = ToxicityModel.train(pa.array(texts), np.arange(40) % 2 == 1, steps=60)
+    assert (model.score(pa.array([toxic_text("new"), text_of("new", 1_000)])) >= 0.7).tolist() == [True, False]
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark, model):
     rows = [*odd_rows(), (None, toxic_text(5)), (8, toxic_text(5))]
-    scored = own_columns(with_toxicity(corpus(spark, rows), model))
+    scored = own_columns(with_toxicity(corpus(spark, rows).selectExpr("*", "'old' AS toxicity"), model))
     assert_rows(scored.drop_columns("toxicity"), rows)
     scores = scored["toxicity"].to_pylist()
     assert scores == pytest.approx(model.score(scored["text"].combine_chunks()), abs=1e-5)

@@ -98,11 +98,15 @@ class Adam:
         self.means = {name: np.zeros_like(value) for name, value in weights.items()}
         self.squares = dict.fromkeys(weights, 0.0)
 
-    def step(self, gradients: Weights, rate: float) -> None:
-        """Change the weights in place. The entry with the largest gradient moves by about ``rate``."""
+    def step(self, gradients: Weights, rate: float, rows: Weights) -> None:
+        """Change the weights in place. The entry with the largest gradient moves by about ``rate``.
+
+        Of an array that ``rows`` names, only those rows have a gradient, and only they are touched.
+        """
         self.steps += 1
         for name, gradient in gradients.items():
-            self.means[name] += 0.1 * (gradient - self.means[name])
+            own = rows.get(name, slice(None))
+            self.means[name][own] = mean = 0.9 * self.means[name][own] + 0.1 * gradient
             self.squares[name] += 0.02 * (float(np.abs(gradient).max(initial=0)) ** 2 - self.squares[name])
             scale = (self.squares[name] / (1 - 0.98**self.steps)) ** 0.5 + 1e-8
-            self.weights[name] -= rate / (1 - 0.9**self.steps) / scale * self.means[name]
+            self.weights[name][own] -= rate / (1 - 0.9**self.steps) / scale * mean

@@ -1,10 +1,12 @@
 """Scoring texts for toxicity with a recurrent network that reads them in overlapping windows.
 
-Each word enters as an embedding of the word beside the summed embeddings of its character n-grams. A
-text scores as its worst window, so a toxic passage counts wherever it stands. The network is trained
-on a bounded sample, and is then small enough to go to every task.
+Each word enters as an embedding of the word beside the summed embeddings of its character n-grams. Both come
+from a hashed table, so every word has an input of its own and no vocabulary is kept. A text scores as its
+worst window, in training too, so a toxic passage counts wherever it stands. The network is trained on a bounded
+sample of whole texts, and has a fixed size that can go to every task.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -16,28 +18,32 @@ from pyspark.sql import functions as F
 
 from townsift.llm.attention_gru import Adam, Pass, Weights, initial_weights, sigmoid
 from townsift.llm.rows import computed, pieces, shared, stored
-from townsift.llm.words import Words, bounds_of, distinct, ranges
+from townsift.llm.words import Words, bounds_of, distinct, odd_numbers, ranges
 from townsift.operators.skew import salted_join
 from townsift.sources.scratch import scratch_scope
 from townsift.sources.tables import local_table
 
 WINDOW, STRIDE = 256, 192
-EMBEDDING, HIDDEN = 6, 12
-GRAM_BYTES = (4, 6, 8)
-MAX_FEATURES = 20_000
+EMBEDDING, HIDDEN = 4, 12
+TABLE_BITS = 20
+GRAM_BYTES = (4, 5, 6)
 SAMPLE_ROWS, SAMPLE_BYTES = 6_000, 16 * 1024**2
-STEPS = 120
+STEPS = 150
 
-_TEXTS_PER_LABEL, _WINDOWS_PER_TEXT = 16, 2
-_LEARNING_RATE, _WORD_DROPOUT = 0.05, 0.3
-_LEAST_EVIDENCE = 12
-_WINDOWS_AT_ONCE, _VOCABULARY_BYTES = 256, 256 * 1024
+# A word is the sum of so many rows, so that sharing one of them with another word does not make it that word.
+_ROWS_PER_WORD = 2
+_TEXTS_PER_LABEL, _STEPS_PER_DRAW = 16, 50
+_LEARNING_RATE, _WORD_DROPOUT, _INITIAL_NOISE = 0.05, 0.3, 0.02
+# The log odds, before any evidence, against a row having anything to do with the label.
+_SCEPTICISM = 9
+_WINDOWS_AT_ONCE, _VOCABULARY_BYTES = 256, 64 * 1024
 
 
 def with_toxicity(docs: DataFrame, model: "ToxicityModel") -> DataFrame:
     """Add ``toxicity``, from 0 to 1, which depends on nothing but the whole text.
 
-    A text that is null or has no words scores 0. Every row stands for itself, and none is shuffled.
+    A text that is null or has no words scores 0, and a very long one is held whole by one task. Every row
+    stands for itself, and none is shuffled. The result replaces a column of its name.
     """
     everywhere = shared(docs.sparkSession, model)
     scores = computed(lambda texts: pa.array(everywhere.value.score(texts)), "double", "text")
@@ -77,10 +83,9 @@ def fit_toxicity(
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words and character n-grams that have an embedding, and all weights. Other words share one embedding."""
+    """The hashed ``table`` of embeddings and the network's ``weights``. Without weights, nothing is toxic."""
 
-    words: pa.Array
-    grams: pa.Array
+    table: np.ndarray
     weights: Weights
 
     @classmethod
@@ -88,158 +93,140 @@ class ToxicityModel:
         """Learn from labelled texts. The same texts in the same order give the same model."""
         rng = np.random.default_rng(0)
         words = Words.joined([Words.normalized(texts[piece]) for piece in [*pieces(texts)] or [slice(0)]])
-        examples = [np.flatnonzero((toxic == label) & (words.counts > 0)) for label in (False, True)]
-        if not all(map(len, examples)):
-            return cls(pa.array([]), pa.array([]), {})
-        model = cls._untrained(words, toxic, rng)
-        batch, optimizer = _Batch(words, model), Adam(model.weights)
-        windows, suspicion = batch.suspect_windows(_WINDOWS_PER_TEXT)
-        # Clean texts that look toxic teach the most, so they are drawn more often.
-        chances = suspicion[examples[0]] ** 2 + 1e-6
-        chances = 0.75 * chances / chances.sum() + 0.25 / len(chances)
+        clean, others = (np.flatnonzero((toxic == label) & (words.counts > 0)) for label in (False, True))
+        if not (len(clean) and len(others)):
+            return cls(np.empty(0), {})
+        model = cls._untrained(_leanings(words, toxic), rng)
+        windows, optimizer = _Windows(words), Adam(model.weights | {"table": model.table})
+        chances = None
         for step in range(steps):
-            clean = rng.choice(examples[0], _TEXTS_PER_LABEL, p=chances)
-            some = np.append(clean, rng.choice(examples[1], _TEXTS_PER_LABEL))
-            rate = _LEARNING_RATE * min(1, 2 * (1 - step / steps))
-            optimizer.step(batch.gradients(windows[some], toxic[some], rng), rate)
-        return model
+            if step and step % _STEPS_PER_DRAW == 0:
+                # Clean texts that look toxic teach the most, so they are drawn more often.
+                chances = sigmoid(model._worst(windows, clean)[1]) + 1e-9
+                chances = 0.5 * chances / chances.sum() + 0.5 / len(clean)
+            some = np.append(rng.choice(clean, _TEXTS_PER_LABEL, p=chances), rng.choice(others, _TEXTS_PER_LABEL))
+            gradients, rows = model._gradients(windows, model._worst(windows, some)[0], toxic[some], rng)
+            optimizer.step(gradients, _LEARNING_RATE * min(1, 2 * (1 - step / steps)), {"table": rows})
+        return cls(model.table.astype(np.float16), model.weights)
 
     @classmethod
-    def _untrained(cls, words: Words, toxic: np.ndarray, rng: np.random.Generator) -> Self:
-        """Give embeddings to the features that toxic texts favour beyond chance, and start them off by how much."""
-        size = len(words.vocabulary)
-        held = distinct(np.repeat(np.arange(len(toxic)), words.counts) * size + words.ids)
-        counts = np.array([np.bincount(held[toxic[held // size] == label] % size, minlength=size) for label in (0, 1)])
-        toxic_share = counts[1].sum() / counts.sum()
-        known, word_leaning = _telling(counts, toxic_share)
-        grams, gram_leaning = [], []
-        for length in GRAM_BYTES:
-            kinds, totals = _gram_counts(words.vocabulary, counts, length)
-            telling, leaning = _telling(totals, toxic_share)
-            grams.append(pa.array(kinds[telling]))
-            gram_leaning.append(leaning / 4)
-
-        def embeddings(leaning: np.ndarray) -> np.ndarray:
-            direction = rng.normal(0, EMBEDDING**-0.5, EMBEDDING)
-            return (leaning[:, None] * direction + rng.normal(0, 0.01, (len(leaning), EMBEDDING))).astype(np.float32)
-
-        tables = {"words": embeddings(np.append(word_leaning, 0)), "grams": embeddings(np.concatenate(gram_leaning))}
-        weights = tables | initial_weights(2 * EMBEDDING, HIDDEN, rng)
-        return cls(words.vocabulary.take(known), pa.concat_arrays(grams), weights)
+    def _untrained(cls, leanings: np.ndarray, rng: np.random.Generator) -> Self:
+        """Random weights and rows. Each row is moved by its leaning in the direction that raises the score.
+
+        A few words decide a long text, and gradients alone would rarely find the window that holds them.
+        """
+        weights = initial_weights(2 * EMBEDDING, HIDDEN, rng)
+        weights["input"][..., EMBEDDING:] = weights["input"][..., :EMBEDDING]
+        blank = Pass(weights, np.zeros((1, 2 * EMBEDDING, 1), np.float32), np.ones((1, 1), bool), for_training=True)
+        uphill = blank.gradients(np.arange(1), np.ones(1, np.float32))[1].ravel()[:EMBEDDING]
+        table = _INITIAL_NOISE * rng.standard_normal((len(leanings), EMBEDDING), np.float32)
+        table += np.outer(leanings, uphill / np.linalg.norm(uphill))
+        return cls(table, weights)
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The score of each text's worst window."""
-        scores = np.zeros(len(texts))
-        if self.weights:
-            batch = _Batch(Words.normalized(texts), self)
-            vectors = batch.vectors(np.arange(len(batch.word_rows)))
-            shortest_first = np.argsort(batch.lengths)
-            for first in range(0, len(shortest_first), _WINDOWS_AT_ONCE):
-                windows = shortest_first[first : first + _WINDOWS_AT_ONCE]
-                ids, live = batch.padded(windows)
-                logits = Pass(self.weights, vectors.take(ids, axis=0).mT, live).logits
-                np.maximum.at(scores, batch.owners[windows], sigmoid(logits.astype(float)))
+        scores, words = np.zeros(len(texts)), Words.normalized(texts)
+        if self.weights and len(words.ids):
+            filled = np.flatnonzero(words.counts)
+            scores[filled] = sigmoid(self._worst(_Windows(words), filled)[1])
         return scores
 
-
-def _telling(counts: np.ndarray, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
-    """From clean and toxic counts, the features that a likelihood-ratio test ties to toxic texts, with log odds."""
-    expected = np.array([[1 - toxic_share], [toxic_share]]) * counts.sum(axis=0)
-    evidence = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=0) * (counts[1] > expected[1])
-    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    best = best[evidence[best] >= _LEAST_EVIDENCE]
-    return best, np.log((counts[1, best] / toxic_share + 4) / (counts[0, best] / (1 - toxic_share) + 4))
-
-
-def _gram_counts(vocabulary: pa.Array, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of the words of toxic texts, and for each the summed counts of the words that have it."""
-    kinds = distinct(_character_grams(vocabulary.filter(counts[1] > 0), length)[0])
-    totals = np.zeros((2, len(kinds)))
-    for piece in pieces(vocabulary, _VOCABULARY_BYTES):
-        codes, owners = _character_grams(vocabulary[piece], length)
-        places = np.searchsorted(kinds, codes)
-        held = np.append(kinds, np.uint64(0))[places] == codes
-        totals += [np.bincount(places[held], row[piece][owners[held]], len(kinds)) for row in counts]
-    return kinds, totals
-
-
-def _character_grams(vocabulary: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every run of so many bytes, as a number, of each word with a space at both ends, and that word's index."""
+    def inputs(self, vocabulary: pa.Array) -> np.ndarray:
+        """The network's input for each of some words: its own embedding, then that of its spelling."""
+        vectors = np.zeros((len(vocabulary), 2, EMBEDDING), np.float32)
+        for piece in pieces(vocabulary, _VOCABULARY_BYTES):
+            for part, rows, owners in _table_rows(vocabulary[piece]):
+                vectors[piece, part] += _sums(self.table.take(rows, axis=0), owners, piece.stop - piece.start)
+        return vectors.reshape(len(vocabulary), -1)
+
+    def _worst(self, windows: "_Windows", texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Run the network over all windows of some texts that have words. Returns each one's worst, and its logit."""
+        counts = windows.counts[texts]
+        own = ranges(windows.firsts[texts], counts)
+        vocabulary, numbers = windows.words_in(own)
+        vectors, logits = self.inputs(vocabulary), np.empty(len(own))
+        shortest_first = np.argsort(windows.lengths[own])
+        for some in np.split(shortest_first, range(_WINDOWS_AT_ONCE, len(own), _WINDOWS_AT_ONCE)):
+            ids, live = windows.padded(own[some])
+            logits[some] = Pass(self.weights, vectors.take(numbers[ids], axis=0).mT, live).logits
+        worst = np.lexsort((-logits, np.repeat(np.arange(len(texts)), counts)))[bounds_of(counts)[:-1]]
+        return own[worst], logits[worst]
+
+    def _gradients(
+        self, windows: "_Windows", chosen: np.ndarray, toxic: np.ndarray, rng: np.random.Generator
+    ) -> tuple[Weights, np.ndarray]:
+        """The gradients of the log loss of some windows. That of the table is only for the rows that come with it."""
+        (vocabulary, numbers), (ids, live) = windows.words_in(chosen), windows.padded(chosen)
+        # Hiding some words' own embeddings makes the network learn from spelling as well.
+        shown = np.ones((len(vocabulary), 2 * EMBEDDING), np.float32)
+        shown[rng.random(len(shown)) < _WORD_DROPOUT, :EMBEDDING] = 0
+        run = Pass(self.weights, (self.inputs(vocabulary) * shown)[numbers[ids]].mT, live, for_training=True)
+        gradients, of_inputs = run.gradients(np.arange(len(chosen)), (sigmoid(run.logits) - toxic) / len(chosen))
+        of_words = (_sums(of_inputs.mT[live], numbers[ids[live]], len(shown)) * shown).reshape(-1, 2, EMBEDDING)
+        parts = [(rows, of_words[owners, part]) for part, rows, owners in _table_rows(vocabulary)]
+        rows, of_rows = map(np.concatenate, zip(*parts))
+        used = pa.array(rows).dictionary_encode()
+        of_table = _sums(of_rows, used.indices.to_numpy(), len(used.dictionary))
+        return gradients | {"table": of_table}, used.dictionary.to_numpy()
+
+
+def _table_rows(vocabulary: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Rows of the table and the words that have them: as part 0 the words' own, and as part 1 their n-grams'."""
+    numbers = np.arange(len(vocabulary))
+    hashes = Words(vocabulary, numbers, numbers).hashes()
+    features = [(0, hashes, numbers)] * _ROWS_PER_WORD + [(1, *grams) for grams in _character_grams(vocabulary)]
+    for (part, codes, owners), factor in zip(features, odd_numbers(len(features), "row")):
+        yield part, (codes * factor >> 64 - TABLE_BITS).view(np.int64), owners
+
+
+def _character_grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, every run of bytes of each word between two spaces, as a number, and that word's index."""
     sizes = pc.binary_length(vocabulary).to_numpy()
     line = b" " + pc.binary_join(pa.ListArray.from_arrays([0, len(sizes)], vocabulary), b" ")[0].as_py() + b" " * 8
-    eight_bytes = np.ndarray(len(line) - 7, "<u8", line, strides=1)
-    counts = np.maximum(sizes + 3 - length, 0)
-    codes = eight_bytes[ranges(bounds_of(sizes + 1)[:-1], counts)] & np.uint64(256**length - 1)
-    return codes, np.repeat(np.arange(len(sizes), dtype=np.int32), counts)
+    eight_bytes = np.ndarray(len(line) - 7, "<u8", line, strides=1).copy()
+    for length in GRAM_BYTES:
+        counts = np.maximum(sizes + 3 - length, 0)
+        codes = eight_bytes[ranges(bounds_of(sizes + 1)[:-1], counts)] & np.uint64(256**length - 1)
+        yield codes, np.repeat(np.arange(len(sizes)), counts)
+
+
+def _leanings(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """For each row of the table, the log odds that its texts are toxic, as far as those are unlikely to be chance."""
+    size, counts = len(words.vocabulary), np.zeros((2, 2**TABLE_BITS), np.float32)
+    texts, held = np.divmod(distinct(np.repeat(np.arange(len(toxic)), words.counts) * size + words.ids), size)
+    holders = np.array([np.bincount(held[toxic[texts] == label], minlength=size) for label in (0, 1)], np.float32)
+    for piece in pieces(words.vocabulary, _VOCABULARY_BYTES):
+        for _, rows, owners in _table_rows(words.vocabulary[piece]):
+            for totals, own in zip(counts, holders):
+                np.add.at(totals, rows, own[piece][owners])
+    shares = holders.sum(axis=1, keepdims=True) / holders.sum()
+    evidence = (counts * np.log(counts.clip(1) / (shares * counts.sum(axis=0).clip(1)))).sum(axis=0)
+    log_odds = np.log((counts[1] / shares[1] + 4) / (counts[0] / shares[0] + 4))
+    return log_odds * sigmoid(evidence - _SCEPTICISM)
 
 
 def _sums(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
     """The sum of the rows of ``values`` in each of so many groups."""
-    return np.stack([np.bincount(groups, column, count) for column in values.T], axis=1).astype(values.dtype)
-
-
-class _Batch:
-    """Some texts as a model sees them: their windows, and the embedding rows of each of their distinct words."""
-
-    def __init__(self, words: Words, model: ToxicityModel):
-        self.ids, self.weights = words.ids, model.weights
-        self.word_rows = pc.index_in(words.vocabulary, model.words).fill_null(len(model.words)).to_numpy()
-        found = []
-        for length in GRAM_BYTES:
-            codes, owners = _character_grams(words.vocabulary, length)
-            rows = pc.index_in(codes, model.grams).fill_null(-1).to_numpy()
-            found.append((rows[rows >= 0], owners[rows >= 0]))
-        rows, owners = map(np.concatenate, zip(*found))
-        self.gram_rows = rows[np.argsort(owners, kind="stable")]
-        self.gram_counts = np.bincount(owners, minlength=len(self.word_rows))
-        self.gram_starts = bounds_of(self.gram_counts)
-
-        # The last window of a text is moved back so that it ends with the text.
+    return np.stack([np.bincount(groups, column, count) for column in values.T], axis=1).astype(np.float32)
+
+
+class _Windows:
+    """The overlapping windows of some texts. The last window of a text is moved back so that it ends with it."""
+
+    def __init__(self, words: Words):
         beyond = np.maximum(words.counts - WINDOW, 0)
-        self.window_counts = (words.counts > 0) - (-beyond // STRIDE)
-        self.first_windows = bounds_of(self.window_counts)
-        self.owners = np.repeat(np.arange(len(beyond)), self.window_counts)
-        offsets = np.minimum(STRIDE * ranges(np.zeros_like(beyond), self.window_counts), beyond[self.owners])
-        self.starts, self.lengths = words.bounds[self.owners] + offsets, np.minimum(words.counts, WINDOW)[self.owners]
+        self.words, self.counts = words, (words.counts > 0) - (-beyond // STRIDE)
+        self.firsts, owners = bounds_of(self.counts), np.repeat(np.arange(len(beyond)), self.counts)
+        offsets = np.minimum(STRIDE * ranges(np.zeros_like(beyond), self.counts), beyond[owners])
+        self.starts, self.lengths = words.bounds[owners] + offsets, np.minimum(words.counts, WINDOW)[owners]
+
+    def words_in(self, windows: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words of some windows, and the place among them of each word of the whole vocabulary."""
+        used = np.zeros(len(self.words.vocabulary), bool)
+        used[self.words.ids[ranges(self.starts[windows], self.lengths[windows])]] = True
+        return self.words.vocabulary.filter(used), np.cumsum(used, dtype=np.int32) - 1
 
     def padded(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words of these windows as (step, window), and which of them are real."""
         steps = np.arange(self.lengths[windows].max())[:, None]
-        return self.ids.take(self.starts[windows] + steps, mode="clip"), steps < self.lengths[windows]
-
-    def _grams_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        counts = self.gram_counts[words]
-        return self.gram_rows[ranges(self.gram_starts[words], counts)], np.repeat(np.arange(len(words)), counts)
-
-    def vectors(self, words: np.ndarray) -> np.ndarray:
-        """The network's input for each of these distinct words."""
-        rows, owners = self._grams_of(words)
-        spelling = _sums(self.weights["grams"][rows], owners, len(words))
-        return np.concatenate([self.weights["words"][self.word_rows[words]], spelling], axis=1)
-
-    def suspect_windows(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, so many windows with the strongest inputs, repeated if need be, and the greatest strength."""
-        strengths = np.linalg.norm(self.vectors(np.arange(len(self.word_rows))), axis=1)
-        so_far = np.append(0, np.cumsum(strengths[self.ids], dtype=float))
-        totals = so_far[self.starts + self.lengths] - so_far[self.starts]
-        ranks = np.minimum(np.arange(count), self.window_counts[:, None] - 1)
-        windows = np.lexsort((-totals, self.owners))[self.first_windows[:-1, None] + ranks]
-        return windows, totals[windows[:, 0]]
-
-    def gradients(self, windows: np.ndarray, toxic: np.ndarray, rng: np.random.Generator) -> Weights:
-        """The gradients of the log loss of some texts, each judged by the worst in its row of ``windows``."""
-        ids, live = self.padded(windows.ravel())
-        words, ids = np.unique(ids, return_inverse=True)
-        # Hiding some words' own embeddings makes the network learn from spelling as well.
-        shown = np.ones((len(words), 2 * EMBEDDING), np.float32)
-        shown[rng.random(len(words)) < _WORD_DROPOUT, :EMBEDDING] = 0
-        run = Pass(self.weights, (self.vectors(words) * shown)[ids].mT, live, for_training=True)
-
-        worst = run.logits.reshape(windows.shape).argmax(axis=1) + np.arange(len(windows)) * windows.shape[1]
-        gradients, of_inputs = run.gradients(worst, (sigmoid(run.logits[worst]) - toxic) / len(windows))
-        of_vectors = _sums(of_inputs.mT.reshape(-1, 2 * EMBEDDING), ids[:, worst].ravel(), len(words)) * shown
-        rows, owners = self._grams_of(words)
-        return gradients | {
-            "words": _sums(of_vectors[:, :EMBEDDING], self.word_rows[words], len(self.weights["words"])),
-            "grams": _sums(of_vectors[owners, EMBEDDING:], rows, len(self.weights["grams"])),
-        }
+        return self.words.ids.take(self.starts[windows] + steps, mode="clip"), steps < self.lengths[windows]
