@@ -1,5 +1,6 @@
 """Surrogates keep kind, form and identity. Every name, number and credential here is made up."""
 
+import random
 import re
 from ipaddress import ip_address
 
@@ -7,7 +8,8 @@ import pytest
 
 from tests.llm.corpus import corpus, odd_rows, own_columns, text_of
 from tests.support import assert_rows, final_plan
-from townsift.llm.entities import GIVEN_NAMES
+from townsift.llm import surrogates
+from townsift.llm.names import GIVEN_NAMES
 from townsift.llm.pii import replace_personal_data
 from townsift.llm.queries import corpus_table, surrogate_texts
 
@@ -18,13 +20,16 @@ MENTIONS = [
     ("+1 (017) 555-7713", "phone", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
     ("+44 20 7946 0958", "phone", r"\+44 \d\d \d{4} \d{4}"),
     ("4111 1111 1111 1111", "card", r"4\d{3}( \d{4}){3}"),
-    ("9807915762804490", "card", r"9\d{15}"),
+    ("5555555555554444", "card", r"55\d{14}"),
     ("GB82 WEST 1234 5698 7654 32", "iban", r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d"),
     ("078-05-1120", "ssn", r"\d{3}-\d\d-\d{4}"),
     ("192.0.2.17", "ipv4", r"\d+(\.\d+){3}"),
     ("2001:db8::8a2e:7334", "ipv6", r"\d{4}:[a-f]{2}\d::\d[a-f]\d[a-f]:\d{4}"),
     ('token = "04dbebab91ab85687d33"', "secret", r'token = "[0-9a-f]{20}"'),
     ("password: Xy7zzzzzz9", "secret", r"password: [A-Z][a-z]\d[a-z]{6}\d"),
+    ("020 7946 0958", "phone", r"0\d\d \d{4} \d{4}"),
+    ("12 High Street", "address", r"[1-9]\d [A-Z][a-z]+ Street"),
+    ("LS1 4AB", "postcode", r"[A-Z]{2}\d \d[A-Z]{2}"),
 ]
 TEXTS = {
     100: "Mary Okonkwo-Hale met Dr. Hale and John Hale. Ms. Okonkwo-Hale left; MARY and John stayed. A hale day.",
@@ -32,11 +37,34 @@ TEXTS = {
     102: "Call 017.555.7713 or write to FÜR.34@MAIL7.EXAMPLE.COM, card 4111-1111-1111-1111.",
     103: f"{text_of('long', 20_000)} 192.0.2.17",
     104: "Version 1.2.3.4.5 of 2025-03-03 has pi = 3.14159265358979323, and Mary's 1,000 tokens cost 12:30.",
+    105: "Event at 1700000000123456 and build 20250303120000, not 4111 1111 1111 1112 or GB00 WEST 1234 5698 7654 32",
+    106: "Under the Apache License, Version 2.0. Small Print follows in small print. SMALL PRINT. Word Word Word",
+    110: "Priya Sharma and Mohammed Khan met Oliver Brown and Sophia Jones in a brown room",
+    111: "JOHN SMITH",
+    112: "Smith, John",
+    113: "John van der Berg",
+    114: "PRIYA RAO wrote to Haddad, Mohammed",
+    115: "Mary Smith left when Amanda came",
+    116: "Dear Ms. Priya Sharma and Mr. Oliver Stone, meet Ms. Ingrid Lund",
+    117: "Иван Петров и Ольга Петрова видели Ивана Петрова",
+    118: "周末王小明 13812345678，王小明说",
+    119: "Prices rose and rose, said Rose Tyler.",
+}
+UNLISTED = {
+    "given": "Aisha Bjorn Chinedu Dolores Eamon Fatima Giulia Hiroshi Kwame Leilani Mateusz Niamh Rajesh Søren Yusuf",
+    "family": "Abara Bianchi Castillo Dubois Eriksson Fujimoto Green Hall Kowalski Nguyen O'Neill Patel Wood Yilmaz",
 }
 
 
 def replaced(spark, rows, key="key"):
-    return own_columns(replace_personal_data(corpus(spark, rows), key)).to_pylist()
+    docs = corpus(spark, rows).selectExpr("*", "1 AS entity_kinds")
+    return own_columns(replace_personal_data(docs, key)).to_pylist()
+
+
+def is_card(text):
+    digits = [int(digit) for digit in reversed(re.sub(r"\D", "", text))]
+    total = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return total % 10 == 0 and 3 <= digits[-1] <= 6
 
 
 @pytest.fixture(scope="module")
@@ -59,9 +87,7 @@ def test_each_kind_gets_another_value_of_its_form(rows, number):
 
 
 def test_check_digits_and_addresses_are_valid(texts):
-    for card in (texts[4], texts[5]):
-        digits = [int(digit) for digit in reversed(re.sub(r"\D", "", card))]
-        assert (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    assert is_card(texts[4]) and is_card(texts[5])
     iban = texts[6][2:-1].replace(" ", "")
     assert int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
     assert [ip_address(texts[number][2:-1]).version for number in (8, 9)] == [4, 6]
@@ -78,6 +104,60 @@ def test_names_keep_gender_script_and_who_is_who(texts):
         assert name in GIVEN_NAMES[own_list] and name not in TEXTS[101]
 
 
+@pytest.mark.parametrize(
+    ("number", "form"),
+    [
+        (110, "N N and N N met N N and N N in a brown room"),
+        (111, "([A-ZÀ-Ü]+) ([A-ZÀ-Ü]+)"),
+        (112, "N, N"),
+        (113, "N van der N"),
+        (114, "([A-ZÀ-Ü]+) ([A-ZÀ-Ü]+) wrote to N, N"),
+        (115, "N N left when Amanda came"),
+        (117, r"(\w+[^а]) (\w+ов) и (\w+а) \2а видели \1а \2а"),
+        (118, r"周末(\w{3}) (13\d{9})，\1说"),
+        (119, r"Prices rose and rose, said N N\."),
+    ],
+)
+def test_names_are_found_however_they_are_written_and_stay_apart(texts, number, form):
+    names = re.fullmatch(form.replace("N", "([A-Z][a-zà-ü]+)"), texts[number]).groups()
+    assert len(set(names)) == len(names) and not set(names) & set(re.findall(r"\w+", TEXTS[number] + " 王小明"))
+
+
+def test_titles_show_the_gender_of_names_that_no_list_holds(texts):
+    names = re.fullmatch(r"Dear Ms\. (\w+) \w+ and Mr\. (\w+) \w+, meet Ms\. (\w+) \w+", texts[116]).groups()
+    assert all(name in GIVEN_NAMES["latin", gender] for name, gender in zip(names, ["female", "male", "female"]))
+    assert texts[110].startswith(names[0]) and texts[114].startswith(names[0].upper())
+
+
+def test_unlisted_names_planted_in_a_corpus_are_found_and_few_other_words_change(spark, data_root):
+    chance, rows, planted = random.Random(0), [], {}
+    for doc in corpus_table(spark, str(data_root / "sf0.01"), "documents").collect():
+        words = f"{doc.text} a green hall of wood".split(" ")
+        if doc.doc_id % 10 == 0:
+            planted[doc.doc_id] = [chance.choice(names.split()) for names in UNLISTED.values()]
+            words.insert(chance.randrange(len(words)), " ".join(planted[doc.doc_id]))
+        rows.append((doc.doc_id, " ".join(words)))
+    after = {row["doc_id"]: row for row in replaced(spark, rows)}
+    found = sum(not set(name) & set(after[doc_id]["text"].split()) for doc_id, name in planted.items())
+    false = sum("name" in row["entity_kinds"] for doc_id, row in after.items() if doc_id not in planted)
+    assert found >= 0.9 * len(planted) and false <= 0.01 * len(rows)
+
+
+def test_thousands_of_people_in_one_text_stay_apart_from_each_other_and_from_the_words_that_stay(spark):
+    words = [f"Q{text_of(n, 4).replace(' ', '')}" for n in range(4_000)]
+    bystanders = GIVEN_NAMES["latin", "female"] + GIVEN_NAMES["latin", "male"]
+    text = "; ".join([*map(" ".join, zip(words[::2], words[1::2])), *bystanders])
+    (row,) = replaced(spark, [(1, text)])
+    after = re.findall(r"\w+", row["text"])
+    assert after[4_000:] == bystanders and len(set(after) - set(words)) == len({*words, *bystanders})
+
+
+def test_running_out_of_surrogates_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "MAX_ATTEMPTS", 1)
+    with pytest.raises(RuntimeError, match="more entities"):
+        replaced(spark, [(1, " ".join(f"{a}@{b}.io" for a in range(10) for b in range(10)))])
+
+
 def test_one_entity_has_one_surrogate_however_and_wherever_it_is_written(texts):
     phone = ".".join(re.findall(r"\d{3,}", texts[2]))
     email, card = texts[0][2:-1].upper(), texts[4][2:-1].replace(" ", "-")
@@ -87,7 +167,7 @@ def test_one_entity_has_one_surrogate_however_and_wherever_it_is_written(texts):
 
 def test_clean_and_odd_rows_stay_as_they_are(rows):
     untouched = [(row["doc_id"], row["text"]) for row in rows if not row["entity_kinds"]]
-    assert sorted(untouched, key=str) == sorted([*odd_rows(), (104, TEXTS[104])], key=str)
+    assert sorted(untouched, key=str) == sorted([*odd_rows(), *((n, TEXTS[n]) for n in (104, 105, 106))], key=str)
 
 
 def test_a_crowded_format_still_gives_distinct_surrogates_that_are_nobodys(spark, as_if_large):
@@ -102,12 +182,12 @@ def test_another_key_gives_other_surrogates_and_an_empty_table_none(spark, texts
     assert_rows(replace_personal_data(corpus(spark, []), "key"), [])
 
 
-def test_the_query_leaves_no_planted_value_and_runs_no_python(spark, data_root):
+def test_the_query_leaves_no_planted_value_and_runs_no_python(spark, data_root, caplog):
     folder = str(data_root / "sf0.01")
     result = surrogate_texts(spark, folder)
-    assert not re.search("Python|Pandas|Arrow", final_plan(result))
+    assert not re.search("Python|Pandas|Arrow", final_plan(result)) and "is not set" in caplog.text
     after = {row.doc_id: row.text for row in result.collect()}
     planted = re.compile(r"(?i)\w+@\S+\.com|\d{3}-\d{4}|\d{16}|\d+(?:\.\d+){3}|[0-9a-f]{40}")
     for doc in corpus_table(spark, folder, "documents").collect():
-        values = planted.findall(doc.text)
+        values = [value for value in planted.findall(doc.text) if not value.isdigit() or is_card(value)]
         assert not any(value in after[doc.doc_id] for value in values) and (values or after[doc.doc_id] == doc.text)

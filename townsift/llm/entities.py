@@ -1,37 +1,17 @@
-"""What counts as personal data in a text, as Java regular expressions and lists of names."""
+"""The personal data that shows by its form, as Java regular expressions and check digits."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from string import digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GivenNames = Mapping[tuple[str, str], Sequence[str]]
-
-# Common given names by script and gender. Names that are also ordinary words or places are left out.
-GIVEN_NAMES: GivenNames = {
-    ("latin", "female"): (
-        "Alice Amanda Anna Barbara Camille Carmen Catherine Claire Elena Elizabeth Emily Emma Hannah Isabel Jane "
-        "Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria María Marie Mary Michelle Monika "
-        "Nancy Nathalie Olivia Patricia Rachel Sabine Sarah Sophie Susan Ursula"
-    ).split(),
-    ("latin", "male"): (
-        "Andrew Anthony Antonio Bob Brian Carlos Charles Christopher Daniel David Edward François George Hans "
-        "Henry Jacques James Javier John José Joseph Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel "
-        "Nicolas Paul Peter Pierre Richard Robert Stefan Steven Thomas William"
-    ).split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
-    ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
-}
-# Forms of address, after which a capitalised word is a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Господин Госпожа".split()
+# The last words of street names.
+STREET_WORDS = "Street Road Avenue Lane Drive Close Way Place Square Terrace Court Boulevard St Rd Ave".split()
 
 # Digits, and the letters of the Latin, Greek and Cyrillic scripts.
 SYMBOLS = r"0-9A-Za-zÀ-ɏͰ-ӿ"
 
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _COUNTRY_CODE = r"\+(?:[17]|\d{3}(?=[ .(-])|\d\d)[ .-]?"
@@ -40,11 +20,15 @@ _SECRET_NAME = r"""(?i:token|secret|password|passwd|(?:api|access|secret)[_-]?ke
 
 @dataclass(frozen=True)
 class Form:
-    """One way to write a kind of entity: a ``lead`` that stays in the text, and the ``body`` that is replaced."""
+    """One way to write a kind of entity: a ``lead`` that stays in the text, and the ``body`` that is replaced.
+
+    A form that is ambiguous by itself counts only in a ``setting``, which is a test of what stands before it.
+    """
 
     kind: str
     lead: str
     body: str
+    setting: str = ""
 
 
 # Where several forms fit, the first one counts.
@@ -60,37 +44,23 @@ FORMS = (
     Form("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Form("phone", rf"(?:{_COUNTRY_CODE})?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Form("phone", _COUNTRY_CODE, r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
+    Form("phone", "0", r"\d{2,3}[ -]\d{3,4}[ -]\d{4}|\d{4} \d{3} ?\d{3}|[1-9](?:[ .]\d\d){4}"),
+    Form("phone", "1[3-9]", r"\d[ -]?\d{4}[ -]?\d{4}", setting=r"(?=1)(?<=[一-鿿]\W{0,2})"),
+    Form("address", "", rf"[1-9]\d{{0,3}}[a-z]? (?:\p{{Lu}}\p{{Ll}}++ ){{1,3}}(?:{'|'.join(STREET_WORDS)})"),
+    Form("postcode", "", r"[A-Z]{1,2}\d[A-Z\d]? \d(?![GMT]B)[ABD-HJLNP-UW-Z]{2}"),
 )
 
-_ANY_FORM = "|".join(f"{form.lead}(?:{form.body})" for form in FORMS)
-_BEFORE, _AFTER = f"(?<![{SYMBOLS}])(?:", f")(?![{SYMBOLS}])"
-
-
-def _person_pattern(given_names: GivenNames) -> str:
-    """A title and a name, or a known given name and a surname. Group 1 is the name without the title."""
-    given = "|".join(rf"\Q{name}\E" for names in given_names.values() for name in names) or "(?!)"
-    titles = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+"
-    middle = rf"(?: (?:{given}|\p{{Lu}}\.))?"
-    known = rf"(?=(?:{given}){middle} {_NAME})"
-    return rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?<![{SYMBOLS}])(?:{titles}|{known})({_NAME}(?:{middle} {_NAME})?)"
-
+_ANY_FORM = "|".join(f"{form.setting}{form.lead}(?:{form.body})" for form in FORMS)
 
-def has_entities(text: Column, given_names: GivenNames) -> Column:
-    """Whether anything would be found in a text. Every form needs one of a few characters, which is tested first."""
-    formed = (text.rlike("[0-9@:=_-]") | text.contains("AKIA")) & text.rlike(_BEFORE + _ANY_FORM + _AFTER)
-    return F.coalesce(formed | text.rlike(_person_pattern(given_names)), F.lit(False))
 
+def entity_pattern(*others: str) -> str:
+    """The pattern of every form and of some other things, none of them within a word."""
+    return f"(?<![{SYMBOLS}])(?:{'|'.join([_ANY_FORM, *others])})(?![{SYMBOLS}])"
 
-def name_words(text: Column, given_names: GivenNames) -> Column:
-    """The distinct words of all names of persons in a text, longer ones before those that they begin with."""
-    people = F.array_join(F.regexp_extract_all(text, F.lit(_person_pattern(given_names)), 1), " ")
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME), 0)), asc=False)
 
-
-def mention_pattern(names: Column) -> Column:
-    """The pattern of all mentions in one text: every form, and its name words wherever they are capitalised."""
-    alone = F.concat(F.lit(r"|(?=\p{Lu})(?iu:"), F.array_join(names, "|"), F.lit(")"))
-    return F.concat(F.lit(_BEFORE + _ANY_FORM), F.when(F.size(names) > 0, alone).otherwise(""), F.lit(_AFTER))
+def has_form(text: Column) -> Column:
+    """Whether a text holds any form. Every form needs one of a few characters, which is tested first."""
+    return (text.rlike("[0-9@:=_-]") | text.contains("AKIA")) & text.rlike(entity_pattern())
 
 
 def kind_and_lead(mention: Column) -> Column:
@@ -103,4 +73,32 @@ def kind_and_lead(mention: Column) -> Column:
         whole = rf"\A({form.lead})(?:{form.body})\z"
         return F.when(mention.rlike(whole), parsed(form.kind, F.regexp_extract(mention, whole, 1)))
 
-    return F.coalesce(*map(if_it_fits, FORMS), parsed("name", F.lit("")))
+    name = parsed("name", F.lit(""))
+    return F.when(mention.rlike(r"\A\p{L}{1,19}\z"), name).otherwise(F.coalesce(*map(if_it_fits, FORMS), name))
+
+
+def is_genuine(kind: Column, value: Column) -> Column:
+    """False for a number that only looks like a card or an account: its issuer or its check digits are wrong."""
+    card = value.rlike(r"\A(?:2[2-7]|[3-6])") & (value == with_luhn_digit(F.left(value, F.length(value) - 1)))
+    account = value == iban(F.left(value, F.lit(2)), F.substr(value, F.lit(5)))
+    return F.when(kind == "card", card).when(kind == "iban", account).otherwise(True)
+
+
+def with_luhn_digit(number: Column) -> Column:
+    """A card number with its check digit appended."""
+
+    def weighted(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, F.translate(digit, digits, "0246813579")).otherwise(digit).cast("int")
+
+    total = F.aggregate(F.transform(F.split(F.reverse(number), ""), weighted), F.lit(0), lambda a, b: a + b)
+    return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
+
+
+def iban(country: Column, account: Column) -> Column:
+    """An account number with its check digits, for which each letter counts as a number from 10 to 35."""
+
+    def carry(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carry)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)

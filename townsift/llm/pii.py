@@ -1,75 +1,72 @@
 """Replacing personal data with made-up values of the same kind, using only Spark's own functions.
 
-Every entity of the corpus draws a surrogate from a keyed hash. Surrogates that collide with each other
-or with a real value are drawn again, so that equal entities stay equal and different ones different.
+Entities are found by their form (:mod:`townsift.llm.entities`) or as names (:mod:`townsift.llm.names`). Each
+gets one surrogate for the whole corpus (:mod:`townsift.llm.surrogates`), which is written as each mention was.
 """
 
-import hmac
-import json
-from functools import reduce
-from string import ascii_lowercase, ascii_uppercase, digits
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from townsift.llm.entities import GIVEN_NAMES, GivenNames, has_entities, kind_and_lead, mention_pattern, name_words
+from townsift.llm.entities import entity_pattern, has_form, is_genuine, kind_and_lead
+from townsift.llm.names import (
+    CAPITALISED,
+    GIVEN_NAMES,
+    GivenNames,
+    han_names,
+    hard_ending,
+    may_name_someone,
+    person_names,
+    stem,
+)
 from townsift.llm.rows import stored, unpacked
+from townsift.llm.surrogates import ENTITY, draw_surrogates
 from townsift.operators.skew import salted_join
 from townsift.sources.scratch import scratch_scope
 
-MAX_ATTEMPTS = 64
-
-# After so many collisions in a row an entity's format counts as crowded, and its surrogate grows by a symbol.
-_ATTEMPTS_PER_LENGTH = 4
-_ENTITY = ["kind", "value"]
-_GROUPED_KINDS = ("card", "iban", "phone", "ssn")
+_GROUPED_KINDS = ("card", "iban", "phone", "postcode", "ssn")
 _CASELESS_KINDS = ("email", "ipv6", "name")
 
-# Per script: a test for it, consonants, vowels, a test for a masculine surname, and endings for both genders.
-_SCRIPTS = (
-    (r"\p{IsCyrillic}", "бвгдзклмнпрстф", "аеиоу", "[^ая]$", "нов", "нова"),
-    (r"\p{IsGreek}", "βγδζθκλμνπρτφχ", "αειο", "ς$", "τος", "του"),
-    (r"\p{L}", "bcdfghklmnprstvw", "aeiou", "", "n", "n"),
-)
-
 
 def replace_personal_data(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """Replace the personal data in ``text``, and add ``entity_kinds``, the kind of each replacement in order.
 
-    E-mail and IP addresses, phone, card, bank account and social security numbers, secrets and names are
-    found. Numbers keep their grouping and country, and cards and accounts get valid check digits. Names
-    keep their script and case. A given name becomes another of its list in ``given_names``, and surnames
-    keep a gendered ending. Once a text names a person, each word of that name is replaced throughout it.
+    Names, street, e-mail and IP addresses, postcodes, secrets, and phone, card, bank account and social security
+    numbers are found. Numbers keep their grouping and country. Cards and accounts count only with valid check
+    digits, and get valid ones. Names keep their script, case, gender and Russian case ending. A given name
+    becomes one of ``given_names`` while any is free. Once a text names a person, each word of that name is
+    replaced throughout it.
 
-    An entity has one surrogate in the whole corpus, however it is written, and no two share one. The same
-    ``key`` and corpus give the same result. Whoever has the key, or a query plan, can test guesses.
+    An entity has one surrogate in the whole corpus, however it is written. No two share one, and none is a word
+    that stays in a changed text. The same ``key`` and corpus give the same result. Whoever has the key, or a
+    query plan, can test guesses. A kind with more entities than free surrogates raises a ``RuntimeError``.
 
-    Null, empty and clean texts stay as they are and are never shuffled. Every row stands for itself, so
-    ids do not matter and repeated rows get the same result. An empty table gives an empty result.
+    Null, empty and clean texts stay as they are, and only those with a possible entity are shuffled. A very
+    long text is held whole by one task. Every row stands for itself, so ids do not matter and repeated rows get
+    the same result. An empty table gives an empty result. ``entity_kinds`` replaces a column of its name.
     """
     if not key:
         raise ValueError("the key must not be empty")
-    text = F.col("row.text")
-    rows = docs.select(F.struct("*").alias("row"))
-    affected = rows.where(has_entities(text, given_names)).withColumn("names", name_words(text, given_names))
-    affected = stored(affected.withColumn("number", F.monotonically_increasing_id()))
-    pattern = mention_pattern(F.col("names"))
+    text, rows = F.col("row.text"), docs.select(F.struct("*").alias("row"))
+    is_suspect = F.coalesce(has_form(text) | may_name_someone(text), F.lit(False))
+    suspects = stored(rows.where(is_suspect).withColumn("number", F.monotonically_increasing_id()))
+    # Chinese has no capitals and no spaces, so a text's own names are spelled out.
+    pattern = F.concat_ws("|", F.lit(entity_pattern(CAPITALISED)), han_names(text))
+    mentions = F.regexp_extract_all(text, pattern, 0)
 
     with scratch_scope(keep_last=True):
-        found = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
-        mentions = stored(_parsed(affected.select("number", found)))
-        surrogates = stored(_surrogates(mentions.select(*_ENTITY).distinct(), key, given_names))
-        written = F.struct("place", "kind", F.concat("lead", _in_the_form_of_body()).alias("text"))
-        replacements = salted_join(mentions, surrogates, _ENTITY).groupBy("number")
-        replacements = stored(replacements.agg(F.sort_array(F.collect_list(written)).alias("replacements")))
+        names = stored(person_names(suspects.select("number", text), docs, given_names))
+        parsed = stored(_parsed(suspects.select("number", F.posexplode(mentions).alias("place", "mention"))))
+        replacements = stored(_replacements(parsed, names, key, given_names))
 
+    old = F.map_from_entries(F.transform(mentions, lambda mention, place: F.struct(place, mention)))
+    new = F.map_from_arrays("replacements.place", "replacements.text")
+    merged = F.sort_array(F.map_entries(F.map_zip_with(old, new, lambda _, kept, other: F.coalesce(other, kept))))
     rewritten = unpacked(
-        affected.join(replacements, "number", "left"),
-        text=F.coalesce(_interleaved(F.split(text, pattern), F.col("replacements.text")), text),
+        suspects.join(replacements, "number", "left"),
+        text=F.when(F.isnull("replacements"), text).otherwise(_interleaved(F.split(text, pattern), merged["value"])),
         entity_kinds=F.coalesce(F.col("replacements.kind"), F.array()),
     )
-    clean = rows.where(~has_entities(text, given_names))
-    return rewritten.union(unpacked(clean, text=text, entity_kinds=F.array().cast("array<string>")))
+    return rewritten.union(unpacked(rows.where(~is_suspect), text=text, entity_kinds=F.array().cast("array<string>")))
 
 
 def _parsed(mentions: DataFrame) -> DataFrame:
@@ -78,137 +75,39 @@ def _parsed(mentions: DataFrame) -> DataFrame:
     kind, body = F.col("kind"), F.substr("mention", F.length("lead") + 1)
     value = (
         F.when(kind.isin(*_GROUPED_KINDS), F.regexp_replace(body, r"\W", ""))
+        .when(kind == "name", stem(body))
         .when(kind.isin(*_CASELESS_KINDS), F.lower(body))
         .otherwise(body)
     )
     return parts.select("number", "place", "kind", "lead", body.alias("body"), value.alias("value"))
 
 
+def _replacements(mentions: DataFrame, names: DataFrame, key: str, given_names: GivenNames) -> DataFrame:
+    """For each text, the ``place``, ``kind`` and new ``text`` of those mentions that are personal data."""
+    is_name = F.col("kind") == "name"
+    formed = mentions.where(~is_name & is_genuine(F.col("kind"), F.col("value")))
+    personal = stored(formed.unionByName(mentions.where(is_name).join(names, ["number", "value"], "left_semi")))
+    votes = names.groupBy("value", "role").agg(F.sum("weight").alias("weight"))
+    roles = votes.groupBy(F.lit("name").alias("kind"), "value").agg(F.max(F.struct("weight", "role"))["role"])
+    entities = roles.toDF(*ENTITY, "role").unionByName(formed.select(*ENTITY).distinct(), allowMissingColumns=True)
+    taken = stored(mentions.select(*ENTITY).distinct())
+    surrogates = stored(draw_surrogates(stored(entities), taken, key, given_names))
+    written = F.struct("place", "kind", F.concat("lead", _in_the_form_of_body()).alias("text"))
+    replacements = F.sort_array(F.collect_list(written)).alias("replacements")
+    return salted_join(personal, surrogates, ENTITY).groupBy("number").agg(replacements)
+
+
 def _in_the_form_of_body() -> Column:
-    """The surrogate with the separators or the case of the mention that it replaces."""
-    kind, body, surrogate = F.col("kind"), F.col("body"), F.col("surrogate")
+    """The surrogate with the separators, the case and the ending of the mention that it replaces."""
+    kind, body = F.col("kind"), F.col("body")
+    surrogate = F.concat("surrogate", F.when(kind == "name", hard_ending(body)).otherwise(""))
     return (
-        F.when(kind.isin(*_GROUPED_KINDS), _interleaved(F.split(body, r"\w"), F.split(surrogate, "")))
+        F.when(kind.isin(*_GROUPED_KINDS), _interleaved(F.split(body, r"\w"), F.split("surrogate", "")))
         .when(kind.isin(*_CASELESS_KINDS) & (body == F.upper(body)), F.upper(surrogate))
         .when(kind == "name", F.array_join(F.transform(F.split(surrogate, "-"), lambda part: F.initcap(part)), "-"))
-        .otherwise(surrogate)
+        .otherwise(F.col("surrogate"))
     )
 
 
 def _interleaved(firsts: Column, seconds: Column) -> Column:
     return F.array_join(F.zip_with(firsts, seconds, lambda first, second: F.concat_ws("", first, second)), "")
-
-
-def _surrogates(entities: DataFrame, key: str, given_names: GivenNames) -> DataFrame:
-    """A distinct ``surrogate`` for each entity. Of rivals for one, the least value wins and the others draw again."""
-    swaps = F.from_json(F.lit(json.dumps(_swapped_names(key, given_names))), "map<string, string>")
-    listed = F.when(F.col("kind") == "name", F.try_element_at(swaps, F.col("value")))
-    entities = stored(entities.withColumn("surrogate", listed))
-    settled = [entities.where(F.col("surrogate").isNotNull())]
-    waiting = entities.where(F.col("surrogate").isNull())
-    taken = entities.select("kind", F.col("value").alias("surrogate"))
-    for attempt in range(MAX_ATTEMPTS):
-        taken = taken.unionByName(settled[-1].drop("value"))
-        seed = F.sha2(F.concat_ws("\n", F.lit(_keyed(key, str(attempt))), *_ENTITY), 256)
-        drawn = stored(_drawn(waiting.select(*_ENTITY, seed.alias("seed")), attempt // _ATTEMPTS_PER_LENGTH))
-        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
-        settled.append(stored(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))))
-        waiting = drawn.join(settled[-1], _ENTITY, "left_anti")
-        if waiting.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-    raise RuntimeError("the corpus has more entities of one kind than there are surrogates for")
-
-
-def _keyed(key: str, message: str) -> str:
-    return hmac.digest(key.encode(), message.encode(), "sha256").hex()
-
-
-def _swapped_names(key: str, given_names: GivenNames) -> dict[str, str]:
-    """Each given name's successor in a keyed circle through its list, so none keeps itself and no two meet."""
-    swaps = {}
-    for names in given_names.values():
-        circle = sorted({name.lower() for name in names} - swaps.keys(), key=lambda name: _keyed(key, name))
-        if len(circle) > 1:
-            swaps |= zip(circle, [*circle[1:], circle[0]])
-    return swaps
-
-
-def _drawn(entities: DataFrame, longer_by: int) -> DataFrame:
-    """One ``surrogate`` for each entity, from its ``seed``."""
-    kind, value, scrambled = F.col("kind"), F.col("value"), F.col("scrambled")
-    surrogate = (
-        F.when(kind == "name", _surname(value, longer_by))
-        .when(kind == "ipv4", F.concat_ws(".", _draw(223, F.lit(0)) + 1, *(_draw(256, F.lit(n)) for n in (1, 2, 3))))
-        .when(kind == "email", F.regexp_replace(scrambled, F.lit(r"[^.]+\z"), F.substring_index(value, ".", -1)))
-        .when(kind == "card", _with_luhn_digit(F.concat(F.left(value, F.lit(1)), F.substr(scrambled, F.lit(3)))))
-        .when(kind == "iban", _iban(F.left(value, F.lit(2)), F.substr(scrambled, F.lit(5))))
-        .otherwise(scrambled)
-    )
-    templates = entities.withColumns(
-        {
-            "template": F.concat(F.repeat(F.left(value, F.lit(1)), longer_by), value),
-            "is_hex": value.rlike(r"\A[\p{XDigit}:]+\z"),
-        }
-    )
-    return templates.withColumn("scrambled", _scrambled()).select(*_ENTITY, surrogate.alias("surrogate"))
-
-
-def _draw(count: int | Column, *which: Column) -> Column:
-    return F.pmod(F.xxhash64("seed", *which), F.lit(count)).cast("int")
-
-
-def _pick(alphabet: str | Column, *which: Column) -> Column:
-    return F.substr(F.lit(alphabet), _draw(F.length(F.lit(alphabet)), *which) + 1, F.lit(1))
-
-
-def _scrambled() -> Column:
-    """The ``template`` with each digit or letter replaced by a random one of its script and case."""
-
-    def replaced(symbol: Column, place: Column) -> Column:
-        alphabet = F.when(symbol.between("0", "9"), digits)
-        for letters in (ascii_lowercase, ascii_uppercase):
-            fitting = F.when(F.col("is_hex"), letters[:6]).otherwise(letters)
-            alphabet = alphabet.when(symbol.between(letters[0], letters[-1]), fitting)
-        for script, consonants, vowels, *_ in _SCRIPTS:
-            alphabet = alphabet.when(symbol.rlike(script), consonants + vowels)
-        # In a secret, punctuation other than inner separators is part of what must be hidden.
-        alphabet = alphabet.when((F.col("kind") == "secret") & ((place == 0) | ~symbol.isin("-", "_", ".")), digits)
-        return _pick(alphabet.otherwise(symbol), place)
-
-    return F.array_join(F.transform(F.split("template", ""), replaced), "")
-
-
-def _surname(value: Column, longer_by: int) -> Column:
-    """A pronounceable name of about the same length, with the script, gender and hyphens of ``value``."""
-
-    def invented(part: Column, index: Column) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.lit(2), (F.length(part) / 2).cast("int") - 1) + longer_by)
-
-        def in_script(script: str, consonants: str, vowels: str, masculine: str, *endings: str) -> Column:
-            syllables = F.transform(places, lambda n: F.concat(_pick(consonants, index, n), _pick(vowels, index, -n)))
-            ending = F.when(part.rlike(masculine), endings[0]).otherwise(endings[1])
-            return F.when(part.rlike(script), F.concat(F.array_join(syllables, ""), ending))
-
-        return F.coalesce(*(in_script(*script) for script in _SCRIPTS))
-
-    return F.array_join(F.transform(F.split(value, "-"), invented), "-")
-
-
-def _with_luhn_digit(number: Column) -> Column:
-    """A card number with its check digit appended."""
-
-    def weighted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, digits, "0246813579")).otherwise(digit).cast("int")
-
-    total = F.aggregate(F.transform(F.split(F.reverse(number), ""), weighted), F.lit(0), lambda a, b: a + b)
-    return F.concat(number, F.pmod(-total, F.lit(10)).cast("string"))
-
-
-def _iban(country: Column, account: Column) -> Column:
-    """An account number with its check digits, for which each letter counts as a number from 10 to 35."""
-
-    def carry(remainder: Column, symbol: Column) -> Column:
-        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
-
-    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carry)
-    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)

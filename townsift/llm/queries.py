@@ -4,6 +4,7 @@ The folder holds ``documents``, ``embeddings``, ``labels`` and ``benchmark`` as
 reported as digests. The ``.sql`` files beside this module state five of the results for DuckDB.
 """
 
+import logging
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,7 @@ from townsift.llm.token_files import read_token_files, write_token_files
 from townsift.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from townsift.llm.vector_search import approximation_file, is_usable, top_k
 from townsift.operators.skew import salted_join
-from townsift.sources.scratch import new_folder
+from townsift.sources.scratch import temporary_folder
 from townsift.sources.tables import table_path
 
 SHARDS = 16
@@ -34,6 +35,8 @@ TOXIC_FROM = 0.7
 # Spark hides the values of settings with such a name from its logs.
 SURROGATE_KEY_SETTING = "spark.townsift.surrogates.secret"
 
+log = logging.getLogger(__name__)
+
 
 def statement(name: str) -> str:
     """The DuckDB statement for the query with this name."""
@@ -51,8 +54,11 @@ def byte_bpe(kind: type[ByteBpe] = ByteBpe) -> ByteBpe:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates. The default is public, so set your own for real data."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, "for trials only")
+    """The session's key for surrogates. Without one, a public key is used and a warning is given."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING)
+    return key or "for trials only"
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
@@ -123,7 +129,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report where each lies in them and a checksum of what is read back."""
-    folder = new_folder(spark, "tokens")
+    folder = temporary_folder(spark, "tokens")
     encoder = LibraryEncoder(tokenizer_file("word_bpe_49k.json"), word_by_word=True)
     write_token_files(corpus_table(spark, data_dir, "documents"), encoder, end_id=1, path=folder)
     documents = read_token_files(spark, folder, as_bytes=True)
