@@ -62,7 +62,7 @@ def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():
 
 
 def test_odd_rows_survive_the_round_trip(spark):
-    docs, bpe = corpus(spark, odd_rows()), byte_bpe()
+    docs, bpe = corpus(spark, odd_rows()).selectExpr("*", "1 AS token_ids", "2 AS decoded"), byte_bpe()
     expected = [(doc_id, text, ids_of(text), text or "") for doc_id, text in odd_rows()]
     assert_rows(own_columns(round_trip(docs, bpe)), expected)
     assert_rows(own_columns(decode(encode(docs, bpe), bpe)), expected)

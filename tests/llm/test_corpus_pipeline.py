@@ -55,5 +55,14 @@ def test_each_stage_removes_or_changes_its_own_cases_and_nothing_else(spark, tmp
     assert all(row.decodes_to_text for row in tokens)
 
 
+def test_a_run_encodes_the_clean_documents_and_the_rewritten_one(spark, tmp_path):
+    labelled = [(n, text_of(n, 50) if n % 4 else toxic_text(n)) for n in range(120)]
+    result = corpus_pipeline.run(spark, write_folder(tmp_path, [*labelled, *PLANTED.values(), (600, None)])).collect()
+    texts = {row.doc_id: library(BYTES).decode(row.token_ids) for row in result}
+    letter, _, address = texts.pop(503).rpartition(" ")
+    assert letter == text_of("letter", 30) and address.count(".") == 3 and address != "10.0.0.1"
+    assert texts == {n: text for n, text in labelled if n % 4} | {600: ""} and len(result) == len(texts) + 1
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_folder(tmp_path, [])), [])

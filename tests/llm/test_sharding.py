@@ -2,10 +2,12 @@
 
 from collections import Counter
 from dataclasses import replace
+from math import log
 from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import corpus, odd_rows, own_columns
@@ -27,6 +29,32 @@ def assert_gapless(rows):
     assert slots == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
 
 
+def descend(key, shards, depth=1):
+    """The shard of a key, by drawing for every child of each node on the way down."""
+    children = {}
+    for shard in shards:
+        children.setdefault("/".join([shard.region, shard.rack, str(shard.number)][:depth]), []).append(shard)
+    seed = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
+
+    def wait(path):
+        uniform = ((xxhash.xxh64_intdigest(path.encode(), seed) >> 11) + 1) / 2**53
+        return -log(uniform) / sum(shard.weight for shard in children[path])
+
+    chosen = children[min(children, key=wait)]
+    return chosen[0].number if depth == 3 else descend(key, chosen, depth + 1)
+
+
+def test_shards_and_slots_equal_those_of_a_plain_descent(spark, as_if_large):
+    tree = [replace(shard, weight=0.5 + shard.number % 3) for shard in even_tree(21, 3, 3)]
+    keys, taken, expected = [None, *range(-50, 2_000)], Counter(), []
+    for key in keys:
+        shard = descend(key, tree)
+        expected.append((key, shard, taken[shard]))
+        taken[shard] += 1
+    placed = assign_shards(corpus(spark, [(key, "") for key in keys]), tree)
+    assert_rows(placed.select("doc_id", "shard", "slot"), expected)
+
+
 def test_a_shard_in_a_new_region_takes_its_share_and_nothing_else_moves(spark):
     moved = {pair: count for pair, count in moves(spark, even_tree(16), even_tree(17)).items() if pair[0] != pair[1]}
     assert set(moved) == {(old, 16) for old in range(16)}
@@ -68,4 +96,6 @@ def test_the_query_reports_sizes_checksums_and_growth(spark, data_root):
     assert_rows(found.select(["doc_id", "size", "text_crc32"]), [(n, len(c) + 1, crc32(c)) for n, c in contents])
     assert_gapless(found.to_pylist())
     assert set(found["shard"].to_pylist()) == set(range(16))
+    for name, count in (("shard", 16), ("grown_shard", 17)):
+        assert found[name].to_pylist() == [descend(key, even_tree(count)) for key in found["doc_id"].to_pylist()]
     assert all(row["grown_shard"] in (row["shard"], 16) for row in found.to_pylist())

@@ -45,7 +45,7 @@ def test_what_stays_keeps_its_spacing_and_the_spans_say_what_went(spark):
     passage = " ".join(prose("passage", 20))
     rows = [(1, passage), (2, f" é\n\n{passage}  z\t{passage}"), (3, None)]
     expected = [(1, passage, 20, 0, []), (2, " é\n\nz\t", 42, 40, [(1, 21), (22, 42)]), (3, None, 0, 0, [])]
-    assert_rows(own_columns(remove_repeats(corpus(spark, rows))), expected)
+    assert_rows(own_columns(remove_repeats(corpus(spark, rows).selectExpr("*", "-1 AS n_words"))), expected)
 
 
 def test_an_empty_table(spark):

@@ -169,14 +169,18 @@ def _require_plain_byte_level(settings: dict) -> None:
 
 
 def encode(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Add the ``token_ids`` of each whole text. Null and empty texts have none. Every row stands for itself."""
+    """Add the ``token_ids`` of each whole text, in place of any column of that name.
+
+    Null and empty texts have none, and a very long one is held whole by one task. Every row stands for itself,
+    and an empty table stays empty.
+    """
     everywhere = shared(docs.sparkSession, bpe)
     ids = computed(lambda texts: everywhere.value.encode(texts), "array<int>", "text")
     return docs.withColumn("token_ids", ids)
 
 
 def decode(df: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Add the text that ``token_ids`` stand for as ``decoded``.
+    """Add the text that ``token_ids`` stand for as ``decoded``, in place of any column of that name.
 
     Null lists and null or unknown ids give nothing. Bytes that are no UTF-8 give the replacement character.
     """

@@ -71,7 +71,8 @@ def assign_shards(df: DataFrame, tree: Sequence[Shard], key: str = "doc_id") ->
     """Add each row's ``shard``, and its ``slot``, which counts the shard's rows from 0 in the order of their keys.
 
     Rows with equal keys, null included, share a shard and take consecutive slots, ordered by a hash of
-    their content. An empty table gives an empty result. Slots are counted in range-sorted blocks, so
+    their content. Texts play no other part, whether null, empty or very long. An empty table gives an empty
+    result, and the results replace columns of their names. Slots are counted in range-sorted blocks, so
     no shard and no frequent key passes through a single task.
     """
     rows = df.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.spark_partition_id().alias("origin"))

@@ -52,6 +52,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, cover: DifferenceCover = D
 
     Null, empty and short texts stay as they are. Documents without an id come last. Rows with the same
     id and text are one document and get the same result. An empty table gives an empty result.
+    A very long text is held whole by one task. The results replace columns of their names.
     """
     if window < cover.period:
         raise ValueError("the cover's period must not exceed the window")

@@ -48,6 +48,8 @@ def write_token_files(
 
     A null or empty text has only the end id. Rows without an id come last, and rows with equal ids are all
     written, ordered by a hash of their texts. Other columns are ignored, and an empty table gives no files.
+    A very long text is held whole by one task and becomes one frame.
+
     Executors write the files, each under a name of its own until it is whole, so a lost task does no harm.
     """
     if not 0 <= end_id < 2**31:
