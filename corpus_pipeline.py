@@ -1,8 +1,14 @@
 """From raw documents to token ids: drop toxic, duplicate and contaminated texts, hide personal data, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder that holds ``documents``,
-``labels`` and ``benchmark``. All stages but the last return the columns that they were given. Null and
-empty texts pass every stage and end with no tokens, and an empty table stays empty.
+``labels`` and ``benchmark``. These hold for every stage:
+
+* All but the last return the columns that they were given, even one that is named like an operator's result.
+  The last reads only ``doc_id`` and ``text``.
+* Null and empty texts pass and end with no tokens. Nulls in other columns, ``doc_id`` included, stay.
+* A very long text is processed whole, by one task.
+* Repeated rows get the same decision, until near deduplication keeps one of them.
+* An empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
