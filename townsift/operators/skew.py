@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_SALT_SETTING = "spark.townsift.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 50_000
-MAX_HOT_KEYS = 1_000
+MAX_HOT_KEYS = 100_000
 MAX_SALTS = 4_096
 
 _ROWS_COUNTED_PER_SALT = 50
