@@ -39,6 +39,7 @@ TEXTS = {
     104: "Version 1.2.3.4.5 of 2025-03-03 has pi = 3.14159265358979323, and Mary's 1,000 tokens cost 12:30.",
     105: "Event at 1700000000123456 and build 20250303120000, not 4111 1111 1111 1112 or GB00 WEST 1234 5698 7654 32",
     106: "Under the Apache License, Version 2.0. Small Print follows in small print. SMALL PRINT. Word Word Word",
+    107: "Ab+" * 200_000,
     110: "Priya Sharma and Mohammed Khan met Oliver Brown and Sophia Jones in a brown room",
     111: "JOHN SMITH",
     112: "Smith, John",
@@ -167,7 +168,7 @@ def test_one_entity_has_one_surrogate_however_and_wherever_it_is_written(texts):
 
 def test_clean_and_odd_rows_stay_as_they_are(rows):
     untouched = [(row["doc_id"], row["text"]) for row in rows if not row["entity_kinds"]]
-    assert sorted(untouched, key=str) == sorted([*odd_rows(), *((n, TEXTS[n]) for n in (104, 105, 106))], key=str)
+    assert sorted(untouched, key=str) == sorted([*odd_rows(), *((n, TEXTS[n]) for n in range(104, 108))], key=str)
 
 
 def test_a_crowded_format_still_gives_distinct_surrogates_that_are_nobodys(spark, as_if_large):

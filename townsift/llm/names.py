@@ -84,7 +84,7 @@ _NEXT_WORD = rf"(?: \p{{Lu}}\.){{0,2}}(?: |(?: {_any_of(PARTICLES)}){{1,2}}[ -])
 _ADDRESS = rf"(?:(?iu:{_TITLE})\.? ){{1,3}}+"
 # A quick test for a second capital goes first, which nearly every first word of a sentence fails.
 _RUN = (
-    rf"(?=\p{{Lu}}\S*+ (?:\p{{Ll}}{{2,5}}+[ -]){{0,2}}+\p{{Lu}})"
+    rf"(?=\p{{Lu}}\S{{0,64}}+ (?:\p{{Ll}}{{2,5}}+[ -]){{0,2}}+\p{{Lu}})"
     rf"(?:{_ADDRESS}{_WORD}(?:{_NEXT_WORD})*+|{_WORD}(?:(?:{_NEXT_WORD})++|, {_WORD}(?!{_NEXT_WORD})))"
 )
 _HAN_NAME = (
