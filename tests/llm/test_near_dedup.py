@@ -78,13 +78,14 @@ def stock_pages(count, template_words):
 
 @pytest.mark.parametrize("template_words", [60, 200])
 def test_pages_of_a_template_and_stock_paragraphs_fetch_few_sets(spark, monkeypatch, template_words):
-    confirmed, fetched, shuffled = near_dedup._confirmed, [], []
+    narrowed, fetched, shuffled = near_dedup.narrowed, [], []
 
-    def counting(pairs, *rest):
-        fetched.append(pairs.select("node", "other").distinct().count())
-        return confirmed(pairs, *rest)
+    def counting(table, wanted, key):
+        if "parities" in table.columns:
+            fetched.append(wanted.count())
+        return narrowed(table, wanted, key)
 
-    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    monkeypatch.setattr(near_dedup, "narrowed", counting)
     for count in (300, 600):
         rows = list(stock_pages(count, template_words))
         with measured(spark) as work:
@@ -93,9 +94,9 @@ def test_pages_of_a_template_and_stock_paragraphs_fetch_few_sets(spark, monkeypa
     assert shuffled[1] <= 2.5 * shuffled[0] and sum(fetched) < 900
 
 
-def test_partners_that_were_left_out_are_searched_for_again(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "PARTNERS", 2)
-    monkeypatch.setattr(near_dedup, "_with_leaders", lambda prefix: prefix.selectExpr("list", "node", "-1L AS leader"))
+def test_members_find_each_other_when_no_leader_connects_them(spark, monkeypatch):
+    stars = near_dedup._stars
+    monkeypatch.setattr(near_dedup, "_stars", lambda postings: stars(postings).where("probe"))
     base = prose("base", 100)
     rows = list(enumerate(" ".join(base + [f"{n // 8}.{k}" for k in range(14)] + [str(n)]) for n in range(24)))
     assert_rows(own_columns(with_duplicate_groups(corpus(spark, rows))), brute_force(rows))

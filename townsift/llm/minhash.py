@@ -1,5 +1,6 @@
-"""MinHash signatures of texts, and finding among a bounded number of them the pairs that collide often enough."""
+"""MinHash signatures of texts, and the search for links among a bounded number of them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -9,6 +10,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from townsift.llm.words import Words, bounds_of, distinct, fingerprints, odd_numbers, ranges
 
@@ -78,11 +80,15 @@ def parities(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount((shingles >> 24).view(np.int64) % bits, minlength=bits) % 2).tobytes()
 
 
-class Sketches:
-    """The inverted lists of some rows with a ``signature``, ``n_shingles`` and ``parities``."""
+class Tile:
+    """The inverted lists of some rows with a ``signature``, ``n_shingles`` and ``parities``.
+
+    Each row that is ``asking`` is compared with those that are ``offered`` and of another ``group``. Of two
+    that are each a ``probe``, only the lesser ``node`` asks, since they also meet the other way round.
+    """
 
     def __init__(self, rows: pa.Table, likeness: Likeness):
-        self.likeness, self.sizes = likeness, rows["n_shingles"].to_numpy()
+        self.rows, self.likeness, self.sizes = rows, likeness, rows["n_shingles"].to_numpy()
         values = pc.list_flatten(rows["signature"]).to_numpy().astype(np.int64).reshape(rows.num_rows, -1)
         postings = values * likeness.coordinates + np.arange(likeness.coordinates)
         _, lists, self.list_sizes = np.unique(postings.ravel(), return_inverse=True, return_counts=True)
@@ -91,7 +97,40 @@ class Sketches:
         self.parities = [np.frombuffer(own, np.uint64) for own in rows["parities"].to_pylist()]
         self.widths, self._folded = np.array([len(own) for own in self.parities]), {}
 
-    def colliding(self, probe: int, among: np.ndarray) -> np.ndarray:
+    def clusters(self) -> pa.Table:
+        """The rows that likely pairs connect. Their ``unit`` depends on them alone, so other tiles can repeat it."""
+        nodes, groups = (self.rows[name].to_numpy() for name in ("node", "group"))
+        labels = np.arange(len(nodes))
+        for probe, others in self._likely(groups):
+            labels[np.isin(labels, labels[others])] = labels[probe]
+        units, clustered = np.zeros(len(nodes), np.uint64), np.bincount(labels)[labels] > 1
+        for label in np.unique(labels[clustered]):
+            units[labels == label] = xxhash.xxh3_64_intdigest(np.sort(nodes[labels == label]))
+        return pa.table({"unit": units.view(np.int64), "node": nodes, "group": groups}).filter(clustered)
+
+    def links(self) -> pa.Table:
+        """Confirm likely pairs on their ``shingles``. Merged groups come back as nodes with a common ``link``."""
+        before, (part, whole) = self.rows["group"].to_numpy(), self.likeness.ratio
+        groups, sets = before.copy(), [own.values.to_numpy() for own in self.rows["shingles"]]
+        for probe, others in self._likely(groups):
+            for other in (other for other in others if groups[other] != groups[probe]):
+                common = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))
+                if common * whole >= (self.sizes[probe] + self.sizes[other] - common) * part:
+                    groups[groups == groups[probe]] = groups[other]
+        nodes, places = np.unique(before, return_index=True)
+        merged = np.isin(groups[places], groups[groups != before])
+        links = pa.array([f"{self.rows['unit'][0]}/{group}" for group in groups[places][merged]], pa.string())
+        return pa.table({"node": nodes[merged], "link": links})
+
+    def _likely(self, groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row with its likely partners, if it has any. The caller may merge ``groups`` along the way."""
+        nodes, probes, asking, offered = (self.rows[name].to_numpy() for name in ("node", "probe", "asking", "offered"))
+        for probe in np.flatnonzero(asking):
+            among = offered & (groups != groups[probe]) & (~probes | (nodes > nodes[probe]))
+            if among.any() and len(others := self._close(probe, self._colliding(probe, among))):
+                yield probe, others
+
+    def _colliding(self, probe: int, among: np.ndarray) -> np.ndarray:
         """The rows with enough collisions: the probe's short lists are merged, and its long ones looked up."""
         own, matches = self.lists[probe], self.likeness.matches
         short, long = np.split(np.argsort(self.list_sizes[own]), [len(own) - matches + 1])
@@ -101,7 +140,7 @@ class Sketches:
         skipped = (self.lists[others[:, None], long] == own[long]).sum(axis=1)
         return others[collisions[others] + skipped >= matches]
 
-    def close(self, probe: int, others: np.ndarray) -> np.ndarray:
+    def _close(self, probe: int, others: np.ndarray) -> np.ndarray:
         """Those of the others whose sizes and parities allow a link with the probe, nearest first."""
         part, whole = self.likeness.ratio
         allowed = (self.sizes[probe] + self.sizes[others]) * (whole - part) // (whole + part)

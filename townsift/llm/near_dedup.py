@@ -3,11 +3,12 @@
 Each distinct text is posted under every coordinate-value pair of its signature. Similar texts collide in
 at least ``matches`` of these lists, so they still meet when each skips its ``matches - 1`` longest ones.
 Only that prefix is merged, and the skipped lists are merely looked up for the texts met there (Sarawagi
-and Kirpal, 2004). Collisions are counted on stored signatures, and full sets are fetched only to confirm
-the pairs that have enough.
+and Kirpal, 2004). Collisions are counted on stored signatures, and full sets are fetched only for texts
+that have enough with some other.
 
 No list is expanded into pairs. Its members first meet only its leader, which connects a family of any size in
-linear work. Lists that still hold several groups are then searched in tiles of bounded size.
+linear work. Lists that still hold several groups are then searched in tiles of bounded size, and a tile hands
+on only which of its groups belong together.
 """
 
 from collections.abc import Iterator
@@ -15,10 +16,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from townsift.llm.minhash import Likeness, Sketches, parities
+from townsift.llm.minhash import Likeness, Tile, parities
 from townsift.llm.rows import KEY, MISSING_ID, computed, document_key, packed, pieces, stored, unpacked
 from townsift.llm.words import bounds_of
 from townsift.operators.components import component_labels
@@ -27,13 +28,13 @@ from townsift.operators.skew import salted_join, spread
 from townsift.sources.scratch import scratch_scope
 
 TILE_SHINGLES = 250_000
-# A probe hands on so many of its nearest partners in a tile. If that leaves any out, the search is repeated with
-# so many times more, among the groups that are still apart.
-PARTNERS = 16
 
 _MEMBERS_PER_STAR = 32
 _HOLDERS_PER_PIECE = 32
-_CONFIRMATION_COST = 1_000
+_TYPICAL_SHINGLES = 1_000
+# Compared with an ordinary row: the work that follows from a member of a list, and from a text's sets.
+_MEMBER_COST, _SET_COST = 200, 1_000
+_TILE = ["unit", "probe_block", "block"]
 
 
 def with_duplicate_groups(
@@ -78,27 +79,29 @@ def _groups(docs: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFram
             postings = stored(_with_leaders(stored(_prefix_postings(nodes, likeness))))
             labels = _labels(postings, stored(_sets(docs, nodes, postings, likeness)), likeness, tile_shingles)
             grouped = stored(nodes.drop("signature").join(labels, "node", "left"))
-        firsts = stored(grouped.where(F.col("to").isNotNull()).groupBy("to").agg(F.min("first").alias("least")))
+        firsts = grouped.where(F.col("to").isNotNull()).groupBy("to").agg(F.min("first").alias("least"), _count())
         first = F.coalesce("least", "first").alias("first")
         grouped = grouped.withColumn("to", F.coalesce("to", "node"))
-        return stored(salted_join(grouped, firsts, "to", "left").select("content", "n_shingles", first))
+        return stored(_with_totals(grouped, firsts, "to", "left").select("content", "n_shingles", first))
+
+
+def _count() -> Column:
+    return F.count("*").alias("count")
+
+
+def _with_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with what was summed up per key. The ``count`` among the totals tells which keys to deal out."""
+    totals = stored(totals)
+    return salted_join(rows, totals, on, how, deal_by=["node"], counts=totals, row_cost=_MEMBER_COST)
 
 
 def _labels(postings: DataFrame, sets: DataFrame, likeness: Likeness, tile_shingles: int) -> DataFrame:
     """Map each ``node`` that is linked with another ``to`` one node of its group."""
-    links = _confirmed(_likely_pairs(_stars(postings), sets, likeness, None), sets, likeness)
+    links = _links(_stars(postings), sets, likeness)
     labels = stored(component_labels(links))
-    followers, partners = postings.where(F.col("node") != F.col("leader")), PARTNERS
-    while True:
-        members = _open_members(followers, labels, sets, likeness, tile_shingles)
-        pairs = _likely_pairs(_units(members, tile_shingles), sets, likeness, partners)
-        (left_out,) = pairs.agg(F.max("more")).first()
-        if left_out is not None:
-            links = links.unionByName(_confirmed(pairs, sets, likeness))
-            labels = stored(component_labels(links))
-        if not left_out:
-            return labels
-        partners *= PARTNERS
+    members = _open_members(postings, labels, sets, likeness, tile_shingles)
+    more = _links(_units(members, tile_shingles), sets, likeness)
+    return labels if more.isEmpty() else component_labels(links.unionByName(more))
 
 
 def _distinct_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -122,7 +125,7 @@ def _prefix_postings(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     postings = values.select("node", F.xxhash64("coordinate", "value").alias("list"))
     lengths = stored(postings.groupBy("list").count().where(F.col("count") > 1))
     own = Window.partitionBy("node").orderBy(F.desc("count"), "list")
-    ranked = salted_join(postings, lengths, "list").withColumns(
+    ranked = salted_join(postings, lengths, "list", counts=lengths).withColumns(
         {
             "place": F.row_number().over(own),
             "collisions": F.sum("count").over(own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
@@ -133,9 +136,9 @@ def _prefix_postings(nodes: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _with_leaders(prefix: DataFrame) -> DataFrame:
     """A list's ``leader`` is its member with the most collisions, so the lists of one family mostly share theirs."""
-    lists = prefix.groupBy("list").agg(F.max(F.struct("collisions", "node")).alias("top"), F.count("*").alias("n"))
-    leaders = lists.where(F.col("n") > 1).select("list", F.col("top.node").alias("leader"))
-    return salted_join(prefix.drop("collisions"), stored(leaders), "list")
+    lists = prefix.groupBy("list").agg(F.max(F.struct("collisions", "node"))["node"].alias("leader"), _count())
+    led = _with_totals(prefix.drop("collisions"), lists.where("count > 1"), "list")
+    return led.withColumnRenamed("count", "length")
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, postings: DataFrame, likeness: Likeness) -> DataFrame:
@@ -148,7 +151,7 @@ def _sets(docs: DataFrame, nodes: DataFrame, postings: DataFrame, likeness: Like
 
     # Two bytes of each value are enough for counting, since a chance collision can only add to a count.
     signature = F.transform("signature", lambda value: (value % 2**15).cast("short")).alias("signature")
-    wanted = nodes.join(stored(postings.select("node").distinct()), "node")
+    wanted = nodes.join(postings.select("node").distinct(), "node")
     wanted = stored(wanted.select("node", "first.*", "n_shingles", signature))
     texts = narrowed(docs.select(*document_key(), "text"), wanted, KEY).dropDuplicates(KEY).join(wanted, KEY)
     texts = texts.withColumn("own", computed(described, "shingles array<bigint>, parities binary", "text"))
@@ -158,30 +161,27 @@ def _sets(docs: DataFrame, nodes: DataFrame, postings: DataFrame, likeness: Like
 def _stars(postings: DataFrame) -> DataFrame:
     """One ``unit`` for all lists of a leader, in which it is the only ``probe``."""
     members = stored(postings.select(F.col("leader").alias("unit"), "node").distinct())
-    blocks = stored(members.groupBy("unit").agg(F.ceil(F.count("*") / _MEMBERS_PER_STAR).alias("blocks")))
-    roles = {"group": F.col("node"), "probe": F.col("node") == F.col("unit"), "probe_blocks": F.lit(1).cast("long")}
-    return salted_join(members, blocks, "unit").withColumns(roles)
+    roles = {"group": F.col("node"), "probe": F.col("node") == F.col("unit")}
+    grid = {"blocks": F.ceil(F.col("count") / _MEMBERS_PER_STAR), "probe_blocks": F.lit(1).cast("long")}
+    return _with_totals(members, members.groupBy("unit").count(), "unit").withColumns(roles | grid)
 
 
 def _open_members(
-    followers: DataFrame, labels: DataFrame, sets: DataFrame, likeness: Likeness, tile_shingles: int
+    postings: DataFrame, labels: DataFrame, sets: DataFrame, likeness: Likeness, tile_shingles: int
 ) -> DataFrame:
     """The members of lists who may still be linked to another ``group``. One of each such pair is a ``probe``.
 
-    Every such pair has a member outside the list's largest group, and one with a ``distance`` of at most a
-    half. The probes are whichever of the two kinds is rarer.
+    Leaders have met all their members. Every other such pair has a member outside the list's largest group,
+    and one with a ``distance`` of at most a half. The probes are whichever of the two kinds is rarer.
     """
-    facts = sets.select("node", (F.col("n_shingles") + likeness.coordinates).alias("load")).join(labels, "node", "left")
-    rows = stored(followers.join(facts.select("node", "load", F.coalesce("to", "node").alias("group")), "node"))
-    crowded = (F.sum("load") > tile_shingles) & (F.min("group") < F.max("group"))
-    crowded = stored(rows.groupBy("list").agg(crowded.alias("crowded")).where("crowded"))
-    distance = F.col("distance")
-    if crowded.isEmpty():
-        rows = rows.withColumn("distance", F.lit(0.0))
-    else:
-        measured = stored(salted_join(rows, crowded, "list", "left_semi").select("node", "group").distinct())
-        # A node that was not measured may share any shingle of the others, so it must make up for any distance.
-        rows = stored(rows.join(_distances(measured, sets, likeness), "node", "left").fillna(-1.0, "distance"))
+    followers, distance = postings.where(F.col("node") != F.col("leader")).where("length > 2"), F.col("distance")
+    crowded = (F.max("length") * _TYPICAL_SHINGLES > tile_shingles).alias("crowded")
+    nodes = followers.groupBy("node").agg(crowded).join(sets.select("node", "n_shingles"), "node")
+    nodes = stored(nodes.join(labels, "node", "left").withColumn("group", F.coalesce("to", "node")))
+    # In a tile's inverted lists, a coordinate takes the memory of about five shingles.
+    load = (F.col("n_shingles") + 5 * likeness.coordinates).alias("load")
+    facts = _with_distances(nodes, sets, likeness).select("node", "group", load, distance)
+    rows = stored(followers.join(facts, "node"))
 
     near = F.count_if(distance <= 0.5).alias("near")
     groups = rows.groupBy("list", "group").agg(F.count("*").alias("n"), near, F.min(distance).alias("least"))
@@ -190,18 +190,21 @@ def _open_members(
         (F.sum("n") - F.max("n")).alias("strays"),
         F.sum("near").alias("near"),
         F.min("least").alias("least"),
+        F.sum("n").alias("count"),
     )
-    members = salted_join(rows, stored(lists.where("strays > 0 AND near > 0")), "list")
+    members = _with_totals(rows, lists.where("strays > 0 AND near > 0"), "list")
     probe = F.when(F.col("strays") <= F.col("near"), F.col("group") != F.col("largest")).otherwise(distance <= 0.5)
     return members.where(distance + F.col("least") <= 1).withColumn("probe", probe)
 
 
-def _distances(nodes: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each node's ``distance``, from 0 to 2. Nodes of two groups are not linked if theirs add up to more than 1.
+def _with_distances(nodes: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Add a ``distance``, of at most 2. Nodes of two groups are not linked if theirs add up to more than 1.
 
     Let u be the ratio of a text's shingles that no other group has to the rest. Texts of two groups have a
     similarity of at most 1 / (1 + u + u'). That spares pages with nothing in common but their template.
     A shingle that several groups or many texts of one piece have is sent as one row, which counts as shared.
+
+    Only ``crowded`` nodes are measured. Any other may share any of their shingles, so it has a distance of -1.
     """
 
     def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,15 +216,16 @@ def _distances(nodes: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFra
             sent = pa.record_batch({"shingle": shingles, "node": held, "group": groups, "shared": shared[firsts]})
             yield sent.filter(~shared[firsts] | (firsts == np.arange(len(firsts))))
 
-    own = narrowed(sets, nodes, "node").join(nodes, "node")
-    held = own.select("node", "group", "shingles")
+    measured = nodes.where("crowded").select("node", "group")
+    held = narrowed(sets.select("node", "shingles"), measured, "node").join(measured, "node")
     held = held.mapInArrow(holders, "shingle bigint, node bigint, group bigint, shared boolean")
     alike = Window.partitionBy("shingle")
     is_exclusive = (F.min("group").over(alike) == F.max("group").over(alike)) & ~F.max("shared").over(alike)
     counts = held.withColumn("exclusive", is_exclusive).groupBy("node").agg(F.count_if("exclusive").alias("exclusive"))
     exclusive, similarity = F.coalesce("exclusive", F.lit(0)), likeness.similarity * (1 - 1e-9)
     distance = F.try_divide(exclusive * similarity, (F.col("n_shingles") - exclusive) * (1 - similarity))
-    return own.join(counts, "node", "left").select("node", F.least(distance, F.lit(2.0)).alias("distance"))
+    distance = F.when(F.col("crowded"), F.least(distance, F.lit(2.0))).otherwise(-1.0)
+    return nodes.join(counts, "node", "left").withColumn("distance", distance)
 
 
 def _units(members: DataFrame, tile_shingles: int) -> DataFrame:
@@ -235,52 +239,34 @@ def _units(members: DataFrame, tile_shingles: int) -> DataFrame:
         F.ceil(F.sum(load) / tile_shingles).alias("blocks"),
         F.ceil(F.sum(F.when(F.col("probe"), load)) / tile_shingles).alias("probe_blocks"),
         F.min(F.when(F.col("probe"), F.col("distance"))).alias("least"),
+        _count(),
     )
     # A leader heads no more lists than a prefix has, so this window is small.
     saving = F.sum(F.when(F.col("merged"), -F.col("cost")).otherwise(F.col("cost"))).over(Window.partitionBy("leader"))
-    chosen = stored(units.withColumn("saving", saving).where("cost > 0 AND merged = (saving >= 0)"))
-    return salted_join(members, chosen, unit).where("probe OR distance + least <= 1")
-
-
-def _likely_pairs(members: DataFrame, sets: DataFrame, likeness: Likeness, partners: int | None) -> DataFrame:
-    """Let each block of a unit's probes meet each block of its members. ``more`` says that partners were left out."""
-
-    def search(rows: pa.Table) -> pa.Table:
-        nodes, groups, probes, asking, offered = (
-            rows[name].to_numpy() for name in ("node", "group", "probe", "asking", "offered")
-        )
-        sketches, found = Sketches(rows, likeness), []
-        for probe in np.flatnonzero(asking):
-            among = offered & (groups != groups[probe]) & (~probes | (nodes > nodes[probe]))
-            if among.any():
-                close = nodes[sketches.close(probe, sketches.colliding(probe, among))]
-                taken = close[:partners]
-                found += [(nodes[probe], other, rows["block"][0].as_py(), len(close) - len(taken)) for other in taken]
-        return pa.table(list(np.array(found, np.int64).reshape(-1, 4).T), ["node", "other", "block", "more"])
+    chosen = units.withColumn("saving", saving).where("cost > 0 AND merged = (saving >= 0)")
+    return _with_totals(members, chosen, unit).where("probe OR distance + least <= 1")
+
+
+def _links(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+    """Let each block of a unit's probes meet each block of its members. Groups that merge get a common ``link``.
+
+    Tiles are searched on signatures. Only the clusters of likely pairs then get their shingles, and each only once.
+    """
 
     def tile(probe_block: Column, block: Column) -> Column:
         return F.struct(probe_block.alias("probe_block"), block.alias("block"))
 
+    def gathered(rows: DataFrame, facts: DataFrame, *keys: str) -> GroupedData:
+        return spread(salted_join(rows, facts, "node", deal_by=keys, row_cost=_SET_COST), *keys).groupBy(*keys)
+
     as_probe, as_member = (F.pmod(F.xxhash64("node"), count) for count in ("probe_blocks", "blocks"))
     column = F.transform(F.sequence(F.lit(0), F.col("probe_blocks") - 1), lambda other: tile(other, as_member))
     others = F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), as_member)
     row = F.when(F.col("probe"), F.transform(others, lambda other: tile(as_probe, other))).otherwise(F.array())
-    members = stored(members.select("unit", "node", "group", "probe", "blocks", "probe_blocks"))
-    tiles = members.join(sets.drop("shingles"), "node").select("*", F.inline(F.concat(column, row)))
     roles = {"asking": F.col("probe") & (as_probe == F.col("probe_block")), "offered": as_member == F.col("block")}
-    tiles = spread(tiles.withColumns(roles), "unit", "probe_block", "block").groupBy("unit", "probe_block", "block")
-    return stored(tiles.applyInArrow(search, "node bigint, other bigint, block bigint, more bigint"))
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs whose full sets are similar enough, as nodes with a common ``link`` for each probe and block."""
-    both = pairs.groupBy("node", "other").agg(F.min("block").alias("block"))
-    for side in ("other", "node"):
-        own = narrowed(sets.select("node", "shingles").toDF(side, f"{side}_set"), pairs, side)
-        counts = pairs.groupBy(side).count()
-        both = salted_join(both, own, side, deal_by=["node", "other"], counts=counts, row_cost=_CONFIRMATION_COST)
-    (part, whole), sizes = likeness.ratio, F.size("node_set").cast("long") + F.size("other_set")
-    common = F.size(F.array_intersect("node_set", "other_set")).cast("long")
-    linked = both.where(common * (whole + part) >= sizes * part)
-    link = F.concat_ws("/", "node", "block").alias("link")
-    return stored(linked.select(link, F.explode(F.array("node", "other")).alias("node")).distinct())
+    tiles = members.select("*", F.inline(F.concat(column, row))).withColumns(roles)
+    tiles = gathered(stored(tiles.select(*_TILE, "node", "group", "probe", *roles)), sets.drop("shingles"), *_TILE)
+    likely = tiles.applyInArrow(lambda rows: Tile(rows, likeness).clusters(), "unit bigint, node bigint, group bigint")
+    likely = stored(likely.distinct()).withColumns(dict.fromkeys(["probe", *roles], F.lit(True)))
+    clusters = gathered(likely, narrowed(sets, likely, "node"), "unit")
+    return stored(clusters.applyInArrow(lambda rows: Tile(rows, likeness).links(), "node bigint, link string"))
