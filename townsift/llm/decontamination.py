@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townsift.llm.hash_filter import HashFilter
-from townsift.llm.rows import KEY, computed, document_key, pieces, shared, stored, unpacked, with_findings
+from townsift.llm.rows import KEY, computed, document_key, row_pieces, shared, stored, unpacked, with_findings
 from townsift.llm.walks import Walks, walks_reaching
 from townsift.llm.words import Words, bounds_of, fingerprints, ranges
 from townsift.operators.skew import salted_join
@@ -114,7 +114,7 @@ def _item_entries(items: DataFrame, shapes: Sequence[_Shape]) -> DataFrame:
     """For every passage, the ``key`` of each walk, and that of each pair of neighbours with its shape's ``flag``."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[piece] for batch in batches for piece in pieces(batch["pattern"])):
+        for rows in row_pieces(batches, "pattern"):
             hashes = np.frombuffer(b"".join(rows["pattern"].to_pylist()), np.uint64)
             *passages, sizes = _passages(rows["n_words"].to_numpy())
             for bit, shape in enumerate(shapes):
@@ -181,7 +181,7 @@ def _excerpts(docs: DataFrame, scanner: _Scanner) -> DataFrame:
     everywhere = shared(docs.sparkSession, scanner)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+        for rows in row_pieces(batches, "text"):
             for owners, found in everywhere.value.excerpts(Words.normalized(rows["text"])):
                 yield pa.record_batch({name: rows[name].take(owners) for name in KEY} | found)
 

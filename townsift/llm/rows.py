@@ -88,6 +88,18 @@ def pieces(values: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
     return slices(lengths.fill_null(0).to_numpy() + 1, limit)
 
 
+def row_pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """All rows of a task, cut into the :func:`pieces` of one column."""
+    yield from (batch[piece] for batch in batches for piece in pieces(batch[column], limit))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker would otherwise keep it while it waits for a task."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def computed(function: Callable[..., pa.Array], data_type: str, *columns: Column | str) -> Column:
     """A column that ``function`` computes from Arrow arrays, a piece of the first column at a time."""
 
@@ -96,6 +108,7 @@ def computed(function: Callable[..., pa.Array], data_type: str, *columns: Column
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for piece in pieces(arrays[0]):
                 yield function(*(array[piece] for array in arrays))
+        release_memory()
 
     # Without this mark, a filter on the result would make Spark compute it a second time.
     return F.arrow_udf(run, data_type).asNondeterministic()(*columns)

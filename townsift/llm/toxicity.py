@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from townsift.llm.attention_gru import Adam, Pass, Weights, initial_weights, sigmoid
-from townsift.llm.rows import computed, pieces, shared, stored
+from townsift.llm.rows import computed, pieces, release_memory, shared, stored
 from townsift.llm.words import Words, bounds_of, distinct, odd_numbers, ranges
 from townsift.operators.skew import salted_join
 from townsift.sources.scratch import scratch_scope
@@ -78,7 +78,9 @@ def fit_toxicity(
     wanted = F.broadcast(local_table(docs.sparkSession, chosen, "digest bigint, toxic int"))
     sample = texts.join(wanted, "digest").select("digest", "text", "toxic").dropDuplicates(["digest"])
     sample = sample.toArrow().sort_by("digest")
-    return ToxicityModel.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, steps)
+    model = ToxicityModel.train(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, steps)
+    release_memory()
+    return model
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,7 @@ class ToxicityModel:
         clean, others = (np.flatnonzero((toxic == label) & (words.counts > 0)) for label in (False, True))
         if not (len(clean) and len(others)):
             return cls(np.empty(0), {})
+        release_memory()
         model = cls._untrained(_leanings(words, toxic), rng)
         windows, optimizer = _Windows(words), Adam(model.weights | {"table": model.table})
         chances = None
