@@ -11,7 +11,6 @@ the possible anchors out of itself and looks up only those, so its cost does not
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from townsift.functions.amounts import AMOUNT, EXPONENT_NUMBER, PLAIN_NUMBER
 from townsift.functions.text import LINE_START, OTHER, SPECIAL_IN_TERM, WILDCARD_FRAME, WILDCARD_REWRITES
@@ -26,8 +25,8 @@ FROM {{raw_cities}}
 WHERE city NOT IN {COUNTRY_HEADINGS}
 """
 
-# Counting a short name as 16 bytes bounds the number of names too.
-_LIST_BYTES = "nvl(sum(greatest(octet_length(city), 16)), 0)"
+# Counting a short name as this many bytes bounds the number of names too.
+_LEAST_NAME_BYTES = 16
 
 _LINE_AS_REGEX = reduce(
     lambda sql, rewrite: "regexp_replace({}, r'{}', r'{}')".format(sql, *rewrite), WILDCARD_REWRITES, "line"
@@ -72,7 +71,7 @@ def staged_addresses(staged_cities: DataFrame) -> str:
 
     The hashed form is chosen only while the list has room to double, since a view follows later loads.
     """
-    (size,) = staged_cities.agg(F.expr(_LIST_BYTES)).first()
+    (size,) = staged_cities.sparkSession.sql(_list_bytes(), stg_cities=staged_cities).first()
     return hashed_addresses() if 2 * size <= MAX_LIST_BYTES else joined_addresses()
 
 
@@ -85,10 +84,10 @@ def hashed_addresses() -> str:
     return f"""
 WITH names AS (
     SELECT DISTINCT city FROM (
-        SELECT /*+ REPARTITION(1) */ city
+        SELECT /*+ COALESCE(1) */ city
         FROM {{stg_cities}}
         WHERE assert_true(
-            (SELECT {_LIST_BYTES} FROM {{stg_cities}}) <= {MAX_LIST_BYTES},
+            ({_list_bytes()}) <= {MAX_LIST_BYTES},
             'the city list has outgrown this view; publish it again') IS NULL
     )
 ), {_ENTRIES}, numbered AS (
@@ -141,6 +140,13 @@ WHERE address IS NOT NULL
 """
 
 
+def _list_bytes() -> str:
+    """The size of the city list. One task counts it, and stops once it is certain to be beyond the limit."""
+    enough = max(MAX_LIST_BYTES // _LEAST_NAME_BYTES, 0) + 1
+    names = f"SELECT /*+ COALESCE(1) */ city FROM {{stg_cities}} LIMIT {enough}"
+    return f"SELECT nvl(sum(greatest(octet_length(city), {_LEAST_NAME_BYTES})), 0) FROM ({names})"
+
+
 def _probes(forms: str) -> str:
     """The lines of ``raw.address`` up to their first comma, and its pieces of each form whose bit is set."""
     pieces = (
