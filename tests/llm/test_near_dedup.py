@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_query_matches_sql, corpus, odd_rows, own_columns, prose, text_of
 from tests.support import assert_rows, measured
@@ -95,8 +96,8 @@ def test_pages_of_a_template_and_stock_paragraphs_fetch_few_sets(spark, monkeypa
 
 
 def test_members_find_each_other_when_no_leader_connects_them(spark, monkeypatch):
-    stars = near_dedup._stars
-    monkeypatch.setattr(near_dedup, "_stars", lambda postings: stars(postings).where("probe"))
+    led, by_a_stranger = near_dedup._with_leaders, {"leader": F.lit(-1).cast("long"), "length": F.col("length") + 1}
+    monkeypatch.setattr(near_dedup, "_with_leaders", lambda prefix: led(prefix).withColumns(by_a_stranger))
     base = prose("base", 100)
     rows = list(enumerate(" ".join(base + [f"{n // 8}.{k}" for k in range(14)] + [str(n)]) for n in range(24)))
     assert_rows(own_columns(with_duplicate_groups(corpus(spark, rows))), brute_force(rows))
