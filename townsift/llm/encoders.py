@@ -28,10 +28,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class Encoder(ABC):
-    """A tokenizer with ids below ``size``, whose tokens never cross the border between two chunks of a text."""
+    """A tokenizer with ids below ``size``, whose tokens never cross the border between two chunks of a text.
+
+    Each Python worker keeps the ids of up to ``remembered`` chunks, at about 160 bytes each.
+    """
 
     def __init__(self, size: int):
-        self.size = size
+        self.size, self.remembered = size, REMEMBERED_CHUNKS
         self._memory, self._misses = {}, 0
 
     @abstractmethod
@@ -64,7 +67,7 @@ class Encoder(ABC):
             places = new[first : first + _CHUNKS_AT_ONCE]
             for place, ids in zip(places, self.encode_chunks([chunks[place] for place in places])):
                 packed[place] = array("i", ids).tobytes()
-                if len(self._memory) < REMEMBERED_CHUNKS and len(chunks[place]) <= LONGEST_REMEMBERED:
+                if len(self._memory) < self.remembered and len(chunks[place]) <= LONGEST_REMEMBERED:
                     self._memory[chunks[place]] = packed[place]
         return packed
 
