@@ -23,6 +23,9 @@ from townsift.llm.rows import stored, unpacked
 from townsift.llm.toxicity import with_toxicity
 from townsift.sources.scratch import scratch_scope
 
+# The Python workers of earlier stages still hold memory when the last one runs, so its encoder keeps less.
+REMEMBERED_CHUNKS = 170_000
+
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """The id and text beside the rest of the ``row``, where no result of an operator can replace a column."""
@@ -56,7 +59,9 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and their number, and whether they decode to its text."""
-    return round_trip(docs.select("doc_id", "text"), byte_bpe()).select(
+    bpe = byte_bpe()
+    bpe.remembered = REMEMBERED_CHUNKS
+    return round_trip(docs.select("doc_id", "text"), bpe).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
