@@ -53,7 +53,8 @@ class ApproximationFile:
 def approximation_file(vectors: DataFrame, bits: int = 6) -> ApproximationFile:
     """Index ``(vec_id, embedding)`` rows in blocks of vectors of about one length, so a long one pads no others.
 
-    Each block has its own cell borders, which give the ``2 ** bits`` cells of a dimension equal shares.
+    Each block cuts a dimension into ``2 ** bits`` cells of its own. The cuts lie halfway between those for equal
+    shares, which leave the outer cells too wide, and those for equal widths, which one outlier spoils.
     Rows without an id or without a usable vector are left out. Repeated rows stay, and other columns go.
     """
     if not 1 <= bits <= 8:
@@ -181,10 +182,24 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _quantize(exact: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cell borders of each dimension, and the cell of each component."""
-    count = min(2**bits, len(exact))
-    borders = np.sort(exact, axis=0)[np.linspace(0, len(exact) - 1, count + 1).round().astype(int)]
-    return borders, sum((exact > border for border in borders[1:-1]), np.zeros(exact.shape, np.uint8))
+    """The least and the greatest value in each cell of each dimension, and the cell of each component."""
+    count, width = min(2**bits, len(exact)), exact.shape[1]
+    halves = np.sort(exact, axis=0) / 2
+    cuts = halves[np.arange(1, count) * len(exact) // count] + np.linspace(halves[0], halves[-1], count + 1)[1:-1]
+    cells = sum((exact >= cut for cut in cuts), np.zeros(exact.shape, np.uint8))
+    borders = np.zeros((2, count, width))
+    borders[:, cells, np.arange(width)] = exact
+    for border, extreme in zip(borders, (np.minimum, np.maximum)):
+        extreme.at(border, (cells, np.arange(width)), exact)
+    return _rounded_outwards(borders), cells
+
+
+def _rounded_outwards(borders: np.ndarray) -> np.ndarray:
+    """Lower and upper borders in half the bytes, and still around all their values."""
+    outwards = np.array([-np.inf, np.inf], np.float32)[:, None, None]
+    with np.errstate(over="ignore"):
+        short = borders.astype(np.float32)
+        return np.where(short == borders, short, np.nextafter(short, outwards))
 
 
 def _bounds_schema(number: str) -> pa.Schema:
@@ -200,7 +215,7 @@ def _bounds(asked: pa.Table, blocks: pa.Table, k: int, skip_own_id: bool, number
     for block in blocks.to_batches(1):
         addresses, firsts = (block[name].flatten().to_numpy() for name in ("address", "first"))
         cells = np.frombuffer(block["cells"][0].as_py(), np.uint8).reshape(len(firsts), -1)
-        borders = np.frombuffer(block["borders"][0].as_py()).reshape(-1, cells.shape[1])
+        borders = np.frombuffer(block["borders"][0].as_py(), np.float32).astype(float).reshape(2, -1, cells.shape[1])
         lower, upper = _score_range(queries, borders, cells)
         if number == "bigint":
             lower, upper = np.ceil(lower).clip(_LEAST, _GREATEST), np.floor(upper).clip(_LEAST, _GREATEST)
@@ -227,7 +242,7 @@ def _spare_ties(
 def _score_range(queries: np.ndarray, borders: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The least and the greatest score that each query can have with a vector in each row of cells."""
     width = min(queries.shape[1], cells.shape[1])
-    low, high = (borders[above:][cells[:, :width], np.arange(width)] / 2 for above in (0, 1))
+    low, high = borders[:, cells[:, :width], np.arange(width)] / 2
     with np.errstate(over="ignore", invalid="ignore"):
         guess = queries[:, :width] @ (high + low).T
         doubt = np.abs(queries[:, :width]) @ (high - low + _SLACK * (np.abs(high) + np.abs(low))).T
