@@ -1,4 +1,4 @@
-"""Both encoders against the tokenizers library."""
+"""Every encoder against the tokenizers library."""
 
 import json
 from functools import cache
@@ -13,9 +13,10 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import corpus, odd_rows, own_columns
 from tests.support import assert_rows
-from townsift.llm.bpe import ByteBpe, CompiledBpe, decode, encode, merge_symbols, round_trip
+from townsift.llm.bpe import ByteBpe, CompiledBpe, decode, encode, merge_symbols, round_trip, token_bytes
 from townsift.llm.encoders import LibraryEncoder, tokenizer_file
 from townsift.llm.queries import bpe_round_trip, byte_bpe
+from townsift.llm.word_bpe import WordBpe
 from townsift.sources.tables import local_table
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -35,7 +36,7 @@ def ids_of(text, name=BYTES):
 @cache
 def encoders():
     by_library = [(name, LibraryEncoder(tokenizer_file(name), word_by_word=name == WORDS)) for name in (BYTES, WORDS)]
-    return [(BYTES, byte_bpe()), (BYTES, byte_bpe(CompiledBpe)), *by_library]
+    return [(BYTES, byte_bpe()), (BYTES, byte_bpe(CompiledBpe)), (WORDS, WordBpe(tokenizer_file(WORDS))), *by_library]
 
 
 @settings(deadline=None, max_examples=200)
@@ -54,6 +55,24 @@ def test_compiled_merging_agrees_on_every_token_and_every_character():
     assert byte_bpe(CompiledBpe).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_merging_with_word_ends_agrees_on_every_token_and_every_character():
+    characters = (chr(code) for code in (*range(0x5000), *range(0x9F00, 0xAD00), *range(0xD700, 0xD800)))
+    texts = [f"a{own}S 1{own}2 .{own}'s {own}{own} E{own}" for own in characters]
+    words = [token_bytes(token.removesuffix("</w>")).decode(errors="ignore") for token in library(WORDS).get_vocab()]
+    texts += [f"{word} {word}q {word.upper()}" for word in words] + ["ab" * 5_000, "ΟΔΟΣ", "x<|endoftext|>Y"]
+    expected = [encoded.ids for encoded in library(WORDS).encode_batch_fast(texts, add_special_tokens=False)]
+    assert WordBpe(tokenizer_file(WORDS)).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_files_that_word_merging_would_encode_differently_are_refused(tmp_path):
+    given = json.loads(library(WORDS).to_str())
+    reordered = given["model"] | {"merges": given["model"]["merges"][::-1]}
+    for changed in (json.loads(library(BYTES).to_str()), given | {"normalizer": None}, given | {"model": reordered}):
+        (tmp_path / "changed.json").write_text(json.dumps(changed))
+        with pytest.raises(ValueError, match="use LibraryEncoder"):
+            WordBpe(tmp_path / "changed.json")
+
+
 def test_the_lowest_rank_merges_first_and_stale_entries_are_skipped():
     merges = {(2, 3): (0, 10), (1, 2): (1, 11), (1, 10): (2, 12), (1, 1): (3, 13)}
     assert merge_symbols([1, 2, 3, 1, 2], merges) == [12, 11]

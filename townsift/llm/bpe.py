@@ -23,15 +23,21 @@ from townsift.llm.words import Words, bounds_of
 
 # In a vocabulary file these bytes stand for themselves. The others take the characters from 256 on, in order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_OTHER_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 256))
 # How byte-level vocabularies cut a text into words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul, which all recent versions of Unicode classify alike.
-_LONG_SETTLED = re.compile(r"[\x00-\u04ff\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]*")
+LONG_SETTLED = re.compile(r"[\x00-\u04ff\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]*")
 _GONE = -1
 
 Merges = dict[tuple[int, int], tuple[int, int]]
 
 
+def token_bytes(token: str) -> bytes:
+    """The bytes that a token of a byte-level vocabulary file stands for."""
+    return token.translate(_OTHER_BYTES).encode("latin-1", "replace")
+
+
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
     """Apply ``(left, right): (rank, merged)`` rules, lowest rank first and leftmost among equals.
 
@@ -80,9 +86,7 @@ class ByteBpe(Encoder):
         self.special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.splitter = ByteLevel(add_prefix_space=False)
 
-        unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-        to_bytes = dict(enumerate(unprintable, 256))
-        strings = {number: token.translate(to_bytes).encode("latin-1", "replace") for token, number in self.ids.items()}
+        strings = {number: token_bytes(token) for token, number in self.ids.items()}
         self.byte_ids = {string[0]: number for number, string in strings.items() if len(string) == 1}
         strings |= {number: token.encode() for token, number in self.special_ids.items()}
         super().__init__(max(strings) + 1)
@@ -149,7 +153,7 @@ class CompiledBpe(ByteBpe):
 
     def _ids(self, chunk: bytes) -> list[int]:
         text = chunk.decode(errors="replace")
-        if _LONG_SETTLED.fullmatch(text) and not self.special.search(text):
+        if LONG_SETTLED.fullmatch(text) and not self.special.search(text):
             return self.compiled.encode_ordinary(text)
         return super()._ids(chunk)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from townsift.llm.bpe import ByteBpe, CompiledBpe, round_trip
 from townsift.llm.decontamination import with_leaks
-from townsift.llm.encoders import LibraryEncoder, tokenizer_file
+from townsift.llm.encoders import tokenizer_file
 from townsift.llm.filter_audit import audit_filters, with_failures
 from townsift.llm.lexical_search import best_documents
 from townsift.llm.lm_scoring import cross_entropy_difference
@@ -25,6 +25,7 @@ from townsift.llm.substring_dedup import remove_repeats
 from townsift.llm.token_files import read_token_files, write_token_files
 from townsift.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from townsift.llm.vector_search import approximation_file, is_usable, top_k
+from townsift.llm.word_bpe import WordBpe
 from townsift.operators.skew import salted_join
 from townsift.sources.scratch import temporary_folder
 from townsift.sources.tables import table_path
@@ -130,7 +131,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and report where each lies in them and a checksum of what is read back."""
     folder = temporary_folder(spark, "tokens")
-    encoder = LibraryEncoder(tokenizer_file("word_bpe_49k.json"), word_by_word=True)
+    encoder = WordBpe(tokenizer_file("word_bpe_49k.json"))
     write_token_files(corpus_table(spark, data_dir, "documents"), encoder, end_id=1, path=folder)
     documents = read_token_files(spark, folder, as_bytes=True)
     return documents.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
