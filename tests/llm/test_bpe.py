@@ -55,6 +55,11 @@ def test_compiled_merging_agrees_on_every_token_and_every_character():
     assert byte_bpe(CompiledBpe).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_run_of_a_million_blanks_is_encoded():
+    text = f"a{' ' * 1_100_000}b"
+    assert byte_bpe(CompiledBpe).encode(pa.array([text])).to_pylist() == [ids_of(text)]
+
+
 def test_merging_with_word_ends_agrees_on_every_token_and_every_character():
     characters = (chr(code) for code in (*range(0x5000), *range(0x9F00, 0xAD00), *range(0xD700, 0xD800)))
     texts = [f"a{own}S 1{own}2 .{own}'s {own}{own} E{own}" for own in characters]

@@ -28,6 +28,8 @@ _OTHER_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 2
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Latin, Greek, Cyrillic, punctuation, kana, Han and Hangul, which all recent versions of Unicode classify alike.
 LONG_SETTLED = re.compile(r"[\x00-\u04ff\u2000-\u206f\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]*")
+# The pattern matcher of tiktoken overflows its stack on a run of about a million blanks.
+_LONGEST_COMPILED = 100_000
 _GONE = -1
 
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -153,7 +155,7 @@ class CompiledBpe(ByteBpe):
 
     def _ids(self, chunk: bytes) -> list[int]:
         text = chunk.decode(errors="replace")
-        if LONG_SETTLED.fullmatch(text) and not self.special.search(text):
+        if len(text) <= _LONGEST_COMPILED and LONG_SETTLED.fullmatch(text) and not self.special.search(text):
             return self.compiled.encode_ordinary(text)
         return super()._ids(chunk)
 
