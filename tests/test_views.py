@@ -10,6 +10,7 @@ from tests.support import assert_rows, final_plan, measured, table
 from tests.test_lookup import matches
 from townsift.plans import views
 from townsift.plans.project import ADDRESSES_VIEW, RAW_ADDRESSES, RAW_CITIES, SpendProject
+from townsift.sources import warehouse
 
 ADDRESSES = 200_000
 NAME_FORMS = ["TOWN {}", "PORT_{} BAY", "%BY {} HILL", "{} FELL%", "%X{}Z%"]
@@ -28,6 +29,12 @@ def load(project, names=(), texts=()):
     return project
 
 
+def insert_cities(project, names):
+    """Add names as other code would, without the project's knowledge."""
+    rows = project.table(RAW_CITIES).limit(0).unionByName(table(project.spark, RAW_CITIES, zip(names)), True)
+    warehouse.append_raw(rows, project.namespace, RAW_CITIES)
+
+
 def cities(project):
     return project.table(ADDRESSES_VIEW).select("company_id", "city")
 
@@ -54,21 +61,46 @@ def test_the_view_starts_from_an_empty_list_and_follows_both_tables(spark, names
     project = load(SpendProject(spark, namespace), texts=["\nELY,", None])
     project.publish_addresses()
     assert_rows(cities(project), [("\nELY,", "OTHER")])
-    load(project, ["Ely", "B%h"], ["\nBATH,"])
+    load(project, ["Ely"], ["\nBATH,"])
+    insert_cities(project, ["B%h"])
     assert_rows(cities(project), [("\nELY,", "ELY"), ("\nBATH,", "B%H")])
 
 
-def test_a_list_that_outgrows_the_hash_table_needs_the_view_published_again(spark, namespace, monkeypatch):
+def test_a_load_that_outgrows_the_hash_table_changes_the_form_of_the_view(spark, namespace, monkeypatch):
+    monkeypatch.setattr(views, "MAX_LIST_BYTES", 100)
+    load(SpendProject(spark, namespace), ["Ely"], ["\nTOWN 7,"]).publish_addresses()
+    project = load(SpendProject(spark, namespace), [f"Town {number}" for number in range(10)])
+    assert_rows(cities(project), [("\nTOWN 7,", "TOWN 7")])
+
+
+def test_a_list_that_other_code_makes_too_long_needs_the_view_published_again(spark, namespace, monkeypatch):
     monkeypatch.setattr(views, "MAX_LIST_BYTES", 100)
     project = load(SpendProject(spark, namespace), ["Ely"], ["\nTOWN 7,"])
     project.publish_addresses()
-    load(project, [f"Town {number}" for number in range(10)])
+    insert_cities(project, [f"Town {number}" for number in range(10)])
     with pytest.raises(Exception, match="publish it again"):
         cities(project).collect()
     project.publish_addresses()
     assert_rows(cities(project), [("\nTOWN 7,", "TOWN 7")])
 
 
+@pytest.mark.parametrize("copies", [False, True], ids=["one address", "one row"])
+def test_a_third_of_the_rows_do_not_meet_in_one_task_of_the_joined_view(
+    spark, as_if_large, namespace, monkeypatch, copies
+):
+    monkeypatch.setattr(views, "MAX_LIST_BYTES", -1)
+    project, house = load(SpendProject(spark, namespace), ["Ely"]), F.when(F.col("id") % 3 > 0, F.col("id"))
+    rows = spark.range(0, 30_000, 1, 16).select(
+        (house if copies else F.col("id")).cast("string").alias("company_id"),
+        F.format_string("%s HIGH ST,\nELY,", house).alias("address"),
+        F.lit("1").alias("total_spend"),
+    )
+    project.load_rows(RAW_ADDRESSES, rows)
+    tagged = project.publish_addresses().groupBy(F.spark_partition_id()).agg(F.count_if(F.col("city") == "ELY"))
+    sizes = [size for _, size in tagged.collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 6_000
+
+
 @pytest.mark.parametrize("forms", [NAME_FORMS[:1], NAME_FORMS], ids=["plain", "wildcards"])
 def test_fifty_times_the_names_cost_less_than_twice_as_much(spark, as_if_large, namespace, forms):
     project = SpendProject(spark, namespace)

@@ -60,7 +60,7 @@ class SpendProject:
         if not loads:
             raise ValueError("nothing to load")
         for name, files in loads.items():
-            warehouse.append_raw(files.records, self.namespace, name, load_id)
+            self._append(name, files.records, load_id)
         rejected = reduce(DataFrame.unionByName, (files.rejected for files in loads.values()))
         warehouse.append_raw(rejected, self.namespace, REJECTED_FILES, load_id)
         listed = warehouse.scan_table(self.spark, self.namespace, REJECTED_FILES)
@@ -69,7 +69,7 @@ class SpendProject:
     def load_rows(self, name: str, rows: DataFrame, load_id: str | None = None) -> None:
         """Append rows that come from no file, such as those taken over from another system."""
         origin = [F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("record_no")]
-        warehouse.append_raw(rows.select(*origin, "*"), self.namespace, name, load_id)
+        self._append(name, rows.select(*origin, "*"), load_id)
 
     def publish_cities(self) -> DataFrame:
         """Publish the staged cities as a view."""
@@ -77,8 +77,8 @@ class SpendProject:
 
     def publish_addresses(self) -> DataFrame:
         """Publish both staging views for a city list of any length. They follow later loads of both raw tables."""
-        sql = views.staged_addresses(self.publish_cities())
-        return warehouse.publish_view(self.spark, sql, self.namespace, ADDRESSES_VIEW)
+        self._define_views()
+        return self.table(ADDRESSES_VIEW)
 
     def stage(self, strict: bool = False) -> DataFrame:
         """Publish both staging views, and return the staged addresses for a build.
@@ -86,8 +86,8 @@ class SpendProject:
         These are the rows of the view. A build needs no later changes of the city list, so it reads
         the list once.
         """
-        self.publish_addresses()
-        return spend.stage_addresses(self._raw_addresses(), Dictionary(self.table(CITIES_VIEW), "city"), strict)
+        cities = self._define_views()
+        return spend.stage_addresses(self._raw_addresses(), Dictionary(cities, "city"), strict)
 
     def quarantine(self) -> DataFrame:
         """Store and return the rows whose spend text is not an amount."""
@@ -112,5 +112,17 @@ class SpendProject:
         self.load(addresses, cities, load_id)
         return self.run(strict), self.test()
 
+    def _append(self, name: str, rows: DataFrame, load_id: str | None) -> None:
+        """Append to a raw table. A published view of the addresses takes the form that a longer city list needs."""
+        warehouse.append_raw(rows, self.namespace, name, load_id)
+        if name == RAW_CITIES and warehouse.is_listed(self.spark, self.namespace, ADDRESSES_VIEW):
+            self._define_views()
+
+    def _define_views(self) -> DataFrame:
+        """Store both staging views, and return that of the cities. Reading the other would analyse it once more."""
+        cities = self.publish_cities()
+        warehouse.define_view(self.spark, views.staged_addresses(cities), self.namespace, ADDRESSES_VIEW)
+        return cities
+
     def _raw_addresses(self) -> DataFrame:
         return self.table(RAW_ADDRESSES).select(*ADDRESS_COLUMNS)

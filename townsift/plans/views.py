@@ -18,6 +18,7 @@ from townsift.operators.lookup import ANCHOR_FORMS, ANCHOR_WIDTHS, LITERAL_RUN
 from townsift.plans.spend import COUNTRY_HEADINGS
 
 MAX_LIST_BYTES = 4 * 1024**2
+SALTS = 1_024
 
 STAGED_CITIES = f"""
 SELECT trim(upper(replace(city, '*'))) AS city
@@ -121,22 +122,31 @@ WHERE address IS NOT NULL
 
 
 def joined_addresses() -> str:
-    """A view for a list of any length. It probes each distinct address once, and leaves frequent keys to AQE."""
+    """A view for a list of any length, which probes each distinct address once.
+
+    The rows of an address are dealt out by their places in the Parquet files, which tell even equal rows apart
+    and are the same in both scans. Its city goes only to the salts that occur, so a rare address costs no copies.
+    """
     return f"""
 WITH names AS (
     SELECT DISTINCT city FROM {{stg_cities}}
-), {_ENTRIES}, probes AS (
-    SELECT address, explode({_probes("forms")}) AS anchor
-    FROM (SELECT DISTINCT address, (SELECT bit_or(form) FROM entries) AS forms FROM {{raw_addresses}}) AS raw
+), {_ENTRIES}, salted AS (
+    SELECT company_id, address, total_spend, pmod(hash(_metadata.file_name, _metadata.row_index), {SALTS}) AS salt
+    FROM {{raw_addresses}}
+    WHERE address IS NOT NULL
+), places AS (
+    SELECT address, collect_set(salt) AS salts FROM salted GROUP BY address
+), probes AS (
+    SELECT address, salts, explode({_probes("forms")}) AS anchor
+    FROM (SELECT *, (SELECT bit_or(form) FROM entries) AS forms FROM places) AS raw
 ), matches AS (
-    SELECT address, max(city) AS city
+    SELECT address, explode(any_value(salts)) AS salt, max(city) AS city
     FROM probes JOIN entries USING (anchor)
     WHERE pattern IS NULL OR address RLIKE pattern
     GROUP BY address
 )
 SELECT {_COLUMNS}, nvl(city, '{OTHER}') AS city
-FROM {{raw_addresses}} LEFT JOIN matches USING (address)
-WHERE address IS NOT NULL
+FROM salted LEFT JOIN matches USING (address, salt)
 """
 
 

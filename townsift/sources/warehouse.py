@@ -54,14 +54,24 @@ def publish_table(df: DataFrame, namespace: str, name: str) -> DataFrame:
     return df.sparkSession.table(_identifier(namespace, name))
 
 
+def is_listed(spark: SparkSession, namespace: str, name: str) -> bool:
+    """Whether the catalog has a table or view of this name."""
+    return spark.catalog.tableExists(_identifier(namespace, name))
+
+
 def publish_view(spark: SparkSession, sql: str, namespace: str, name: str) -> DataFrame:
+    """Store a query with :func:`define_view`, and read through the view."""
+    define_view(spark, sql, namespace, name)
+    return spark.table(_identifier(namespace, name))
+
+
+def define_view(spark: SparkSession, sql: str, namespace: str, name: str) -> None:
     """Store a query as a view, which shows its inputs as they are at each read.
 
     In ``sql``, ``{other}`` stands for the table or view of that name in the same namespace.
     """
     resolved = re.sub(r"\{(\w*[A-Za-z_]\w*)\}", lambda other: _registered(spark, namespace, other[1]), sql)
     spark.sql(f"CREATE OR REPLACE VIEW {_identifier(namespace, name)} AS {resolved}")
-    return spark.table(_identifier(namespace, name))
 
 
 def _registered(spark: SparkSession, namespace: str, name: str) -> str:
