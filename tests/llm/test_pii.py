@@ -5,10 +5,12 @@ import re
 from ipaddress import ip_address
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import corpus, odd_rows, own_columns, text_of
 from tests.support import assert_rows, final_plan
 from townsift.llm import surrogates
+from townsift.llm.entities import entity_pattern
 from townsift.llm.names import GIVEN_NAMES
 from townsift.llm.pii import replace_personal_data
 from townsift.llm.queries import corpus_table, surrogate_texts
@@ -192,3 +194,9 @@ def test_the_query_leaves_no_planted_value_and_runs_no_python(spark, data_root,
     for doc in corpus_table(spark, folder, "documents").collect():
         values = [value for value in planted.findall(doc.text) if not value.isdigit() or is_card(value)]
         assert not any(value in after[doc.doc_id] for value in values) and (values or after[doc.doc_id] == doc.text)
+
+
+def test_a_key_that_runs_into_other_letters_is_found_whole_and_in_linear_time(spark):
+    keys = ["sk-0123456789abcdefé", "sk-" * 300_000 + "é"]
+    found = F.regexp_extract_all("text", F.lit(entity_pattern()), 0)
+    assert_rows(corpus(spark, list(enumerate(keys))).select(found == F.array("text")), [(True,)] * 2)

@@ -36,7 +36,8 @@ FORMS = (
     Form("email", "", rf"[{SYMBOLS}][{SYMBOLS}._%+-]{{0,63}}+@[{SYMBOLS}][{SYMBOLS}.-]*\.[{SYMBOLS}&&\p{{L}}]{{2,}}"),
     Form("secret", rf"""{_SECRET_NAME}["']""", r"""[^\s"']{8,}+"""),
     Form("secret", _SECRET_NAME, r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+"),
-    Form("secret", r"(?:AKIA|gh[opsru]_|sk-|xox[abp]-)", r"[\w-]{16,}+"),
+    # A key runs to the end of its word. If it could fail there, each prefix within it would be tried again.
+    Form("secret", r"(?:AKIA|gh[opsru]_|sk-|xox[abp]-)", rf"[\w-]{{16}}[{SYMBOLS}_-]*+"),
     Form("iban", "", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?"),
     Form("card", r"(?<!\d\.)", r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Form("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
