@@ -101,6 +101,31 @@ def test_a_third_of_the_rows_do_not_meet_in_one_task_of_the_joined_view(
     assert sum(sizes) == 30_000 and max(sizes) < 6_000
 
 
+def test_the_joined_view_shuffles_no_copies_of_an_address_for_probes_that_find_nothing(
+    spark, as_if_large, namespace, monkeypatch
+):
+    monkeypatch.setattr(views, "MAX_LIST_BYTES", -1)
+    project = load(SpendProject(spark, namespace), [form.format(10_000) for form in NAME_FORMS])
+    address = F.format_string("UNIT %d,\nHIGH ST,\nTOWN %d,\nAB1 2CD", "id", 10_000 + F.col("id") % 50 * 1_001)
+    rows = spark.range(5_000).select(F.lit("1"), address, F.lit("2")).toDF("company_id", "address", "total_spend")
+    project.load_rows(RAW_ADDRESSES, rows)
+    staged = project.publish_addresses()
+    with measured(spark) as work:
+        assert_rows(staged.groupBy("city").count(), [("TOWN 10000", 100), ("OTHER", 4_900)])
+    assert work["shuffled"] < 7_500
+
+
+def test_a_full_filter_changes_no_row_of_the_joined_view(spark, namespace, monkeypatch):
+    monkeypatch.setattr(views, "MAX_LIST_BYTES", -1)
+    monkeypatch.setattr(views, "MAX_FILTER_WORDS", 1)
+    listed = {f"\nTOWN {number},": f"TOWN {number}" for number in range(0, 400, 2)}
+    listed |= {f"\nTOWN 3{digit}9,": "TOWN 3_9" for digit in range(10)}
+    texts = [f"\nTOWN {number}," for number in range(400)] * 2
+    project = load(SpendProject(spark, namespace), listed.values(), texts)
+    project.publish_addresses()
+    assert_rows(cities(project), [(text, listed.get(text, "OTHER")) for text in texts])
+
+
 @pytest.mark.parametrize("forms", [NAME_FORMS[:1], NAME_FORMS], ids=["plain", "wildcards"])
 def test_fifty_times_the_names_cost_less_than_twice_as_much(spark, as_if_large, namespace, forms):
     project = SpendProject(spark, namespace)

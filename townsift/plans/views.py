@@ -18,6 +18,7 @@ from townsift.operators.lookup import ANCHOR_FORMS, ANCHOR_WIDTHS, LITERAL_RUN
 from townsift.plans.spend import COUNTRY_HEADINGS
 
 MAX_LIST_BYTES = 4 * 1024**2
+MAX_FILTER_WORDS = 2 * 1024**2
 SALTS = 1_024
 
 STAGED_CITIES = f"""
@@ -29,6 +30,10 @@ WHERE city NOT IN {COUNTRY_HEADINGS}
 # Counting a short name as this many bytes bounds the number of names too.
 _LEAST_NAME_BYTES = 16
 
+# With these, the Bloom filter passes less than 1 % of the probes that find no name.
+_NAMES_PER_WORD = 4
+_BITS_PER_ANCHOR = 3
+
 _LINE_AS_REGEX = reduce(
     lambda sql, rewrite: "regexp_replace({}, r'{}', r'{}')".format(sql, *rewrite), WILDCARD_REWRITES, "line"
 )
@@ -122,34 +127,80 @@ WHERE address IS NOT NULL
 
 
 def joined_addresses() -> str:
-    """A view for a list of any length, which probes each distinct address once.
+    """A view for a list of any length, which shuffles each row once and looks up each distinct address once.
+
+    An address has many probes, and each would take a copy of it into the join. A Bloom filter of the anchors drops
+    nearly all that find no name, in the scan itself. It is named only once, like the table of the hashed view,
+    and the explode is an outer one because Spark would otherwise cut the probes again to test for an empty array.
 
     The rows of an address are dealt out by their places in the Parquet files, which tell even equal rows apart
     and are the same in both scans. Its city goes only to the salts that occur, so a rare address costs no copies.
     """
+    word = f"bloom.words[{_word('probe', 'array_size(bloom.words)')}]"
+    passes = " AND ".join(f"bit_get({word}, {bit}) = 1" for bit in _bits("probe"))
     return f"""
 WITH names AS (
     SELECT DISTINCT city FROM {{stg_cities}}
-), {_ENTRIES}, salted AS (
+), {_ENTRIES}, {_anchor_filter()}, salted AS (
     SELECT company_id, address, total_spend, pmod(hash(_metadata.file_name, _metadata.row_index), {SALTS}) AS salt
     FROM {{raw_addresses}}
     WHERE address IS NOT NULL
-), places AS (
-    SELECT address, collect_set(salt) AS salts FROM salted GROUP BY address
+), sifted AS (
+    SELECT address, salt,
+        transform(array(city_list), bloom -> filter({_probes("bloom.forms")}, probe -> {passes}))[0] AS anchors
+    FROM (SELECT *, (SELECT struct(words, forms) FROM anchor_filter) AS city_list FROM salted) AS raw
 ), probes AS (
-    SELECT address, salts, explode({_probes("forms")}) AS anchor
-    FROM (SELECT *, (SELECT bit_or(form) FROM entries) AS forms FROM places) AS raw
+    SELECT address, anchor, collect_set(salt) AS salts
+    FROM sifted
+    LATERAL VIEW OUTER explode(anchors) AS anchor
+    WHERE anchor IS NOT NULL
+    GROUP BY address, anchor
 ), matches AS (
-    SELECT address, explode(any_value(salts)) AS salt, max(city) AS city
-    FROM probes JOIN entries USING (anchor)
-    WHERE pattern IS NULL OR address RLIKE pattern
-    GROUP BY address
+    SELECT address, salt, max(city) AS city
+    FROM (
+        SELECT address, explode(salts) AS salt, city
+        FROM probes JOIN entries USING (anchor)
+        WHERE pattern IS NULL OR address RLIKE pattern
+    )
+    GROUP BY address, salt
 )
 SELECT {_COLUMNS}, nvl(city, '{OTHER}') AS city
 FROM salted LEFT JOIN matches USING (address, salt)
 """
 
 
+def _anchor_filter() -> str:
+    """From ``entries`` to one row: the ``words`` of a Bloom filter of their anchors, and their ``forms``.
+
+    It grows with the list up to ``MAX_FILTER_WORDS``. Beyond that it lets more probes pass, which changes no row.
+    """
+    mask = " | ".join(f"shiftleft(1L, {bit})" for bit in _bits("anchor"))
+    return f"""
+filter_size AS (
+    SELECT int(least(count(*) div {_NAMES_PER_WORD} + 1, {MAX_FILTER_WORDS})) AS size FROM {{stg_cities}}
+), filter_words AS (
+    SELECT word, bit_or(mask) AS bits, bit_or(form) AS forms
+    FROM (
+        SELECT {_word("anchor", "(SELECT size FROM filter_size)")} AS word, {mask} AS mask, form FROM entries
+        UNION ALL
+        SELECT explode(sequence(0, size - 1)), 0L, 0 FROM filter_size
+    )
+    GROUP BY word
+), anchor_filter AS (
+    SELECT sort_array(collect_list(struct(word, bits))).bits AS words, bit_or(forms) AS forms FROM filter_words
+)"""
+
+
+def _word(anchor: str, words: str) -> str:
+    """Which of the filter's 64-bit words stands for an anchor."""
+    return f"pmod(hash({anchor}), {words})"
+
+
+def _bits(anchor: str) -> list[str]:
+    """The bits that an anchor sets in its word."""
+    return [f"hash({anchor}, {seed}) & 63" for seed in range(_BITS_PER_ANCHOR)]
+
+
 def _list_bytes() -> str:
     """The size of the city list. One task counts it, and stops once it is certain to be beyond the limit."""
     enough = max(MAX_LIST_BYTES // _LEAST_NAME_BYTES, 0) + 1
